@@ -2,7 +2,7 @@
 
 A ``<name>.sql`` file beside a query's code says the same thing in the most direct DuckDB SQL, with
 no regard for scale. The tests hold every query to its statement. Inside a file, ``{{other}}`` stands
-for ``other.sql`` in brackets.
+for ``other.sql`` in brackets, and ``COLUMNS`` picks the six weather measures by the units in their names.
 """
 
 import re

@@ -1,11 +1,13 @@
-"""Column expressions built from Spark's own functions, so that they run inside generated code."""
+"""Column expressions built from Spark's own functions, so that they run inside generated code.
+
+A ``str`` argument is a column name or any other SQL expression. Expressions that recur are written as
+SQL text, which reaches the JVM in one call where ``Column`` operators take several each.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
 
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+def sql(*expressions: str) -> list[Column]:
+    """Columns from SQL text, for ``agg`` and other methods that have no twin like ``selectExpr``."""
+    return [F.expr(expression) for expression in expressions]

@@ -8,8 +8,6 @@ instead and give the same answer in every session.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions import ColumnOrName, as_column
-
 MINUTE = 60
 QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
@@ -25,58 +23,60 @@ _DATE_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 TO_THE_SECOND = _DATE_SHAPE + r" \d\d:\d\d:\d\d\z"
 TO_THE_MINUTE = _DATE_SHAPE + r"T\d\d:\d\d\z"
 
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def to_seconds(time: ColumnOrName) -> Column:
+def to_seconds(time: str) -> Column:
     """Seconds since the epoch."""
-    return seconds_between(_epoch(), time)
+    return seconds_between(_EPOCH, time)
 
 
-def from_seconds(seconds: ColumnOrName) -> Column:
+def from_seconds(seconds: str) -> Column:
     """The timestamp that many seconds after the epoch."""
-    return _epoch() + as_column(seconds).cast("interval second")
+    return F.expr(f"{_EPOCH} + CAST({seconds} AS INTERVAL SECOND)")
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """``end`` minus ``start`` in seconds."""
-    return (as_column(end) - as_column(start)).cast("bigint")
+    return F.expr(f"CAST(({end}) - ({start}) AS bigint)")
+
+
+def to_step(time: str, seconds: int) -> Column:
+    """The number of the step of so many ``seconds`` that holds ``time``, counted from the epoch."""
+    return F.expr(f"floor(CAST(({time}) - {_EPOCH} AS bigint) / {seconds})")
 
 
-def to_hour(time: ColumnOrName) -> Column:
-    """The number of the clock hour that holds ``time``, counted from the epoch."""
-    return F.floor(to_seconds(time) / HOUR)
+def to_hour(time: str) -> Column:
+    """The number of the clock hour that holds ``time``."""
+    return to_step(time, HOUR)
 
 
-def from_hour(hour: ColumnOrName) -> Column:
+def from_hour(hour: str) -> Column:
     """The timestamp at which a numbered hour begins."""
-    return from_seconds(as_column(hour) * HOUR)
+    return from_seconds(f"({hour}) * {HOUR}")
 
 
-def to_day(time: ColumnOrName) -> Column:
-    """The number of the day that holds ``time``, counted from the epoch."""
-    return F.unix_date(as_column(time).cast("date"))
+def to_day(time: str) -> Column:
+    """The number of the day that holds a timestamp or date."""
+    return F.expr(f"unix_date(CAST({time} AS date))")
 
 
-def day_of_hour(hour: ColumnOrName) -> Column:
+def day_of_hour(hour: str) -> Column:
     """The number of the day that holds a numbered hour."""
-    return F.floor(as_column(hour) / HOURS_PER_DAY)
+    return F.expr(f"floor(({hour}) / {HOURS_PER_DAY})")
 
 
-def from_epoch_millis(millis: ColumnOrName) -> Column:
+def from_epoch_millis(millis: str) -> Column:
     """Epoch milliseconds floored to the second; null outside the years 1 to 9999."""
-    millis = as_column(millis)
-    return F.when(millis.between(_FIRST_MILLISECOND, _LAST_MILLISECOND), from_seconds(F.floor(millis / 1000)))
+    is_in_range = f"{millis} >= {_FIRST_MILLISECOND} AND {millis} <= {_LAST_MILLISECOND}"
+    return from_seconds(f"IF({is_in_range}, floor({millis} / 1000), NULL)")
 
 
-def parse_time(text: ColumnOrName, shape: str = TO_THE_SECOND) -> Column:
+def parse_time(text: str, shape: str = TO_THE_SECOND) -> Column:
     """A real time written exactly in ``shape``; anything else, such as ``NaT``, is null."""
-    text = as_column(text)
-    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+    return F.expr(f"IF({text} RLIKE r'{shape}', try_cast({text} AS timestamp_ntz), NULL)")
 
 
-def format_time(time: ColumnOrName) -> Column:
+def format_time(time: str) -> Column:
     """A whole-second timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return as_column(time).cast("string")
+    return F.expr(f"CAST({time} AS string)")

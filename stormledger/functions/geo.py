@@ -3,61 +3,61 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions import ColumnOrName, as_column
-from stormledger.functions.numbers import finite, is_finite
+from stormledger.functions.numbers import FINITE, is_finite
 
 EARTH_RADIUS_M = 6378137.0
 GRID_STEPS_PER_DEGREE = 4
 BLOCKS_PER_DEGREE = 16
 
 
-def mercator_to_degrees(easting: Column, northing: Column) -> dict[str, Column]:
+def mercator_to_degrees(easting: str, northing: str) -> dict[str, Column]:
     """``longitude`` and ``latitude`` of spherical Mercator metres; both null unless both are finite."""
-    located = is_finite(easting) & is_finite(northing)
+    located = is_finite(easting, northing)
     return {
-        "longitude": F.when(located, F.degrees(easting / EARTH_RADIUS_M)),
-        "latitude": F.when(located, F.degrees(F.atan(F.sinh(northing / EARTH_RADIUS_M)))),
+        "longitude": F.when(located, F.expr(f"degrees({easting} / {EARTH_RADIUS_M}D)")),
+        "latitude": F.when(located, F.expr(f"degrees(atan(sinh({northing} / {EARTH_RADIUS_M}D)))")),
     }
 
 
-def to_grid(degrees: ColumnOrName) -> Column:
+def to_grid(degrees: str) -> Column:
     """The number of the nearest quarter-degree grid line, ties going north or east; null unless finite."""
-    return F.floor(finite(degrees) * GRID_STEPS_PER_DEGREE + 0.5)
+    return F.expr(f"floor({FINITE.format(degrees)} * {GRID_STEPS_PER_DEGREE} + 0.5D)")
 
 
-def from_grid(line: ColumnOrName) -> Column:
+def from_grid(line: str) -> Column:
     """The degrees of a numbered grid line."""
-    return as_column(line) / GRID_STEPS_PER_DEGREE
+    return F.expr(f"{line} / {GRID_STEPS_PER_DEGREE}")
 
 
-def to_block(degrees: ColumnOrName) -> Column:
+def to_block(degrees: str) -> Column:
     """The number of the map block, a sixteenth of a degree wide, that holds a coordinate."""
-    return F.floor(as_column(degrees) * BLOCKS_PER_DEGREE).try_cast("int")
+    return F.expr(f"try_cast(floor({degrees} * {BLOCKS_PER_DEGREE}) AS int)")
 
 
 def is_on_globe() -> Column:
     """Whether a row's ``latitude`` and ``longitude`` lie in their ranges."""
-    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    return F.expr("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
 
 
 def is_real_place() -> Column:
     """Whether a row is on the globe and not at (0, 0), which feeds send for an unknown place."""
-    return is_on_globe() & ((F.col("latitude") != 0) | (F.col("longitude") != 0))
+    return is_on_globe() & F.expr("latitude != 0 OR longitude != 0")
 
 
-def great_circle_metres(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+def great_circle_metres(latitude: str, longitude: str, to_latitude: str, to_longitude: str) -> Column:
     """The haversine distance between two places."""
-    north = F.sin(F.radians(to_latitude - latitude) / 2)
-    east = F.sin(F.radians(to_longitude - longitude) / 2)
-    haversine = north * north + F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude)) * east * east
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.abs(haversine)))
+    return F.expr(
+        f"""2 * {EARTH_RADIUS_M}D * asin(sqrt(abs(
+                pow(sin(radians({to_latitude} - {latitude}) / 2), 2)
+                + cos(radians({latitude})) * cos(radians({to_latitude}))
+                  * pow(sin(radians({to_longitude} - {longitude}) / 2), 2))))"""
+    )
 
 
-def earth_centred_metres(latitude: ColumnOrName, longitude: ColumnOrName) -> dict[str, Column]:
+def earth_centred_metres(latitude: str, longitude: str) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the Earth's centre: a frame with no seam at the poles or the date line."""
-    north, east = F.radians(latitude), F.radians(longitude)
     return {
-        "x": EARTH_RADIUS_M * F.cos(north) * F.cos(east),
-        "y": EARTH_RADIUS_M * F.cos(north) * F.sin(east),
-        "z": EARTH_RADIUS_M * F.sin(north),
+        "x": F.expr(f"{EARTH_RADIUS_M}D * cos(radians({latitude})) * cos(radians({longitude}))"),
+        "y": F.expr(f"{EARTH_RADIUS_M}D * cos(radians({latitude})) * sin(radians({longitude}))"),
+        "z": F.expr(f"{EARTH_RADIUS_M}D * sin(radians({latitude}))"),
     }

@@ -1,63 +1,51 @@
 """Numbers read from dirty text, and doubles that may be NaN or infinite.
 
 Spark sorts NaN above every number, so ``NaN > 35`` is true. A measure therefore passes through
-``without_nan`` or ``finite`` before anything compares it.
+``WITHOUT_NAN`` or ``FINITE`` before anything compares it.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions import ColumnOrName, as_column
+# SQL for a value with NaN as null, and with the infinities as null too. ``{0}`` stands for the value.
+WITHOUT_NAN = "nanvl({0}, NULL)"
+FINITE = "IF(abs({0}) < double('inf'), {0}, NULL)"
 
-# Groups: sign, whole digits, fraction digits, exponent.
-_DECIMAL = r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *\z"
 _PLAIN_COUNT = r"\A[0-9]{1,9}\z"
-_BIGINT_DIGITS = 19
-
-
-def is_finite(value: ColumnOrName) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
-
-
-def finite(value: ColumnOrName) -> Column:
-    """The value, with NaN and the infinities as null."""
-    return F.when(is_finite(value), as_column(value))
+_DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 
 
-def without_nan(value: ColumnOrName) -> Column:
-    """The value, with NaN as null."""
-    return F.when(~F.isnan(value), as_column(value))
+def is_finite(*values: str) -> Column:
+    """As a filter, keeps the rows in which none of the values is null, NaN or infinite."""
+    return F.expr(" AND ".join(f"abs({value}) < double('inf')" for value in values))
 
 
-def plain_count(text: ColumnOrName) -> Column:
+def plain_count(text: str) -> Column:
     """Text of one to nine ASCII digits as a number, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_PLAIN_COUNT), text.try_cast("bigint"))
+    return F.expr(f"IF({text} RLIKE r'{_PLAIN_COUNT}', try_cast({text} AS bigint), NULL)")
 
 
-def lenient_count(text: ColumnOrName) -> Column:
+def lenient_count(text: str) -> Column:
     """A decimal number with optional sign, fraction, exponent and outer spaces, truncated toward zero.
 
-    Anything else is 0, and so is a number beyond 64 bits. The digits are cut as text, since a double
-    would round long ones.
+    Anything else is 0, and so is a number beyond 64 bits. A double only screens the size; the value
+    goes through a decimal, which keeps all 19 digits.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    width = shift + F.length(digits) - F.length(fraction)
-    truncated = F.when(width.between(1, _BIGINT_DIGITS), F.rpad(digits, width.cast("int"), "0"))
-    return F.coalesce(plain_count(text), F.concat(sign, truncated).try_cast("bigint"), F.lit(0))
+    decimal = F.expr(
+        f"""IF({text} RLIKE r'{_DECIMAL}' AND abs(try_cast({text} AS double)) >= 1,
+               try_cast(try_cast({text} AS decimal(38, 19)) AS bigint), NULL)"""
+    )
+    return F.coalesce(plain_count(text), decimal, F.lit(0))
 
 
-def correlation(x: Column, y: Column) -> Column:
-    """Aggregate: Pearson's correlation over the rows that have both values; null if either is constant.
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's correlation over the rows that have an ``x``; null if either side is constant.
 
     ``corr`` fails on a constant column under ANSI rules, and rounding can leave such a column a tiny
     variance, so constancy is decided by comparing the least and the greatest value.
     """
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    varies = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))
-    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y)))
+    y = f"IF({x} IS NULL, NULL, {y})"
+    return F.expr(
+        f"""IF(min({x}) < max({x}) AND min({y}) < max({y}),
+               try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"""
+    )

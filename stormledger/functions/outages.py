@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions import ColumnOrName, as_column
 from stormledger.functions.numbers import plain_count
 
 # The placeholder for missing text, and the outage type that analysts leave out.
@@ -13,19 +12,19 @@ PLANNED = "Planned"
 _OBJECTID_BLOCK_BITS = 24
 
 
-def or_unknown(text: ColumnOrName) -> Column:
+def or_unknown(text: str) -> Column:
     """The text, or the placeholder if it is null. Empty text stays."""
-    return F.coalesce(text, F.lit(UNKNOWN))
+    return F.expr(f"coalesce({text}, '{UNKNOWN}')")
 
 
-def is_unplanned(outage_type: ColumnOrName = "outage_type") -> Column:
+def is_unplanned(outage_type: str = "outage_type") -> Column:
     """As a filter, keeps every type but null and exactly ``Planned``."""
-    return as_column(outage_type) != PLANNED
+    return F.expr(f"{outage_type} != '{PLANNED}'")
 
 
 def has_duration() -> Column:
     """As a filter, keeps outages whose estimated restoration comes after their start."""
-    return F.col("end_time") > F.col("start_time")
+    return F.expr("end_time > start_time")
 
 
 def stored_customers() -> Column:

@@ -1,14 +1,12 @@
 """The threshold rules that flag weather as an outage risk."""
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormledger.functions.numbers import without_nan
+from stormledger.functions.numbers import WITHOUT_NAN
 
 
 @dataclass(frozen=True)
@@ -20,9 +18,11 @@ class Rule:
     low: float = -math.inf
     high: float = math.inf
 
-    def fires(self) -> Column:
-        """Never null: a missing or NaN measure doesn't fire."""
-        return F.coalesce(~without_nan(self.measure).between(self.low, self.high), F.lit(False))
+    @property
+    def fires(self) -> str:
+        """The rule as SQL. It is never null: a missing or NaN measure doesn't fire."""
+        value = WITHOUT_NAN.format(self.measure)
+        return f"coalesce({value} < double('{self.low}') OR {value} > double('{self.high}'), false)"
 
 
 # The safe range of each measure.
@@ -37,9 +37,10 @@ RULES = (
 
 def at_risk() -> Column:
     """Whether any rule fires on a row's measures."""
-    return reduce(operator.or_, (rule.fires() for rule in RULES))
+    return F.expr(" OR ".join(rule.fires for rule in RULES))
 
 
 def fired_rules() -> Column:
     """The names of the rules that fire on a row, joined by commas; empty text in calm weather."""
-    return F.concat_ws(",", *(F.when(rule.fires(), rule.name) for rule in RULES))
+    names = ", ".join(f"IF({rule.fires}, '{rule.name}', NULL)" for rule in RULES)
+    return F.expr(f"concat_ws(',', {names})")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormledger.functions.numbers import finite
+from stormledger.functions.numbers import FINITE
 from stormledger.jobs.forecast import county_forecast
 from stormledger.plans.forecast.persistence import join_first_weather
 from stormledger.plans.forecast.series import hourly_series
@@ -27,7 +27,7 @@ def publish_overview(warehouse: Warehouse) -> DataFrame:
 
 def publish_correlations(warehouse: Warehouse) -> DataFrame:
     """Replace the correlations of each weather measure with hourly outage counts, per county and overall."""
-    joined = join_first_weather(warehouse.outages().read(), warehouse.weather().read(), usable=finite)
+    joined = join_first_weather(warehouse.outages().read(), warehouse.weather().read(), usable=FINITE)
     return warehouse.publish(CORRELATIONS, outage_correlations(hourly_series(joined)))
 
 

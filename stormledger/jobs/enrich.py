@@ -35,9 +35,9 @@ def enrich_outages(warehouse: Warehouse) -> EnrichmentReport:
     """
     weather = warehouse.weather()
     pending, pending_count = materialize_counted(pending_outages(warehouse.outages().read(), weather.read()), "pending")
-    stamps = {"weather_source": F.lit(WEATHER_SOURCE), "enriched_at": from_seconds(F.lit(int(time.time())))}
-    new_rows = weather.append(weather_at_start(pending, warehouse.input("weather_hourly")).withColumns(stamps))
-    enriched = new_rows.count()
+    stamps = {"weather_source": F.lit(WEATHER_SOURCE), "enriched_at": from_seconds(str(int(time.time())))}
+    found = weather_at_start(pending, warehouse.input("weather_hourly"))
+    new_rows, enriched = weather.append(found.withColumns(stamps))
     logger.info("enriched %d outages, %d stay pending", enriched, pending_count - enriched)
     return EnrichmentReport(enriched, pending_count - enriched, new_rows)
 

@@ -94,10 +94,10 @@ class StagedMerge:
 
     def publish(self, delivery: Batch | None = None) -> LoadReport:
         """Quarantine the ambiguous rows and publish the merged table."""
-        refused = self._quarantine.append(self._ambiguous, delivery)
+        _, refused = self._quarantine.append(self._ambiguous, delivery)
         merged = overwrite(self.stored, self.updates, "objectid").unionByName(self.inserts, allowMissingColumns=True)
         self._outages.replace(merged, self._blocks, delivery)
-        return _reported(LoadReport(self._staged_rows, refused.count()))
+        return _reported(LoadReport(self._staged_rows, refused))
 
 
 def identify_batch(source: str, batch: DataFrame) -> Batch:

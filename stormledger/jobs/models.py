@@ -58,7 +58,8 @@ def refresh_joined(warehouse: Warehouse, batch: DataFrame | None = None) -> Data
         merge.publish(delivery)
 
     changed = changes.read()
-    weather = materialize(matching(models.stage_weather(warehouse.weather().read()), changed, ["incident_id"]), "weather")
+    staged_weather = models.stage_weather(warehouse.weather().read())
+    weather = materialize(matching(staged_weather, changed, ["incident_id"]), "affected-weather")
     _rejoin(warehouse, changed, weather, delivery)
     return joined_row_changes(changed, weather)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import to_hour
+from stormledger.functions.measures import each_measure
 from stormledger.schemas import MEASURES
 
 # Unless told otherwise, the weather models learn from the days before this one and are tested on the rest.
@@ -26,7 +27,7 @@ def midnight(day: date) -> Column:
 
 def first_hour(day: date) -> Column:
     """The number of the hour with which a day begins."""
-    return to_hour(midnight(day))
+    return to_hour(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 @dataclass(frozen=True)
@@ -40,16 +41,16 @@ class Scaling:
     def fit(cls, rows: DataFrame) -> "Scaling":
         """Measure both in one pass."""
         moments = rows.agg(
-            *(F.avg(name).alias(f"mean_{name}") for name in MEASURES),
-            *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"spread_{name}") for name in MEASURES),
+            *each_measure("avg({0})", "mean_{0}"),
+            *each_measure("IF(min({0}) < max({0}), stddev_pop({0}), 0)", "spread_{0}"),
         ).first()
         return cls(*({name: moments[f"{kind}_{name}"] or 0.0 for name in MEASURES} for kind in ("mean", "spread")))
 
     def standardised(self) -> list[Column]:
         """The six measures in standard deviations from their means; a constant one is 0."""
         return [
-            (F.col(name) - self.means[name]) / self.spreads[name] if self.spreads[name] else F.lit(0.0)
-            for name in MEASURES
+            F.expr(f"({name} - {self.means[name]}D) / {spread}D" if spread else "0D")
+            for name, spread in self.spreads.items()
         ]
 
 
@@ -69,7 +70,7 @@ def score_probabilities(rows: DataFrame, happened: str, methods: dict[str, Colum
 
     The area comes from a histogram of the probabilities, so no task ranks the cases themselves.
     """
-    by_method = F.create_map(*(column for name, value in methods.items() for column in (F.lit(name), never_certain(value))))
+    by_method = F.map_from_arrays(F.lit(list(methods)), F.array(*map(never_certain, methods.values())))
     outcome, probability = F.col(happened), F.col("probability")
     bins = (
         rows.select(happened, F.explode(by_method).alias("method", "probability"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import HOURS_PER_DAY, from_hour
-from stormledger.functions.numbers import finite
+from stormledger.functions.numbers import FINITE
 from stormledger.learning.common import SEED, Scaling, never_certain, score_probabilities
-from stormledger.learning.recurrent import Network
+from stormledger.learning.recurrent import Network, train
 from stormledger.learning.store import save_model, saved_model
 from stormledger.plans.forecast.persistence import HORIZON_HOURS, join_first_weather
 from stormledger.plans.forecast.series import hourly_series
@@ -31,7 +31,6 @@ HELD_OUT_DAYS = 3
 _INPUTS = len(MEASURES) + 4
 _HIDDEN = 12
 _PASSES = 6
-_MAX_DEVIATIONS = 6.0
 
 
 def day_sequences(series: DataFrame, scaling: Scaling) -> DataFrame:
@@ -44,7 +43,8 @@ def day_sequences(series: DataFrame, scaling: Scaling) -> DataFrame:
     had_outage = (F.col("outages") > 0).cast("double")
     rate = (F.sum(had_outage).over(in_time) + 1) / (F.count("*").over(in_time) + HOURS_PER_DAY)
     angle = F.col("hour") * (2 * math.pi / HOURS_PER_DAY)
-    measures = (F.tanh(F.coalesce(value, F.lit(0.0)) / _MAX_DEVIATIONS) * _MAX_DEVIATIONS for value in scaling.standardised())
+    # The inverse hyperbolic sine leaves ordinary values almost alone and tames impossible ones.
+    measures = (F.asinh(F.coalesce(value, F.lit(0.0))) for value in scaling.standardised())
     step = F.array(*measures, F.log1p("outages"), F.log(rate) / 2 + 1, F.sin(angle), F.cos(angle))
 
     final_hour = F.max("hour").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -87,18 +87,17 @@ class CountySequenceModel:
     def forecast(self, days: DataFrame) -> DataFrame:
         """24 rows per county: the probability that an outage begins in each hour after its last."""
         predicted = self.network.predict(days.where(F.col("days_back") == 0).select("county", "last_hour", "steps"))
-        lead = F.col("position") + 1
         return predicted.select("*", F.posexplode("probabilities").alias("position", "probability")).select(
             "county",
-            from_hour(F.col("last_hour") + lead).alias("ds"),
-            lead.alias("lead_hours"),
+            from_hour("last_hour + position + 1").alias("ds"),
+            F.expr("position + 1 AS lead_hours"),
             never_certain(F.col("probability")).alias("outage_probability"),
             (F.col("probability") >= 0.5).alias("forecast_outage"),
         )
 
 
 def _county_series(warehouse: Warehouse) -> DataFrame:
-    return hourly_series(join_first_weather(warehouse.outages().read(), warehouse.weather().read(), usable=finite))
+    return hourly_series(join_first_weather(warehouse.outages().read(), warehouse.weather().read(), usable=FINITE))
 
 
 def train_county_sequences(warehouse: Warehouse) -> DataFrame:
@@ -107,7 +106,7 @@ def train_county_sequences(warehouse: Warehouse) -> DataFrame:
     scaling = Scaling.fit(series)
     days = materialize(day_sequences(series, scaling), "county-days")
     training = days.where(F.col("days_back") > HELD_OUT_DAYS)
-    network = Network.untrained(_INPUTS, _HIDDEN, HORIZON_HOURS, SEED).fit(training, _PASSES)
+    network = train(Network.untrained(_INPUTS, _HIDDEN, HORIZON_HOURS, SEED), training, _PASSES)
     model = CountySequenceModel(scaling, network)
     save_model(warehouse, MODEL, lambda folder: model.save(warehouse.spark, folder))
 

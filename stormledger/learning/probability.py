@@ -7,6 +7,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.risk import at_risk
 from stormledger.learning.common import HOLD_OUT_FROM, first_hour, never_certain, score_probabilities, with_features
 from stormledger.learning.store import save_model, saved_model
@@ -30,9 +31,9 @@ _PRIOR_HOURS = 24
 
 def _features() -> list[Column]:
     """How far each measure is past each bend, a missing one counting as calm, and the point's proneness."""
-    past = [F.col(name) - bend for name, bends in _BENDS_ABOVE.items() for bend in bends]
-    past += [bend - F.col(name) for name, bends in _BENDS_BELOW.items() for bend in bends]
-    return [*(F.greatest(distance, F.lit(0.0)) for distance in past), F.coalesce("proneness", F.lit(0.0))]
+    past = [f"{name} - {bend}" for name, bends in _BENDS_ABOVE.items() for bend in bends]
+    past += [f"{bend} - {name}" for name, bends in _BENDS_BELOW.items() for bend in bends]
+    return sql(*(f"greatest({distance}, 0)" for distance in past), "coalesce(proneness, 0)")
 
 
 def _log_odds(rate: Column) -> Column:
@@ -98,7 +99,8 @@ def train_outage_probability(warehouse: Warehouse, hold_out_from: date = HOLD_OU
 
     tested = model.predict(labelled.where(is_held_out))
     # The flag is scored by the outage rates that flagged and unflagged hours had in training.
-    flag = F.when(at_risk(), _outage_rate(training.where(at_risk()))).otherwise(_outage_rate(training.where(~at_risk())))
+    flagged, unflagged = _outage_rate(training.where(at_risk())), _outage_rate(training.where(~at_risk()))
+    flag = F.when(at_risk(), flagged).otherwise(unflagged)
     methods = {"model": F.col("probability"), "threshold_flag": flag, "constant_rate": _outage_rate(training)}
     warehouse.publish(QUALITY, score_probabilities(tested, "had_outage", methods))
     return tested.select(*place_and_time(), "had_outage", "probability")

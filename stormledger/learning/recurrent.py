@@ -16,8 +16,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.sources.scratch import materialize_counted
-
 _MINIBATCH = 32
 _LEARNING_RATE = 0.02
 _LEAST_SHARD = 1000
@@ -49,33 +47,20 @@ class Network:
         size = (inputs + hidden + 1) * 4 * hidden + (hidden + 1) * outputs
         return cls(inputs, hidden, outputs, np.random.default_rng(seed).normal(0, 0.1, size).tolist())
 
-    def fit(self, examples: DataFrame, passes: int) -> "Network":
-        """This network after training on rows of ``steps`` and their ``targets``, each 0 or 1."""
-        examples, count = materialize_counted(examples.select("steps", "targets"), "sequences")
-        if not count:
-            return self
-        shards = min(math.ceil(count / _LEAST_SHARD), examples.sparkSession.sparkContext.defaultParallelism)
-        shuffled = examples.repartition(shards).sortWithinPartitions(F.xxhash64("steps")).persist()
-        network = self
-        try:
-            for done in range(passes):
-                network = network._averaged_pass(shuffled, _LEARNING_RATE * (1 - done / passes))
-        finally:
-            shuffled.unpersist()
-        return network
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with ``probabilities`` in place of their ``steps``."""
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                probabilities, _, _ = self._forward(np.array(self.weights), _matrix(batch, "steps"))
+                probabilities, _, _ = self.forward(np.array(self.weights), _matrix(batch, "steps"))
                 yield batch.drop_columns("steps").append_column("probabilities", pa.array(list(probabilities)))
 
         result = rows.drop("steps").withColumn("probabilities", F.lit(None).cast("array<double>"))
         return rows.mapInArrow(score, result.schema)
 
-    def _averaged_pass(self, examples: DataFrame, rate: float) -> "Network":
+    def after_pass(self, examples: DataFrame, rate: float) -> "Network":
+        """The mean of the networks that the partitions of ``examples`` each make of this one."""
+
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """The Adam optimiser over one shard."""
             weights, mean, square, updates = np.array(self.weights), 0.0, 0.0, 0
@@ -101,7 +86,8 @@ class Network:
         gates, readout = np.split(weights, [(self.inputs + self.hidden + 1) * 4 * self.hidden])
         return gates.reshape(-1, 4 * self.hidden), readout.reshape(-1, self.outputs)
 
-    def _forward(self, weights: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    def forward(self, weights: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        """The probabilities for a matrix of sequences, and the final state and steps that led to them."""
         gates, readout = self._layers(weights)
         ones = np.ones((len(steps), 1))
         state = cell = np.zeros((len(steps), self.hidden))
@@ -119,14 +105,29 @@ class Network:
     def gradient(self, weights: np.ndarray, steps: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean log loss, by backpropagation through time."""
         gates, readout = self._layers(weights)
-        probabilities, summary, trace = self._forward(weights, steps)
+        probabilities, summary, trace = self.forward(weights, steps)
         error = (probabilities - targets) / targets.size
         by_state, by_cell, by_gates = error @ readout[:-1].T, 0.0, np.zeros_like(gates)
         for seen, admit, keep, emit, proposal, previous, squashed in reversed(trace):
             by_cell = by_cell + by_state * emit * (1 - squashed**2)
             opened = np.hstack([admit, keep, emit, proposal])
-            by_opened = np.hstack([by_cell * (2 * proposal - 1), by_cell * previous, by_state * squashed, by_cell * 2 * admit])
-            by_sums = by_opened * opened * (1 - opened)
+            by_opened = [by_cell * (2 * proposal - 1), by_cell * previous, by_state * squashed, by_cell * 2 * admit]
+            by_sums = np.hstack(by_opened) * opened * (1 - opened)
             by_gates += seen.T @ by_sums
             by_state, by_cell = by_sums @ gates[self.inputs : -1].T, by_cell * keep
         return np.concatenate([by_gates.ravel(), (summary.T @ error).ravel()])
+
+
+def train(network: Network, examples: DataFrame, passes: int) -> Network:
+    """The network after training on rows of ``steps`` and their ``targets``, each 0 or 1."""
+    shards = min(math.ceil(examples.count() / _LEAST_SHARD), examples.sparkSession.sparkContext.defaultParallelism)
+    if not shards:
+        return network
+    order = F.xxhash64("steps", "targets")
+    shuffled = examples.select("steps", "targets").repartition(shards).sortWithinPartitions(order).persist()
+    try:
+        for done in range(passes):
+            network = network.after_pass(shuffled, _LEARNING_RATE * (1 - done / passes))
+    finally:
+        shuffled.unpersist()
+    return network

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import MINUTE, seconds_between, to_seconds
 from stormledger.functions.numbers import lenient_count
 from stormledger.learning.common import midnight
@@ -39,7 +40,7 @@ def listings(features: DataFrame) -> DataFrame:
     return (
         features.where(F.col("objectid").isNotNull())
         .groupBy("objectid")
-        .agg(F.min("polled_at").alias("first_seen"), F.max("polled_at").alias("last_seen"), first_sighting.alias("first"))
+        .agg(*sql("min(polled_at) AS first_seen", "max(polled_at) AS last_seen"), first_sighting.alias("first"))
         .select(
             "objectid",
             "first_seen",

@@ -5,6 +5,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.measures import each_measure
+from stormledger.functions.rows import one_row
 from stormledger.learning.common import SEED, Scaling, with_features
 from stormledger.plans.risk.facts import read_labelled_readings, with_outages
 from stormledger.plans.weather.readings import current_readings, place_and_time
@@ -36,8 +38,7 @@ def factor_weights(labelled: DataFrame) -> DataFrame:
         F.struct(F.lit(term).alias("term"), F.lit(weight).cast("double").alias("weight"))
         for term, weight in zip(("intercept", *MEASURES), weights)
     )
-    one_row = labelled.sparkSession.range(0, 1, 1, 1)
-    return one_row.select(F.inline(F.array(*terms)), F.lit(rows).cast("bigint").alias("training_rows"))
+    return one_row(labelled.sparkSession).select(F.inline(F.array(*terms)), F.expr(f"{rows}L AS training_rows"))
 
 
 def with_regimes(readings: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def with_regimes(readings: DataFrame) -> DataFrame:
 def cluster_weather(warehouse: Warehouse) -> DataFrame:
     """Write the regimes' centres in the measures' own units; returns each reading's regime and outages."""
     readings = with_regimes(current_readings(warehouse.input("weather_hourly")))
-    centres = readings.groupBy("regime").agg(F.count("*").alias("readings"), *(F.avg(m).alias(m) for m in MEASURES))
+    centres = readings.groupBy("regime").agg(F.count("*").alias("readings"), *each_measure("avg({0})"))
     warehouse.publish(REGIME_CENTRES, centres)
     return with_outages(readings, warehouse.outages().read()).select(*place_and_time(), "regime", "outages")
 

@@ -10,13 +10,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import HOURS_PER_DAY, from_hour
+from stormledger.functions.measures import each_measure, row_per_measure
 from stormledger.learning.common import HOLD_OUT_FROM, first_hour
 from stormledger.learning.store import save_model, saved_model
-from stormledger.operators.series import carried_forward, stack
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
 from stormledger.plans.weather.readings import POINT, coordinates, current_readings
 from stormledger.schemas import MEASURES
@@ -38,41 +39,41 @@ _TERMS = ("to_usual", "anomaly", "trend")
 
 def _with_origins(readings: DataFrame) -> DataFrame:
     """The rows that come 1 to 24 hours after a midnight reading, with all that was known at that ``origin``."""
-    hour = F.col("hour")
-    time_of_day = F.pmod(hour, F.lit(HOURS_PER_DAY))
-    earlier_days = Window.partitionBy(*POINT, time_of_day).orderBy(hour).rangeBetween(-USUAL_DAYS * HOURS_PER_DAY, -1)
-    in_time = Window.partitionBy(*POINT).orderBy(hour)
-    anomalies = [f"{name}_anomaly" for name in MEASURES]
-
-    known = {f"{name}_persistence": value for name, value in carried_forward(MEASURES, POINT, "hour").items()}
-    known |= carried_forward(anomalies, POINT, "hour")
-    known |= {f"{name}_trend": F.col(a) - F.lag(a, _TREND_READINGS).over(in_time) for name, a in zip(MEASURES, anomalies)}
-    at_midnight = F.when(time_of_day == 0, F.struct(hour, *known))
+    point = ", ".join(POINT)
+    earlier_days = f"""PARTITION BY {point}, time_of_day ORDER BY hour
+                       RANGE BETWEEN {USUAL_DAYS * HOURS_PER_DAY} PRECEDING AND 1 PRECEDING"""
+    in_time = f"PARTITION BY {point} ORDER BY hour"
+    carried = f"IGNORE NULLS OVER ({in_time} ROWS UNBOUNDED PRECEDING)"
+    known = ", ".join(f"{name}_{part}" for name in MEASURES for part in ("persistence", "anomaly", "trend"))
+    origin = f"""last(IF(time_of_day = 0, struct(hour, {known}), NULL)) IGNORE NULLS
+                 OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS origin"""
     return (
         readings.repartition(*POINT)
-        .withColumns({f"{name}_usual": F.avg(name).over(earlier_days) for name in MEASURES})
-        .withColumns({f"{name}_anomaly": F.col(name) - F.col(f"{name}_usual") for name in MEASURES})
-        .withColumns(known)
-        .withColumn("origin", F.last(at_midnight, True).over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-        .where(hour - F.col("origin.hour") <= HORIZON_HOURS)
-        .select(*POINT, "hour", "origin", *MEASURES, *(f"{name}_usual" for name in MEASURES))
+        .selectExpr("*", f"pmod(hour, {HOURS_PER_DAY}) AS time_of_day")
+        .select("*", *each_measure(f"avg({{0}}) OVER ({earlier_days})", "{0}_usual"))
+        .select("*", *each_measure("{0} - {0}_usual", "{0}_unusual"))
+        .select(
+            "*",
+            *each_measure(f"last({{0}}) {carried}", "{0}_persistence"),
+            *each_measure(f"last({{0}}_unusual) {carried}", "{0}_anomaly"),
+            *each_measure(f"{{0}}_unusual - lag({{0}}_unusual, {_TREND_READINGS}) OVER ({in_time})", "{0}_trend"),
+        )
+        .selectExpr(*POINT, "hour", origin, *MEASURES, *(f"{name}_usual" for name in MEASURES))
+        .where(f"hour - origin.hour <= {HORIZON_HOURS}")
     )
 
 
 def _cases(with_origins: DataFrame) -> DataFrame:
     """One row per origin, lead and measure that has a ``persistence`` value, with the regression's terms."""
-
-    def case(name: str) -> dict[str, Column]:
-        persistence, anomaly, trend = (F.col(f"origin.{name}_{part}") for part in ("persistence", "anomaly", "trend"))
-        terms = zip(_TERMS, (F.col(f"{name}_usual") - persistence, anomaly, trend))
-        return {"persistence": persistence, "actual": F.col(name)} | {term: F.coalesce(x, F.lit(0.0)) for term, x in terms}
-
-    return with_origins.select(
-        *POINT,
-        F.col("origin.hour").alias("origin_hour"),
-        (F.col("hour") - F.col("origin.hour")).cast("int").alias("lead_hours"),
-        stack("measure", {name: case(name) for name in MEASURES}),
-    ).where(F.col("persistence").isNotNull())
+    measures = row_per_measure(
+        persistence="origin.{0}_persistence",
+        actual="{0}",
+        to_usual="coalesce({0}_usual - origin.{0}_persistence, 0)",
+        anomaly="coalesce(origin.{0}_anomaly, 0)",
+        trend="coalesce(origin.{0}_trend, 0)",
+    )
+    timing = sql("origin.hour AS origin_hour", "int(hour - origin.hour) AS lead_hours")
+    return with_origins.select(*POINT, *timing, measures).where("persistence IS NOT NULL")
 
 
 def fit_weights(cases: DataFrame) -> DataFrame:

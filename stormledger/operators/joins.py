@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.operators.series import explode_range
 from stormledger.sources.scratch import materialize_counted
 
@@ -48,15 +49,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = T
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     hot, hot_keys = materialize_counted(
-        sides.where(F.col(key).isNotNull())
+        sides.dropna(subset=[key])
         .groupBy(key)
-        .agg(F.count_if("is_left").alias("left_rows"), F.count_if(~F.col("is_left")).alias("right_rows"))
-        .where(F.col("left_rows").cast("double") * F.col("right_rows") > tile_rows**2)
-        .select(
-            key,
-            F.ceil(F.col("left_rows") / tile_rows).alias("left_tiles"),
-            F.ceil(F.col("right_rows") / tile_rows).alias("right_tiles"),
-        ),
+        .agg(*sql("count_if(is_left) AS left_rows", "count_if(NOT is_left) AS right_rows"))
+        .where(f"double(left_rows) * right_rows > {tile_rows**2}")
+        .selectExpr(key, *(f"ceil({side}_rows / {tile_rows}) AS {side}_tiles" for side in ("left", "right"))),
         "hot-keys",
     )
     if not hot_keys:
@@ -75,7 +72,7 @@ def _deal(rows: DataFrame, hot: DataFrame, key: str, side: str, other: str) -> D
     when a lost task is run again.
     """
     distinct = rows.join(hot, key).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
-    numbered = explode_range(distinct, "copy", F.lit(1), F.col("count"), spread=True)
+    numbered = explode_range(distinct, "copy", "1", "count", spread=True)
     dealt = numbered.select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns, "copy"), F.col(f"{side}_tiles")).alias(f"{side}_tile"),

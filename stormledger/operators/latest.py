@@ -16,7 +16,8 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     groups = rows.groupBy(*keys)
     if len(order) == 1:
         # Without structs, numeric columns stay in Spark's hash aggregation and need no sort.
-        newest = groups.agg(*(F.max_by(name, order[0]).alias(name) for name in payload))
+        newest = groups.agg(*(F.expr(f"max_by({name}, {order[0]}) AS {name}") for name in payload))
     else:
-        newest = groups.agg(F.max_by(F.struct(*payload), F.struct(*order)).alias("row")).select(*keys, "row.*")
+        row = F.expr(f"max_by(struct({', '.join(payload)}), struct({', '.join(order)})) AS newest")
+        newest = groups.agg(row).select(*keys, "newest.*")
     return newest.select(*rows.columns)

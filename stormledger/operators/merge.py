@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stormledger.operators.joins import lookup, matching, not_matching
 from stormledger.operators.latest import latest
 
-_INCOMING = "incoming"
 _IDENTITY = "identity"
 
 
@@ -22,12 +21,11 @@ def matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def split_source(source: DataFrame, matched: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The source's updates, inserts and ambiguous rows, given its ``matched_keys``."""
-    is_ambiguous = F.col("is_ambiguous")
+    """The source's updates, inserts and ambiguous rows, given its ``matched_keys`` as a written table."""
     return (
-        lookup(source, matched.where(~is_ambiguous), [key], "left_semi"),
-        lookup(source, matched, [key], "left_anti"),
-        lookup(source, matched.where(is_ambiguous), [key], "left_semi"),
+        source.join(matched.where("NOT is_ambiguous"), key, "left_semi"),
+        source.join(matched, key, "left_anti"),
+        source.join(matched.where("is_ambiguous"), key, "left_semi"),
     )
 
 
@@ -37,18 +35,20 @@ def overwrite(target: DataFrame, updates: DataFrame, key: str, newer_by: str | N
     With ``newer_by``, a stored row gives way only if its value in that column is null or smaller.
     """
     payload = [name for name in updates.columns if name != key]
-    paired = lookup(target, updates.select(key, F.struct(*payload).alias(_INCOMING)), [key])
-    incoming = F.col(_INCOMING)
-    wins = incoming.isNotNull()
+    wins = "incoming IS NOT NULL"
     if newer_by:
-        wins = F.coalesce(incoming[newer_by] > F.col(newer_by), wins)
-    written = {name: F.when(F.col("wins"), incoming[name]).otherwise(F.col(name)) for name in payload}
-    return paired.withColumn("wins", wins).withColumns(written).select(*target.columns)
+        wins = f"coalesce(incoming.{newer_by} > {newer_by}, {wins})"
+    written = {name: f"IF(wins, incoming.{name}, {name}) AS {name}" for name in payload}
+    return (
+        lookup(target, updates.selectExpr(key, f"struct({', '.join(payload)}) AS incoming"), [key])
+        .selectExpr("*", f"{wins} AS wins")
+        .selectExpr(*(written.get(name, name) for name in target.columns))
+    )
 
 
 def _identity(key: str, version: str) -> Column:
     """What makes two rows the same record: the key or, for a row without one, its delivery."""
-    return F.struct(key, F.when(F.col(key).isNull(), F.col(version)).alias(version))
+    return F.expr(f"struct({key}, IF({key} IS NULL, {version}, NULL) AS {version})")
 
 
 def newest_records(source: DataFrame, key: str, version: str) -> DataFrame:

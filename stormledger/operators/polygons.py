@@ -18,6 +18,13 @@ _MIN_VERTICES = 3
 _CELL_RATIO = 4.0
 _SMALLEST_EXTENT = 1e-6
 
+_EDGES = """zip_with(boundary, concat(slice(boundary, 2, size(boundary)), slice(boundary, 1, 1)),
+    (a, b) -> struct(a.longitude AS x0, a.latitude AS y0, b.longitude AS x1, b.latitude AS y1))"""
+
+# The even-odd rule: a ray from the point toward the east crosses the ring an odd number of times.
+_RING_CONTAINS = """size(filter(edges, e -> (e.y0 > latitude) != (e.y1 > latitude)
+    AND longitude < e.x0 + try_divide((e.x1 - e.x0) * (latitude - e.y0), e.y1 - e.y0))) % 2 = 1"""
+
 
 def least_containing(points: DataFrame, polygons: DataFrame, polygon_id: str) -> DataFrame:
     """``longitude``, ``latitude`` and the least id of a polygon that contains that distinct place.
@@ -32,51 +39,32 @@ def least_containing(points: DataFrame, polygons: DataFrame, polygon_id: str) ->
     sizes = _with_boxes(polygons.select("boundary")).agg(F.collect_set("cell_size")).scalar()
     probes = (
         points.select(*_AXES)
-        .where(is_finite("longitude") & is_finite("latitude"))
+        .where(is_finite(*_AXES))
         .distinct()
         .withColumn("cell_size", F.explode(sizes))
         .withColumns({f"{axis}_cell": _cell(axis) for axis in _AXES})
     )
 
-    x, y = map(F.col, _AXES)
-    in_box = x.between(F.col("min_longitude"), F.col("max_longitude")) & y.between(
-        F.col("min_latitude"), F.col("max_latitude")
-    )
     return (
         lookup(probes, filed, ["cell_size", "longitude_cell", "latitude_cell"], "inner")
-        .where(in_box)
+        .where(" AND ".join(f"{axis} BETWEEN min_{axis} AND max_{axis}" for axis in _AXES))
         .groupBy(*_AXES)
-        .agg(F.min(F.when(_ring_contains(F.col("boundary"), x, y), F.col(polygon_id))).alias(polygon_id))
+        .agg(F.expr(f"min(IF({_RING_CONTAINS}, {polygon_id}, NULL)) AS {polygon_id}"))
         .where(F.col(polygon_id).isNotNull())
     )
 
 
 def _with_boxes(polygons: DataFrame) -> DataFrame:
-    """The usable polygons, each with its bounding box and the size of its grid's cells."""
-
-    def is_placed(vertex: Column) -> Column:
-        return is_finite(vertex["longitude"]) & is_finite(vertex["latitude"])
-
-    usable = polygons.where((F.size("boundary") >= _MIN_VERTICES) & F.forall("boundary", is_placed))
-    boxes = usable.select(
-        "*",
-        *(F.array_min(f"boundary.{axis}").alias(f"min_{axis}") for axis in _AXES),
-        *(F.array_max(f"boundary.{axis}").alias(f"max_{axis}") for axis in _AXES),
+    """The usable polygons, each with its edges, its bounding box and the size of its grid's cells."""
+    is_placed = " AND ".join(f"abs(vertex.{axis}) < double('inf')" for axis in _AXES)
+    extent = f"greatest(max_longitude - min_longitude, max_latitude - min_latitude, {_SMALLEST_EXTENT})"
+    corners = (f"array_{end}(boundary.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in _AXES)
+    return (
+        polygons.where(f"size(boundary) >= {_MIN_VERTICES} AND forall(boundary, vertex -> {is_placed})")
+        .selectExpr("*", f"{_EDGES} AS edges", *corners)
+        .selectExpr("* EXCEPT (boundary)", f"pow({_CELL_RATIO}, floor(log({_CELL_RATIO}, {extent}))) AS cell_size")
     )
-    extent = F.greatest(*(F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in _AXES), F.lit(_SMALLEST_EXTENT))
-    return boxes.withColumn("cell_size", F.pow(F.lit(_CELL_RATIO), F.floor(F.log(_CELL_RATIO, extent))))
 
 
 def _cell(coordinate: str) -> Column:
-    return F.floor(F.col(coordinate) / F.col("cell_size"))
-
-
-def _ring_contains(ring: Column, x: Column, y: Column) -> Column:
-    """The even-odd rule: a ray from the point toward the east crosses the ring an odd number of times."""
-
-    def is_crossed(start: Column, position: Column) -> Column:
-        end = F.get(ring, (position + 1) % F.size(ring))
-        x0, y0, x1, y1 = start["longitude"], start["latitude"], end["longitude"], end["latitude"]
-        return ((y0 > y) != (y1 > y)) & (x < x0 + F.try_divide((x1 - x0) * (y - y0), y1 - y0))
-
-    return F.size(F.filter(ring, is_crossed)) % 2 == 1
+    return F.expr(f"floor({coordinate} / cell_size)")

@@ -58,24 +58,26 @@ def recent_neighbours(events: DataFrame, radius: float, seconds: int, crowd: int
 
 
 def _cube(size: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / size).alias(axis) for axis in _AXES))
+    return F.struct(*(F.expr(f"floor({axis} / {size}D) AS {axis}") for axis in _AXES))
 
 
 def _recency() -> Column:
     """Least for the latest event, and among those for the least id."""
-    return F.struct((-F.col("second")).alias("age"), "id")
+    return F.expr("struct(-second AS age, id)")
 
 
-def _is_within(offsets: list[Column], radius: float) -> Column:
-    return sum(offset * offset for offset in offsets) <= radius * radius
+def _is_within(offset: str, radius: float) -> Column:
+    """Whether a vector is no longer than ``radius``; ``offset`` is SQL for its part along the axis ``{0}``."""
+    squares = (f"({offset}) * ({offset})".format(axis) for axis in _AXES)
+    return F.expr(f"{' + '.join(squares)} <= {radius * radius}D")
 
 
 def _reached_cubes(events: DataFrame, radius: float, size: float) -> DataFrame:
     """Each event once for every cube, eight at most, that overlaps the box around its radius."""
     for axis in _AXES:
-        span = F.sequence(F.floor((F.col(axis) - radius) / size), F.floor((F.col(axis) + radius) / size))
-        events = events.withColumn(f"cube_{axis}", F.explode(span))
-    return events.select(*_EVENT, F.struct(*(F.col(f"cube_{axis}").alias(axis) for axis in _AXES)).alias("cube"))
+        first, last = (f"floor(({axis} {sign} {radius}D) / {size}D)" for sign in "-+")
+        events = events.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
+    return events.selectExpr(*_EVENT, "struct(cube_x AS x, cube_y AS y, cube_z AS z) AS cube")
 
 
 def _classify(probes: DataFrame, members: DataFrame, radius: float, crowd: int, part_size: float) -> DataFrame:
@@ -85,9 +87,8 @@ def _classify(probes: DataFrame, members: DataFrame, radius: float, crowd: int,
         *(F.max(axis).alias(f"greatest_{axis}") for axis in _AXES),
         F.when(F.count("*") > crowd, F.collect_set(_cube(part_size))).alias("parts"),
     )
-    gaps = [(F.col(f"least_{axis}") - F.col(axis), F.col(axis) - F.col(f"greatest_{axis}")) for axis in _AXES]
-    nearest = [F.greatest(below, above, F.lit(0.0)) for below, above in gaps]
-    farthest = [F.least(below, above) for below, above in gaps]
+    nearest = "greatest(least_{0} - {0}, {0} - greatest_{0}, 0)"
+    farthest = "greatest({0} - least_{0}, greatest_{0} - {0})"
     reaching = lookup(probes, cubes, ["cube"], "inner").where(_is_within(nearest, radius))
     return reaching.select(*_EVENT, "cube", _is_within(farthest, radius).alias("is_inside"), "parts")
 
@@ -95,9 +96,8 @@ def _classify(probes: DataFrame, members: DataFrame, radius: float, crowd: int,
 def _compare(probes: DataFrame, members: DataFrame, radius: float, seconds: int) -> DataFrame:
     """Findings from testing each probe against the members of its cube, which must not be crowded."""
     others = members.select("cube", _recency().alias("latest"), F.struct(*_AXES).alias("other"))
-    is_recent = (F.col("second") + F.col("latest.age")).between(1, seconds)
-    is_near = _is_within([F.col(axis) - F.col(f"other.{axis}") for axis in _AXES], radius)
-    found = probes.join(others, "cube").where(is_recent & is_near)
+    is_recent = F.expr(f"second + latest.age BETWEEN 1 AND {seconds}")
+    found = probes.join(others, "cube").where(is_recent & _is_within("{0} - other.{0}", radius))
     return found.select("id", "second", F.lit(1).alias("neighbours"), "latest")
 
 

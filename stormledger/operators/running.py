@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions import ColumnOrName
 
 _BUCKETS_PER_E_FOLD = 1024
 
@@ -14,22 +13,22 @@ _BUCKETS_PER_E_FOLD = 1024
 class Running(NamedTuple):
     """An aggregate whose result over two stretches of rows follows from its results over each."""
 
-    value: ColumnOrName
-    aggregate: Callable[[ColumnOrName], Column]
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
-def running_sum(value: ColumnOrName) -> Running:
+def running_sum(value: Column | str) -> Running:
     """The sum of ``value`` so far."""
     return Running(value, F.sum, lambda before, within: F.coalesce(before + within, before, within))
 
 
-def running_max(value: ColumnOrName) -> Running:
+def running_max(value: Column | str) -> Running:
     """The greatest ``value`` so far."""
     return Running(value, F.max, F.greatest)
 
 
-def running_min(value: ColumnOrName) -> Running:
+def running_min(value: Column | str) -> Running:
     """The least ``value`` so far."""
     return Running(value, F.min, F.least)
 
@@ -76,9 +75,9 @@ def with_running(
     )
 
 
-def magnitude_bucket(value: ColumnOrName) -> Column:
+def magnitude_bucket(value: str) -> Column:
     """A bucket for ordering numbers of unknown range: each spans about a thousandth of its values."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_E_FOLD)
+    return F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD})")
 
 
 def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
@@ -89,8 +88,7 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
     """
     ranked = with_running(counts, keys, [value], magnitude_bucket(value), {"up_to": running_sum(weight)})
     totals = counts.groupBy(*keys).agg(F.sum(weight).alias("total"))
-    up_to, total = F.col("up_to"), F.col("total")
-    middle = ranked.join(totals, list(keys)).where((2 * up_to >= total) & (2 * (up_to - F.col(weight)) <= total))
+    middle = ranked.join(totals, list(keys)).where(f"2 * up_to >= total AND 2 * (up_to - {weight}) <= total")
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 

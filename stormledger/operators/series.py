@@ -4,7 +4,7 @@ The windows here run over rows that are already unique per key and step. A key's
 bounded by the calendar, however many raw rows the key had.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 _CHUNK = 4096
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column, spread: bool = False) -> DataFrame:
+def explode_range(rows: DataFrame, name: str, first: str, last: str, spread: bool = False) -> DataFrame:
     """Repeat each row for every whole number ``name`` from ``first`` to ``last``; none if that is empty.
 
     The range is generated in chunks, so no array grows with its length. With ``spread`` the chunks are
     shuffled, and a long range is shared by many tasks.
     """
-    chunks = rows.withColumn("chunk", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(_CHUNK)))))
+    chunks = rows.selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}, {_CHUNK}), NULL)) AS chunk")
     if spread:
         chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    start = F.col("chunk")
-    return chunks.withColumn(name, F.explode(F.sequence(start, F.least(start + (_CHUNK - 1), last)))).drop("chunk")
+    numbers = f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, {last}))) AS {name}"
+    return chunks.selectExpr("* EXCEPT (chunk)", numbers)
 
 
 def carried_forward(columns: Sequence[str], keys: Sequence[str], *order: str) -> dict[str, Column]:
@@ -39,23 +39,14 @@ def pair_ahead(series: DataFrame, keys: Sequence[str], now: Column, later: Colum
     the horizon, and the pairs come from a block and its successor, so pairs are never shuffled.
     """
     step = F.struct("hour", now.alias("now"), later.alias("later"))
-    blocks = series.groupBy(*keys, F.floor(F.col("hour") / horizon).alias("block")).agg(
-        F.collect_list(step).alias("steps")
-    )
     successor = F.lead("steps").over(Window.partitionBy(*keys).orderBy("block"))
     return (
-        blocks.select("steps", F.coalesce(F.concat("steps", successor), "steps").alias("reach"))
-        .select("reach", F.explode("steps").alias("start"))
-        .select("start", F.explode("reach").alias("end"))
-        .select((F.col("end.hour") - F.col("start.hour")).alias("hours_ahead"), "start.now", "end.later")
-        .where(F.col("hours_ahead").between(0, horizon))
-    )
-
-
-def stack(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
-    """A generator that turns one wide row into a row per entry, with the entry's name in ``label``."""
-    structs = (
-        F.struct(F.lit(name).alias(label), *(value.alias(column) for column, value in values.items()))
-        for name, values in rows.items()
+        series.groupBy(*keys, F.expr(f"floor(hour / {horizon}) AS block"))
+        .agg(F.collect_list(step).alias("steps"))
+        .select("steps", successor.alias("successor"))
+        .selectExpr("steps", "coalesce(concat(steps, successor), steps) AS reach")
+        .selectExpr("reach", "explode(steps) AS origin")
+        .selectExpr("origin", "explode(reach) AS target")
+        .selectExpr("target.hour - origin.hour AS hours_ahead", "origin.now", "target.later")
+        .where(f"hours_ahead BETWEEN 0 AND {horizon}")
     )
-    return F.inline(F.array(*structs))

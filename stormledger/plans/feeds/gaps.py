@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormledger.functions.clock import QUARTER_HOUR, from_seconds, to_seconds
+from stormledger.functions import sql
+from stormledger.functions.clock import QUARTER_HOUR, from_seconds, to_step
 from stormledger.sources.feed import HTTP_OK
 from stormledger.sources.inputs import Inputs, read_input
 
@@ -11,39 +12,26 @@ from stormledger.sources.inputs import Inputs, read_input
 def unserved_stretches(responses: DataFrame) -> DataFrame:
     """One row per feed and maximal run of quarter hours without a status-200 answer.
 
-    The schedule spans the whole table. Gaps are read off between a feed's served slots, so the
-    schedule itself is never generated.
+    The schedule spans the whole table. Every feed counts as served just before it begins, so each gap
+    follows a served slot, and the schedule itself is never generated.
     """
-    answers = responses.select("feed_id", F.floor(to_seconds("polled_at") / QUARTER_HOUR).alias("slot"), "http_status")
-    schedule = answers.agg(F.struct(F.min("slot").alias("first"), F.max("slot").alias("last"))).scalar()
-
-    slots = answers.groupBy("feed_id", "slot").agg(F.bool_or(F.col("http_status").eqNullSafe(HTTP_OK)).alias("served"))
+    answers = responses.select("feed_id", to_step("polled_at", QUARTER_HOUR).alias("slot"), "http_status")
+    schedule = answers.agg(F.expr("struct(min(slot) AS first_slot, max(slot) AS last_slot)")).scalar()
     in_time = Window.partitionBy("feed_id").orderBy("slot")
-    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    slot, served = F.col("slot"), F.col("served")
-
-    # Every slot belongs to the gap after the last served slot before it; a served one closes that gap
-    # and opens the next.
-    gap_start = F.coalesce(F.max(F.when(served, slot)).over(before) + 1, schedule["first"])
-    members = slots.withColumn("gap_before", gap_start).select(
-        "feed_id", "slot", "served", F.explode(F.array("gap_before", F.when(served, slot + 1))).alias("first")
-    )
     gaps = (
-        members.where(F.col("first").isNotNull())
-        .groupBy("feed_id", "first")
-        .agg(
-            F.max(F.when(served & (slot >= F.col("first")), slot - 1)).alias("last"),
-            F.count_if(~served).alias("failed_slots"),
-        )
-        .withColumns({"ongoing": F.col("last").isNull(), "last": F.coalesce("last", schedule["last"])})
+        answers.union(answers.select("feed_id", schedule["first_slot"] - 1, F.lit(HTTP_OK)))
+        .groupBy("feed_id", "slot")
+        .agg(F.expr(f"max(IF(http_status = {HTTP_OK}, slot, NULL)) AS served_slot"))
+        .withColumns({"first_slot": F.max("served_slot").over(in_time) + 1, "next_slot": F.lead("slot").over(in_time)})
+        .groupBy("feed_id", "first_slot")
+        .agg(*sql("count_if(served_slot IS NULL) AS failed_slots", "max_by(next_slot, slot) AS next_served"))
+        .withColumn("last_slot", F.coalesce(F.expr("next_served - 1"), schedule["last_slot"]))
     )
-    return gaps.where(F.col("first") <= F.col("last")).select(
+    return gaps.where("first_slot <= last_slot").select(
         "feed_id",
-        from_seconds(F.col("first") * QUARTER_HOUR).alias("gap_start"),
-        from_seconds(F.col("last") * QUARTER_HOUR).alias("gap_end"),
-        (F.col("last") - F.col("first") + 1).alias("slots"),
-        "failed_slots",
-        "ongoing",
+        from_seconds(f"first_slot * {QUARTER_HOUR}").alias("gap_start"),
+        from_seconds(f"last_slot * {QUARTER_HOUR}").alias("gap_end"),
+        *sql("last_slot - first_slot + 1 AS slots", "failed_slots", "next_served IS NULL AS ongoing"),
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import seconds_between
-from stormledger.functions.numbers import without_nan
+from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.plans.polls.cleaning import COLUMN_OF_ATTRIBUTE, FILLED_ATTRIBUTES, to_outages
 from stormledger.schemas import FEED_ATTRIBUTES, ORIGIN, ORIGIN_TYPE
 from stormledger.sources import feed
@@ -13,20 +14,21 @@ from stormledger.sources.inputs import Inputs, read_input
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with the number of its ``deliveries``. Rows of one id are copies."""
-    payload = (F.first(name).alias(name) for name in responses.columns if name != "response_id")
-    return responses.groupBy("response_id").agg(*payload, F.count("*").alias("deliveries"))
+    payload = (f"first({name}) AS {name}" for name in responses.columns if name != "response_id")
+    return responses.groupBy("response_id").agg(*sql(*payload, "count(*) AS deliveries"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with its parsed ``document`` and its ``verdict``."""
-    body = feed.quote_numbers_in_text_attributes(F.col("body"))
-    return feed.with_documents(distinct_responses(responses), body).withColumn("verdict", feed.verdict())
+    documents = feed.with_documents(distinct_responses(responses), feed.body_with_text_quoted())
+    return documents.withColumn("verdict", feed.verdict())
 
 
 def extract_features(responses: DataFrame) -> DataFrame:
     """One typed, uncleaned record per feature of each distinct, well-formed response with status 200."""
-    features = feed.explode_features(parse_responses(responses), "response_id")
-    return features.withColumns({f"geometry_{axis}": without_nan(f"geometry.{axis}") for axis in "xy"}).drop("geometry")
+    return feed.explode_features(parse_responses(responses), "response_id").selectExpr(
+        "* EXCEPT (geometry)", *(WITHOUT_NAN.format(f"geometry.{axis}") + f" AS geometry_{axis}" for axis in "xy")
+    )
 
 
 def outage_records(parsed: DataFrame) -> DataFrame:
@@ -34,26 +36,26 @@ def outage_records(parsed: DataFrame) -> DataFrame:
 
     An attribute that a response leaves out altogether stays null instead of becoming the placeholder.
     """
-    sent = F.struct(*(feed.is_sent(name).alias(name) for name in FILLED_ATTRIBUTES))
-    loadable = parsed.where(F.col("verdict") == "ok").withColumn("sent", sent)
+    sent = {COLUMN_OF_ATTRIBUTE[attribute]: feed.is_sent(attribute) for attribute in FILLED_ATTRIBUTES}
+    flags = ", ".join(f"{is_sent} AS {name}" for name, is_sent in sent.items())
+    loadable = parsed.where("verdict = 'ok'").selectExpr("*", f"struct({flags}) AS sent")
     features = feed.explode_features(loadable, "response_id", "landed_at", "sent")
-    origin = F.struct("landed_at", "response_id", "feature_index").cast(ORIGIN_TYPE)
-    filled = {COLUMN_OF_ATTRIBUTE[name]: F.col("sent")[name] for name in FILLED_ATTRIBUTES}
+    origin = F.expr(f"CAST(struct(landed_at, response_id, feature_index) AS {ORIGIN_TYPE}) AS {ORIGIN}")
     return (
-        to_outages(features, origin.alias(ORIGIN), "sent")
-        .withColumns({name: F.when(was_sent, F.col(name)) for name, was_sent in filled.items()})
+        to_outages(features, origin, "sent")
+        .withColumns({name: F.expr(f"IF(sent.{name}, {name}, NULL)") for name in sent})
         .drop("sent")
     )
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its verdict, size, number of deliveries and delay."""
-    return feed.with_documents(distinct_responses(responses), F.col("body")).select(
+    return feed.with_documents(distinct_responses(responses)).select(
         "response_id",
         "feed_id",
         "polled_at",
         feed.verdict().alias("verdict"),
-        F.coalesce(F.array_size("document.features"), F.lit(0)).cast("bigint").alias("features"),
+        F.expr("coalesce(array_size(document.features), 0L) AS features"),
         "deliveries",
         seconds_between("polled_at", "landed_at").alias("delay_seconds"),
     )
@@ -61,15 +63,12 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 def attributes_sent(responses: DataFrame) -> DataFrame:
     """Every attribute name and JSON type that each feed sends, and whether the ingest maps it."""
-    documents = feed.with_documents(distinct_responses(responses), F.col("body"), feed.ALL_ATTRIBUTES)
+    documents = feed.with_documents(distinct_responses(responses), attributes=feed.ALL_ATTRIBUTES)
     response = ["feed_id", "response_id", "polled_at"]
-    keys_and_types = F.transform(
-        F.map_entries("attributes"),
-        lambda entry: F.struct(entry["key"].alias("attribute"), feed.json_type(entry["value"]).alias("json_type")),
-    )
+    key_and_type = f"entry -> struct(entry.key AS attribute, {feed.json_type('entry.value')} AS json_type)"
     return (
         documents.select(*response, F.explode("document.features.attributes").alias("attributes"))
-        .select(*response, F.inline(F.array_distinct(keys_and_types)))
+        .selectExpr(*response, f"inline(array_distinct(transform(map_entries(attributes), {key_and_type})))")
         .groupBy(*response, "attribute", "json_type")
         .agg(F.count("*").alias("features"))
         .groupBy("feed_id", "attribute", "json_type")

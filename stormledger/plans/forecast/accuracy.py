@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import HOUR, seconds_between
+from stormledger.functions.measures import each_measure, row_per_measure
 from stormledger.operators.joins import lookup
-from stormledger.operators.series import carried_forward, pair_ahead, stack
+from stormledger.operators.series import carried_forward, pair_ahead
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
 from stormledger.plans.weather.outlooks import outlook_entries
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid
@@ -16,27 +17,24 @@ from stormledger.sources.inputs import Inputs, read_input
 def backtest(readings: DataFrame) -> DataFrame:
     """Per measure and lead, the errors of carrying the last value forward from every reading."""
     origins = readings.withColumn("actual", F.struct(*MEASURES)).withColumns(carried_forward(MEASURES, POINT, "hour"))
-    pairs = pair_ahead(origins, POINT, F.struct(*MEASURES), F.col("actual"), HORIZON_HOURS)
-    errors = pairs.select(
-        F.col("hours_ahead").alias("id"),
-        *(F.abs(F.col(f"now.{name}") - F.col(f"later.{name}")).alias(name) for name in MEASURES),
+    sums = (
+        pair_ahead(origins, POINT, F.struct(*MEASURES), F.col("actual"), HORIZON_HOURS)
+        .select("hours_ahead", *each_measure("abs(now.{0} - later.{0})"))
+        .groupBy("hours_ahead")
+        .agg(
+            *each_measure("count({0})", "{0}_pairs"),
+            *each_measure("sum({0})", "{0}_absolute"),
+            *each_measure("sum({0} * {0})", "{0}_squared"),
+        )
     )
-    sums = errors.groupBy("id").agg(
-        *(F.count(name).alias(f"{name}_pairs") for name in MEASURES),
-        *(F.sum(name).alias(f"{name}_absolute") for name in MEASURES),
-        *(F.sum(F.col(name) * F.col(name)).alias(f"{name}_squared") for name in MEASURES),
+    scores = row_per_measure(
+        lead_hours="int(hours_ahead)",
+        pairs="coalesce({0}_pairs, 0)",
+        mae="try_divide({0}_absolute, {0}_pairs)",
+        rmse="sqrt(try_divide({0}_squared, {0}_pairs))",
     )
-    scores = {
-        name: {
-            "lead_hours": F.col("id").cast("int"),
-            "pairs": F.coalesce(f"{name}_pairs", F.lit(0)),
-            "mae": F.try_divide(f"{name}_absolute", f"{name}_pairs"),
-            "rmse": F.sqrt(F.try_divide(f"{name}_squared", f"{name}_pairs")),
-        }
-        for name in MEASURES
-    }
-    leads = readings.sparkSession.range(1, HORIZON_HOURS + 1, numPartitions=1)
-    return leads.join(sums, "id", "left").select(stack("measure", scores))
+    leads = readings.sparkSession.range(1, HORIZON_HOURS + 1, numPartitions=1).toDF("hours_ahead")
+    return leads.join(sums, "hours_ahead", "left").select(scores)
 
 
 def compare_outlooks(entries: DataFrame, readings: DataFrame) -> DataFrame:
@@ -59,12 +57,9 @@ def compare_outlooks(entries: DataFrame, readings: DataFrame) -> DataFrame:
     scored = lookup(valid, readings.select(*POINT_HOUR, F.struct(*MEASURES).alias("actual")), POINT_HOUR, "inner")
 
     methods = ("outlook", "persistence")
-    errors = {
-        name: {method: F.abs(F.col(f"{method}.{name}") - F.col(f"actual.{name}")) for method in methods}
-        for name in MEASURES
-    }
+    errors = row_per_measure(outlook="abs(outlook.{0} - actual.{0})", persistence="abs(persistence.{0} - actual.{0})")
     return (
-        scored.select("lead_hours", stack("measure", errors))
+        scored.select("lead_hours", errors)
         .dropna(subset=methods)
         .groupBy("measure", "lead_hours")
         .agg(F.count("*").alias("cases"), *(F.avg(method).alias(f"{method}_mae") for method in methods))

@@ -5,13 +5,12 @@ is the first value of the latest hour that has one, so the forecast needs no ser
 per measure over ranked *observations*, which Spark aggregates before the shuffle.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import format_time, from_hour, to_hour
-from stormledger.functions.numbers import without_nan
+from stormledger.functions.measures import each_measure
+from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.functions.outages import is_unplanned
 from stormledger.functions.risk import at_risk
 from stormledger.operators.joins import lookup
@@ -21,7 +20,7 @@ from stormledger.schemas import MEASURES
 HORIZON_HOURS = 24
 
 
-def join_first_weather(outages: DataFrame, weather: DataFrame, usable: Callable[[str], Column] = without_nan) -> DataFrame:
+def join_first_weather(outages: DataFrame, weather: DataFrame, usable: str = WITHOUT_NAN) -> DataFrame:
     """The joined model without its fan-out: each unplanned outage once, with its ``weather_rows`` counted.
 
     The pairs of one outage rank by value, so only its incident's least value of each measure can ever
@@ -30,7 +29,7 @@ def join_first_weather(outages: DataFrame, weather: DataFrame, usable: Callable[
     least = (
         weather.where(F.col("incident_id").isNotNull())
         .groupBy("incident_id")
-        .agg(*(F.min(usable(name)).alias(name) for name in MEASURES), F.count("*").alias("weather_rows"))
+        .agg(*each_measure(f"min({usable})"), F.count("*").alias("weather_rows"))
     )
     return lookup(outages.where(is_unplanned()), least, ["incident_id"])
 
@@ -40,17 +39,14 @@ def observations(joined: DataFrame, area: str) -> DataFrame:
 
     The least struct is the one to carry: latest hour, then earliest start, least incident id, least value.
     """
-    rank = [(-F.col("hour")).alias("age"), "start_time", "incident_id"]
-    ranked = {
-        name: F.when(without_nan(name).isNotNull(), F.struct(*rank, F.col(name).alias("value"))) for name in MEASURES
-    }
-    dated = joined.where(F.col(area).isNotNull() & F.col("start_time").isNotNull())
-    return dated.withColumn("hour", to_hour("start_time")).withColumns(ranked)
+    ranked = "IF({0} IS NULL OR isnan({0}), NULL, struct(-hour AS age, start_time, incident_id, {0} AS value))"
+    dated = joined.where(f"{area} IS NOT NULL AND start_time IS NOT NULL").withColumn("hour", to_hour("start_time"))
+    return dated.withColumns({name: F.expr(ranked.format(name)) for name in MEASURES})
 
 
 def best_observations() -> list[Column]:
     """Aggregates: for each measure, the observation to carry."""
-    return [F.min(name).alias(name) for name in MEASURES]
+    return each_measure("min({0})")
 
 
 def last_observations(observed: DataFrame, area: str) -> DataFrame:
@@ -63,15 +59,14 @@ def last_observations(observed: DataFrame, area: str) -> DataFrame:
 
 def observed_values() -> dict[str, Column]:
     """The plain values of a row's observations."""
-    return {name: F.col(f"{name}.value") for name in MEASURES}
+    return {name: F.expr(f"{name}.value") for name in MEASURES}
 
 
 def carry_ahead(last_values: DataFrame, *area: Column | str) -> DataFrame:
     """24 rows per area: ``ds`` from 1 to 24 hours after its ``hour``, its measures and the risk flag."""
-    horizon = F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + HORIZON_HOURS))
     return (
         last_values.withColumn("forecast_outage", at_risk())
-        .withColumn("ahead", horizon)
+        .selectExpr("*", f"explode(sequence(hour + 1, hour + {HORIZON_HOURS})) AS ahead")
         .select(*area, from_hour("ahead").alias("ds"), *MEASURES, "forecast_outage")
     )
 
@@ -99,9 +94,7 @@ def forecast_zones(joined_with_zones: DataFrame) -> DataFrame:
 
 def forecast_grid(readings: DataFrame) -> DataFrame:
     """The same forecast per grid point, from the provider's readings instead of outage rows."""
-    hour = F.col("hour")
     points = readings.groupBy(*POINT).agg(
-        F.max(hour).alias("hour"),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), hour)).alias(name) for name in MEASURES),
+        F.max("hour").alias("hour"), *each_measure("max_by({0}, IF({0} IS NULL, NULL, hour))")
     )
     return carry_ahead(points, *coordinates())

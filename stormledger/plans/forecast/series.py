@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import day_of_hour, from_hour
+from stormledger.functions.measures import row_per_measure
 from stormledger.functions.risk import at_risk
-from stormledger.operators.series import carried_forward, explode_range, stack
+from stormledger.operators.series import carried_forward, explode_range
 from stormledger.plans.forecast.persistence import (
     best_observations,
     join_first_weather,
@@ -37,28 +38,21 @@ def hourly_series(first_weather: DataFrame) -> DataFrame:
     spans = hours.withColumns(
         {**carried_forward(MEASURES, ["county"], "outage_hour"), "until": F.coalesce(next_hour - 1, "outage_hour")}
     )
-    has_outages = F.col("hour") == F.col("outage_hour")
-    return explode_range(spans, "hour", F.col("outage_hour"), F.col("until")).select(
-        "county",
-        "hour",
-        *MEASURES,
-        *(F.when(has_outages, F.col(name)).otherwise(0).alias(name) for name in ("outages", "joined_rows")),
-    )
+    counts = (f"IF(hour = outage_hour, {name}, 0) AS {name}" for name in ("outages", "joined_rows"))
+    return explode_range(spans, "hour", "outage_hour", "until").selectExpr("county", "hour", *MEASURES, *counts)
 
 
 def carried_observations(joined: DataFrame) -> DataFrame:
     """Per county and measure: the carried value, the incident and hour it came from, and its age."""
     counties = last_observations(observations(joined, "county"), "county")
-    measures = counties.select("county", "hour", stack("measure", {name: {"seen": F.col(name)} for name in MEASURES}))
-    observed_hour = -F.col("seen.age")
-    return measures.select(
+    return counties.select("county", "hour", row_per_measure(seen="{0}")).select(
         "county",
         "measure",
-        F.col("seen.value").alias("carried_value"),
+        F.expr("seen.value AS carried_value"),
         "seen.incident_id",
-        from_hour(observed_hour).alias("observed_hour"),
+        from_hour("-seen.age").alias("observed_hour"),
         from_hour("hour").alias("last_hour"),
-        (F.col("hour") - observed_hour).alias("age_hours"),
+        F.expr("hour + seen.age AS age_hours"),
     )
 
 
@@ -82,14 +76,13 @@ def past_forecasts(first_weather: DataFrame) -> DataFrame:
             "next_outages": F.lead("outages").over(in_time),
         }
     )
-    morrow, run_day = F.col("day") + 1, F.col("run_day")
-    return explode_range(spans, "run_day", morrow, F.coalesce("next_day", morrow)).select(
+    return explode_range(spans, "run_day", "day + 1", "coalesce(next_day, day + 1)").select(
         "county",
-        F.date_from_unix_date(run_day.cast("int")).alias("run_date"),
-        from_hour(F.col("hour") + 1).alias("first_ds"),
+        F.expr("date_from_unix_date(int(run_day)) AS run_date"),
+        from_hour("hour + 1").alias("first_ds"),
         *MEASURES,
         at_risk().alias("forecast_outage"),
-        F.when(run_day == F.col("next_day"), F.col("next_outages")).otherwise(0).alias("actual_outages"),
+        F.expr("IF(run_day = next_day, next_outages, 0) AS actual_outages"),
     )
 
 

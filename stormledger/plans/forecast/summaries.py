@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
+from stormledger.functions.measures import each_measure, row_per_measure
 from stormledger.functions.numbers import correlation
 from stormledger.functions.risk import RULES
+from stormledger.functions.rows import one_row
 from stormledger.operators.running import with_rank
-from stormledger.operators.series import stack
 from stormledger.plans.forecast.persistence import forecast_counties
 from stormledger.plans.forecast.series import read_first_weather
 from stormledger.schemas import MEASURES
@@ -14,20 +16,19 @@ from stormledger.sources.inputs import Inputs
 
 
 def county_hours(forecast: DataFrame) -> DataFrame:
-    """Per county and overall (null county): forecast hours, flagged hours and the hours each rule fires."""
-    return forecast.rollup("county").agg(
-        F.count("*").alias("forecast_hours"),
-        F.count_if("forecast_outage").alias("outage_hours"),
-        *(F.count_if(rule.fires()).alias(f"{rule.name}_hours") for rule in RULES),
+    """Per county: its forecast hours, its flagged hours and the hours in which each rule fires."""
+    return forecast.groupBy("county").agg(
+        *sql("count(*) AS forecast_hours", "count_if(forecast_outage) AS outage_hours"),
+        *(F.expr(f"count_if({rule.fires}) AS {rule.name}_hours") for rule in RULES),
     )
 
 
 def rank_counties(hours: DataFrame) -> DataFrame:
-    """Add ``county_rank`` to ``county_hours``, by the hours of all rules together; null for the total."""
-    is_county = F.col("county").isNotNull()
-    counties = hours.where(is_county).withColumn("rule_hours", sum(F.col(f"{rule.name}_hours") for rule in RULES))
-    ranked = with_rank(counties, "rule_hours", "county_rank").drop("rule_hours")
-    return ranked.unionByName(hours.where(~is_county), allowMissingColumns=True)
+    """``county_hours`` ranked by the hours of all rules together, and their sums with null county and rank."""
+    rule_hours = F.expr(" + ".join(f"{rule.name}_hours" for rule in RULES))
+    ranked = with_rank(hours.withColumn("rule_hours", rule_hours), "rule_hours", "county_rank").drop("rule_hours")
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in hours.columns if name != "county")
+    return ranked.unionByName(hours.selectExpr(*sums), allowMissingColumns=True)
 
 
 def coverage_timeline(forecast: DataFrame) -> DataFrame:
@@ -46,15 +47,13 @@ def coverage_timeline(forecast: DataFrame) -> DataFrame:
 def outage_correlations(series: DataFrame) -> DataFrame:
     """Per county and pooled (null county): how each measure of an hourly series moves with its outages."""
     counties = series.rollup("county").agg(
-        *(F.count(name).alias(f"{name}_hours") for name in MEASURES),
-        *(correlation(F.col(name), F.col("outages")).alias(name) for name in MEASURES),
+        *each_measure("count({0})", "{0}_hours"), *(correlation(name, "outages").alias(name) for name in MEASURES)
     )
-    measures = {name: {"hours": F.col(f"{name}_hours"), "correlation": F.col(name)} for name in MEASURES}
     # Rollups give no total for no rows; these zeros keep the pooled rows in an empty result.
-    zeros = series.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
+    zeros = one_row(series.sparkSession).select(row_per_measure(hours="0"))
     return (
-        counties.select("county", stack("measure", measures))
-        .unionByName(zeros.withColumn("hours", F.lit(0)), allowMissingColumns=True)
+        counties.select("county", row_per_measure(hours="{0}_hours", correlation="{0}"))
+        .unionByName(zeros, allowMissingColumns=True)
         .groupBy("county", "measure")
         .agg(F.max("hours").alias("hours"), F.max("correlation").alias("correlation"))
     )

@@ -4,70 +4,62 @@ An outage enters as two events, its start and its end, and running sums of the e
 at any moment. A month-long outage therefore costs no more than a short one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import HOUR, MINUTE, from_hour, from_seconds, to_seconds
 from stormledger.functions.outages import has_duration, is_unplanned, or_unknown, stored_customers
+from stormledger.functions.rows import stack
 from stormledger.operators.running import running_sum, with_running
-from stormledger.operators.series import explode_range, stack
+from stormledger.operators.series import explode_range
 from stormledger.sources.inputs import Inputs, read_input
 
 
 def _spans(outages: DataFrame, group: Column) -> DataFrame:
-    """The unplanned outages that last: ``group``, ``customers``, and ``start`` and ``end`` in epoch seconds."""
+    """The unplanned outages that last: ``group``, ``customers``, and in epoch seconds ``begins`` and ``ends``."""
     return outages.where(is_unplanned() & has_duration()).select(
         group,
         stored_customers().alias("customers"),
-        to_seconds("start_time").alias("start"),
-        to_seconds("end_time").alias("end"),
+        to_seconds("start_time").alias("begins"),
+        to_seconds("end_time").alias("ends"),
     )
 
 
 def customer_hours(outages: DataFrame) -> DataFrame:
     """Per county and clock hour: the outages open at some time in it, and the customer-hours lost."""
-    start, end, customers = F.col("start"), F.col("end"), F.col("customers")
-    first_hour, hour_after = F.floor(start / HOUR), F.ceil(end / HOUR)
-
-    def event(hour: Column, sign: int, spared_seconds: Column) -> dict[str, Column]:
-        return {"at": hour, "opened": F.lit(sign), "rate": sign * customers, "spared": spared_seconds * customers}
-
     # An outage counts for whole hours, less the seconds of its first and last hour that it spares.
     events = {
-        "first": event(first_hour, 1, start - first_hour * HOUR),
-        "last": event(hour_after - 1, 0, hour_after * HOUR - end),
-        "after": event(hour_after, -1, F.lit(0)),
+        "first": {"at": f"floor(begins / {HOUR})", "opened": "1", "spared": f"pmod(begins, {HOUR})"},
+        "last": {"at": f"ceil(ends / {HOUR}) - 1", "opened": "0", "spared": f"pmod(-ends, {HOUR})"},
+        "after": {"at": f"ceil(ends / {HOUR})", "opened": "-1", "spared": "0L"},
     }
     changes = (
         _spans(outages, or_unknown("county").alias("county"))
-        .select("county", stack("event", events))
+        .select("county", "customers", stack("event", events))
         .groupBy("county", "at")
-        .agg(*(F.sum(name).alias(name) for name in ("opened", "rate", "spared")))
+        .agg(*sql("sum(opened) AS opened", "sum(opened * customers) AS cut_off", "sum(spared * customers) AS spared"))
     )
-    in_time = Window.partitionBy("county").orderBy("at")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = changes.withColumns(
-        {
-            "open_outages": F.sum("opened").over(so_far),
-            "customers_out": F.sum("rate").over(so_far),
-            "until": F.lead("at").over(in_time) - 1,
-        }
+    in_time = "OVER (PARTITION BY county ORDER BY at)"
+    levels = changes.selectExpr(
+        "*",
+        f"sum(opened) {in_time} AS open_outages",
+        f"sum(cut_off) {in_time} AS customers_out",
+        f"lead(at) {in_time} - 1 AS until",
     )
-    spared = F.when(F.col("hour") == F.col("at"), F.col("spared")).otherwise(0)
-    return explode_range(levels.where(F.col("open_outages") > 0), "hour", F.col("at"), F.col("until")).select(
+    return explode_range(levels.where("open_outages > 0"), "hour", "at", "until").select(
         "county",
         from_hour("hour").alias("hour_start"),
         "open_outages",
-        ((F.col("customers_out").cast("double") * HOUR - spared) / HOUR).alias("customer_hours"),
+        F.expr(f"(double(customers_out) * {HOUR} - IF(hour = at, spared, 0)) / {HOUR} AS customer_hours"),
     )
 
 
 def concurrent_peaks(outages: DataFrame) -> DataFrame:
     """Per utility, the most outages and the most customers out at one instant, and when that first was."""
-    customers = F.col("customers")
     events = {
-        "start": {"second": F.col("start"), "opened": F.lit(1), "change": customers},
-        "end": {"second": F.col("end"), "opened": F.lit(-1), "change": -customers},
+        "start": {"second": "begins", "opened": "1", "change": "customers"},
+        "end": {"second": "ends", "opened": "-1", "change": "-customers"},
     }
     instants = (
         _spans(outages, or_unknown("utility_company").alias("utility_company"))
@@ -84,7 +76,7 @@ def concurrent_peaks(outages: DataFrame) -> DataFrame:
     )
     peaks = []
     for name in ("outages", "customers"):
-        earliest = F.min_by("second", F.struct(-F.col(name), "second"))
+        earliest = f"min_by(second, struct(-{name}, second))"
         peaks += [F.max(name).alias(f"peak_{name}"), from_seconds(earliest).alias(f"peak_{name}_at")]
     return levels.where(F.col("has_start") == 1).groupBy("utility_company").agg(*peaks)
 
@@ -92,9 +84,7 @@ def concurrent_peaks(outages: DataFrame) -> DataFrame:
 def reliability_indices(outages: DataFrame, zones: DataFrame) -> DataFrame:
     """Per county, in any spelling of its case: SAIFI, SAIDI and CAIDI with the totals behind them."""
     county = F.upper(F.trim("county")).alias("county")
-    interruptions = _spans(outages, county).select(
-        "county", "customers", (F.col("customers").cast("double") * (F.col("end") - F.col("start"))).alias("seconds")
-    )
+    interruptions = _spans(outages, county).selectExpr("*", "double(customers) * (ends - begins) AS seconds")
     return (
         interruptions.unionByName(zones.select(county, "customers_served"), allowMissingColumns=True)
         .where(F.col("county").isNotNull())

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stormledger.functions.clock import seconds_between
 from stormledger.functions.numbers import plain_count
 from stormledger.functions.outages import has_duration, is_unplanned, or_unknown, stored_customers
-from stormledger.operators.series import stack
 from stormledger.sources.inputs import Inputs, read_input
 
 TOP_COUNTIES = 10
@@ -65,13 +64,14 @@ def drilldown(outages: DataFrame) -> DataFrame:
 def size_quantiles(outages: DataFrame) -> DataFrame:
     """Quantiles of customers and expected seconds per utility, and overall with a null utility."""
     metrics = {
-        "customers": {"value": plain_count("customers_affected")},
-        "seconds": {"value": F.when(has_duration(), seconds_between("start_time", "end_time"))},
+        "customers": plain_count("customers_affected"),
+        "seconds": F.when(has_duration(), seconds_between("start_time", "end_time")),
     }
     groups = ("utility_company", "metric")
     summaries = (
         outages.where(is_unplanned())
-        .select(or_unknown("utility_company").alias("utility_company"), stack("metric", metrics))
+        .withColumns({"utility_company": or_unknown("utility_company"), **metrics})
+        .unpivot("utility_company", list(metrics), "metric", "value")
         .where(F.col("value").isNotNull())
         .groupingSets([groups, ["metric"]], *groups)
         .agg(

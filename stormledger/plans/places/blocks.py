@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import from_hour, to_hour
 from stormledger.functions.geo import is_on_globe, to_block
 from stormledger.functions.outages import is_unplanned, stored_customers
@@ -15,8 +16,6 @@ from stormledger.sources.scratch import materialize
 
 BLOCK = ("block_x", "block_y")
 
-_STEPS = (-1, 0, 1)
-
 # A cell's number is its hour, block_x and block_y as digits in this base. The globe is 5,761 blocks
 # wide, so numbers sort as the cells do, and a step off one edge never lands on the other.
 _CELL_BASE = 1 << 13
@@ -29,14 +28,14 @@ def _in_blocks(outages: DataFrame) -> DataFrame:
 
 def _with_neighbourhood(blocks: DataFrame, name: str, aggregate: Column) -> DataFrame:
     """Add an aggregate over each block and those of its eight neighbours that are present."""
-    is_own = (F.col("step_x") == 0) & (F.col("step_y") == 0)
     values = [column for column in blocks.columns if column not in BLOCK]
+    own_values = (F.expr(f"max(IF(step_x = 0 AND step_y = 0, {value}, NULL)) AS {value}") for value in values)
     return (
-        blocks.withColumn("step_x", F.explode(F.lit(list(_STEPS))))
-        .withColumn("step_y", F.explode(F.lit(list(_STEPS))))
-        .groupBy(*((F.col(f"block_{axis}") + F.col(f"step_{axis}")).alias(f"block_{axis}") for axis in "xy"))
-        .agg(*(F.max(F.when(is_own, F.col(value))).alias(value) for value in values), aggregate.alias(name))
-        .where(F.col(values[0]).isNotNull())
+        blocks.selectExpr("*", "explode(array(-1, 0, 1)) AS step_x")
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS step_y")
+        .groupBy(*sql("block_x + step_x AS block_x", "block_y + step_y AS block_y"))
+        .agg(*own_values, aggregate.alias(name))
+        .dropna(subset=values)
     )
 
 
@@ -64,7 +63,7 @@ def storm_clusters(outages: DataFrame) -> DataFrame:
         "storm-cells",
     )
     # Touching is mutual, so each cell looks only at the 13 neighbours that come after it.
-    forward = [step for step in (_cell_number(*steps) for steps in product(_STEPS, repeat=3)) if step > 0]
+    forward = [step for step in (_cell_number(*steps) for steps in product((-1, 0, 1), repeat=3)) if step > 0]
     touching = (
         cells.select(F.col("node").alias("a"), F.explode(F.lit(forward)).alias("step"))
         .select("a", (F.col("a") + F.col("step")).alias("b"))
@@ -74,9 +73,9 @@ def storm_clusters(outages: DataFrame) -> DataFrame:
         cells.join(connected_components(touching), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("cluster"))
         .agg(
-            from_hour(F.min("hour")).alias("first_hour"),
+            from_hour("min(hour)").alias("first_hour"),
             *(F.min_by(axis, "node").alias(axis) for axis in BLOCK),
-            from_hour(F.max("hour")).alias("last_hour"),
+            from_hour("max(hour)").alias("last_hour"),
             F.count("*").alias("cells"),
             F.sum("outages").alias("outages"),
             F.sum("customers").alias("customers"),

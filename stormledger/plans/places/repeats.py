@@ -25,7 +25,8 @@ def repeated_incidents(outages: DataFrame) -> DataFrame:
         .dropna(subset=["incident_id", "start_time"])
         .groupBy(F.col("incident_id").alias("id"))
         .agg(F.min(F.struct("start_time", "latitude", "longitude")).alias("first"))
-        .withColumns({"second": to_seconds("first.start_time"), **earth_centred_metres("first.latitude", "first.longitude")})
+        .select("id", "first.*")
+        .withColumns({"second": to_seconds("start_time"), **earth_centred_metres("latitude", "longitude")})
     )
     chord = 2 * EARTH_RADIUS_M * math.sin(WITHIN_METRES / (2 * EARTH_RADIUS_M))
     return recent_neighbours(incidents, chord, WITHIN_SECONDS).select(

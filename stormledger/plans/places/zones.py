@@ -18,8 +18,10 @@ def assign_zones(outages: DataFrame, zones: DataFrame) -> DataFrame:
     """Each outage with its zone, and with the zone's county in place of a missing or unknown one."""
     zone_counties = zones.select("zone_id", F.col("county").alias("zone_county"))
     repaired = F.when(or_unknown("county").isin(UNKNOWN, ""), F.col("zone_county"))
-    return lookup(with_zone(outages, zones), zone_counties, ["zone_id"]).select(
-        "objectid", "latitude", "longitude", "county", "zone_id", F.coalesce(repaired, "county").alias("resolved_county")
+    return (
+        lookup(with_zone(outages, zones), zone_counties, ["zone_id"])
+        .withColumn("resolved_county", F.coalesce(repaired, "county"))
+        .select("objectid", "latitude", "longitude", "county", "zone_id", "resolved_county")
     )
 
 

@@ -1,7 +1,5 @@
 """Turning polled features into outage records: names, times, missing text, counts and coordinates."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +52,7 @@ def with_all_attributes(features: DataFrame) -> DataFrame:
 
 def cleaned_attributes() -> dict[str, Column]:
     """The ten cleaned columns of a feature, by their outage names."""
-    return {name: _CONVERSIONS.get(attribute, F.col)(attribute.lower()) for attribute, name in COLUMN_OF_ATTRIBUTE.items()}
+    return {name: _CONVERSIONS.get(sent, F.expr)(sent.lower()) for sent, name in COLUMN_OF_ATTRIBUTE.items()}
 
 
 def location() -> dict[str, Column]:
@@ -62,32 +60,26 @@ def location() -> dict[str, Column]:
 
     Each axis comes from the geometry, or from the plain attribute where the geometry has null or 0.
     """
-    easting, northing = (
-        F.when(F.col(f"geometry.{axis}") != 0, F.col(f"geometry.{axis}")).otherwise(F.col(axis)) for axis in "xy"
-    )
-    return mercator_to_degrees(easting, northing)
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    return mercator_to_degrees("IF(geometry.x != 0, geometry.x, x)", "IF(geometry.y != 0, geometry.y, y)")
 
 
 def to_outages(features: DataFrame, *kept: Column | str) -> DataFrame:
     """Features as rows of the stored outage table, followed by the ``kept`` columns."""
     columns = cleaned_attributes() | location()
-    stored = {name: columns[name].cast(kind) for name, kind in OUTAGE_COLUMNS.items()}
-    return with_all_attributes(features).select(*_named(stored), *kept)
+    columns["customers_affected"] = columns["customers_affected"].cast("string")
+    return with_all_attributes(features).withColumns(columns).select(*OUTAGE_COLUMNS, *kept)
 
 
 def clean_features(features: DataFrame) -> DataFrame:
     """The cleaned attributes of each distinct feature; columns that aren't mapped are dropped."""
     distinct = with_all_attributes(features).select("feature_id", *map(str.lower, COLUMN_OF_ATTRIBUTE)).distinct()
-    return distinct.select("feature_id", *_named(cleaned_attributes()))
+    return distinct.withColumns(cleaned_attributes()).select("feature_id", *COLUMN_OF_ATTRIBUTE.values())
 
 
 def geolocate_features(features: DataFrame) -> DataFrame:
     """The longitude and latitude of each distinct feature."""
-    return features.select("feature_id", "objectid", *_named(location())).dropDuplicates(["feature_id"])
+    located = features.withColumns(location()).select("feature_id", "objectid", "longitude", "latitude")
+    return located.dropDuplicates(["feature_id"])
 
 
 def outage_clean(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,11 +1,13 @@
 """What an upsert forgets: an outage's versions, its comings and goings, and when it really cleared."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import seconds_between, to_seconds
 from stormledger.functions.numbers import lenient_count
 from stormledger.functions.outages import or_unknown
+from stormledger.functions.rows import stack
 from stormledger.operators.joins import lookup
 from stormledger.operators.running import exact_median
 from stormledger.operators.series import explode_range
@@ -17,7 +19,7 @@ from stormledger.sources.scratch import materialize
 TRACKED_COLUMNS = ("incidentid", "estimatedrestoredate", "cause", "impactedcustomers", "outagestatus")
 
 
-def _in_poll_order():
+def _in_poll_order() -> WindowSpec:
     return Window.partitionBy("objectid").orderBy("polled_at")
 
 
@@ -47,17 +49,18 @@ def presence_changes(features: DataFrame) -> DataFrame:
     """One row per outage and poll at which it appeared, vanished or returned."""
     in_order = _in_poll_order()
     seen = lookup(sightings(features, "county", "outagestatus"), poll_calendar(features), ["polled_at"])
-    seen = seen.withColumns({"previous": F.lag("poll").over(in_order), "following": F.lead("poll").over(in_order)})
-
-    poll, previous = F.col("poll"), F.col("previous")
-    arrival = F.when(previous.isNull(), "appeared").when(previous < poll - 1, "returned")
-    departure = F.when(F.col("next_polled_at").isNotNull() & ~F.col("following").eqNullSafe(poll + 1), "vanished")
-
-    def change(at: str, kind: Column) -> Column:
-        return F.struct(F.col(at).alias("polled_at"), kind.alias("change_type"))
-
-    changes = F.inline(F.array(change("polled_at", arrival), change("next_polled_at", departure)))
-    return seen.select("objectid", changes, "county", "outagestatus").where(F.col("change_type").isNotNull())
+    seen = seen.withColumns({"poll_before": F.lag("poll").over(in_order), "poll_after": F.lead("poll").over(in_order)})
+
+    changes = {
+        "appeared": {"at": "polled_at", "happens": "poll_before IS NULL"},
+        "returned": {"at": "polled_at", "happens": "poll_before < poll - 1"},
+        "vanished": {"at": "next_polled_at", "happens": "poll_after IS DISTINCT FROM poll + 1"},
+    }
+    return (
+        seen.select("objectid", "county", "outagestatus", stack("change_type", changes))
+        .where("happens AND at IS NOT NULL")
+        .selectExpr("objectid", "at AS polled_at", "change_type", "county", "outagestatus")
+    )
 
 
 def _with_clearing(outages: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def lifecycles(features: DataFrame) -> DataFrame:
             F.count("*").alias("sightings"),
             F.max("customers").alias("peak_customers"),
             F.max_by("polled_at", F.struct("customers", -to_seconds("polled_at"))).alias("peak_at"),
-            or_unknown(F.max_by("outagestatus", "polled_at")).alias("last_status"),
+            or_unknown("max_by(outagestatus, polled_at)").alias("last_status"),
         )
     )
     first_polls = calendar.select(F.col("polled_at").alias("first_seen"), F.col("poll").alias("first_poll"))
@@ -98,14 +101,13 @@ def lifecycles(features: DataFrame) -> DataFrame:
 
 def estimate_accuracy(features: DataFrame) -> DataFrame:
     """Per utility, how its outages' first restoration estimates compare with when they cleared."""
-    estimate = F.col("estimatedrestoredate")
     outages = (
         sightings(features, "estimatedrestoredate", "utilitycompany")
         .groupBy("objectid")
         .agg(
             F.max("polled_at").alias("last_seen"),
-            F.min_by(estimate, F.when(estimate.isNotNull(), F.col("polled_at"))).alias("estimate"),
-            or_unknown(F.max_by("utilitycompany", "polled_at")).alias("utility_company"),
+            F.expr("min_by(estimatedrestoredate, IF(estimatedrestoredate IS NULL, NULL, polled_at)) AS estimate"),
+            or_unknown("max_by(utilitycompany, polled_at)").alias("utility_company"),
         )
     )
     errors = materialize(
@@ -115,20 +117,16 @@ def estimate_accuracy(features: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("outages")),
         "estimate-errors",
     )
-
-    error = F.col("error")
-
-    def outages_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("outages")).otherwise(0))
-
-    estimated = outages_where(error.isNotNull())
+    estimated = "sum(IF(error IS NULL, 0, outages))"
     utilities = errors.groupBy("utility_company").agg(
-        F.sum("outages").alias("cleared"),
-        estimated.alias("estimated"),
-        outages_where(error <= 0).alias("on_time"),
-        F.try_divide(F.sum(F.abs(error).cast("double") * F.col("outages")), estimated).alias("mean_abs_error_seconds"),
+        *sql(
+            "sum(outages) AS cleared",
+            f"{estimated} AS estimated",
+            "sum(IF(error <= 0, outages, 0)) AS on_time",
+            f"try_divide(sum(abs(double(error)) * outages), {estimated}) AS mean_abs_error_seconds",
+        )
     )
-    known = errors.where(error.isNotNull())
+    known = errors.where("error IS NOT NULL")
     medians = exact_median(known, ["utility_company"], "error", "outages", "median_error_seconds")
     return utilities.join(medians, "utility_company", "left")
 
@@ -147,14 +145,13 @@ def restoration_curve(features: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("county").orderBy("listed_in")
     spans = listed.withColumns(
         {
-            "first": F.when(F.row_number().over(in_time) == 1, 1).otherwise(F.col("listed_in")),
-            "last": F.coalesce(F.lead("listed_in").over(in_time) - 1, calendar.agg(F.max("poll")).scalar()),
+            "first_poll": F.when(F.row_number().over(in_time) == 1, 1).otherwise(F.col("listed_in")),
+            "last_poll": F.coalesce(F.lead("listed_in").over(in_time) - 1, calendar.agg(F.max("poll")).scalar()),
         }
     )
-    is_listed = F.col("poll") == F.col("listed_in")
     curve = (
-        explode_range(spans, "poll", F.col("first"), F.col("last"))
-        .withColumns({name: F.when(is_listed, F.col(name)).otherwise(0) for name in ("outages", "customers")})
+        explode_range(spans, "poll", "first_poll", "last_poll")
+        .withColumns({name: F.expr(f"IF(poll = listed_in, {name}, 0)") for name in ("outages", "customers")})
         .withColumn("before", F.lag("customers").over(Window.partitionBy("county").orderBy("poll")))
     )
     return lookup(curve, calendar, ["poll"]).select(

@@ -55,9 +55,8 @@ def stale_features(features: DataFrame) -> DataFrame:
     landing = {"keys": ["objectid"], "order": ["landed_at", "feature_id"], "bucket": to_hour("landed_at")}
     is_stale = F.col("polled_at") < F.col("newest_polled_at")
     compared = with_running(arrivals, columns={"newest_polled_at": running_max("polled_at")}, **landing)
-    repaired = with_running(
-        compared, columns={"repaired_at": running_min(F.when(~is_stale, F.col("landed_at")))}, descending=True, **landing
-    )
+    next_fresh_landing = running_min(F.when(~is_stale, F.col("landed_at")))
+    repaired = with_running(compared, columns={"repaired_at": next_fresh_landing}, descending=True, **landing)
     return repaired.where(is_stale).drop("landed_at")
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import from_hour
+from stormledger.functions.measures import each_measure, row_per_measure
 from stormledger.functions.numbers import correlation
 from stormledger.functions.risk import at_risk
-from stormledger.operators.series import pair_ahead, stack
+from stormledger.functions.rows import stack
+from stormledger.operators.series import pair_ahead
 from stormledger.plans.risk.facts import read_labelled_readings, with_outages
 from stormledger.plans.weather.readings import POINT, coordinates, current_readings
 from stormledger.schemas import MEASURES
@@ -18,7 +20,7 @@ MAX_LAG_HOURS = 24
 
 def rates_by_band(labelled: DataFrame) -> DataFrame:
     """Per measure and band of its values: the hours spent there and the share that had an outage."""
-    bands = {name: {"band_start": F.floor(F.col(name) / width) * width} for name, width in BAND_WIDTHS.items()}
+    bands = {name: {"band_start": f"floor({name} / {width}D) * {width}D"} for name, width in BAND_WIDTHS.items()}
     return (
         labelled.select(stack("measure", bands), "outages")
         .groupBy("measure", "band_start")
@@ -33,21 +35,15 @@ def rates_by_band(labelled: DataFrame) -> DataFrame:
 
 def lag_correlations(labelled: DataFrame) -> DataFrame:
     """Per measure and lag, its correlation with the outages at the same point that many hours later."""
-    pairs = pair_ahead(labelled, POINT, F.struct(*MEASURES), F.col("outages"), MAX_LAG_HOURS)
-    by_lag = pairs.groupBy(F.col("hours_ahead").alias("id")).agg(
-        *(F.count(f"now.{name}").alias(f"{name}_pairs") for name in MEASURES),
-        *(correlation(F.col(f"now.{name}"), F.col("later")).alias(name) for name in MEASURES),
+    pairs = pair_ahead(labelled.repartition(*POINT), POINT, F.struct(*MEASURES), F.col("outages"), MAX_LAG_HOURS)
+    by_lag = (
+        pairs.select("hours_ahead", "now.*", "later")
+        .groupBy("hours_ahead")
+        .agg(*each_measure("count({0})", "{0}_pairs"), *(correlation(name, "later").alias(name) for name in MEASURES))
     )
-    measures = {
-        name: {
-            "lag_hours": F.col("id").cast("int"),
-            "pairs": F.coalesce(f"{name}_pairs", F.lit(0)),
-            "correlation": F.col(name),
-        }
-        for name in MEASURES
-    }
-    lags = labelled.sparkSession.range(0, MAX_LAG_HOURS + 1, numPartitions=1)
-    return lags.join(by_lag, "id", "left").select(stack("measure", measures))
+    measures = row_per_measure(lag_hours="int(hours_ahead)", pairs="coalesce({0}_pairs, 0)", correlation="{0}")
+    lags = labelled.sparkSession.range(0, MAX_LAG_HOURS + 1, numPartitions=1).toDF("hours_ahead")
+    return lags.join(by_lag, "hours_ahead", "left").select(measures)
 
 
 def risky_spells(readings: DataFrame, outages: DataFrame) -> DataFrame:
@@ -59,8 +55,8 @@ def risky_spells(readings: DataFrame, outages: DataFrame) -> DataFrame:
         .withColumn("run", run)
         .groupBy(*POINT, "run")
         .agg(
-            from_hour(F.min("hour")).alias("first_hour"),
-            from_hour(F.max("hour")).alias("last_hour"),
+            from_hour("min(hour)").alias("first_hour"),
+            from_hour("max(hour)").alias("last_hour"),
             F.count("*").alias("hours"),
             F.max("windspeed_kph").alias("peak_windspeed_kph"),
             F.sum("outages").alias("outages"),

@@ -24,7 +24,7 @@ def labelled_readings(hourly: DataFrame, outages: DataFrame, **totals: Column) -
 
     Later readings are left out, since their lack of outages only means that none are stored yet.
     """
-    last_hour = outages.where(is_unplanned()).agg(to_hour(F.max("start_time"))).scalar()
+    last_hour = outages.where(is_unplanned()).agg(to_hour("max(start_time)")).scalar()
     return with_outages(current_readings(hourly).where(F.col("hour") <= last_hour), outages, **totals)
 
 

@@ -1,11 +1,13 @@
 """How well the threshold rules catch real outages, and what other thresholds would do."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.risk import RULES, at_risk
+from stormledger.functions import sql
+from stormledger.functions.measures import row_per_measure
+from stormledger.functions.risk import RULES
+from stormledger.functions.rows import one_row, stack
 from stormledger.operators.running import magnitude_bucket, running_sum, with_running
-from stormledger.operators.series import stack
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
 from stormledger.plans.risk.facts import read_labelled_readings
 from stormledger.plans.warehouse.models import stage_outages, stage_weather
@@ -17,10 +19,6 @@ from stormledger.sources.scratch import materialize
 _RULE_NAMES = [rule.name for rule in RULES]
 
 
-def _outcomes() -> list[Column]:
-    return [rule.fires().alias(rule.name) for rule in RULES]
-
-
 def rule_combinations(outages: DataFrame, weather: DataFrame) -> DataFrame:
     """Per combination of rule outcomes, the joined rows and incidents that have it.
 
@@ -29,59 +27,53 @@ def rule_combinations(outages: DataFrame, weather: DataFrame) -> DataFrame:
     incidents = stage_outages(outages).groupBy("incident_id").agg(F.count("*").alias("outage_rows"))
     conditions = (
         stage_weather(weather)
-        .groupBy("incident_id", *_outcomes())
-        .agg(F.count("*").alias("weather_rows"), F.count_if(F.coalesce(*MEASURES).isNull()).alias("blank_rows"))
+        .groupBy("incident_id", *(F.expr(f"{rule.fires} AS {rule.name}") for rule in RULES))
+        .agg(*sql("count(*) AS weather_rows", f"count_if(coalesce({', '.join(MEASURES)}) IS NULL) AS blank_rows"))
     )
     no_weather = {"weather_rows": 1, "blank_rows": 1, **dict.fromkeys(_RULE_NAMES, False)}
-    combinations = (
-        incidents.join(conditions, "incident_id", "left")
-        .fillna(no_weather)
-        .groupBy(*_RULE_NAMES)
-        .agg(
-            F.sum(F.col("outage_rows") * F.col("weather_rows")).alias("joined_rows"),
-            F.count("incident_id").alias("incidents"),
-            F.sum(F.col("outage_rows") * F.col("blank_rows")).alias("without_weather"),
-        )
+    totals = sql(
+        "sum(outage_rows * weather_rows) AS joined_rows",
+        "count(incident_id) AS incidents",
+        "sum(outage_rows * blank_rows) AS without_weather",
     )
-    # Five rules make at most 32 rows.
-    return combinations.withColumn("share", F.col("joined_rows") / F.sum("joined_rows").over(Window.partitionBy()))
+    joined = incidents.join(conditions, "incident_id", "left").fillna(no_weather)
+    # Five rules make at most 32 rows for the window.
+    return joined.groupBy(*_RULE_NAMES).agg(*totals).selectExpr("*", "joined_rows / sum(joined_rows) OVER () AS share")
 
 
 def scorecard(labelled: DataFrame) -> DataFrame:
     """The confusion matrix of each rule and of ``any``, in the same hour and carried 24 hours ahead."""
-    same_time_of_day = Window.partitionBy(*POINT, F.pmod("hour", F.lit(HORIZON_HOURS))).orderBy("hour")
-    has_day_before = F.lag("hour").over(same_time_of_day) == F.col("hour") - HORIZON_HOURS
-    rules = {**{rule.name: rule.fires() for rule in RULES}, "any": at_risk()}
     # One bit per rule keeps the rows that the window shuffles narrow.
-    bits = sum(fires.cast("int") * (1 << bit) for bit, fires in enumerate(rules.values()))
+    bits = {rule: 1 << position for position, rule in enumerate(RULES)}
+    fired = " + ".join(f"IF({rule.fires}, {bit}, 0)" for rule, bit in bits.items())
+    same_time_of_day = f"OVER (PARTITION BY {', '.join(POINT)}, pmod(hour, {HORIZON_HOURS}) ORDER BY hour)"
+    fired_before = f"IF(lag(hour) {same_time_of_day} = hour - {HORIZON_HOURS}, lag(fired) {same_time_of_day}, NULL)"
     cases = (
-        labelled.select(*POINT, "hour", (F.col("outages") > 0).alias("positive"), bits.alias("fired"))
-        .withColumn("fired_before", F.when(has_day_before, F.lag("fired").over(same_time_of_day)))
+        labelled.selectExpr(*POINT, "hour", "outages > 0 AS positive", f"{fired} AS fired")
+        .selectExpr("positive", "fired", f"{fired_before} AS fired_before")
         .groupBy("positive", "fired", "fired_before")
         .count()
     )
     # A case that counts nothing keeps all twelve rows in the scorecard of an empty archive.
-    nothing = labelled.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("count"))
-    leads = F.create_map(F.lit(0), "fired", F.lit(HORIZON_HOURS), "fired_before")
-    predictions = (
-        cases.unionByName(nothing, allowMissingColumns=True)
-        .select("positive", "count", F.explode(leads).alias("lead_hours", "bits"))
-        .select("*", F.posexplode(F.lit(list(rules))).alias("bit", "rule"))
-    )
-
-    fired, positive = F.bit_get("bits", "bit") == 1, F.col("positive")
+    nothing = one_row(labelled.sparkSession).selectExpr("0 AS count")
+    masks = {rule.name: bit for rule, bit in bits.items()} | {"any": sum(bits.values())}
     cells = {
-        "hits": fired & positive,
-        "false_alarms": fired & ~positive,
-        "misses": ~fired & positive,
-        "quiet": ~fired & ~positive,
+        "hits": "fires AND positive",
+        "false_alarms": "fires AND NOT positive",
+        "misses": "NOT fires AND positive",
+        "quiet": "NOT fires AND NOT positive",
     }
-    hits = F.col("hits")
     return (
-        predictions.groupBy("rule", "lead_hours")
-        .agg(*(F.sum(F.when(cell, F.col("count")).otherwise(0)).alias(name) for name, cell in cells.items()))
-        .withColumn("rule_precision", F.try_divide(hits, hits + F.col("false_alarms")))
-        .withColumn("rule_recall", F.try_divide(hits, hits + F.col("misses")))
+        cases.unionByName(nothing, allowMissingColumns=True)
+        .selectExpr("*", f"explode(map(0, fired, {HORIZON_HOURS}, fired_before)) AS (lead_hours, bits)")
+        .select("*", stack("rule", {name: {"fires": f"(bits & {mask}) != 0"} for name, mask in masks.items()}))
+        .groupBy("rule", "lead_hours")
+        .agg(*(F.expr(f"sum(IF({cell}, count, 0)) AS {name}") for name, cell in cells.items()))
+        .selectExpr(
+            "*",
+            "try_divide(hits, hits + false_alarms) AS rule_precision",
+            "try_divide(hits, hits + misses) AS rule_recall",
+        )
     )
 
 
@@ -90,11 +82,10 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
 
     They all follow from running counts over the distinct values, so no cut rereads the readings.
     """
-    positive = F.col("outages") > 0
     values = materialize(
-        labelled.select(stack("measure", {name: {"threshold": F.col(name)} for name in MEASURES}), "outages")
+        labelled.select(row_per_measure(threshold="{0}"), "outages")
         .groupBy("measure", "threshold")
-        .agg(F.count_if(positive).alias("hits"), F.count_if(~positive).alias("false_alarms")),
+        .agg(*sql("count_if(outages > 0) AS hits", "count_if(outages = 0) AS false_alarms")),
         "threshold-counts",
     )
     counts = ("hits", "false_alarms")
@@ -107,8 +98,8 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
         columns={f"{name}_up_to": running_sum(name) for name in counts},
     )
     directions = {
-        "above": {name: F.col(f"all_{name}") - F.col(f"{name}_up_to") for name in counts},
-        "below": {name: F.col(f"{name}_up_to") - F.col(name) for name in counts},
+        "above": {name: f"all_{name} - {name}_up_to" for name in counts},
+        "below": {name: f"{name}_up_to - {name}" for name in counts},
     }
     cuts = cumulated.join(totals, "measure").select(
         "measure", "threshold", "all_hits", "all_false_alarms", stack("direction", directions)

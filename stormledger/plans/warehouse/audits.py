@@ -2,15 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.geo import is_real_place
-from stormledger.functions.numbers import plain_count, without_nan
+from stormledger.functions.numbers import WITHOUT_NAN, plain_count
 from stormledger.functions.outages import UNKNOWN
+from stormledger.functions.rows import one_row, stack
 from stormledger.operators.checks import repeated_values
 from stormledger.operators.joins import lookup
-from stormledger.operators.series import stack
 from stormledger.plans.warehouse.models import incident_row_counts
 from stormledger.sources.inputs import Inputs, read_input
 from stormledger.sources.scratch import materialize
@@ -18,18 +19,14 @@ from stormledger.sources.scratch import materialize
 
 def audit_fan_out(outages: DataFrame, weather: DataFrame) -> DataFrame:
     """Per incident: its rows on each side of the join, the rows they make, and what is amiss."""
-    outage_rows, weather_rows = F.col("outage_rows"), F.col("weather_rows")
-    finding = (
-        F.when(weather_rows == 0, "no_weather")
-        .when((outage_rows == 0) & (F.col("filtered_rows") > 0), "filtered_outage")
-        .when(outage_rows == 0, "orphan_weather")
-        .when(F.col("joined_rows") == 1, "one_to_one")
-        .otherwise("fan_out")
-    )
+    finding = """CASE WHEN weather_rows = 0 THEN 'no_weather'
+                      WHEN outage_rows = 0 THEN IF(filtered_rows > 0, 'filtered_outage', 'orphan_weather')
+                      WHEN joined_rows = 1 THEN 'one_to_one'
+                      ELSE 'fan_out' END AS finding"""
     return (
         incident_row_counts(outages, weather)
-        .where(F.col("incident_id").isNotNull() & (outage_rows + weather_rows > 0))
-        .select("incident_id", "outage_rows", "weather_rows", "joined_rows", finding.alias("finding"))
+        .where("incident_id IS NOT NULL AND outage_rows + weather_rows > 0")
+        .selectExpr("incident_id", "outage_rows", "weather_rows", "joined_rows", finding)
     )
 
 
@@ -41,34 +38,27 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     kinds = dict(rows.dtypes)
     slots = {kind: f"value_{number}" for number, kind in enumerate(sorted({"string", *kinds.values()}))}
 
-    def slotted(name: str, value: Column) -> dict[str, Column]:
-        return {slot: (value if kind == kinds[name] else F.lit(None)).cast(kind) for kind, slot in slots.items()}
+    def slotted(name: str) -> dict[str, str]:
+        value = WITHOUT_NAN.format(name) if kinds[name] == "double" else name
+        return {slot: value if kind == kinds[name] else f"CAST(NULL AS {kind})" for kind, slot in slots.items()}
 
-    values = {name: slotted(name, without_nan(name) if kind == "double" else F.col(name)) for name, kind in kinds.items()}
-    is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots.values()), F.lit(True))
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
     frequencies = (
-        rows.select(stack("column_name", values))
+        rows.select(stack("column_name", {name: slotted(name) for name in kinds}))
         .groupBy("column_name", *slots.values())
         .count()
-        .select("column_name", "count", is_null.alias("is_null"), F.col(slots["string"]).alias("text"))
+        .selectExpr("column_name", "count", f"{is_null} AS is_null", f"{slots['string']} AS text")
     )
     # A count of 0 for every column keeps the columns of an empty table in the profile.
-    zeros = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(kinds))), F.lit(0), F.lit(True), F.lit(None))
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count")).otherwise(0)
-
-    return (
-        frequencies.union(zeros)
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("total_rows"),
-            F.sum(rows_where(F.col("is_null"))).alias("null_rows"),
-            F.sum(rows_where(F.col("text").isin(UNKNOWN, ""))).alias("placeholder_rows"),
-            F.count_if(~F.col("is_null")).alias("distinct_values"),
-            F.max(rows_where(~F.col("is_null"))).alias("top_value_rows"),
-        )
+    zeros = one_row(rows.sparkSession).select(F.explode(F.lit(list(kinds))), *sql("0", "true", "NULL"))
+    totals = sql(
+        "sum(count) AS total_rows",
+        "sum(IF(is_null, count, 0)) AS null_rows",
+        f"sum(IF(text IN ('{UNKNOWN}', ''), count, 0)) AS placeholder_rows",
+        "count_if(NOT is_null) AS distinct_values",
+        "max(IF(is_null, 0, count)) AS top_value_rows",
     )
+    return frequencies.union(zeros).groupBy("column_name").agg(*totals)
 
 
 def with_broken_rules(outages: DataFrame) -> DataFrame:

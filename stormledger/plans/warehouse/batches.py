@@ -22,10 +22,9 @@ def stage_batch(batch: DataFrame) -> DataFrame:
     delivered = {name.lower(): (name, kind) for name, kind in batch.dtypes}
 
     def staged(name: str, kind: str) -> Column:
-        if name not in delivered:
-            return F.lit(None).cast(kind)
-        source, source_kind = delivered[name]
-        return parse_time(source) if (source_kind, kind) == ("string", "timestamp_ntz") else F.col(source).cast(kind)
+        source, source_kind = delivered.get(name, ("NULL", "void"))
+        is_written_time = (source_kind, kind) == ("string", "timestamp_ntz")
+        return parse_time(source) if is_written_time else F.expr(f"CAST({source} AS {kind})")
 
     return batch.select(*(staged(name, kind).alias(name) for name, kind in OUTAGE_COLUMNS.items()))
 
@@ -42,9 +41,9 @@ def preview_merge(staged: DataFrame, outages: DataFrame) -> DataFrame:
         .groupBy("objectid", "sent_rows")
         .agg(
             F.count("*").alias("stored_rows"),
-            *(F.bool_or(~F.col(name).eqNullSafe(F.col(f"sent.{name}"))).alias(name) for name in _COMPARED_COLUMNS),
+            *(F.expr(f"bool_or({name} IS DISTINCT FROM sent.{name}) AS {name}") for name in _COMPARED_COLUMNS),
         )
-        .withColumn("changed", F.concat_ws(",", *(F.when(F.col(name), name) for name in _COMPARED_COLUMNS)))
+        .withColumn("changed", F.concat_ws(",", *(F.when(F.expr(name), name) for name in _COMPARED_COLUMNS)))
     )
     action = (
         F.when(F.col("stored_rows").isNull(), "insert")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.numbers import without_nan
+from stormledger.functions.measures import each_measure
+from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.functions.outages import is_unplanned
 from stormledger.operators.checks import COPIES, NotNull
 from stormledger.operators.joins import fan_out_join
@@ -55,7 +56,7 @@ def stage_outages(outages: DataFrame) -> DataFrame:
 
 def stage_weather(weather: DataFrame) -> DataFrame:
     """Incident, place and measures of every weather row, with NaN as null."""
-    return weather.select("incident_id", "latitude", "longitude", *(without_nan(name).alias(name) for name in MEASURES))
+    return weather.select("incident_id", "latitude", "longitude", *each_measure(WITHOUT_NAN))
 
 
 def join_weather(staged_outages: DataFrame, staged_weather: DataFrame) -> DataFrame:
@@ -66,15 +67,17 @@ def join_weather(staged_outages: DataFrame, staged_weather: DataFrame) -> DataFr
 
 
 def incident_row_counts(outages: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per incident id, null included: its staged rows on each side and the joined rows they make."""
-    side = F.col("side")
-    rows = outages.select("incident_id", F.when(is_unplanned(), "outage").otherwise("filtered").alias("side")).union(
-        weather.select("incident_id", F.lit("weather"))
-    )
+    """Per incident id: its staged outages, those filtered out, its weather rows and the joined rows they make.
+
+    The outages without an id form one more group, which no weather matches.
+    """
+    outage_side = outages.select("incident_id", F.when(is_unplanned(), "outage").otherwise("filtered").alias("side"))
+    weather_side = weather.where("incident_id IS NOT NULL").selectExpr("incident_id", "'weather'")
     return (
-        rows.groupBy("incident_id")
-        .agg(*(F.count_if(side == name).alias(f"{name}_rows") for name in ("outage", "filtered", "weather")))
-        .withColumn("joined_rows", F.col("outage_rows") * F.greatest("weather_rows", F.lit(1)))
+        outage_side.union(weather_side)
+        .groupBy("incident_id")
+        .agg(*(F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in ("outage", "filtered", "weather")))
+        .selectExpr("*", "outage_rows * greatest(weather_rows, 1) AS joined_rows")
     )
 
 
@@ -92,7 +95,7 @@ def incidents_with_weather(outages: DataFrame, weather: DataFrame) -> DataFrame:
         .groupBy("incident_id")
         .agg(F.count("*").alias("outage_rows"), F.max(F.struct("objectid", *_INCIDENT_COLUMNS)).alias("outage"))
     )
-    fetch = F.struct("enriched_at", *(without_nan(name).alias(name) for name in MEASURES))
+    fetch = F.struct("enriched_at", *each_measure(WITHOUT_NAN))
     newest_weather = weather.where(has_id).groupBy("incident_id").agg(F.max(fetch).alias("weather"))
     return (
         incidents.join(newest_weather, "incident_id", "left")

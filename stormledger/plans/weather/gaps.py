@@ -5,10 +5,11 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from stormledger.functions import sql
 from stormledger.functions.geo import GRID_STEPS_PER_DEGREE
+from stormledger.functions.measures import each_measure
 from stormledger.operators.series import explode_range
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid, place_and_time
 from stormledger.schemas import MEASURES
@@ -30,34 +31,22 @@ def interpolate_in_time(readings: DataFrame) -> DataFrame:
     The nearest values on either side are found among the readings, and each reading then also gives
     the missing hours that follow it.
     """
-    in_time = Window.partitionBy(*POINT).orderBy("hour")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    anchors = {"last_hour": F.coalesce(F.lead("hour").over(in_time) - 1, "hour")}
-    for name in MEASURES:
-        for source in (name, f"{name}_hour"):
-            anchors[f"{source}_before"] = F.last(source, ignorenulls=True).over(so_far)
-            anchors[f"{source}_after"] = F.expr(f"lead({source}) IGNORE NULLS").over(in_time)
-    anchored = (
-        readings.withColumns({f"{name}_hour": F.when(F.col(name).isNotNull(), F.col("hour")) for name in MEASURES})
-        .withColumns(anchors)
-        .withColumnRenamed("hour", "reading_hour")
+    in_time = f"PARTITION BY {', '.join(POINT)} ORDER BY hour"
+    so_far = f"{in_time} ROWS UNBOUNDED PRECEDING"
+    anchored = readings.select("*", *each_measure("IF({0} IS NULL, NULL, hour)", "{0}_hour")).select(
+        *POINT,
+        *sql("hour AS reading_hour", f"coalesce(lead(hour) OVER ({in_time}) - 1, hour) AS last_hour"),
+        *each_measure(f"last({{0}}) IGNORE NULLS OVER ({so_far})", "{0}_before"),
+        *each_measure(f"last({{0}}_hour) IGNORE NULLS OVER ({so_far})", "{0}_since"),
+        *each_measure(f"lead({{0}}) IGNORE NULLS OVER ({in_time})", "{0}_after"),
+        *each_measure(f"lead({{0}}_hour) IGNORE NULLS OVER ({in_time})", "{0}_until"),
     )
-
-    hour = F.col("hour")
-
-    def value(name: str) -> Column:
-        before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
-        since, until = F.col(f"{name}_hour_before"), F.col(f"{name}_hour_after")
-        return F.when(since == hour, before).otherwise(before + (after - before) * ((hour - since) / (until - since)))
-
-    def is_filled(name: str) -> Column:
-        return F.when((F.col(f"{name}_hour_before") < hour) & F.col(f"{name}_after").isNotNull(), 1).otherwise(0)
-
-    return explode_range(anchored, "hour", F.col("reading_hour"), F.col("last_hour")).select(
+    between = "{0}_before + ({0}_after - {0}_before) * ((hour - {0}_since) / ({0}_until - {0}_since))"
+    filled = (f"IF({name}_since < hour AND {name}_until > hour, 1, 0)" for name in MEASURES)
+    return explode_range(anchored, "hour", "reading_hour", "last_hour").select(
         *place_and_time(),
-        *(value(name).alias(name) for name in MEASURES),
-        (hour == F.col("reading_hour")).alias("has_reading"),
-        sum(map(is_filled, MEASURES)).alias("filled_values"),
+        *each_measure(f"IF({{0}}_since = hour, {{0}}_before, {between})"),
+        *sql("hour = reading_hour AS has_reading", f"{' + '.join(filled)} AS filled_values"),
     )
 
 

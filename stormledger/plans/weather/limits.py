@@ -1,11 +1,9 @@
 """What counts as extreme weather at each grid point."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stormledger.operators.series import stack
+from stormledger.functions.measures import each_measure, row_per_measure
 from stormledger.plans.weather.readings import POINT, coordinates, current_readings
-from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
 
 LEVELS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -16,15 +14,14 @@ _ACCURACY = 1000
 
 def local_limits(readings: DataFrame) -> DataFrame:
     """Low, middle and high quantiles of each measure per grid point, and overall with null coordinates."""
+    levels = ", ".join(map(str, LEVELS.values()))
     summaries = readings.groupingSets([POINT, []], *POINT).agg(
-        *(F.count(name).alias(f"{name}_count") for name in MEASURES),
-        *(F.percentile_approx(name, list(LEVELS.values()), _ACCURACY).alias(name) for name in MEASURES),
+        *each_measure("count({0})", "{0}_count"),
+        *each_measure(f"percentile_approx({{0}}, array({levels}), {_ACCURACY})"),
     )
-    per_measure = {
-        name: {"value_count": F.col(f"{name}_count"), **{level: F.get(name, at) for at, level in enumerate(LEVELS)}}
-        for name in MEASURES
-    }
-    return summaries.select(*coordinates(), stack("measure", per_measure)).where(F.col("value_count") > 0)
+    quantiles = {level: f"{{0}}[{position}]" for position, level in enumerate(LEVELS)}
+    limits = summaries.select(*coordinates(), row_per_measure(value_count="{0}_count", **quantiles))
+    return limits.where("value_count > 0")
 
 
 def approx_local_weather_limits(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,13 +1,11 @@
 """Weather looked up for outages: at their start, in the day before it, and from the nearest reading."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import HOUR, day_of_hour, from_hour, to_hour, to_seconds
 from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, from_grid, great_circle_metres
-from stormledger.functions.numbers import is_finite, without_nan
+from stormledger.functions.numbers import WITHOUT_NAN, is_finite
 from stormledger.operators.joins import lookup, matching, not_matching
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
@@ -21,11 +19,11 @@ NEAREST_WITHIN_METRES = 40_000
 NEAREST_WITHIN_HOURS = 3
 
 _START = ("start_time", "latitude", "longitude")
-_GRID_COLUMNS = 360 * GRID_STEPS_PER_DEGREE
+_MERIDIANS = 360 * GRID_STEPS_PER_DEGREE
 
 
 def _is_placed() -> Column:
-    return F.col("start_time").isNotNull() & is_finite("latitude") & is_finite("longitude")
+    return F.col("start_time").isNotNull() & is_finite("latitude", "longitude")
 
 
 def pending_outages(outages: DataFrame, weather: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def weather_at_start(outages: DataFrame, hourly: DataFrame) -> DataFrame:
     """
     placed = outages.select("*", *on_grid("start_time"))
     wanted = matching(hourly.select("*", *on_grid("observed_at")), placed, POINT_HOUR)
-    found = lookup(placed, current_readings(wanted, usable=without_nan), POINT_HOUR, "inner")
+    found = lookup(placed, current_readings(wanted, usable=WITHOUT_NAN), POINT_HOUR, "inner")
     return found.select(*outages.columns, *MEASURES)
 
 
@@ -57,7 +55,7 @@ def _readings_between(probes: DataFrame, readings: DataFrame, point: tuple[str,
         [*point, "day"],
         "inner",
     )
-    return paired.where(F.col("hour").between(F.col("first_hour"), F.col("last_hour")))
+    return paired.where("hour BETWEEN first_hour AND last_hour")
 
 
 def antecedent_weather(outages: DataFrame, readings: DataFrame) -> DataFrame:
@@ -81,26 +79,27 @@ def antecedent_weather(outages: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _grid_points_around(places: DataFrame, metres: float) -> DataFrame:
-    """Repeat each place for every ``grid_y`` and ``column`` in the bounding box of a circle around it.
+    """Repeat each place for every ``grid_y`` and ``meridian`` in the bounding box of a circle around it.
 
-    Columns wrap at the date line, and a circle that holds a pole takes them all.
+    Meridians wrap at the date line, and a circle that holds a pole takes them all. A latitude beyond
+    a pole names a place on the far side of it.
     """
     angle = metres / EARTH_RADIUS_M
-    north, east = F.radians("latitude"), F.col("longitude")
-    # A latitude beyond a pole names a place on the far side of it.
-    latitude = F.degrees(F.atan2(F.sin(north), F.abs(F.cos(north))))
-    longitude = F.pmod(F.when(F.cos(north) < 0, east + 180).otherwise(east), F.lit(360))
-    sine_of_width = math.sin(angle) / F.abs(F.cos(north))
-    half_width = F.when(sine_of_width < 1, F.degrees(F.asin(sine_of_width))).otherwise(180)
 
-    def lines(centre: Column, reach: Column | float) -> Column:
-        first = F.ceil((centre - reach) * GRID_STEPS_PER_DEGREE)
-        return F.explode(F.sequence(first, F.floor((centre + reach) * GRID_STEPS_PER_DEGREE)))
+    def lines(centre: str, reach: str) -> str:
+        first, last = (f"({centre} {sign} {reach}) * {GRID_STEPS_PER_DEGREE}" for sign in "-+")
+        return f"explode(sequence(ceil({first}), floor({last})))"
 
+    boxes = places.selectExpr("*", "cos(radians(latitude)) AS cosine").selectExpr(
+        "*",
+        "degrees(atan2(sin(radians(latitude)), abs(cosine))) AS north",
+        "pmod(longitude + IF(cosine < 0, 180, 0), 360) AS east",
+        f"IF(abs(cosine) > sin({angle}D), degrees(asin(sin({angle}D) / abs(cosine))), 180) AS half_width",
+    )
     return (
-        places.withColumn("column", lines(longitude, half_width))
-        .withColumn("grid_y", lines(latitude, math.degrees(angle)))
-        .withColumn("column", F.pmod("column", F.lit(_GRID_COLUMNS)))
+        boxes.selectExpr("*", lines("east", "half_width") + " AS unwrapped")
+        .selectExpr("*", lines("north", f"degrees({angle}D)") + " AS grid_y")
+        .selectExpr(*places.columns, "grid_y", f"pmod(unwrapped, {_MERIDIANS}) AS meridian")
     )
 
 
@@ -110,26 +109,26 @@ def nearest_weather(outages: DataFrame, readings: DataFrame) -> DataFrame:
     Ties go to the latest reading, then the least ``reading_id``.
     """
     starts = outages.where(_is_placed()).select(*_START).distinct()
-    distance = great_circle_metres(F.col("latitude"), F.col("longitude"), from_grid("grid_y"), from_grid("column"))
+    distance = great_circle_metres("latitude", "longitude", "to_latitude", "to_longitude")
     first_hour = F.ceil(to_seconds("start_time") / HOUR) - NEAREST_WITHIN_HOURS
     probes = (
         _grid_points_around(
             starts.withColumns({"first_hour": first_hour, "last_hour": to_hour("start_time")}),
             NEAREST_WITHIN_METRES + 1,
         )
+        .withColumns({"to_latitude": from_grid("grid_y"), "to_longitude": from_grid("meridian")})
         .withColumn("distance_m", F.floor(distance + 0.5))
         .where(F.col("distance_m") <= NEAREST_WITHIN_METRES)
     )
-    complete = readings.dropna(subset=MEASURES).withColumn("column", F.pmod("grid_x", F.lit(_GRID_COLUMNS)))
+    complete = readings.dropna(subset=MEASURES).withColumn("meridian", F.pmod("grid_x", F.lit(_MERIDIANS)))
     preference = F.struct("distance_m", (-F.col("hour")).alias("age"), "reading_id", *MEASURES)
-    nearest = (
-        _readings_between(probes, complete, ("grid_y", "column")).groupBy(*_START).agg(F.min(preference).alias("best"))
-    )
+    candidates = _readings_between(probes, complete, ("grid_y", "meridian"))
+    nearest = candidates.groupBy(*_START).agg(F.min(preference).alias("best"))
     return lookup(outages, nearest, _START).select(
         "objectid",
         "start_time",
         "best.reading_id",
-        from_hour(-F.col("best.age")).alias("observed_at"),
+        from_hour("-best.age").alias("observed_at"),
         "best.distance_m",
         *(f"best.{name}" for name in MEASURES),
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import TO_THE_MINUTE, parse_time
-from stormledger.functions.numbers import finite
+from stormledger.functions.measures import each_measure
+from stormledger.functions.numbers import FINITE
 from stormledger.functions.risk import at_risk
 from stormledger.operators.latest import latest
-from stormledger.schemas import MEASURES
 
 
 def outlook_entries(outlooks: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def outlook_entries(outlooks: DataFrame) -> DataFrame:
             "outlook_id",
             "issued_at",
             "position",
-            *(finite(F.get(f"hourly.{name}", "position")).alias(name) for name in MEASURES),
+            *each_measure(FINITE.format("get(hourly.{0}, position)")),
         )
         .where(F.col("ds").isNotNull())
         .withColumn("forecast_outage", at_risk())

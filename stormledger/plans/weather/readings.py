@@ -4,16 +4,15 @@ Points and hours are whole numbers here. They are cheaper keys than doubles and
 neighbours in space or time are one step apart.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.clock import from_hour, to_hour
 from stormledger.functions.geo import from_grid, to_grid
-from stormledger.functions.numbers import finite, is_finite
-from stormledger.operators.latest import latest
-from stormledger.operators.series import stack
+from stormledger.functions.measures import each_measure
+from stormledger.functions.numbers import FINITE
+from stormledger.functions.rows import stack
 from stormledger.schemas import MEASURES
 
 POINT = ("grid_y", "grid_x")
@@ -37,37 +36,35 @@ def place_and_time() -> list[Column]:
     return [*coordinates(), from_hour("hour").alias("observed_at")]
 
 
-def current_readings(hourly: DataFrame, usable: Callable[[str], Column] = finite) -> DataFrame:
+def current_readings(hourly: DataFrame, usable: str = FINITE) -> DataFrame:
     """The newest revision of each ``POINT_HOUR``, whole, with ``reading_id`` and the ``usable`` measures."""
-    newest = latest(hourly.select(*on_grid("observed_at"), "reading_id", *MEASURES), POINT_HOUR, ["reading_id"])
-    return newest.withColumns({name: usable(name) for name in MEASURES})
+    return hourly.groupBy(*on_grid("observed_at")).agg(
+        F.expr("max(reading_id) AS reading_id"), *each_measure(usable.format("max_by({0}, reading_id)"))
+    )
 
 
-def _is_rejected(measure: str) -> Column:
+def _is_rejected(measure: str) -> str:
     """Whether a value cannot be weather: not finite, negative wind or rain, or humidity off its scale."""
-    value = F.col(measure)
-    possible = {"windspeed_kph": value >= 0, "precip_mm": value >= 0, "humidity_pct": value.between(0, 100)}
-    return value.isNotNull() & ~(is_finite(value) & possible.get(measure, F.lit(True)))
+    possible = {"windspeed_kph": ">= 0", "precip_mm": ">= 0", "humidity_pct": "BETWEEN 0 AND 100"}
+    is_possible = f"{FINITE.format(measure)} {possible.get(measure, 'IS NOT NULL')}"
+    return f"{measure} IS NOT NULL AND ({is_possible}) IS NOT TRUE"
 
 
 def validated_readings(revisions: DataFrame) -> DataFrame:
     """From distinct archive rows, the newest per point and hour with impossible values made null."""
     newest = revisions.groupBy(*_ARCHIVE_KEY).agg(
-        F.max("reading_id").alias("reading_id"),
-        *(F.max_by(name, "reading_id").alias(name) for name in MEASURES),
-        F.count("*").alias("versions"),
+        *sql("max(reading_id) AS reading_id", "count(*) AS versions"), *each_measure("max_by({0}, reading_id)")
     )
-    rejected = {name: _is_rejected(name) for name in MEASURES}
-    return newest.withColumns(
-        {
-            **{name: F.when(~rejected[name], F.col(name)) for name in MEASURES},
-            "rejected_values": sum(flag.cast("int") for flag in rejected.values()),
-        }
+    return newest.selectExpr(
+        *_ARCHIVE_KEY,
+        "reading_id",
+        *(f"IF({_is_rejected(name)}, NULL, {name}) AS {name}" for name in MEASURES),
+        "versions",
+        " + ".join(f"int({_is_rejected(name)})" for name in MEASURES) + " AS rejected_values",
     )
 
 
 def rejected_values(revisions: DataFrame) -> DataFrame:
     """One row per impossible value of any revision, with its ``reading_id`` and ``measure``."""
-    values = {name: {"rejected_value": F.when(_is_rejected(name), F.col(name))} for name in MEASURES}
-    stacked = revisions.select("reading_id", *_ARCHIVE_KEY, stack("measure", values))
-    return stacked.where(F.col("rejected_value").isNotNull())
+    values = {name: {"rejected_value": f"IF({_is_rejected(name)}, {name}, NULL)"} for name in MEASURES}
+    return revisions.select("reading_id", *_ARCHIVE_KEY, stack("measure", values)).where("rejected_value IS NOT NULL")

@@ -4,14 +4,11 @@ The declared schema keeps each attribute as a variant. That preserves what a typ
 an attribute was absent or null, and whether it was sent as a number or as text.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stormledger.functions.clock import from_seconds
-from stormledger.functions.numbers import finite
 from stormledger.schemas import FEED_ATTRIBUTES, REQUIRED_ATTRIBUTES
 
 HTTP_OK = 200
@@ -19,6 +16,7 @@ HTTP_OK = 200
 MAPPED_ATTRIBUTES = "struct<" + ", ".join(f"{name}: variant" for name in FEED_ATTRIBUTES) + ">"
 ALL_ATTRIBUTES = "map<string, variant>"
 
+_OPENING, _CLOSING = '{"documents":[', '],"complete":true}'
 _ENVELOPE = """struct<
     documents: array<struct<
         error: variant,
@@ -38,7 +36,7 @@ def read_landed_bodies(reader: DataFrameReader | DataStreamReader, folder: str,
 
     A file counts as answered with status 200 at the time it was written, and its path gives its id.
     """
-    landed_at = from_seconds(F.unix_seconds("_metadata.file_modification_time"))
+    landed_at = from_seconds("unix_seconds(_metadata.file_modification_time)")
     return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("response_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),
@@ -49,7 +47,7 @@ def read_landed_bodies(reader: DataFrameReader | DataStreamReader, folder: str,
     )
 
 
-def with_documents(responses: DataFrame, body: Column, attributes: str = MAPPED_ATTRIBUTES) -> DataFrame:
+def with_documents(responses: DataFrame, body: str = "body", attributes: str = MAPPED_ATTRIBUTES) -> DataFrame:
     """Add ``document``: the parsed body if the status is 200 and it is one well-formed object, else null.
 
     Spark's JSON readers stop after the first value, so the body is put inside an envelope that only
@@ -57,21 +55,15 @@ def with_documents(responses: DataFrame, body: Column, attributes: str = MAPPED_
     refuses repeated keys; those bodies go to ``from_json``, where the last key wins.
     """
     schema = _ENVELOPE.format(attributes=attributes)
-    text = F.when(F.col("http_status") == HTTP_OK, F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}')))
+    wrapped = f"IF(http_status = {HTTP_OK}, concat('{_OPENING}', {body}, '{_CLOSING}'), NULL) AS wrapped"
     envelope = F.coalesce(
-        F.try_variant_get(F.try_parse_json(text), "$", schema),
-        F.from_json(text, schema, _STRICT_JSON),
+        F.try_variant_get(F.try_parse_json("wrapped"), "$", schema),
+        F.from_json("wrapped", schema, _STRICT_JSON),
     )
+    document = "IF(complete AND unreadable IS NULL AND size(documents) = 1, get(documents, 0), NULL) AS document"
     # As a generator, the parse runs once a row; a plain column would be copied into later filters.
-    parsed = responses.select("*", F.inline_outer(F.array(envelope)))
-    whole = F.col("complete") & F.col("unreadable").isNull() & (F.size("documents") == 1)
-    return parsed.select(*responses.columns, F.when(whole, F.get("documents", 0)).alias("document"))
-
-
-def quote_numbers_in_text_attributes(body: Column) -> Column:
-    """Put quotes around numbers sent for text attributes, so that ``12.70`` is read as it was written."""
-    keys = "|".join(_any_spelling(name) for name, kind in FEED_ATTRIBUTES.items() if kind == "string")
-    return F.regexp_replace(body, rf'("(?:{keys})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+    parsed = responses.selectExpr("*", wrapped).select("*", F.inline_outer(F.array(envelope)))
+    return parsed.selectExpr(*responses.columns, document)
 
 
 def _any_spelling(key: str) -> str:
@@ -79,50 +71,53 @@ def _any_spelling(key: str) -> str:
     return "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
 
 
-def is_sent(attribute: str) -> Column:
-    """Whether any feature of a row's ``document`` has the attribute, even with a null value."""
-    return F.exists("document.features", lambda feature: feature["attributes"][attribute].isNotNull())
+def body_with_text_quoted() -> str:
+    """SQL for the body with quotes around numbers sent for text attributes, so that ``12.70`` stays as written."""
+    keys = "|".join(_any_spelling(name) for name, kind in FEED_ATTRIBUTES.items() if kind == "string")
+    return rf"""regexp_replace(body, r'("(?:{keys})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')"""
+
+
+def is_sent(attribute: str) -> str:
+    """SQL for whether any feature of a row's ``document`` has the attribute, even with a null value."""
+    return f"exists(document.features, feature -> feature.attributes.{attribute} IS NOT NULL)"
 
 
 def verdict() -> Column:
     """``ok`` if a response can be loaded, else the first reason why not."""
-    features = F.col("document.features")
-    incomplete = F.array_contains(F.array(*map(is_sent, REQUIRED_ATTRIBUTES)), False)
-    return (
-        F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
-        .when(F.col("document").isNull(), "malformed")
-        .when(features.isNull() & F.col("document.error").isNotNull(), "service_error")
-        .when(features.isNull() | (F.size(features) == 0), "empty")
-        .when(incomplete, "missing_required")
-        .otherwise("ok")
+    return F.expr(
+        f"""CASE WHEN http_status IS DISTINCT FROM {HTTP_OK} THEN 'http_error'
+                 WHEN document IS NULL THEN 'malformed'
+                 WHEN document.features IS NULL AND document.error IS NOT NULL THEN 'service_error'
+                 WHEN document.features IS NULL OR size(document.features) = 0 THEN 'empty'
+                 WHEN {" AND ".join(map(is_sent, REQUIRED_ATTRIBUTES))} THEN 'ok'
+                 ELSE 'missing_required' END"""
     )
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, string, array, object or number."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
-    by_kind = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
-    return F.coalesce(F.try_element_at(by_kind, kind), F.lit("number"))
+def json_type(value: str) -> str:
+    """SQL for the JSON type of a variant."""
+    return f"""CASE substring_index(schema_of_variant({value}), '<', 1)
+                    WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'STRING' THEN 'string'
+                    WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
 
 
-def _typed(value: Column, kind: str) -> Column:
-    """A variant as text, or as a number if it was sent as one and fits ``kind``."""
-    if kind == "string":
-        return value.try_cast("string")
-    number = F.when(json_type(value) == "number", finite(value.try_cast("double")))
-    return number if kind == "double" else F.when(number % 1 == 0, value.try_cast(kind))
+def _typed(value: str, kind: str) -> str:
+    """A variant as text, or as a number that fits ``kind``. Going through JSON keeps quoted numbers out."""
+    return f"CAST({value} AS string)" if kind == "string" else f"try_cast(to_json({value}) AS {kind})"
 
 
-def _coordinate(value: Column) -> Column:
+def _coordinate(axis: str) -> str:
     """A coordinate that was sent but isn't a number is NaN, which keeps it apart from a missing one."""
-    return F.when(value.isNotNull() & ~F.is_variant_null(value), F.coalesce(_typed(value, "double"), F.lit(math.nan)))
+    value = f"feature.geometry.{axis}"
+    number = f"coalesce({_typed(value, 'double')}, double('nan'))"
+    return f"IF({value} IS NULL OR is_variant_null({value}), NULL, {number}) AS {axis}"
 
 
-def explode_features(documents: DataFrame, *kept: Column | str) -> DataFrame:
+def explode_features(documents: DataFrame, *kept: str) -> DataFrame:
     """One row per feature: ``kept``, ``feature_index``, the attributes in lower case and ``geometry``."""
-    features = documents.select(*kept, F.posexplode("document.features").alias("feature_index", "feature"))
-    attributes, geometry = F.col("feature.attributes"), F.col("feature.geometry")
-    typed = {name.lower(): _typed(attributes[name], kind) for name, kind in FEED_ATTRIBUTES.items()}
-    position = F.struct(*(_coordinate(geometry[axis]).alias(axis) for axis in ("x", "y")))
-    return features.withColumns({**typed, "geometry": position}).drop("feature")
+    return documents.selectExpr(*kept, "posexplode(document.features) AS (feature_index, feature)").selectExpr(
+        *kept,
+        "feature_index",
+        *(_typed(f"feature.attributes.{name}", kind) + f" AS {name.lower()}" for name, kind in FEED_ATTRIBUTES.items()),
+        f"struct({_coordinate('x')}, {_coordinate('y')}) AS geometry",
+    )

@@ -5,7 +5,7 @@ They go through Hadoop's file system classes, so they work wherever Spark itself
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -62,3 +62,9 @@ class Files:
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from, as the optimizer knows it; huge where it doesn't."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))

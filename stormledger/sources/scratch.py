@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def write_counted(rows: DataFrame, path: str, *partition_by: str) -> int:
     """Write rows as Parquet to a path that doesn't exist yet, and count them in the same pass."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(path)
+    rows.observe(written, F.expr("count(*) AS rows")).write.partitionBy(*partition_by).parquet(path)
     return written.get["rows"]
 
 

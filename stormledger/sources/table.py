@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormledger.sources.files import Files
+from stormledger.sources.files import Files, input_bytes
 from stormledger.sources.scratch import write_counted
 
+# A table written from less input than this stays in one piece; partitions would only make small files.
+SPLIT_BYTES = 256 << 20
+
 # Partition values wrap around at this number, which bounds every list of partitions.
 MAX_PARTITIONS = 1024
-_NULL_PARTITION = MAX_PARTITIONS
+
 _PART = "part"
+_WHOLE = "whole"
 
 # Some partitions of a table, or None for the whole table.
 Partitions = Collection[int] | None
@@ -45,9 +49,9 @@ class _Commit:
 class Table:
     """A written table, as of the moment it was opened plus the writes made through this object.
 
-    ``partition`` is a whole-number expression that splits the table into parts that can be replaced
-    on their own. ``initial`` holds the table's rows until its first write. If another job publishes
-    in between, a write raises ``FileExistsError`` instead of undoing that job's work.
+    ``partition`` is a whole-number expression that splits a large table into parts that can be replaced
+    on their own. ``initial`` gives the table's rows until its first write. If another job publishes in
+    between, a write raises ``FileExistsError`` instead of undoing that job's work.
     """
 
     def __init__(
@@ -55,12 +59,14 @@ class Table:
         spark: SparkSession,
         path: str,
         partition: Column | None = None,
-        initial: DataFrame | None = None,
+        initial: Callable[[], DataFrame] | None = None,
+        split_bytes: int = SPLIT_BYTES,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition = partition
         self._initial = initial
+        self._split_bytes = split_bytes
         self._files = Files(spark, path)
         self._commit = self._last_commit()
 
@@ -75,70 +81,81 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes don't change the returned frame."""
+        if partitions is not None:
+            wanted = {part % MAX_PARTITIONS for part in partitions}
+            if self._is_split():
+                return self._read_folders({part: self._commit.folders.get(str(part), []) for part in wanted})
+            return self.read().where(self._part().isin(*wanted))
         if self.version:
-            wanted = self._commit.folders if partitions is None else map(str, partitions)
-            folders = [folder for part in wanted for folder in self._commit.folders.get(part, [])]
-            return self._read_folders(folders, StructType.fromJson(self._commit.schema))
+            return self._read_folders(self._commit.folders)
         if self._initial is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._initial if partitions is None else self._initial.where(self._part().isin(*partitions))
+        return self._initial()
 
     def touched_by(self, rows: DataFrame) -> Partitions:
-        """The partitions that must be written to take in ``rows``; on the first write, all of them."""
-        if self._partition is None or not self.version:
-            return None
-        return [part for (part,) in rows.select(self._part()).distinct().collect()]
+        """The partitions that must be rewritten to take in ``rows``: all, unless the table is split."""
+        return [part for (part,) in rows.select(self._part()).distinct().collect()] if self._is_split() else None
 
     def replace(self, rows: DataFrame, partitions: Partitions = None, batch: Batch | None = None) -> int:
-        """Publish ``rows`` in place of the whole table or of some partitions; returns their number."""
+        """Publish ``rows`` in place of the whole table, or of partitions from ``touched_by``; returns their number."""
         if self.holds(batch) or (partitions is not None and not partitions):
             return 0
-        written, count = self._write(rows)
-        kept = {}
-        if partitions is not None:
-            kept = {part: folders for part, folders in self._commit.folders.items() if int(part) not in partitions}
+        if partitions is None:
+            kept = {}
+            split = self._partition is not None and input_bytes(rows) >= self._split_bytes
+        else:
+            kept = {key: names for key, names in self._commit.folders.items() if int(key) not in partitions}
+            split = True
+        written, count = self._write(rows, split)
         self._publish(rows.schema, kept, written, batch)
         return count
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add ``rows`` without rewriting the others; returns the rows that were added."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> tuple[DataFrame, int]:
+        """Add ``rows`` without rewriting the others; returns the rows that were added and their number."""
         if self.holds(batch):
-            return self._read_folders([], rows.schema)
+            return self._read_folders({}), 0
         kept = self._commit.folders
         if not self.version and self._initial is not None:
-            kept, _ = self._write(self._initial)
-        written, _ = self._write(rows)
+            kept, _ = self._write(self._initial(), split=False)
+        written, count = self._write(rows, self._is_split())
         self._publish(rows.schema, kept, written, batch)
-        return self._read_folders([folder for folders in written.values() for folder in folders], rows.schema)
+        return self._read_folders(written), count
 
-    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Rewrite the partitions that ``rows`` touch with ``resolve`` of their stored and new rows."""
-        if not self.holds(batch):
-            partitions = self.touched_by(rows)
-            self.replace(resolve(self.read(partitions).unionByName(rows) if self.version else rows), partitions, batch)
+    def upsert(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None, batch: Batch | None = None
+    ) -> None:
+        """Rewrite the partitions that ``rows`` touch with their stored and new rows, put through ``resolve``."""
+        if self.holds(batch):
+            return
+        partitions = self.touched_by(rows)
+        combined = self.read(partitions).unionByName(rows) if self.version else rows
+        self.replace(resolve(combined) if resolve else combined, partitions, batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that this version doesn't use. They can go once no reader or writer is at work on them."""
-        used = {folder.split("/")[0] for folders in self._commit.folders.values() for folder in folders}
-        names = self._files.names(f"{self.path}/data/*")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        used = {name.split("/")[0] for names in self._commit.folders.values() for name in names}
+        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data/*") if name not in used]
+
+    def _is_split(self) -> bool:
+        return bool(self._commit.folders) and _WHOLE not in self._commit.folders
 
     def _part(self) -> Column:
-        return F.coalesce(F.pmod(self._partition, F.lit(MAX_PARTITIONS)), F.lit(_NULL_PARTITION))
+        return F.pmod(F.coalesce(self._partition, F.lit(-1)), F.lit(MAX_PARTITIONS))
 
     def _last_commit(self) -> _Commit:
         name = self._files.last_name(f"{self.path}/commits/*.json")
         return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}"))) if name else _Commit()
 
-    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+    def _read_folders(self, folders: dict) -> DataFrame:
+        paths = (f"{self.path}/data/{name}" for names in folders.values() for name in names)
+        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
+    def _write(self, rows: DataFrame, split: bool) -> tuple[dict[str, list[str]], int]:
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
-        if self._partition is None:
+        if not split:
             count = write_counted(rows, path)
-            return ({"0": [name]} if count else {}), count
+            return ({_WHOLE: [name]} if count else {}), count
         # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
         count = write_counted(rows.withColumn(_PART, self._part()).hint("rebalance", _PART), path, _PART)
         leaves = self._files.names(f"{path}/{_PART}=*")
@@ -148,7 +165,7 @@ class Table:
         commit = _Commit(
             version=self.version + 1,
             schema=schema.jsonValue(),
-            folders={part: kept.get(part, []) + written.get(part, []) for part in kept | written},
+            folders={key: kept.get(key, []) + written.get(key, []) for key in kept | written},
             last_batches=self._commit.last_batches | ({batch.source: batch.id} if batch else {}),
         )
         self._files.create_text(f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))

@@ -1,16 +1,16 @@
 """The folder of tables that the jobs maintain, and the inputs that feed it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormledger.functions.clock import to_day
 from stormledger.functions.outages import objectid_block
 from stormledger.schemas import ORIGIN, ORIGIN_TYPE
 from stormledger.sources.inputs import Inputs, empty_input, has_input, read_input
 from stormledger.sources.scratch import scratch_folder
-from stormledger.sources.table import Table
+from stormledger.sources.table import SPLIT_BYTES, Table
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     inputs: Inputs
+    split_bytes: int = SPLIT_BYTES
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: Inputs) -> "Warehouse":
@@ -34,9 +35,11 @@ class Warehouse:
         """The location of a table, model or checkpoint of this warehouse."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, partition: Column | None = None, initial: DataFrame | None = None) -> Table:
+    def table(
+        self, name: str, partition: Column | None = None, initial: Callable[[], DataFrame] | None = None
+    ) -> Table:
         """Open a table at its current version."""
-        return Table(self.spark, self.path(name), partition, initial)
+        return Table(self.spark, self.path(name), partition, initial, self.split_bytes)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole, creating it if missing; returns the written rows."""
@@ -46,16 +49,16 @@ class Warehouse:
 
     def outages(self) -> Table:
         """The stored outages. They start as the ``outage_data`` input, or empty without one."""
-        history = self._history("outage_data").withColumn(ORIGIN, F.lit(None).cast(ORIGIN_TYPE))
-        return self.table("outage_data", objectid_block(), history)
+        no_origin = f"CAST(NULL AS {ORIGIN_TYPE}) AS {ORIGIN}"
+        return self.table("outage_data", objectid_block(), lambda: self._seed("outage_data").selectExpr("*", no_origin))
 
     def weather(self) -> Table:
         """The weather at the outages. It starts as the ``weather_data`` input, or empty without one."""
-        return self.table("weather_data", initial=self._history("weather_data"))
+        return self.table("weather_data", initial=lambda: self._seed("weather_data"))
 
     def joined(self) -> Table:
         """Unplanned outages paired with their weather, partitioned by the day on which they began."""
         return self.table("int_outage_weather_joined", to_day("start_time"))
 
-    def _history(self, name: str) -> DataFrame:
+    def _seed(self, name: str) -> DataFrame:
         return self.input(name) if has_input(self.spark, self.inputs, name) else empty_input(self.spark, name)

@@ -55,7 +55,7 @@ def _deliver(warehouse: Warehouse) -> None:
         raised = state.read().select(*POINT, F.inline("raised"))
         alerts = raised.select(*coordinates(), from_hour("hour").alias("alert_at"), "reading_id", "rules")
         outbox = warehouse.table(ALERT_OUTBOX, to_day("alert_at"))
-        outbox.upsert(alerts, lambda rows: rows, Batch(ALERT_STATE, state.version))
+        outbox.upsert(alerts, batch=Batch(ALERT_STATE, state.version))
 
 
 def raise_alerts(warehouse: Warehouse, hourly: DataFrame, batch: Batch) -> None:
@@ -70,14 +70,14 @@ def raise_alerts(warehouse: Warehouse, hourly: DataFrame, batch: Batch) -> None:
     entries = (
         readings.groupBy(*POINT_HOUR)
         .agg(F.min("reading_id").alias("reading_id"), F.min_by("rules", "reading_id").alias("rules"))
-        .select(*POINT, F.struct("hour", "reading_id", "rules").alias("reading"), F.lit(None).cast("bigint").alias("last"))
+        .selectExpr(*POINT, "struct(hour, reading_id, rules) AS reading", "bigint(NULL) AS last_alert_hour")
     )
     if state.version:
         entries = entries.union(state.read().select(*POINT, F.lit(None), "last_alert_hour"))
     points = entries.groupBy(*POINT).agg(
-        F.collect_list("reading").alias("open_hours"), F.max("last").alias("last_alert_hour")
+        F.collect_list("reading").alias("open_hours"), F.max("last_alert_hour").alias("last_alert_hour")
     )
-    clocked = points.withColumn("clock", hourly.agg(to_seconds(F.max("fetched_at"))).scalar())
+    clocked = points.withColumn("clock", hourly.agg(to_seconds("max(fetched_at)")).scalar())
     state.replace(_advance(clocked, F.col("clock")), batch=batch)
     _deliver(warehouse)
 

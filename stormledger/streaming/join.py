@@ -1,88 +1,79 @@
-"""Joining outages with their weather as both arrive: a watermarked stream-stream left join."""
+"""Joining outages with their weather as both arrive.
+
+A watermarked stream-stream join shows an outage without weather only after two more days of data, drops
+rows that come out of order, and keeps a hot incident in one task. Here both streams flow into one table
+of arrivals, and each batch joins anew the start days that it can affect. An outage shows at once with
+null weather, and that row gives way when its weather comes.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import HOUR, to_seconds
-from stormledger.functions.numbers import without_nan
+from stormledger.functions.clock import DAY, seconds_between, to_day
+from stormledger.functions.measures import each_measure
+from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.functions.outages import is_unplanned
-from stormledger.operators.joins import not_matching
-from stormledger.schemas import INPUT_TABLES, MEASURES, OUTAGE_COLUMNS, ddl
+from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs
+from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.runner import DRAIN, Pace, read_stream, writer
+from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, read_stream
 
-JOINED_ARRIVALS = "outage_weather_arrivals"
+ARRIVALS = "outage_and_weather_arrivals"
+JOINED_ARRIVALS = "outages_with_arrived_weather"
 
 # How long after an outage's start its weather may come.
-WAIT = 48 * HOUR
-
-# How far either stream may be out of order.
-DISORDER = "1 hour"
-
-# Stateful joins don't split hot keys by themselves, so an incident's outages are dealt to this many
-# lanes, each with a copy of the weather. It must stay the same for the life of a checkpoint.
-LANES = 4
+WAIT_DAYS = 2
 
 _OUTAGE = ("objectid", "incident_id", "start_time", "county")
 _WEATHER = ("enriched_at", *MEASURES)
 
 
-def _kept_outages(outages: DataFrame) -> DataFrame:
-    return outages.where(is_unplanned() & F.col("start_time").isNotNull()).select(*_OUTAGE)
+def _days_around(arrivals: DataFrame, before: Column | int, after: int) -> DataFrame:
+    day = F.col("day")
+    return arrivals.withColumn("day", F.explode(F.sequence(day - before, day + after)))
 
 
-def _period(time: str) -> Column:
-    """Time in steps of ``WAIT``: an outage's weather comes in its own period or the next."""
-    return F.floor(to_seconds(time) / WAIT)
+def join_arrivals(outages: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each outage with every weather row of its incident that came within the wait, or once with nulls.
 
+    The start day is part of the key, so the rows of a long incident meet only when they are close in time.
+    """
+    outages = outages.select(*_OUTAGE, "day").alias("outage")
+    weather = _days_around(weather.select("incident_id", *_WEATHER, "day"), WAIT_DAYS, 0).alias("weather")
+    is_partner = F.expr("outage.incident_id = weather.incident_id AND outage.day = weather.day")
+    came_in_time = seconds_between("start_time", "enriched_at").between(0, WAIT_DAYS * DAY)
+    return outages.join(weather, is_partner & came_in_time, "left").select("outage.*", *_WEATHER).drop("day")
 
-def join_streams(outages: DataFrame, weather: DataFrame, lanes: int = LANES) -> DataFrame:
-    """Each outage with every weather row that comes within ``WAIT``, or with nulls once that has passed."""
-    started = (
-        _kept_outages(outages)
-        .withColumns(
-            {
-                "started": F.timestamp_seconds(to_seconds("start_time")),
-                "period": _period("start_time"),
-                "lane": F.pmod(F.hash(*_OUTAGE), F.lit(lanes)),
-            }
-        )
-        .withWatermark("started", DISORDER)
-    )
-    fetched = (
-        weather.where(F.col("incident_id").isNotNull() & F.col("enriched_at").isNotNull())
-        .select("incident_id", "enriched_at", *(without_nan(name).alias(name) for name in MEASURES))
-        .withColumn("fetched", F.timestamp_seconds(to_seconds("enriched_at")))
-        .withColumn("period", F.explode(F.array(_period("enriched_at") - 1, _period("enriched_at"))))
-        .withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-        .withWatermark("fetched", DISORDER)
-    )
-    conditions = [started[key] == fetched[key] for key in ("incident_id", "period", "lane")]
-    conditions += [F.expr("fetched >= started"), F.expr(f"fetched <= started + INTERVAL {WAIT} SECONDS")]
-    return started.join(fetched, conditions, "left").select(*(started[name] for name in _OUTAGE), *_WEATHER)
 
+def update_join(warehouse: Warehouse, arrived: DataFrame, batch: Batch) -> None:
+    """Add a batch of outages and weather to the arrivals, and rejoin the start days that it can affect."""
+    arrivals = warehouse.table(ARRIVALS, F.col("day"))
+    arrivals.upsert(arrived, batch=batch)
 
-def start_weather_join(warehouse: Warehouse, pace: Pace = DRAIN, lanes: int = LANES) -> StreamingQuery:
-    """Append outages paired with their weather to a Parquet table, and those whose weather never came."""
-    joined = join_streams(read_stream(warehouse, "outage_data", pace), read_stream(warehouse, "weather_data", pace), lanes)
-    return writer(joined, warehouse, JOINED_ARRIVALS, pace).format("parquet").start(warehouse.path(JOINED_ARRIVALS))
+    is_weather = F.col("start_time").isNull()
+    joined = warehouse.table(JOINED_ARRIVALS, to_day("start_time"))
+    affected = _days_around(arrived, F.when(is_weather, WAIT_DAYS).otherwise(0), 0)
+    start_days = joined.touched_by(affected.select(F.date_from_unix_date("day").alias("start_time")))
+    weather_days = start_days and {day + later for day in start_days for later in range(WAIT_DAYS + 1)}
+    rows = join_arrivals(arrivals.read(start_days).where(~is_weather), arrivals.read(weather_days).where(is_weather))
+    joined.replace(rows, start_days, batch)
 
 
-def joined_so_far(warehouse: Warehouse) -> DataFrame:
-    """The written rows, and with null weather the outages that have none yet but are still waiting."""
-    kinds = INPUT_TABLES["weather_data"] | OUTAGE_COLUMNS
-    schema = ddl({name: kinds[name] for name in (*_OUTAGE, *_WEATHER)})
-    written = warehouse.spark.read.schema(schema).parquet(warehouse.path(JOINED_ARRIVALS))
-    # Outages of one incident and start have the same partners and give up waiting together.
-    fate = F.struct("incident_id", "start_time").alias("fate")
-    waiting = not_matching(_kept_outages(warehouse.input("outage_data")).select("*", fate), written.select(fate), ["fate"])
-    return written.unionByName(waiting.drop("fate"), allowMissingColumns=True)
+def start_weather_join(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
+    """Keep a table of outages paired with the weather that came within two days of their start."""
+    outages = read_stream(warehouse, "outage_data", pace).where(is_unplanned()).dropna(subset=["start_time"])
+    weather = read_stream(warehouse, "weather_data", pace).dropna(subset=["incident_id", "enriched_at"])
+    arrivals = outages.select(*_OUTAGE, to_day("start_time").alias("day")).unionByName(
+        weather.select("incident_id", "enriched_at", *each_measure(WITHOUT_NAN), to_day("enriched_at").alias("day")),
+        allowMissingColumns=True,
+    )
+    return for_each_batch(arrivals, warehouse, JOINED_ARRIVALS, pace, update_join)
 
 
 def stream_outage_weather_join(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream outages and weather, and return every outage with the weather that came within two days."""
     warehouse = Warehouse.scratch(spark, inputs)
     start_weather_join(warehouse).awaitTermination()
-    return joined_so_far(warehouse)
+    return warehouse.table(JOINED_ARRIVALS).read()

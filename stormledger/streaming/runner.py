@@ -24,7 +24,6 @@ class Pace:
 
 
 DRAIN = Pace()
-EVERY_POLL = Pace(every=POLL_INTERVAL)
 
 
 def landed_in_time() -> Column:
@@ -47,7 +46,11 @@ def writer(stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace) -> Da
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace, apply: Callable[[Warehouse, DataFrame, Batch], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    pace: Pace,
+    apply: Callable[[Warehouse, DataFrame, Batch], object],
 ) -> StreamingQuery:
     """Start a stream that hands every micro-batch to ``apply``.
 

@@ -29,8 +29,8 @@ def unite_spells(spells: DataFrame) -> DataFrame:
     heard_until = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     ending = F.max(F.struct("last_seen", "last_feature_id", "last_status"))
     return (
-        spells.withColumn("follows_silence", seconds_between(heard_until, "first_seen") > MAX_SILENCE)
-        .withColumn("spell", F.count_if("follows_silence").over(in_time))
+        spells.withColumn("heard_until", heard_until)
+        .withColumn("spell", F.count_if(seconds_between("heard_until", "first_seen") > MAX_SILENCE).over(in_time))
         .groupBy("objectid", "spell")
         .agg(F.min("first_seen").alias("first_seen"), F.sum("sightings").alias("sightings"), ending.alias("end"))
         .select("objectid", "first_seen", "end.last_seen", "sightings", "end.last_status", "end.last_feature_id")
@@ -43,7 +43,7 @@ def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch) -> No
     A sighting that an earlier batch counted adds nothing to the count, but may still correct the status.
     """
     keys = features.select(*SIGHTING_KEY)
-    counted = warehouse.table(COUNTED_SIGHTINGS, to_day("polled_at"), initial=keys.limit(0))
+    counted = warehouse.table(COUNTED_SIGHTINGS, to_day("polled_at"), initial=lambda: keys.limit(0))
     known = counted.read(counted.touched_by(keys)).withColumn("is_counted", F.lit(True))
     polls = (
         sightings(features, "outagestatus")

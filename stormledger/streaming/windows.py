@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import HOUR, QUARTER_HOUR, from_seconds, to_day, to_seconds
+from stormledger.functions.clock import HOUR, QUARTER_HOUR, from_seconds, to_day, to_step
 from stormledger.functions.outages import is_unplanned, or_unknown
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.scratch import materialize
@@ -23,13 +23,9 @@ LATE_FEATURES = "late_features"
 
 def _in_windows(rows: DataFrame) -> DataFrame:
     """Each row once for each of the four windows that hold its ``polled_at``."""
-    newest = F.floor(to_seconds("polled_at") / QUARTER_HOUR) * QUARTER_HOUR
-    earlier_by = F.explode(F.lit(list(range(0, HOUR, QUARTER_HOUR))))
-    return (
-        rows.withColumn("newest", newest)
-        .withColumn("earlier_by", earlier_by)
-        .select(*rows.columns, (F.col("newest") - F.col("earlier_by")).alias("start_second"))
-    )
+    starts = ", ".join(f"(quarter - {back}) * {QUARTER_HOUR}" for back in range(HOUR // QUARTER_HOUR))
+    in_quarters = rows.withColumn("quarter", to_step("polled_at", QUARTER_HOUR))
+    return in_quarters.selectExpr(*rows.columns, f"explode(array({starts})) AS start_second")
 
 
 def _count(windowed: DataFrame) -> DataFrame:
@@ -55,7 +51,11 @@ def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> N
     warehouse.table(LATE_FEATURES, to_day("landed_at")).upsert(features.where(~landed_in_time()), _once, batch)
 
     arrived = features.where(landed_in_time()).select(
-        "feature_id", "polled_at", or_unknown("county").alias("county"), "objectid", is_unplanned("outagetype").alias("is_unplanned")
+        "feature_id",
+        "polled_at",
+        or_unknown("county").alias("county"),
+        "objectid",
+        is_unplanned("outagetype").alias("is_unplanned"),
     )
     listings = warehouse.table(LISTINGS, to_day("polled_at"))
     listings.upsert(arrived, _once, batch)
@@ -65,9 +65,9 @@ def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> N
         windows.replace(_count(_in_windows(listings.read())), batch=batch)
         return
 
-    touched = materialize(_in_windows(arrived.select("polled_at").distinct()).select("start_second").distinct(), "windows")
+    touched = materialize(_in_windows(arrived).select("start_second").distinct(), "touched-windows")
     starts = touched.select(from_seconds("start_second").alias("window_start"))
-    ends = touched.select(from_seconds(F.col("start_second") + HOUR - 1))
+    ends = touched.select(from_seconds(f"start_second + {HOUR - 1}"))
     nearby = listings.read(listings.touched_by(starts.union(ends).toDF("polled_at")))
     recounted = _count(_in_windows(nearby).join(touched, "start_second", "left_semi"))
     days = windows.touched_by(starts)
