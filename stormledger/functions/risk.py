@@ -34,6 +34,8 @@ RULES = (
     Rule("pressure", "pressure_hpa", low=1000, high=1010),
 )
 
+RULE_BITS = {rule.name: 1 << position for position, rule in enumerate(RULES)}
+
 
 def at_risk() -> Column:
     """Whether any rule fires on a row's measures."""
@@ -41,6 +43,11 @@ def at_risk() -> Column:
 
 
 def fired_rules() -> Column:
-    """The names of the rules that fire on a row, joined by commas; empty text in calm weather."""
-    names = ", ".join(f"IF({rule.fires}, '{rule.name}', NULL)" for rule in RULES)
+    """The rules that fire on a row, as the sum of their ``RULE_BITS``; 0 in calm weather."""
+    return F.expr(" + ".join(f"IF({rule.fires}, {RULE_BITS[rule.name]}, 0)" for rule in RULES))
+
+
+def rule_names(fired: str) -> Column:
+    """The names of some ``fired_rules``, joined by commas."""
+    names = ", ".join(f"IF(({fired} & {bit}) != 0, '{name}', NULL)" for name, bit in RULE_BITS.items())
     return F.expr(f"concat_ws(',', {names})")

@@ -1,6 +1,6 @@
 -- The weather rows that the enrichment adds, without their source and time.
 SELECT outage.* EXCLUDE (grid_latitude, grid_longitude, start_hour),
-       nullif(COLUMNS('_(c|kph|mm|pct|hpa)$'), 'NaN'::DOUBLE) AS "\0"
+       if(isnan(COLUMNS('_(c|kph|mm|pct|hpa)$')), NULL, COLUMNS('_(c|kph|mm|pct|hpa)$')) AS "\0"
 FROM (
     SELECT DISTINCT objectid, incident_id, start_time, latitude, longitude, grid_latitude, grid_longitude, start_hour
     FROM {{placed_outages}} ANTI JOIN weather_data USING (objectid) WHERE objectid IS NOT NULL

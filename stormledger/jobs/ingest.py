@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.clock import to_day
+from stormledger.operators.joins import not_matching
 from stormledger.operators.merge import matched_keys, merge_newer, newest_records, overwrite, split_source
-from stormledger.plans.feeds.responses import outage_records, parse_responses
+from stormledger.plans.feeds.responses import outage_records, refused_responses
 from stormledger.plans.polls.cleaning import to_outages
 from stormledger.plans.warehouse.batches import stage_batch
 from stormledger.schemas import ORIGIN, ORIGIN_TYPE
@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows a load staged, and how many responses or rows it set aside."""
+    """How many rows a load staged, and how many responses or rows it newly set aside."""
 
     rows_loaded: int
     quarantined: int = 0
@@ -37,15 +37,17 @@ def _reported(report: LoadReport) -> LoadReport:
     return report
 
 
-def _upsert_newer(warehouse: Warehouse, records: DataFrame) -> int:
-    """Stage outage rows that carry their origin, and merge the newest of them; returns the rows staged."""
-    stage, outages = warehouse.table(STAGE), warehouse.outages()
-    staged_rows = stage.replace(records)
-    staged = stage.read()
-    blocks = outages.touched_by(staged)
-    newest = newest_records(staged, "objectid", ORIGIN)
-    outages.replace(merge_newer(outages.read(blocks), newest, "objectid", ORIGIN), blocks)
-    return staged_rows
+def _stage(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Replace the stage's contents; returns the staged rows and their number."""
+    stage = warehouse.table(STAGE)
+    count = stage.replace(rows)
+    return stage.read(), count
+
+
+def _upsert_newer(warehouse: Warehouse, records: DataFrame) -> None:
+    outages = warehouse.outages()
+    blocks = outages.touched_by(records)
+    outages.replace(merge_newer(outages.read(blocks), records, "objectid", ORIGIN), blocks)
 
 
 def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) -> LoadReport:
@@ -55,23 +57,28 @@ def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) ->
     The outcome is that of applying the features in landing order, however the responses are batched.
     """
     responses = warehouse.input("outage_responses") if responses is None else responses
-    is_refused = ~F.col("verdict").isin("ok", "empty")
-    parsed = parse_responses(responses).withColumn("body", F.when(is_refused, F.col("body"))).persist()
-    try:
-        refused = parsed.where(is_refused).select(*responses.columns, F.col("verdict").alias("reason"))
-        quarantine = warehouse.table(RESPONSE_QUARANTINE, to_day("landed_at"))
-        quarantine.upsert(refused, lambda rows: rows.dropDuplicates(["response_id"]))
-        return _reported(LoadReport(_upsert_newer(warehouse, outage_records(parsed)), refused.count()))
-    finally:
-        parsed.unpersist()
+    staged, staged_rows = _stage(warehouse, outage_records(responses))
+
+    # Only the few responses that staged nothing are parsed a second time, to find out why.
+    loaded = staged.selectExpr(f"{ORIGIN}.delivery_id AS response_id")
+    refused = refused_responses(not_matching(responses, loaded, ["response_id"]))
+    quarantine = warehouse.table(RESPONSE_QUARANTINE)
+    if quarantine.version:
+        refused = not_matching(refused, quarantine.read(), ["response_id"])
+    _, quarantined = quarantine.append(refused)
+
+    _upsert_newer(warehouse, newest_records(staged, "objectid", [ORIGIN]))
+    return _reported(LoadReport(staged_rows, quarantined))
 
 
 def backfill_features(warehouse: Warehouse, features: DataFrame | None = None) -> LoadReport:
     """Merge each outage's newest polled state, by default from the whole ``outage_features`` input."""
     features = warehouse.input("outage_features") if features is None else features
-    origin = F.struct("polled_at", "feature_id", F.lit(0)).cast(ORIGIN_TYPE)
-    newest = newest_records(features.withColumn(ORIGIN, origin), "objectid", ORIGIN)
-    return _reported(LoadReport(_upsert_newer(warehouse, to_outages(newest, ORIGIN))))
+    newest = newest_records(features, "objectid", ["polled_at", "feature_id"])
+    origin = F.expr(f"CAST(struct(polled_at, feature_id, 0) AS {ORIGIN_TYPE}) AS {ORIGIN}")
+    staged, staged_rows = _stage(warehouse, to_outages(newest, origin))
+    _upsert_newer(warehouse, staged)
+    return _reported(LoadReport(staged_rows))
 
 
 class StagedMerge:
@@ -82,11 +89,9 @@ class StagedMerge:
     """
 
     def __init__(self, warehouse: Warehouse, batch: DataFrame):
-        stage = warehouse.table(STAGE)
-        self._staged_rows = stage.replace(stage_batch(batch))
+        staged, self._staged_rows = _stage(warehouse, stage_batch(batch))
         self._outages = warehouse.outages()
         self._quarantine = warehouse.table(AMBIGUOUS_QUARANTINE)
-        staged = stage.read()
         self._blocks = self._outages.touched_by(staged)
         self.stored = self._outages.read(self._blocks)
         matched = materialize(matched_keys(self.stored, staged, "objectid"), "matched-keys")

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from stormledger.functions.clock import to_hour
 from stormledger.functions.measures import each_measure
 from stormledger.schemas import MEASURES
+from stormledger.sources.scratch import materialize_counted
 
 # Unless told otherwise, the weather models learn from the days before this one and are tested on the rest.
 HOLD_OUT_FROM = date(2025, 3, 22)
 
 SEED = 7
 
+_ROWS_PER_TASK = 100_000
 _LEAST_PROBABILITY = 1e-6
 _SCORE_BINS = 10_000
 
@@ -54,12 +56,23 @@ class Scaling:
         ]
 
 
+def for_iteration(examples: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Training rows written out and counted, in no more tasks than they fill; every iteration starts them anew."""
+    written, count = materialize_counted(examples, purpose)
+    return written.coalesce(1 + count // _ROWS_PER_TASK), count
+
+
 def with_features(rows: DataFrame, features: list[Column]) -> DataFrame:
     """Add the vector column ``features`` that Spark's estimators take."""
     named = {f"feature_{position}": feature for position, feature in enumerate(features)}
     return VectorAssembler(inputCols=list(named), outputCol="features").transform(rows.withColumns(named)).drop(*named)
 
 
+def log_odds(rate: Column) -> Column:
+    """The logit of a rate that is neither 0 nor 1."""
+    return F.log(rate / (1 - rate))
+
+
 def never_certain(probability: Column) -> Column:
     """A probability kept strictly between 0 and 1."""
     return F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.clock import HOURS_PER_DAY, from_hour
 from stormledger.functions.numbers import FINITE
-from stormledger.learning.common import SEED, Scaling, never_certain, score_probabilities
+from stormledger.learning.common import SEED, Scaling, log_odds, never_certain, score_probabilities
 from stormledger.learning.recurrent import Network, train
 from stormledger.learning.store import save_model, saved_model
 from stormledger.plans.forecast.persistence import HORIZON_HOURS, join_first_weather
@@ -27,7 +27,7 @@ PREDICTIONS = "county_sequence_forecasts"
 # Each county's last days are kept from training, to test the network on.
 HELD_OUT_DAYS = 3
 
-# An hour is given as its measures, its outages, the county's outage rate so far and two for the time of day.
+# An hour is given as its measures, its outages, two for the time of day and the county's outage odds so far.
 _INPUTS = len(MEASURES) + 4
 _HIDDEN = 12
 _PASSES = 6
@@ -45,7 +45,7 @@ def day_sequences(series: DataFrame, scaling: Scaling) -> DataFrame:
     angle = F.col("hour") * (2 * math.pi / HOURS_PER_DAY)
     # The inverse hyperbolic sine leaves ordinary values almost alone and tames impossible ones.
     measures = (F.asinh(F.coalesce(value, F.lit(0.0))) for value in scaling.standardised())
-    step = F.array(*measures, F.log1p("outages"), F.log(rate) / 2 + 1, F.sin(angle), F.cos(angle))
+    step = F.array(*measures, F.log1p("outages"), F.sin(angle), F.cos(angle), log_odds(rate))
 
     final_hour = F.max("hour").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     days = (

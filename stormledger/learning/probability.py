@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from stormledger.functions import sql
 from stormledger.functions.risk import at_risk
-from stormledger.learning.common import HOLD_OUT_FROM, first_hour, never_certain, score_probabilities, with_features
+from stormledger.learning.common import (
+    HOLD_OUT_FROM,
+    first_hour,
+    for_iteration,
+    log_odds,
+    never_certain,
+    score_probabilities,
+    with_features,
+)
 from stormledger.learning.store import save_model, saved_model
 from stormledger.plans.risk.facts import labelled_readings
 from stormledger.plans.weather.readings import POINT, current_readings, place_and_time
@@ -36,10 +44,6 @@ def _features() -> list[Column]:
     return sql(*(f"greatest({distance}, 0)" for distance in past), "coalesce(proneness, 0)")
 
 
-def _log_odds(rate: Column) -> Column:
-    return F.log(rate / (1 - rate))
-
-
 def _outage_rate(labelled: DataFrame) -> Column:
     """The share of hours with an outage, as a scalar that is neither 0 nor 1."""
     return labelled.agg((F.count_if("had_outage") + 1) / (F.count("*") + 2)).scalar()
@@ -60,14 +64,18 @@ class OutageProbabilityModel:
         points = materialize(
             labelled.groupBy(*POINT)
             .agg(F.count("*").alias("hours"), F.count_if("had_outage").alias("outage_hours"))
-            .select(*POINT, (_log_odds(blended) - _log_odds(overall)).alias("proneness")),
+            .select(*POINT, (log_odds(blended) - log_odds(overall)).alias("proneness")),
             "proneness",
         )
         # One calm hour of each label acts as a prior, so that even a history without outages has a fit.
         prior = labelled.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("boolean").alias("had_outage"))
-        examples = labelled.join(points, list(POINT)).unionByName(prior, allowMissingColumns=True)
-        examples = with_features(examples, _features()).withColumn("label", F.col("had_outage").cast("double"))
-        return cls(LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples), points)
+        hours = labelled.join(points, list(POINT)).unionByName(prior, allowMissingColumns=True)
+        # A point's calm hours all have the same features, so equal hours become one weighted example.
+        terms = {f"term_{number}": feature for number, feature in enumerate(_features())}
+        distinct = hours.withColumns(terms).groupBy(*terms, F.expr("double(had_outage) AS label")).count()
+        examples, _ = for_iteration(distinct, "outage-examples")
+        regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4)
+        return cls(regression.fit(with_features(examples, sql(*terms))), points)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OutageProbabilityModel":
@@ -82,8 +90,8 @@ class OutageProbabilityModel:
     def predict(self, readings: DataFrame) -> DataFrame:
         """Add each reading's ``probability`` of an outage. A point that is new counts as average."""
         weights = self.regression.coefficients.toArray().tolist()
-        log_odds = sum((feature * weight for feature, weight in zip(_features(), weights)), self.regression.intercept)
-        probability = never_certain(1 / (1 + F.exp(-log_odds)))
+        score = sum((feature * weight for feature, weight in zip(_features(), weights)), self.regression.intercept)
+        probability = never_certain(1 / (1 + F.exp(-score)))
         return readings.join(self.points, list(POINT), "left").withColumn("probability", probability).drop("proneness")
 
 

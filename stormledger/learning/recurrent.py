@@ -34,7 +34,10 @@ def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Network:
-    """Reads ``steps``, a flat list of ``inputs`` numbers per step, and gives ``outputs`` probabilities."""
+    """Reads ``steps``, a flat list of ``inputs`` numbers per step, and gives ``outputs`` probabilities.
+
+    The very last number is taken as prior log odds, so the network only has to learn departures from them.
+    """
 
     inputs: int
     hidden: int
@@ -100,7 +103,7 @@ class Network:
             state = emit * squashed
             trace.append((seen, admit, keep, emit, proposal, previous, squashed))
         summary = np.hstack([state, ones])
-        return _sigmoid(summary @ readout), summary, trace
+        return _sigmoid(steps[:, -1:] + summary @ readout), summary, trace
 
     def gradient(self, weights: np.ndarray, steps: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean log loss, by backpropagation through time."""

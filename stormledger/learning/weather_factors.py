@@ -5,9 +5,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions import sql
 from stormledger.functions.measures import each_measure
 from stormledger.functions.rows import one_row
-from stormledger.learning.common import SEED, Scaling, with_features
+from stormledger.learning.common import SEED, Scaling, for_iteration, with_features
 from stormledger.plans.risk.facts import read_labelled_readings, with_outages
 from stormledger.plans.weather.readings import current_readings, place_and_time
 from stormledger.schemas import MEASURES
@@ -21,16 +22,18 @@ REGIME_CENTRES = "weather_regime_centres"
 # The loss is the mean log loss plus this times the sum of the squared measure weights.
 WEIGHT_PENALTY = 0.005
 
+_CELLS_PER_DEVIATION = 2
+
 
 def factor_weights(labelled: DataFrame) -> DataFrame:
     """The intercept and standardised weights of a penalised logistic model; null unless both labels occur."""
     complete = labelled.dropna(subset=MEASURES).select(*MEASURES, (F.col("outages") > 0).cast("double").alias("label"))
-    complete, rows = materialize_counted(complete, "complete-readings")
+    complete, rows = for_iteration(complete, "complete-readings")
 
     weights = [None] * (1 + len(MEASURES))
     if 0 < complete.where(F.col("label") == 1).count() < rows:
         # Spark's penalty is half its parameter times the sum of squares.
-        regression = LogisticRegression(regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-7)
+        regression = LogisticRegression(regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-6)
         model = regression.fit(with_features(complete, Scaling.fit(complete).standardised()))
         weights = [model.intercept, *model.coefficients.toArray().tolist()]
 
@@ -42,13 +45,30 @@ def factor_weights(labelled: DataFrame) -> DataFrame:
 
 
 def with_regimes(readings: DataFrame) -> DataFrame:
-    """The readings that have all six measures, each with its ``regime``: its k-means cluster."""
+    """The readings that have all six measures, each with its ``regime``: its nearest k-means centre.
+
+    The centres are fitted to the weighted means of small cells of the standardised measures. Every
+    reading counts, but the iterations don't grow with the archive.
+    """
     complete, rows = materialize_counted(readings.dropna(subset=MEASURES).drop("reading_id"), "complete-readings")
     if not rows:
         return complete.withColumn("regime", F.lit(0))
-    points = with_features(complete, Scaling.fit(complete).standardised())
-    model = KMeans(k=REGIMES, predictionCol="regime", seed=SEED, maxIter=100, tol=0.01).fit(points)
-    return model.transform(points).drop("features")
+    axes = {f"axis_{number}": axis for number, axis in enumerate(Scaling.fit(complete).standardised())}
+    points = complete.withColumns(axes)
+    cells, _ = for_iteration(
+        points.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION}) AS cell_{axis}") for axis in axes)).agg(
+            *sql("count(*) AS readings", *(f"avg({axis}) AS {axis}" for axis in axes))
+        ),
+        "weather-cells",
+    )
+    k_means = KMeans(k=REGIMES, weightCol="readings", seed=SEED, maxIter=100, tol=0.02)
+    centres = k_means.fit(with_features(cells, sql(*axes))).clusterCenters()
+
+    squares = ([f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, centre.tolist())] for centre in centres)
+    distances = ", ".join(" + ".join(terms) for terms in squares)
+    return points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
+        *complete.columns, "int(array_position(distances, array_min(distances)) - 1) AS regime"
+    )
 
 
 def cluster_weather(warehouse: Warehouse) -> DataFrame:

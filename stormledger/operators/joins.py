@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions import sql
 from stormledger.operators.series import explode_range
-from stormledger.sources.scratch import materialize_counted
+from stormledger.sources.scratch import materialize
 
 _KEY_HASH = "key_hash"
 
@@ -48,17 +48,17 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = T
     which every left row meets every right row exactly once.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    hot, hot_keys = materialize_counted(
+    hot = (
         sides.dropna(subset=[key])
         .groupBy(key)
         .agg(*sql("count_if(is_left) AS left_rows", "count_if(NOT is_left) AS right_rows"))
         .where(f"double(left_rows) * right_rows > {tile_rows**2}")
-        .selectExpr(key, *(f"ceil({side}_rows / {tile_rows}) AS {side}_tiles" for side in ("left", "right"))),
-        "hot-keys",
+        .selectExpr(key, *(f"ceil({side}_rows / {tile_rows}) AS {side}_tiles" for side in ("left", "right")))
     )
-    if not hot_keys:
+    if hot.isEmpty():
         return left.join(right, key, "left")
 
+    hot = materialize(hot, "hot-keys")
     tile = [key, "left_tile", "right_tile"]
     tiled = _deal(left, hot, key, "left", "right").join(_deal(right, hot, key, "right", "left"), tile)
     ordinary = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, "left")

@@ -5,14 +5,14 @@ included. The result is a left join plus an anti join rather than one full outer
 can neither broadcast a side of a full outer join nor split its hot keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.joins import lookup, matching, not_matching
+from stormledger.operators.joins import lookup, not_matching
 from stormledger.operators.latest import latest
 
-_IDENTITY = "identity"
-
 
 def matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """One row per key on both sides, with ``is_ambiguous``: whether the source has it more than once."""
@@ -46,23 +46,20 @@ def overwrite(target: DataFrame, updates: DataFrame, key: str, newer_by: str | N
     )
 
 
-def _identity(key: str, version: str) -> Column:
-    """What makes two rows the same record: the key or, for a row without one, its delivery."""
-    return F.expr(f"struct({key}, IF({key} IS NULL, {version}, NULL) AS {version})")
-
-
-def newest_records(source: DataFrame, key: str, version: str) -> DataFrame:
-    """The greatest ``version`` of each key, and every distinct row without a key."""
-    return latest(source.withColumn(_IDENTITY, _identity(key, version)), [_IDENTITY], [version]).drop(_IDENTITY)
+def newest_records(source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The last record of each key in ``order``, and every distinct record without a key."""
+    return latest(source, [key, *(f"IF({key} IS NULL, {name}, NULL)" for name in order)], order)
 
 
 def merge_newer(target: DataFrame, records: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``newest_records`` so that neither batching, arrival order nor replays change the outcome.
 
     Stored rows remember the ``version`` that wrote them. An older record never overwrites a newer one,
-    and a record without a key is added only once.
+    and a record without a key, which only its version identifies, is added once.
     """
-    stored, sent = (side.withColumn(_IDENTITY, _identity(key, version)) for side in (target, records))
-    known = matching(stored.select(_IDENTITY), sent, [_IDENTITY])
-    added = not_matching(sent, known, [_IDENTITY])
-    return overwrite(stored, sent, _IDENTITY, newer_by=version).unionByName(added).drop(_IDENTITY)
+    has_key = F.col(key).isNotNull()
+    return (
+        overwrite(target, records, key, newer_by=version)
+        .unionByName(not_matching(records.where(has_key), target, [key]))
+        .unionByName(not_matching(records.where(~has_key), target.where(~has_key), [version]))
+    )

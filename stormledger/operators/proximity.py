@@ -34,20 +34,21 @@ def recent_neighbours(events: DataFrame, radius: float, seconds: int, crowd: int
     size = 2.0 * radius
     probes = _reached_cubes(events, radius, size)
     members = events.withColumn("cube", _cube(size))
-    crowded, crowds = materialize_counted(
+    open_cubes, remaining = materialize_counted(
         members.groupBy("cube").count().where(F.col("count") > crowd).select("cube"), "crowds"
     )
-    findings = [_compare(probes, members.join(crowded, "cube", "left_anti") if crowds else members, radius, seconds)]
+    uncrowded = members.join(open_cubes, "cube", "left_anti") if remaining else members
+    findings = [_compare(probes, uncrowded, radius, seconds)]
 
-    while crowds:
-        members = events.withColumn("cube", _cube(size)).join(crowded, "cube", "left_semi")
+    while remaining:
+        members = events.withColumn("cube", _cube(size)).join(open_cubes, "cube", "left_semi")
         size /= 2
         reached = materialize(_classify(probes, members, radius, crowd, size), "reached-cubes")
         cut = reached.where(~F.col("is_inside"))
         findings.append(_count_along_time(reached.where("is_inside"), members, seconds))
         findings.append(_compare(cut.where(F.col("parts").isNull()), members, radius, seconds))
         probes = cut.select(*_EVENT, F.explode("parts").alias("cube"))
-        crowded, crowds = materialize_counted(cut.where(F.col("parts").isNotNull()).select("cube").distinct(), "crowds")
+        open_cubes, remaining = materialize_counted(probes.select("cube").distinct(), "parts")
 
     totals = (
         reduce(DataFrame.union, findings)

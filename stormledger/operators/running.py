@@ -66,7 +66,8 @@ def with_running(
         .orderBy(*map(direction, order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return bucketed.join(before, stretch).select(
+    # The window needs the shuffle of a merge join anyway, so a broadcast could only add work.
+    return bucketed.join(before.hint("merge"), stretch).select(
         *rows.columns,
         *(
             running.combine(F.col(f"before_{name}"), running.aggregate(running.value).over(within)).alias(name)

@@ -31,14 +31,14 @@ def extract_features(responses: DataFrame) -> DataFrame:
     )
 
 
-def outage_records(parsed: DataFrame) -> DataFrame:
-    """The features of the loadable ``parse_responses`` as outage rows, each with its origin.
+def outage_records(responses: DataFrame) -> DataFrame:
+    """The features of the loadable responses as outage rows, each with its origin.
 
     An attribute that a response leaves out altogether stays null instead of becoming the placeholder.
     """
     sent = {COLUMN_OF_ATTRIBUTE[attribute]: feed.is_sent(attribute) for attribute in FILLED_ATTRIBUTES}
     flags = ", ".join(f"{is_sent} AS {name}" for name, is_sent in sent.items())
-    loadable = parsed.where("verdict = 'ok'").selectExpr("*", f"struct({flags}) AS sent")
+    loadable = parse_responses(responses).where("verdict = 'ok'").selectExpr("*", f"struct({flags}) AS sent")
     features = feed.explode_features(loadable, "response_id", "landed_at", "sent")
     origin = F.expr(f"CAST(struct(landed_at, response_id, feature_index) AS {ORIGIN_TYPE}) AS {ORIGIN}")
     return (
@@ -48,6 +48,12 @@ def outage_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def refused_responses(responses: DataFrame) -> DataFrame:
+    """Each failed, malformed or incomplete response once, with the ``reason``. An empty one is no fault."""
+    refused = parse_responses(responses).where("verdict NOT IN ('ok', 'empty')")
+    return refused.selectExpr(*responses.columns, "verdict AS reason")
+
+
 def audit_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its verdict, size, number of deliveries and delay."""
     return feed.with_documents(distinct_responses(responses)).select(

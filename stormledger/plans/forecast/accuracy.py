@@ -44,6 +44,9 @@ def compare_outlooks(entries: DataFrame, readings: DataFrame) -> DataFrame:
         *on_grid("issued_at"), lead.cast("int").alias("lead_hours"), F.struct(*MEASURES).alias("outlook")
     )
 
+    # The join below adds this filter to its own use of the readings; with it, both uses share one scan.
+    readings = readings.where(" AND ".join(f"{key} IS NOT NULL" for key in POINT_HOUR))
+
     # Issue hours are slipped into each point's series, where they pick up the last values before them.
     issues = forecasts.select(*POINT_HOUR).distinct().withColumn("is_issue", F.lit(True))
     persistence = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions import sql
 from stormledger.functions.measures import row_per_measure
-from stormledger.functions.risk import RULES
+from stormledger.functions.risk import RULES, RULE_BITS, fired_rules
 from stormledger.functions.rows import one_row, stack
 from stormledger.operators.running import magnitude_bucket, running_sum, with_running
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
@@ -43,20 +43,17 @@ def rule_combinations(outages: DataFrame, weather: DataFrame) -> DataFrame:
 
 def scorecard(labelled: DataFrame) -> DataFrame:
     """The confusion matrix of each rule and of ``any``, in the same hour and carried 24 hours ahead."""
-    # One bit per rule keeps the rows that the window shuffles narrow.
-    bits = {rule: 1 << position for position, rule in enumerate(RULES)}
-    fired = " + ".join(f"IF({rule.fires}, {bit}, 0)" for rule, bit in bits.items())
     same_time_of_day = f"OVER (PARTITION BY {', '.join(POINT)}, pmod(hour, {HORIZON_HOURS}) ORDER BY hour)"
     fired_before = f"IF(lag(hour) {same_time_of_day} = hour - {HORIZON_HOURS}, lag(fired) {same_time_of_day}, NULL)"
     cases = (
-        labelled.selectExpr(*POINT, "hour", "outages > 0 AS positive", f"{fired} AS fired")
+        labelled.select(*POINT, "hour", F.expr("outages > 0 AS positive"), fired_rules().alias("fired"))
         .selectExpr("positive", "fired", f"{fired_before} AS fired_before")
         .groupBy("positive", "fired", "fired_before")
         .count()
     )
     # A case that counts nothing keeps all twelve rows in the scorecard of an empty archive.
     nothing = one_row(labelled.sparkSession).selectExpr("0 AS count")
-    masks = {rule.name: bit for rule, bit in bits.items()} | {"any": sum(bits.values())}
+    masks = RULE_BITS | {"any": sum(RULE_BITS.values())}
     cells = {
         "hits": "fires AND positive",
         "false_alarms": "fires AND NOT positive",
@@ -89,7 +86,10 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
         "threshold-counts",
     )
     counts = ("hits", "false_alarms")
-    totals = values.groupBy("measure").agg(*(F.sum(name).alias(f"all_{name}") for name in counts))
+    totals = values.groupBy("measure").agg(
+        *(F.expr(f"sum({name}) AS all_{name}") for name in counts),
+        *(F.expr(f"sum({name}) FILTER (WHERE threshold IS NOT NULL) AS possible_{name}") for name in counts),
+    )
     cumulated = with_running(
         values.where(F.col("threshold").isNotNull()),
         keys=["measure"],
@@ -98,7 +98,7 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
         columns={f"{name}_up_to": running_sum(name) for name in counts},
     )
     directions = {
-        "above": {name: f"all_{name} - {name}_up_to" for name in counts},
+        "above": {name: f"possible_{name} - {name}_up_to" for name in counts},
         "below": {name: f"{name}_up_to - {name}" for name in counts},
     }
     cuts = cumulated.join(totals, "measure").select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import HOUR, day_of_hour, from_hour, to_hour, to_seconds
-from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, from_grid, great_circle_metres
+from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, great_circle_metres, to_grid
 from stormledger.functions.numbers import WITHOUT_NAN, is_finite
 from stormledger.operators.joins import lookup, matching, not_matching
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid
@@ -19,6 +19,7 @@ NEAREST_WITHIN_METRES = 40_000
 NEAREST_WITHIN_HOURS = 3
 
 _START = ("start_time", "latitude", "longitude")
+_WRAPPED_POINT = ("grid_y", "meridian")
 _MERIDIANS = 360 * GRID_STEPS_PER_DEGREE
 
 
@@ -78,53 +79,65 @@ def antecedent_weather(outages: DataFrame, readings: DataFrame) -> DataFrame:
     return lookup(placed, summaries, window).drop(*window).fillna({"readings": 0})
 
 
-def _grid_points_around(places: DataFrame, metres: float) -> DataFrame:
-    """Repeat each place for every ``grid_y`` and ``meridian`` in the bounding box of a circle around it.
+def _grid_points_around(places: DataFrame) -> DataFrame:
+    """Repeat each place for every ``grid_y`` and ``meridian`` in the bounding box of its ``radius``.
 
     Meridians wrap at the date line, and a circle that holds a pole takes them all. A latitude beyond
     a pole names a place on the far side of it.
     """
-    angle = metres / EARTH_RADIUS_M
 
     def lines(centre: str, reach: str) -> str:
         first, last = (f"({centre} {sign} {reach}) * {GRID_STEPS_PER_DEGREE}" for sign in "-+")
         return f"explode(sequence(ceil({first}), floor({last})))"
 
-    boxes = places.selectExpr("*", "cos(radians(latitude)) AS cosine").selectExpr(
+    circles = places.selectExpr("*", "cos(radians(latitude)) AS cosine", f"(radius + 1) / {EARTH_RADIUS_M}D AS angle")
+    boxes = circles.selectExpr(
         "*",
         "degrees(atan2(sin(radians(latitude)), abs(cosine))) AS north",
         "pmod(longitude + IF(cosine < 0, 180, 0), 360) AS east",
-        f"IF(abs(cosine) > sin({angle}D), degrees(asin(sin({angle}D) / abs(cosine))), 180) AS half_width",
+        "IF(abs(cosine) > sin(angle), degrees(asin(try_divide(sin(angle), abs(cosine)))), 180) AS half_width",
     )
     return (
         boxes.selectExpr("*", lines("east", "half_width") + " AS unwrapped")
-        .selectExpr("*", lines("north", f"degrees({angle}D)") + " AS grid_y")
+        .selectExpr("*", lines("north", "degrees(angle)") + " AS grid_y")
         .selectExpr(*places.columns, "grid_y", f"pmod(unwrapped, {_MERIDIANS}) AS meridian")
     )
 
 
+def _metres_to_grid_point() -> Column:
+    degrees = (f"{line} / {GRID_STEPS_PER_DEGREE}" for line in _WRAPPED_POINT)
+    return F.floor(great_circle_metres("latitude", "longitude", *degrees) + 0.5)
+
+
+def _best_within(starts: DataFrame, complete: DataFrame) -> DataFrame:
+    """The starts that have complete readings in their hours and their ``radius``, with the ``best``."""
+    probes = _grid_points_around(starts).withColumns(
+        {
+            "distance_m": _metres_to_grid_point(),
+            "first_hour": F.ceil(to_seconds("start_time") / HOUR) - NEAREST_WITHIN_HOURS,
+            "last_hour": to_hour("start_time"),
+        }
+    )
+    candidates = _readings_between(probes.where("distance_m <= radius"), complete, _WRAPPED_POINT)
+    preference = F.struct("distance_m", F.expr("-hour AS age"), "reading_id", *MEASURES)
+    return candidates.groupBy(*_START).agg(F.min(preference).alias("best"))
+
+
 def nearest_weather(outages: DataFrame, readings: DataFrame) -> DataFrame:
     """Each outage with the nearest complete reading of the three hours before it, within 40 km.
 
-    Ties go to the latest reading, then the least ``reading_id``.
+    Ties go to the latest reading, then the least ``reading_id``. The search first goes only as far as the
+    outage's own grid point, which settles nearly all of them, and then the full distance for the rest.
     """
-    starts = outages.where(_is_placed()).select(*_START).distinct()
-    distance = great_circle_metres("latitude", "longitude", "to_latitude", "to_longitude")
-    first_hour = F.ceil(to_seconds("start_time") / HOUR) - NEAREST_WITHIN_HOURS
-    probes = (
-        _grid_points_around(
-            starts.withColumns({"first_hour": first_hour, "last_hour": to_hour("start_time")}),
-            NEAREST_WITHIN_METRES + 1,
-        )
-        .withColumns({"to_latitude": from_grid("grid_y"), "to_longitude": from_grid("meridian")})
-        .withColumn("distance_m", F.floor(distance + 0.5))
-        .where(F.col("distance_m") <= NEAREST_WITHIN_METRES)
-    )
     complete = readings.dropna(subset=MEASURES).withColumn("meridian", F.pmod("grid_x", F.lit(_MERIDIANS)))
-    preference = F.struct("distance_m", (-F.col("hour")).alias("age"), "reading_id", *MEASURES)
-    candidates = _readings_between(probes, complete, ("grid_y", "meridian"))
-    nearest = candidates.groupBy(*_START).agg(F.min(preference).alias("best"))
-    return lookup(outages, nearest, _START).select(
+    starts = outages.where(_is_placed()).select(*_START).distinct()
+    limit = F.lit(NEAREST_WITHIN_METRES)
+    at_own_point = starts.withColumns({"grid_y": to_grid("latitude"), "meridian": to_grid("longitude")})
+    reach = at_own_point.select(*_START, F.least(_metres_to_grid_point(), limit).alias("radius"))
+    # The filter is always true. It makes both uses need the same columns, so Spark computes them once.
+    close = _best_within(reach, complete).where("best IS NOT NULL")
+    further = _best_within(starts.join(close, list(_START), "left_anti").withColumn("radius", limit), complete)
+    return lookup(outages, close.union(further), _START).select(
         "objectid",
         "start_time",
         "best.reading_id",

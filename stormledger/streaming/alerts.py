@@ -6,12 +6,12 @@ open hours and its last alert, is a table row. Readings are reduced to one per h
 shuffled, which a keyed state function could not do for a point that floods the stream.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.functions.clock import HOUR, from_hour, seconds_between, to_day, to_seconds
-from stormledger.functions.risk import fired_rules
+from stormledger.functions.risk import fired_rules, rule_names
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, coordinates, on_grid
 from stormledger.sources.inputs import Inputs
@@ -25,25 +25,18 @@ ALERT_STATE = "risk_alert_state"
 MAX_FETCH_DELAY = HOUR
 
 
-def _advance(points: DataFrame, clock: Column | None) -> DataFrame:
-    """Close the ``open_hours`` that ``clock`` has passed, or all of them, and put their alerts in ``raised``."""
-
-    def is_closed(reading: Column) -> Column:
-        return F.lit(True) if clock is None else reading["hour"] * HOUR + MAX_FETCH_DELAY < clock
-
-    def consider(raised: Column, reading: Column) -> Column:
-        waited = reading["hour"] - last_alert_hour(raised)
-        is_due = is_closed(reading) & (reading["rules"] != "") & (waited.isNull() | (waited >= HORIZON_HOURS))
-        return F.when(is_due, F.array_append(raised, reading)).otherwise(raised)
-
-    def last_alert_hour(raised: Column) -> Column:
-        return F.coalesce(F.try_element_at(raised, F.lit(-1))["hour"], "last_alert_hour")
-
-    nothing = F.array().cast("array<struct<hour: bigint, reading_id: bigint, rules: string>>")
-    return points.withColumn("raised", F.aggregate(F.sort_array("open_hours"), nothing, consider)).select(
+def _advance(points: DataFrame, is_closed: str) -> DataFrame:
+    """Close each of the ``open_hours`` whose ``reading`` meets ``is_closed``, and put their alerts in ``raised``."""
+    last_alert_hour = "coalesce(try_element_at(raised, -1).hour, last_alert_hour)"
+    has_waited = f"coalesce(reading.hour - {last_alert_hour} >= {HORIZON_HOURS}, true)"
+    raised = f"""aggregate(
+        sort_array(filter(open_hours, reading -> {is_closed} AND reading.fired != 0)),
+        slice(open_hours, 1, 0),
+        (raised, reading) -> IF({has_waited}, concat(raised, array(reading)), raised))"""
+    return points.selectExpr("*", f"{raised} AS raised").selectExpr(
         *POINT,
-        F.filter("open_hours", lambda reading: ~is_closed(reading).eqNullSafe(True)).alias("open_hours"),
-        last_alert_hour(F.col("raised")).alias("last_alert_hour"),
+        f"filter(open_hours, reading -> ({is_closed}) IS NOT TRUE) AS open_hours",
+        f"{last_alert_hour} AS last_alert_hour",
         "raised",
     )
 
@@ -52,7 +45,7 @@ def _deliver(warehouse: Warehouse) -> None:
     """Copy the alerts that the state's last version raised to the outbox, unless they are there already."""
     state = warehouse.table(ALERT_STATE)
     if state.version:
-        raised = state.read().select(*POINT, F.inline("raised"))
+        raised = state.read().select(*POINT, F.inline("raised")).withColumn("rules", rule_names("fired"))
         alerts = raised.select(*coordinates(), from_hour("hour").alias("alert_at"), "reading_id", "rules")
         outbox = warehouse.table(ALERT_OUTBOX, to_day("alert_at"))
         outbox.upsert(alerts, batch=Batch(ALERT_STATE, state.version))
@@ -63,14 +56,14 @@ def raise_alerts(warehouse: Warehouse, hourly: DataFrame, batch: Batch) -> None:
     _deliver(warehouse)
     state = warehouse.table(ALERT_STATE)
     readings = hourly.where(seconds_between("observed_at", "fetched_at") <= MAX_FETCH_DELAY).select(
-        *on_grid("observed_at"), "reading_id", fired_rules().alias("rules")
+        *on_grid("observed_at"), "reading_id", fired_rules().alias("fired")
     )
     if state.version:
         readings = readings.unionByName(state.read().select(*POINT, F.inline("open_hours")))
     entries = (
         readings.groupBy(*POINT_HOUR)
-        .agg(F.min("reading_id").alias("reading_id"), F.min_by("rules", "reading_id").alias("rules"))
-        .selectExpr(*POINT, "struct(hour, reading_id, rules) AS reading", "bigint(NULL) AS last_alert_hour")
+        .agg(F.min("reading_id").alias("reading_id"), F.min_by("fired", "reading_id").alias("fired"))
+        .selectExpr(*POINT, "struct(hour, reading_id, fired) AS reading", "bigint(NULL) AS last_alert_hour")
     )
     if state.version:
         entries = entries.union(state.read().select(*POINT, F.lit(None), "last_alert_hour"))
@@ -78,7 +71,7 @@ def raise_alerts(warehouse: Warehouse, hourly: DataFrame, batch: Batch) -> None:
         F.collect_list("reading").alias("open_hours"), F.max("last_alert_hour").alias("last_alert_hour")
     )
     clocked = points.withColumn("clock", hourly.agg(to_seconds("max(fetched_at)")).scalar())
-    state.replace(_advance(clocked, F.col("clock")), batch=batch)
+    state.replace(_advance(clocked, f"reading.hour * {HOUR} + {MAX_FETCH_DELAY} < clock"), batch=batch)
     _deliver(warehouse)
 
 
@@ -86,7 +79,7 @@ def close_open_hours(warehouse: Warehouse) -> None:
     """Write the alerts of the hours that are still open. Call it only once no more readings will come."""
     _deliver(warehouse)
     state = warehouse.table(ALERT_STATE)
-    state.replace(_advance(state.read(), clock=None))
+    state.replace(_advance(state.read(), is_closed="true"))
     _deliver(warehouse)
 
 

@@ -9,7 +9,7 @@ import pytest
 from stormledger.functions.clock import format_time, from_epoch_millis, from_hour, parse_time, to_hour
 from stormledger.functions.geo import EARTH_RADIUS_M, mercator_to_degrees, to_grid
 from stormledger.functions.numbers import correlation, lenient_count, plain_count
-from stormledger.functions.risk import at_risk, fired_rules
+from stormledger.functions.risk import at_risk, fired_rules, rule_names
 from stormledger.schemas import MEASURES
 from tests.rows import CALM
 
@@ -50,10 +50,10 @@ def test_only_real_times_in_the_exact_shape_are_parsed(spark):
 
 
 def test_a_time_in_the_sessions_daylight_saving_gap_keeps_its_hour(spark):
-    skipped = datetime(2025, 3, 9, 2, 30)
-    hours = evaluate(spark, to_hour("moment"), moment=[skipped, datetime(1969, 12, 31, 23, 59, 59)])
+    times = ["2025-03-09 02:30:00", "1969-12-31 23:59:59"]
+    hours = evaluate(spark, to_hour("text::timestamp_ntz"), text=times)
     assert evaluate(spark, from_hour("hour"), hour=hours) == [datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23)]
-    assert evaluate(spark, format_time("moment"), moment=[skipped]) == ["2025-03-09 02:30:00"]
+    assert evaluate(spark, format_time("text::timestamp_ntz"), text=times) == times
 
 
 def test_grid_ties_go_north_and_east(spark):
@@ -79,7 +79,8 @@ def test_rules_fire_strictly_outside_their_limits_and_never_on_missing_values(sp
         (dict.fromkeys(MEASURES), ""),
     ]
     columns = {name: [measures[name] for measures, _ in cases] for name in MEASURES}
-    assert evaluate(spark, fired_rules(), **columns) == [fired for _, fired in cases]
+    bits = evaluate(spark, fired_rules(), **columns)
+    assert evaluate(spark, rule_names("bits"), bits=bits) == [fired for _, fired in cases]
     assert evaluate(spark, at_risk(), **columns) == [bool(fired) for _, fired in cases]
 
 

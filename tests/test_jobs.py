@@ -28,8 +28,8 @@ def test_ingest_creates_its_tables_quarantines_and_ignores_a_rerun(warehouse, in
     good = response(1, [listed(1, County=None), listed(None), listed(1, ImpactedCustomers="12.7")])
     refused = [response(2, [listed(2)], http_status=503), response(3, "{"), response(4, [{"attributes": {}}])]
     land(inputs, outage_responses=[good, good, *refused, response(5, [])])
-    for _ in range(2):
-        assert ingest.load_responses(warehouse) == ingest.LoadReport(rows_loaded=3, quarantined=3)
+    for newly_quarantined in (3, 0):
+        assert ingest.load_responses(warehouse) == ingest.LoadReport(3, newly_quarantined)
         outages = ingest.stored_outages(warehouse).select("objectid", "customers_affected", "county", "cause")
         assert_rows(outages, [(1, "12", "Unknown", None), (None, "10", "Unknown", None)])
     quarantine = warehouse.table(ingest.RESPONSE_QUARANTINE).read().select("response_id", "body", "reason")

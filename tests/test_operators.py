@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from stormledger.operators.checks import GateFailed, NotNull, Unique, enforce, run_checks
 from stormledger.operators.components import connected_components
 from stormledger.operators.joins import fan_out_join, lookup
+from stormledger.operators.latest import latest
 from stormledger.operators.proximity import recent_neighbours
 from stormledger.operators.running import exact_median
 from stormledger.operators.series import explode_range
@@ -23,6 +25,10 @@ def frame(spark, rows: list[tuple], names: str) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*rows))))))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     configure(
         {
@@ -34,7 +40,13 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     rows = spark.range(0, 60_000, numPartitions=4).selectExpr("IF(id % 4 = 0, id, 0) AS key", "xxhash64(id) AS noise")
     joined = lookup(rows, spark.range(1000).groupBy(F.col("id").alias("key")).count(), ["key"])
     assert joined.toArrow().num_rows == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in executed_plan(joined)
+
+
+def test_latest_reduces_each_key_before_the_shuffle(spark):
+    newest = latest(spark.range(100).selectExpr("id % 2 AS key", "id", "string(id) AS text"), ["key"], ["id"])
+    assert_rows(newest, [(0, 98, "98"), (1, 99, "99")])
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", executed_plan(newest))
 
 
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
