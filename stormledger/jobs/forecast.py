@@ -28,7 +28,8 @@ def _first_weather(warehouse: Warehouse) -> DataFrame:
 def county_forecast(warehouse: Warehouse) -> DataFrame:
     """The county forecast from the joined table or, until that is first built, from the tables behind it."""
     joined = warehouse.joined()
-    return persistence.forecast_counties(joined.read() if joined.version else _first_weather(warehouse))
+    rows = persistence.without_fan_out(joined.read()) if joined.version else _first_weather(warehouse)
+    return persistence.forecast_counties(rows)
 
 
 def publish_county_forecast(warehouse: Warehouse) -> DataFrame:

@@ -41,6 +41,8 @@ def _stage(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, int]:
     """Replace the stage's contents; returns the staged rows and their number."""
     stage = warehouse.table(STAGE)
     count = stage.replace(rows)
+    if logger.isEnabledFor(logging.DEBUG):
+        logger.debug("a staged record: %s", stage.read().first())
     return stage.read(), count
 
 

@@ -13,6 +13,7 @@ from stormledger.functions.outages import PLANNED, UNKNOWN, is_unplanned, stored
 from stormledger.learning.common import HOLD_OUT_FROM, SEED, midnight, with_features
 from stormledger.learning.store import save_model, saved_model
 from stormledger.operators.joins import lookup
+from stormledger.operators.series import spread
 from stormledger.plans.weather.readings import POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
 from stormledger.sources.files import Files
@@ -66,7 +67,9 @@ class CauseModel:
         if not causes:
             return cls(causes, None)
         label = (F.array_position(F.lit(causes), F.col("known_cause")) - 1).cast("double")
-        examples = _with_features(clues.withColumn("label", label).where(F.col("label") >= 0))
+        labelled = clues.withColumn("label", label).where(F.col("label") >= 0)
+        # The tree draws its candidate splits by row position, so a fixed order makes it reproducible.
+        examples = _with_features(spread(labelled, "start_time", *_CLUES).sortWithinPartitions(*_CLUES))
         return cls(causes, DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=SEED).fit(examples))
 
     @classmethod

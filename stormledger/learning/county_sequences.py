@@ -24,8 +24,9 @@ MODEL = "county_sequences"
 QUALITY = "county_sequence_quality"
 PREDICTIONS = "county_sequence_forecasts"
 
-# Each county's last days are kept from training, to test the network on.
-HELD_OUT_DAYS = 3
+# The days, counted back from each county's end, from which the network's forecasts are tested; it learns from
+# those before. The forecast of the very last day is left out: a series ends with an outage by construction.
+TESTED_DAYS_BACK = (2, 4)
 
 # An hour is given as its measures, its outages, two for the time of day and the county's outage odds so far.
 _INPUTS = len(MEASURES) + 4
@@ -105,13 +106,13 @@ def train_county_sequences(warehouse: Warehouse) -> DataFrame:
     series = materialize(_county_series(warehouse), "county-series")
     scaling = Scaling.fit(series)
     days = materialize(day_sequences(series, scaling), "county-days")
-    training = days.where(F.col("days_back") > HELD_OUT_DAYS)
+    training = days.where(F.col("days_back") > max(TESTED_DAYS_BACK))
     network = train(Network.untrained(_INPUTS, _HIDDEN, HORIZON_HOURS, SEED), training, _PASSES)
     model = CountySequenceModel(scaling, network)
     save_model(warehouse, MODEL, lambda folder: model.save(warehouse.spark, folder))
 
     tested = (
-        network.predict(days.where(F.col("days_back").between(1, HELD_OUT_DAYS)).select("steps", "targets"))
+        network.predict(days.where(F.col("days_back").between(*TESTED_DAYS_BACK)).select("steps", "targets"))
         .select(F.inline(F.arrays_zip("probabilities", "targets")))
         .withColumn("had_outage", F.col("targets") > 0)
     )

@@ -46,9 +46,9 @@ class Network:
 
     @classmethod
     def untrained(cls, inputs: int, hidden: int, outputs: int, seed: int) -> "Network":
-        """A network with small random weights."""
-        size = (inputs + hidden + 1) * 4 * hidden + (hidden + 1) * outputs
-        return cls(inputs, hidden, outputs, np.random.default_rng(seed).normal(0, 0.1, size).tolist())
+        """A network with small random gates that still answers with the prior."""
+        gates = np.random.default_rng(seed).normal(0, 0.1, (inputs + hidden + 1) * 4 * hidden)
+        return cls(inputs, hidden, outputs, gates.tolist() + [0.0] * ((hidden + 1) * outputs))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with ``probabilities`` in place of their ``steps``."""

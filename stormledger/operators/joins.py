@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions import sql
-from stormledger.operators.series import explode_range
-from stormledger.sources.scratch import materialize
+from stormledger.operators.series import explode_range, spread
+from stormledger.sources.scratch import materialize_counted
 
 _KEY_HASH = "key_hash"
 
 # A hot key of a many-to-many join is cut into tiles with about this many rows from each side.
 TILE_ROWS = 1000
+TILE = ("left_tile", "right_tile")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,25 +45,33 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = T
     """A many-to-many left join that spreads the output of a hot key over many tasks.
 
     Adaptive execution judges skew by input bytes, so it misses a key whose two modest inputs multiply
-    into a huge output. Such keys are counted first, and their rows are dealt to a grid of tiles in
-    which every left row meets every right row exactly once.
+    into a huge output. Such keys are counted first and joined tile by tile.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    hot = hot_keys(left, right, key, tile_rows**2, tile_rows)
+    if hot is None:
+        return left.join(right, key, "left")
+    left_tiles, right_tiles = in_tiles(left, right, hot, key)
+    ordinary = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, "left")
+    return ordinary.unionByName(left_tiles.join(right_tiles, [key, *TILE]).drop(*TILE))
+
+
+def hot_keys(left: DataFrame, right: DataFrame, key: str, pairs: int, tile_rows: int) -> DataFrame | None:
+    """The keys that would make more than so many ``pairs``, with the tiles they need; None if there are none."""
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     hot = (
-        sides.dropna(subset=[key])
+        sides.where(f"{key} IS NOT NULL")
         .groupBy(key)
         .agg(*sql("count_if(is_left) AS left_rows", "count_if(NOT is_left) AS right_rows"))
-        .where(f"double(left_rows) * right_rows > {tile_rows**2}")
+        .where(f"double(left_rows) * right_rows > {pairs}")
         .selectExpr(key, *(f"ceil({side}_rows / {tile_rows}) AS {side}_tiles" for side in ("left", "right")))
     )
-    if hot.isEmpty():
-        return left.join(right, key, "left")
+    hot, count = materialize_counted(hot, "hot-keys")
+    return hot if count else None
 
-    hot = materialize(hot, "hot-keys")
-    tile = [key, "left_tile", "right_tile"]
-    tiled = _deal(left, hot, key, "left", "right").join(_deal(right, hot, key, "right", "left"), tile)
-    ordinary = left.join(hot, key, "left_anti").join(right.join(hot, key, "left_anti"), key, "left")
-    return ordinary.unionByName(tiled.drop("left_tile", "right_tile"))
+
+def in_tiles(left: DataFrame, right: DataFrame, hot: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``hot_keys`` with a ``TILE``, such that each left row meets each right row in exactly one."""
+    return _deal(left, hot, key, "left", "right"), _deal(right, hot, key, "right", "left")
 
 
 def _deal(rows: DataFrame, hot: DataFrame, key: str, side: str, other: str) -> DataFrame:
@@ -72,12 +81,10 @@ def _deal(rows: DataFrame, hot: DataFrame, key: str, side: str, other: str) -> D
     when a lost task is run again.
     """
     distinct = rows.join(hot, key).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
-    numbered = explode_range(distinct, "copy", "1", "count", spread=True)
+    numbered = explode_range(distinct, "copy", "1", "count", shared=True)
     dealt = numbered.select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns, "copy"), F.col(f"{side}_tiles")).alias(f"{side}_tile"),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
     )
-    # A stated number of partitions keeps small tiles from being coalesced back into one task.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(partitions, key, "left_tile", "right_tile")
+    return spread(dealt, key, *TILE)

@@ -1,123 +1,145 @@
 """Counting, for every event, the events that happened nearby and shortly before.
 
-Space is cut into cubes, and an event is compared with the members of the cubes that its radius reaches.
-That would be quadratic where events crowd together, so a crowded cube is never compared member by
-member. If it lies wholly inside the radius, running totals over time give its count at once; if the
-radius cuts through it, it is halved and its parts are treated the same way. The counts stay exact.
+Space and time are cut into cells, and an event is joined with the members of the cells that it reaches.
+Where events crowd together that join would be quadratic, so crowded cells are cut into tiles of bounded
+size, and a k-d tree in each tile counts whole clumps of neighbours at once. The counts stay exact.
 """
 
-from functools import reduce
+import sys
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.functions.clock import HOUR
-from stormledger.operators.joins import lookup
-from stormledger.operators.running import running_min, running_sum, with_running
-from stormledger.sources.scratch import materialize, materialize_counted
+from stormledger.functions import sql
+from stormledger.operators.joins import TILE, hot_keys, in_tiles, lookup
+from stormledger.sources.scratch import materialize
 
-# A cube with more members than this is crowded.
-CROWD = 500
+# A cell is crowded if joining it would test more pairs than this.
+CROWDED_PAIRS = 100_000
+TILE_ROWS = 20_000
 
 _AXES = ("x", "y", "z")
-_EVENT = ("id", "second", *_AXES)
+_SPOT = ("second", *_AXES)
+_FINDINGS = "second bigint, x double, y double, z double, neighbours bigint, age bigint, id string"
 
+# Task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def recent_neighbours(events: DataFrame, radius: float, seconds: int, crowd: int = CROWD) -> DataFrame:
+
+def recent_neighbours(
+    events: DataFrame, radius: float, seconds: int, crowded_pairs: int = CROWDED_PAIRS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For each event, those within ``radius`` that happened 1 to ``seconds`` seconds earlier.
 
-    ``events`` has a unique ``id``, a whole ``second`` and the coordinates ``x``, ``y`` and ``z``. Events
-    that have such ``neighbours`` are returned with their number, and with the ``latest_second`` and
+    ``events`` has a text ``id``, a whole ``second`` and the coordinates ``x``, ``y`` and ``z``. Events that
+    have such ``neighbours`` are returned with their number, and with the ``latest_second`` and
     ``latest_id`` among them; the least id wins a tie.
     """
-    events = materialize(events.select(*_EVENT), "events")
-    size = 2.0 * radius
-    probes = _reached_cubes(events, radius, size)
-    members = events.withColumn("cube", _cube(size))
-    open_cubes, remaining = materialize_counted(
-        members.groupBy("cube").count().where(F.col("count") > crowd).select("cube"), "crowds"
-    )
-    uncrowded = members.join(open_cubes, "cube", "left_anti") if remaining else members
-    findings = [_compare(probes, uncrowded, radius, seconds)]
-
-    while remaining:
-        members = events.withColumn("cube", _cube(size)).join(open_cubes, "cube", "left_semi")
-        size /= 2
-        reached = materialize(_classify(probes, members, radius, crowd, size), "reached-cubes")
-        cut = reached.where(~F.col("is_inside"))
-        findings.append(_count_along_time(reached.where("is_inside"), members, seconds))
-        findings.append(_compare(cut.where(F.col("parts").isNull()), members, radius, seconds))
-        probes = cut.select(*_EVENT, F.explode("parts").alias("cube"))
-        open_cubes, remaining = materialize_counted(probes.select("cube").distinct(), "parts")
-
-    totals = (
-        reduce(DataFrame.union, findings)
-        .groupBy("id", "second")
-        .agg(F.sum("neighbours").alias("neighbours"), F.min("latest").alias("latest"))
+    events = materialize(events.select("id", *_SPOT), "events")
+    # Events at the same place and second have the same neighbours, so they are handled as one spot.
+    spots = events.groupBy(*_SPOT).agg(*sql("count(*) AS weight", "min(id) AS id"))
+    reaches = {axis: (radius, radius, 4 * radius) for axis in _AXES} | {"second": (seconds, 0, seconds)}
+    own_cell = ", ".join(f"floor({axis} / {size}D) AS {axis}_cell" for axis, (_, _, size) in reaches.items())
+    members = spots.selectExpr("*", f"struct({own_cell}) AS cell")
+    probes = _reached_cells(spots.select(*_SPOT), reaches)
+
+    crowded = hot_keys(probes, members, "cell", crowded_pairs, tile_rows)
+    if crowded is None:
+        findings = _compare(probes, members, radius, seconds)
+    else:
+        # Both sides stem from the same rows; ``toDF`` gives each columns of its own, as a cogroup needs.
+        probe_tiles, member_tiles = (
+            side.toDF(*side.columns).groupBy("cell", *TILE) for side in in_tiles(probes, members, crowded, "cell")
+        )
+        counted = probe_tiles.cogroup(member_tiles).applyInArrow(
+            lambda asking, answering: _TileSearch(asking, answering, radius, seconds).findings(), _FINDINGS
+        )
+        findings = _compare(probes, members.join(crowded, "cell", "left_anti"), radius, seconds).union(counted)
+
+    totals = findings.groupBy(*_SPOT).agg(*sql("sum(neighbours) AS neighbours", "min(struct(age, id)) AS latest"))
+    return lookup(events, totals, _SPOT, "inner").selectExpr(
+        "id", "second", "neighbours", "-latest.age AS latest_second", "latest.id AS latest_id"
     )
-    return totals.withColumns({"latest_second": -F.col("latest.age"), "latest_id": F.col("latest.id")}).drop("latest")
-
-
-def _cube(size: float) -> Column:
-    return F.struct(*(F.expr(f"floor({axis} / {size}D) AS {axis}") for axis in _AXES))
 
 
-def _recency() -> Column:
-    """Least for the latest event, and among those for the least id."""
-    return F.expr("struct(-second AS age, id)")
+def _reached_cells(spots: DataFrame, reaches: Mapping[str, tuple]) -> DataFrame:
+    """Each spot once per cell that it reaches; per axis, ``reaches`` has how far back, how far on, and the size."""
+    for axis, (back, onward, size) in reaches.items():
+        cells = f"sequence(floor(({axis} - {back}D) / {size}D), floor(({axis} + {onward}D) / {size}D))"
+        spots = spots.selectExpr("*", f"explode({cells}) AS {axis}_cell")
+    return spots.select(*_SPOT, F.struct(*(f"{axis}_cell" for axis in reaches)).alias("cell"))
 
 
-def _is_within(offset: str, radius: float) -> Column:
-    """Whether a vector is no longer than ``radius``; ``offset`` is SQL for its part along the axis ``{0}``."""
-    squares = (f"({offset}) * ({offset})".format(axis) for axis in _AXES)
-    return F.expr(f"{' + '.join(squares)} <= {radius * radius}D")
-
-
-def _reached_cubes(events: DataFrame, radius: float, size: float) -> DataFrame:
-    """Each event once for every cube, eight at most, that overlaps the box around its radius."""
-    for axis in _AXES:
-        first, last = (f"floor(({axis} {sign} {radius}D) / {size}D)" for sign in "-+")
-        events = events.selectExpr("*", f"explode(sequence({first}, {last})) AS cube_{axis}")
-    return events.selectExpr(*_EVENT, "struct(cube_x AS x, cube_y AS y, cube_z AS z) AS cube")
+def _compare(probes: DataFrame, members: DataFrame, radius: float, seconds: int) -> DataFrame:
+    """Findings from testing each probe against every member of its cell."""
+    squared = " + ".join(f"({axis} - other.{axis}) * ({axis} - other.{axis})" for axis in _AXES)
+    return (
+        probes.join(members.select("cell", F.struct(*_SPOT, "weight", "id").alias("other")), "cell")
+        .where(f"second - other.second BETWEEN 1 AND {seconds} AND {squared} <= {radius * radius}D")
+        .selectExpr(*_SPOT, "other.weight AS neighbours", "-other.second AS age", "other.id")
+    )
 
 
-def _classify(probes: DataFrame, members: DataFrame, radius: float, crowd: int, part_size: float) -> DataFrame:
-    """The probes that reach their cube's members, with ``is_inside`` and, if it is crowded, its ``parts``."""
-    cubes = members.groupBy("cube").agg(
-        *(F.min(axis).alias(f"least_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"greatest_{axis}") for axis in _AXES),
-        F.when(F.count("*") > crowd, F.collect_set(_cube(part_size))).alias("parts"),
-    )
-    nearest = "greatest(least_{0} - {0}, {0} - greatest_{0}, 0)"
-    farthest = "greatest({0} - least_{0}, greatest_{0} - {0})"
-    reaching = lookup(probes, cubes, ["cube"], "inner").where(_is_within(nearest, radius))
-    return reaching.select(*_EVENT, "cube", _is_within(farthest, radius).alias("is_inside"), "parts")
+class _TileSearch:
+    """The probes of one tile against its members.
 
+    Members are numbered in time order, the least id last among equals. A probe's period is then a range
+    of numbers, and its latest neighbour is the greatest number that it finds.
+    """
 
-def _compare(probes: DataFrame, members: DataFrame, radius: float, seconds: int) -> DataFrame:
-    """Findings from testing each probe against the members of its cube, which must not be crowded."""
-    others = members.select("cube", _recency().alias("latest"), F.struct(*_AXES).alias("other"))
-    is_recent = F.expr(f"second + latest.age BETWEEN 1 AND {seconds}")
-    found = probes.join(others, "cube").where(is_recent & _is_within("{0} - other.{0}", radius))
-    return found.select("id", "second", F.lit(1).alias("neighbours"), "latest")
-
-
-def _count_along_time(probes: DataFrame, members: DataFrame, seconds: int) -> DataFrame:
-    """Findings for probes whose radius holds their whole cube, so that only time decides."""
-    second = F.col("second")
-    changes = (
-        members.select("cube", (second + 1).alias("second"), F.lit(1).alias("change"), _recency().alias("arrival"))
-        .union(members.select("cube", second + seconds + 1, F.lit(-1), F.lit(None)))
-        .union(probes.select("cube", second, F.lit(0), F.lit(None)))
-        .groupBy("cube", "second")
-        .agg(F.sum("change").alias("change"), F.min("arrival").alias("arrival"))
-    )
-    levels = with_running(
-        changes,
-        keys=["cube"],
-        order=["second"],
-        bucket=F.floor(second / HOUR),
-        columns={"neighbours": running_sum("change"), "latest": running_min("arrival")},
-    )
-    found = lookup(probes, levels.where(F.col("neighbours") > 0), ["cube", "second"], "inner")
-    return found.select("id", "second", "neighbours", "latest")
+    _CLUMP = 64
+
+    def __init__(self, probes: pa.Table, members: pa.Table, radius: float, seconds: int):
+        self._probes = probes.select(_SPOT)
+        self._members = members.sort_by([("second", "ascending"), ("id", "descending")])
+        self._squared_radius = radius * radius
+        self._centres, self._places = (
+            np.column_stack([side[axis].to_numpy() for axis in _AXES]) for side in (self._probes, self._members)
+        )
+        self._times, self._weights = (self._members[name].to_numpy() for name in ("second", "weight"))
+        now = probes["second"].to_numpy()
+        self._first, self._stop = np.searchsorted(self._times, [now - seconds, now])
+        self._counts = np.zeros(len(now), dtype=np.int64)
+        self._latest = np.full(len(now), -1)
+
+    def findings(self) -> pa.Table:
+        """The probes that have neighbours in this tile, with their number and the latest of them."""
+        self._visit(np.flatnonzero(self._first < self._stop), np.arange(len(self._times)))
+        found = np.flatnonzero(self._counts)
+        latest = self._latest[found]
+        latest_ids = self._members["id"].take(latest)
+        answers = {"neighbours": self._counts[found], "age": -self._times[latest], "id": latest_ids}
+        return pa.table({name: self._probes[name].take(found) for name in _SPOT} | answers)
+
+    def _is_within(self, offsets: np.ndarray) -> np.ndarray:
+        return np.einsum("...i,...i", offsets, offsets) <= self._squared_radius
+
+    def _record(self, probes: np.ndarray, counts: np.ndarray, latest: np.ndarray) -> None:
+        self._counts[probes] += counts
+        self._latest[probes] = np.maximum(self._latest[probes], np.where(counts > 0, latest, -1))
+
+    def _visit(self, probes: np.ndarray, clump: np.ndarray) -> None:
+        if not len(probes):
+            return
+        places, centres = self._places[clump], self._centres[probes]
+        below, above = places.min(axis=0) - centres, centres - places.max(axis=0)
+        holds_clump = self._is_within(np.minimum(below, above))
+        cutting = probes[self._is_within(np.maximum(below, above).clip(min=0)) & ~holds_clump]
+
+        holding = probes[holds_clump]
+        first, stop = np.searchsorted(clump, [self._first[holding], self._stop[holding]])
+        weight_before = np.concatenate([[0], self._weights[clump].cumsum()])
+        self._record(holding, weight_before[stop] - weight_before[first], clump[stop - 1])
+
+        if len(clump) > self._CLUMP:
+            along_widest_axis = np.argsort(places[:, np.ptp(places, axis=0).argmax()])
+            for half in np.array_split(clump[along_widest_axis], 2):
+                self._visit(cutting, np.sort(half))
+        else:
+            is_recent = (self._first[cutting, None] <= clump) & (clump < self._stop[cutting, None])
+            is_neighbour = is_recent & self._is_within(self._centres[cutting, None] - places)
+            self._record(cutting, is_neighbour @ self._weights[clump], (is_neighbour * clump).max(axis=1))

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 _CHUNK = 4096
 
 
-def explode_range(rows: DataFrame, name: str, first: str, last: str, spread: bool = False) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are few bytes but much work; a stated number of partitions is never coalesced."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def explode_range(rows: DataFrame, name: str, first: str, last: str, shared: bool = False) -> DataFrame:
     """Repeat each row for every whole number ``name`` from ``first`` to ``last``; none if that is empty.
 
-    The range is generated in chunks, so no array grows with its length. With ``spread`` the chunks are
+    The range is generated in chunks, so no array grows with its length. With ``shared`` the chunks are
     shuffled, and a long range is shared by many tasks.
     """
     chunks = rows.selectExpr("*", f"explode(IF({first} <= {last}, sequence({first}, {last}, {_CHUNK}), NULL)) AS chunk")
-    if spread:
-        chunks = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if shared:
+        chunks = spread(chunks)
     numbers = f"explode(sequence(chunk, least(chunk + {_CHUNK - 1}, {last}))) AS {name}"
     return chunks.selectExpr("* EXCEPT (chunk)", numbers)
 

@@ -34,6 +34,14 @@ def join_first_weather(outages: DataFrame, weather: DataFrame, usable: str = WIT
     return lookup(outages.where(is_unplanned()), least, ["incident_id"])
 
 
+def without_fan_out(joined: DataFrame) -> DataFrame:
+    """The same reduction as ``join_first_weather``, for a joined table that is already built.
+
+    It is a hash aggregation, so the many pairs of a large incident are gone before anything is sorted.
+    """
+    return joined.groupBy("county", "start_time", "incident_id").agg(*each_measure(f"min({WITHOUT_NAN})"))
+
+
 def observations(joined: DataFrame, area: str) -> DataFrame:
     """The joined rows that have an area and a start, each measure wrapped in a struct that ranks it.
 

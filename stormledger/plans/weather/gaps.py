@@ -6,18 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.functions import sql
-from stormledger.functions.geo import GRID_STEPS_PER_DEGREE
 from stormledger.functions.measures import each_measure
-from stormledger.operators.series import explode_range
+from stormledger.operators.series import explode_range, spread
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid, place_and_time
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
 
-# The whole globe has about a million grid points, which bounds one hour's map at some 70 MB.
-MAX_GRID_POINTS = (180 * GRID_STEPS_PER_DEGREE + 1) * (360 * GRID_STEPS_PER_DEGREE + 1)
-
 _ROW_STRIDE = 1 << 32
 _HOLES = "grid_y bigint, grid_x bigint, hour bigint, measure string, filled_value double, fill_round int"
 
@@ -54,43 +51,40 @@ def fill_across_map(hourly: DataFrame) -> DataFrame:
     """One row per point, hour and measure without a value, filled ring by ring from the hole's edge.
 
     Hours don't affect each other, so each hour's map is filled inside one task, and a hole of any depth
-    costs one shuffle instead of one per ring. A map cannot outgrow ``MAX_GRID_POINTS``.
+    costs one shuffle instead of one per ring. A map doesn't grow with the archive: the whole globe has
+    721 by 1,441 grid points, about 70 MB.
     """
-    distinct_points = hourly.select(*on_grid("observed_at")).select(*POINT).distinct()
-    points = distinct_points.limit(MAX_GRID_POINTS + 1).toArrow()
-    if points.num_rows > MAX_GRID_POINTS:
-        raise ValueError("the archive has more points than a quarter-degree grid of the globe")
-    grid = hourly.sparkSession.sparkContext.broadcast(_index_grid(points))
-
-    def fill(hour_map: pa.Table) -> pa.Table:
-        return _fill_hour(hour_map, **grid.value)
-
-    holes = current_readings(hourly).select(*POINT_HOUR, *MEASURES).groupBy("hour").applyInArrow(fill, _HOLES)
+    keys = hourly.select(*on_grid("observed_at"))
+    hours = keys.agg(F.collect_set("hour")).scalar()
+    blanks = spread(keys.select(*POINT).distinct(), *POINT).withColumn("hour", F.explode(hours))
+    maps = current_readings(hourly).unionByName(blanks, allowMissingColumns=True)
+    holes = maps.groupBy("hour").applyInArrow(_fill_hour, _HOLES)
     return holes.select(*place_and_time(), "measure", "filled_value", "fill_round")
 
 
-def _point_codes(rows: pa.Table) -> np.ndarray:
-    return rows["grid_y"].to_numpy() * _ROW_STRIDE + rows["grid_x"].to_numpy()
-
-
-def _index_grid(points: pa.Table) -> dict:
-    """The points in order, and the positions of each one's four neighbours; one past the end means none."""
-    points = points.sort_by([(axis, "ascending") for axis in POINT])
-    codes = _point_codes(points)
+def _fill_hour(hour_map: pa.Table) -> pa.Table:
+    """The holes of one hour, from a blank row for every point and the readings that there are."""
+    y, x = (hour_map[axis].to_numpy() for axis in POINT)
+    codes, first_rows, points = np.unique(y * _ROW_STRIDE + x, return_index=True, return_inverse=True)
     around = codes[:, None] + np.array([_ROW_STRIDE, -_ROW_STRIDE, 1, -1])
+    # A neighbour that the table lacks is one extra point, which never has a value.
     neighbours = np.where(np.isin(around, codes), np.searchsorted(codes, around), len(codes))
-    return {"points": points, "codes": codes, "neighbours": neighbours}
-
-
-def _fill_hour(hour_map: pa.Table, points: pa.Table, codes: np.ndarray, neighbours: np.ndarray) -> pa.Table:
     values = np.full((len(codes) + 1, len(MEASURES)), np.nan)
-    values[np.searchsorted(codes, _point_codes(hour_map))] = np.column_stack(
-        [hour_map[name].to_numpy() for name in MEASURES]
-    )
-    rings = np.zeros(values.shape, dtype=np.int32)
+    np.fmax.at(values, points, np.column_stack([hour_map[name].to_numpy() for name in MEASURES]))
+
     holes = np.nonzero(np.isnan(values[:-1]))
+    rings = _fill_rings(values, neighbours, *holes)[holes]
+    rows = hour_map.select(POINT_HOUR).take(first_rows[holes[0]])
+    return (
+        rows.append_column("measure", pa.array(MEASURES).take(holes[1]))
+        .append_column("filled_value", pa.array(values[holes], mask=rings == 0))
+        .append_column("fill_round", pa.array(rings, mask=rings == 0))
+    )
 
-    (point, measure), ring = holes, 0
+
+def _fill_rings(values: np.ndarray, neighbours: np.ndarray, point: np.ndarray, measure: np.ndarray) -> np.ndarray:
+    """Fill the given holes of ``values`` in place; returns the ring in which each was reached, or 0."""
+    rings, ring = np.zeros(values.shape, dtype=np.int32), 0
     while len(point):
         ring += 1
         around = values[neighbours[point], measure[:, None]]
@@ -101,19 +95,9 @@ def _fill_hour(hour_map: pa.Table, points: pa.Table, codes: np.ndarray, neighbou
         rings[point, measure] = ring
         # Only holes beside a value that was just filled can be reached next.
         point, measure = np.divmod(np.unique(neighbours[point] * len(MEASURES) + measure[:, None]), len(MEASURES))
-        is_open = (point < len(codes)) & np.isnan(values[point, measure])
+        is_open = (point < len(neighbours)) & np.isnan(values[point, measure])
         point, measure = point[is_open], measure[is_open]
-
-    unreached = rings[holes] == 0
-    return pa.table(
-        {
-            **{axis: points[axis].take(holes[0]) for axis in POINT},
-            "hour": pa.repeat(hour_map["hour"][0], len(unreached)),
-            "measure": pa.array(MEASURES).take(holes[1]),
-            "filled_value": pa.array(values[holes], mask=unreached),
-            "fill_round": pa.array(rings[holes], mask=unreached),
-        }
-    )
+    return rings
 
 
 def weather_gap_interpolation(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -14,14 +14,19 @@ Inputs = str | Mapping[str, str]
 
 def locate(inputs: Inputs, name: str) -> str:
     """Where an input table lies."""
-    return f"{inputs.rstrip('/')}/{name}.parquet" if isinstance(inputs, str) else inputs[name]
+    if not isinstance(inputs, Mapping):
+        return f"{str(inputs).rstrip('/')}/{name}.parquet"
+    if name not in inputs:
+        raise FileNotFoundError(f"no location was given for the input table {name}")
+    return inputs[name]
 
 
 def has_input(spark: SparkSession, inputs: Inputs, name: str) -> bool:
     """Whether an input table was given: by name, or by being present in the input folder."""
-    if isinstance(inputs, str):
-        return Files(spark, inputs).exists(locate(inputs, name))
-    return name in inputs
+    if isinstance(inputs, Mapping):
+        return name in inputs
+    location = locate(inputs, name)
+    return Files(spark, location).exists(location)
 
 
 def empty_input(spark: SparkSession, name: str) -> DataFrame:

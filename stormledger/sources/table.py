@@ -97,15 +97,17 @@ class Table:
         return [part for (part,) in rows.select(self._part()).distinct().collect()] if self._is_split() else None
 
     def replace(self, rows: DataFrame, partitions: Partitions = None, batch: Batch | None = None) -> int:
-        """Publish ``rows`` in place of the whole table, or of partitions from ``touched_by``; returns their number."""
+        """Publish ``rows`` in place of the whole table or of some partitions; returns the rows written."""
         if self.holds(batch) or (partitions is not None and not partitions):
             return 0
-        if partitions is None:
-            kept = {}
-            split = self._partition is not None and input_bytes(rows) >= self._split_bytes
-        else:
+        if partitions and self._is_split():
             kept = {key: names for key, names in self._commit.folders.items() if int(key) not in partitions}
             split = True
+        else:
+            if partitions and self.version:
+                rows = rows.unionByName(self.read().where(~self._part().isin(*partitions)))
+            kept = {}
+            split = self._partition is not None and input_bytes(rows) >= self._split_bytes
         written, count = self._write(rows, split)
         self._publish(rows.schema, kept, written, batch)
         return count

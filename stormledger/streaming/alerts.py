@@ -33,7 +33,7 @@ def _advance(points: DataFrame, is_closed: str) -> DataFrame:
         sort_array(filter(open_hours, reading -> {is_closed} AND reading.fired != 0)),
         slice(open_hours, 1, 0),
         (raised, reading) -> IF({has_waited}, concat(raised, array(reading)), raised))"""
-    return points.selectExpr("*", f"{raised} AS raised").selectExpr(
+    return points.withColumn("raised", F.expr(raised)).selectExpr(
         *POINT,
         f"filter(open_hours, reading -> ({is_closed}) IS NOT TRUE) AS open_hours",
         f"{last_alert_hour} AS last_alert_hour",

@@ -128,12 +128,14 @@ def test_without_known_causes_none_is_suggested(spark, inputs):
 def test_the_networks_gradient_matches_finite_differences():
     dice = np.random.default_rng(1)
     network = Network.untrained(inputs=2, hidden=3, outputs=2, seed=1)
-    weights, steps, targets = 8 * np.array(network.weights), dice.normal(size=(5, 8)), dice.integers(2, size=(5, 2))
-    slopes = [
-        (log_loss(targets, network.forward(weights + nudge, steps)[0]) - log_loss(targets, network.forward(weights, steps)[0]))
-        for nudge in 1e-7 * np.eye(len(weights))
-    ]
-    assert np.allclose(network.gradient(weights, steps, targets), np.array(slopes) / 1e-7, atol=1e-6)
+    weights = dice.normal(size=len(network.weights))
+    steps, targets = dice.normal(size=(5, 8)), dice.integers(2, size=(5, 2))
+
+    def loss(nudge: np.ndarray | float) -> float:
+        return log_loss(targets, network.forward(weights + nudge, steps)[0])
+
+    slopes = [(loss(nudge) - loss(0.0)) / 1e-7 for nudge in 1e-7 * np.eye(len(weights))]
+    assert np.allclose(network.gradient(weights, steps, targets), slopes, atol=1e-6)
 
 
 def test_the_county_network_beats_the_constant_rate(history):

@@ -88,14 +88,16 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 def test_recent_neighbours_in_a_crowd(spark):
     dice = random.Random(5)
-    places = [(3.0, 3.0)] * 60 + [(dice.uniform(-5, 19), dice.uniform(0, 19)) for _ in range(150)] + [(90.0, 0.0)]
+    places = [(3.0, 3.0)] * 300 + [(dice.uniform(-5, 19), dice.uniform(0, 19)) for _ in range(1000)] + [(90.0, 0.0)]
     events = [(f"e{number:03d}", dice.randrange(40) * 500, x, y, 1.0) for number, (x, y) in enumerate(places)]
     expected = []
     for name, second, *place in events:
-        near = [(-then, other) for other, then, *at in events if 0 < second - then <= 5000 and math.dist(place, at) <= 10]
+        recent = (event for event in events if 0 < second - event[1] <= 5000)
+        near = [(-then, other) for other, then, *there in recent if math.dist(place, there) <= 10]
         if near:
             expected.append((name, second, len(near), -min(near)[0], min(near)[1]))
-    assert_rows(recent_neighbours(frame(spark, events, "id second x y z"), radius=10, seconds=5000, crowd=80), expected)
+    rows = frame(spark, events, "id second x y z")
+    assert_rows(recent_neighbours(rows, radius=10, seconds=5000, crowded_pairs=10_000, tile_rows=200), expected)
 
 
 def test_every_check_runs_and_any_failure_closes_the_gate(spark):

@@ -41,10 +41,12 @@ def test_only_touched_partitions_are_rewritten(spark, tens):
 
 def test_a_table_is_split_once_it_has_grown(spark, tmp_path):
     table = Table(spark, str(tmp_path), F.expr("id div 5000"), split_bytes=50_000)
-    table.upsert(spark.range(10))
+    table.upsert(spark.range(0, 10_000, 1000))
+    table.replace(spark.range(10), partitions=[0])
     assert table.touched_by(spark.range(1)) is None
     assert ids(table.read([0])) == list(range(10))
-    table.upsert(spark.range(10, 10_000))
+    assert ids(table.read([1])) == list(range(5000, 10_000, 1000))
+    table.upsert(spark.range(10_000), DataFrame.distinct)
     assert table.touched_by(spark.range(1)) == [0]
     assert table.read().count() == 10_000
 
