@@ -71,7 +71,7 @@ from stormledger.learning.weather_forecast import learned_weather_forecast, pred
 from stormledger.plans.feeds.gaps import feed_poll_gaps
 from stormledger.plans.feeds.responses import feature_extract, feed_schema_drift, response_audit
 from stormledger.plans.forecast.accuracy import outlook_versus_persistence, persistence_backtest
-from stormledger.plans.forecast.series import county_hourly_weather, county_last_observation
+from stormledger.plans.forecast.series import county_hourly_weather, county_last_observation, forecast_input
 from stormledger.plans.forecast.summaries import forecast_outage_timeline
 from stormledger.plans.impact.durations import (
     concurrent_outage_peaks,
@@ -93,7 +93,7 @@ from stormledger.plans.polls.identity import incident_identity_groups
 from stormledger.plans.polls.loads import late_poll_overwrites, poll_load_counts
 from stormledger.plans.risk.exposure import outage_rate_by_weather_band, risk_episodes, weather_lag_correlation
 from stormledger.plans.risk.rules import risk_factor_impact, risk_rule_scorecard, risk_threshold_sweep
-from stormledger.plans.warehouse.audits import join_fanout_audit, source_column_profile
+from stormledger.plans.warehouse.audits import join_fanout_audit, missing_incident_ids, source_column_profile
 from stormledger.plans.warehouse.batches import merge_change_log
 from stormledger.plans.warehouse.models import staging_outages, staging_weather
 from stormledger.plans.weather.gaps import weather_gap_interpolation, weather_spatial_fill
@@ -182,6 +182,7 @@ QUERIES = {
         staging_outages,
         staging_weather,
         incident_unique_check,
+        missing_incident_ids,
         join_fanout_audit,
         incident_weather_table,
         joined_incremental_refresh,
@@ -189,6 +190,7 @@ QUERIES = {
         outage_row_validation,
         weather_hourly_load,
         weather_gap_interpolation,
+        forecast_input,
         county_hourly_weather,
         county_last_observation,
         forecast_outage_timeline,

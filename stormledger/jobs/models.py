@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from stormledger.jobs.ingest import StagedMerge, identify_batch
 from stormledger.jobs.quality import TEST_RESULTS
 from stormledger.operators.checks import NotNull, Unique, enforce, run_checks
-from stormledger.operators.joins import lookup, matching
+from stormledger.operators.joins import matching
 from stormledger.plans.warehouse import models
 from stormledger.plans.warehouse.batches import joined_row_changes, staged_outage_changes
 from stormledger.sources.inputs import Inputs
-from stormledger.sources.scratch import materialize
-from stormledger.sources.table import Batch
+from stormledger.sources.table import Batch, Table
 from stormledger.sources.warehouse import Warehouse
 
 INCIDENT_TABLE = "incident_weather"
@@ -43,8 +42,8 @@ def build_gated(warehouse: Warehouse) -> None:
 def refresh_joined(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
     """Merge a cleaned batch and bring the joined table up to date; returns the joined rows that changed.
 
-    The changes are written before the merge, and every table remembers the batch that it last took. A
-    retry therefore finishes the steps that are missing and repeats none.
+    The changes are written before the merge, and every table remembers what it last took. A retry
+    therefore repeats no step, and changes that a failed run left unapplied are never lost.
     """
     batch = warehouse.input("outage_batch") if batch is None else batch
     delivery = identify_batch("joined_refresh", batch)
@@ -53,31 +52,34 @@ def refresh_joined(warehouse: Warehouse, batch: DataFrame | None = None) -> Data
 
     changes = warehouse.table(OUTAGE_CHANGES)
     if not warehouse.outages().holds(delivery):
+        if changes.version:
+            _apply_changes(warehouse, changes)
         merge = StagedMerge(warehouse, batch)
         changes.replace(staged_outage_changes(merge.stored, merge.updates, merge.inserts))
         merge.publish(delivery)
+    _apply_changes(warehouse, changes)
+    return joined_row_changes(changes.read(), _weather_of(warehouse, changes.read()))
 
-    changed = changes.read()
-    staged_weather = models.stage_weather(warehouse.weather().read())
-    weather = materialize(matching(staged_weather, changed, ["incident_id"]), "affected-weather")
-    _rejoin(warehouse, changed, weather, delivery)
-    return joined_row_changes(changed, weather)
+
+def _weather_of(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
+    return matching(models.stage_weather(warehouse.weather().read()), changed, ["incident_id"])
 
 
-def _rejoin(warehouse: Warehouse, changed: DataFrame, weather: DataFrame, delivery: Batch) -> None:
+def _apply_changes(warehouse: Warehouse, changes: Table) -> None:
     """In the days that changed, drop the joined rows of changed outages and join those outages anew."""
+    joined, version = warehouse.joined(), Batch(OUTAGE_CHANGES, changes.version)
+    if joined.holds(version):
+        return
+    changed = changes.read()
     outage = F.struct(*models.JOINED_OUTAGE_COLUMNS).alias("outage")
 
     def by_change(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows.select("*", outage), changed.select(outage), ["outage"], how).drop("outage")
+        return rows.select("*", outage).join(changed.select(outage), "outage", how).drop("outage")
 
-    joined = warehouse.joined()
-    if joined.holds(delivery):
-        return
     days = joined.touched_by(changed)
     current = by_change(models.stage_outages(warehouse.outages().read()), "left_semi")
-    rows = by_change(joined.read(days), "left_anti").unionByName(models.join_weather(current, weather))
-    joined.replace(rows, days, delivery)
+    rejoined = models.join_weather(current, _weather_of(warehouse, changed))
+    joined.replace(by_change(joined.read(days), "left_anti").unionByName(rejoined), days, version)
 
 
 def build_incident_table(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from stormledger.plans.forecast.persistence import (
     observations,
     observed_values,
 )
+from stormledger.plans.warehouse.models import join_weather, stage_outages, stage_weather
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
 
@@ -100,3 +101,10 @@ def county_hourly_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def county_last_observation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show the observation behind each county's forecast, measure by measure, and how stale it is."""
     return carried_observations(read_first_weather(spark, inputs))
+
+
+def forecast_input(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show the forecast's raw input: the time, county and weather of every joined row that has a start."""
+    outages = stage_outages(read_input(spark, inputs, "outage_data")).where("start_time IS NOT NULL")
+    joined = join_weather(outages, stage_weather(read_input(spark, inputs, "weather_data")))
+    return joined.selectExpr("start_time AS ds", "county", *MEASURES)

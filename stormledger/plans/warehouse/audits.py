@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stormledger.functions import sql
 from stormledger.functions.geo import is_real_place
 from stormledger.functions.numbers import WITHOUT_NAN, plain_count
-from stormledger.functions.outages import UNKNOWN
+from stormledger.functions.outages import UNKNOWN, is_unplanned
 from stormledger.functions.rows import one_row, stack
 from stormledger.operators.checks import repeated_values
-from stormledger.operators.joins import lookup
+from stormledger.operators.joins import lookup, matching
 from stormledger.plans.warehouse.models import incident_row_counts
 from stormledger.sources.inputs import Inputs, read_input
 from stormledger.sources.scratch import materialize
@@ -81,6 +81,33 @@ def with_broken_rules(outages: DataFrame) -> DataFrame:
     return flagged.select(*outages.columns, rules.alias("rules"))
 
 
+def rows_without_incident(outages: DataFrame, weather: DataFrame) -> DataFrame:
+    """The source rows that fail the not-null tests, with the incident ids that their ``objectid`` has elsewhere.
+
+    ``known_ids`` counts those ids. If there is exactly one, it is the ``suggested_incident_id``.
+    """
+    sources = {"outage_data": outages.where(is_unplanned()), "weather_data": weather}
+    parts = (
+        rows.where("incident_id IS NULL").selectExpr(f"'{name}' AS table_name", "objectid", "start_time")
+        for name, rows in sources.items()
+    )
+    failing = reduce(DataFrame.union, parts)
+    carried = outages.select("objectid", "incident_id").union(weather.select("objectid", "incident_id"))
+    candidates = (
+        matching(carried.where("incident_id != ''"), failing, ["objectid"])
+        .distinct()
+        .groupBy("objectid")
+        .agg(*sql("count(*) AS known_ids", "IF(count(*) = 1, min(incident_id), NULL) AS suggested_incident_id"))
+    )
+    found = lookup(failing, candidates, ["objectid"]).fillna({"known_ids": 0})
+    return found.select(*failing.columns, "known_ids", "suggested_incident_id")
+
+
+def missing_incident_ids(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """List the stored rows that close the test gate, and suggest the incident id that each one lost."""
+    return rows_without_incident(read_input(spark, inputs, "outage_data"), read_input(spark, inputs, "weather_data"))
+
+
 def join_fanout_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reconcile outages with weather per incident: missing weather, orphans and inflating fan-out."""
     return audit_fan_out(read_input(spark, inputs, "outage_data"), read_input(spark, inputs, "weather_data"))

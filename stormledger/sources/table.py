@@ -22,7 +22,7 @@ from stormledger.sources.scratch import write_counted
 SPLIT_BYTES = 256 << 20
 
 # Partition values wrap around at this number, which bounds every list of partitions.
-MAX_PARTITIONS = 1024
+MAX_PARTITIONS = 1 << 14
 
 _PART = "part"
 _WHOLE = "whole"
@@ -46,6 +46,10 @@ class _Commit:
     last_batches: dict[str, int | str] = field(default_factory=dict)
 
 
+def _keys(partitions: Collection[int]) -> set[str]:
+    return {str(part % MAX_PARTITIONS) for part in partitions}
+
+
 class Table:
     """A written table, as of the moment it was opened plus the writes made through this object.
 
@@ -82,10 +86,9 @@ class Table:
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes don't change the returned frame."""
         if partitions is not None:
-            wanted = {part % MAX_PARTITIONS for part in partitions}
             if self._is_split():
-                return self._read_folders({part: self._commit.folders.get(str(part), []) for part in wanted})
-            return self.read().where(self._part().isin(*wanted))
+                return self._read_folders({key: self._commit.folders.get(key, []) for key in _keys(partitions)})
+            return self.read().where(self._is_in(partitions))
         if self.version:
             return self._read_folders(self._commit.folders)
         if self._initial is None:
@@ -101,11 +104,11 @@ class Table:
         if self.holds(batch) or (partitions is not None and not partitions):
             return 0
         if partitions and self._is_split():
-            kept = {key: names for key, names in self._commit.folders.items() if int(key) not in partitions}
+            kept = {key: self._commit.folders[key] for key in self._commit.folders.keys() - _keys(partitions)}
             split = True
         else:
             if partitions and self.version:
-                rows = rows.unionByName(self.read().where(~self._part().isin(*partitions)))
+                rows = rows.unionByName(self.read().where(~self._is_in(partitions)))
             kept = {}
             split = self._partition is not None and input_bytes(rows) >= self._split_bytes
         written, count = self._write(rows, split)
@@ -144,6 +147,9 @@ class Table:
     def _part(self) -> Column:
         return F.pmod(F.coalesce(self._partition, F.lit(-1)), F.lit(MAX_PARTITIONS))
 
+    def _is_in(self, partitions: Collection[int]) -> Column:
+        return self._part().isin(*map(int, _keys(partitions)))
+
     def _last_commit(self) -> _Commit:
         name = self._files.last_name(f"{self.path}/commits/*.json")
         return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}"))) if name else _Commit()

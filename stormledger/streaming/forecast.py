@@ -19,7 +19,7 @@ def update_forecast(warehouse: Warehouse, weather: DataFrame, batch: Batch) -> N
     """Let a batch of weather compete with each county's stored observations, and republish the forecast.
 
     The state is one row per county. The first batch enters every county, with or without weather; after
-    that only the outages that meet new weather are looked at.
+    that only the outages that meet new weather are looked at, so the outage table is taken to stand still.
     """
     state = warehouse.table(LIVE_OBSERVATIONS)
     joined = persistence.join_first_weather(warehouse.outages().read(), weather)

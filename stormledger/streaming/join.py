@@ -1,19 +1,20 @@
 """Joining outages with their weather as both arrive.
 
 A watermarked stream-stream join shows an outage without weather only after two more days of data, drops
-rows that come out of order, and keeps a hot incident in one task. Here both streams flow into one table
-of arrivals, and each batch joins anew the start days that it can affect. An outage shows at once with
-null weather, and that row gives way when its weather comes.
+rows that come out of order, and keeps a hot incident in one task. Here the join's state is a table of
+arrivals. Each batch adds the pairs that its rows make with those of the two days around them, and keeps
+a second table of the outages that have no weather, which an outage leaves when its weather comes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import DAY, seconds_between, to_day
+from stormledger.functions.clock import HOUR, to_hour, to_step
 from stormledger.functions.measures import each_measure
 from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.functions.outages import is_unplanned
+from stormledger.operators.joins import fan_out_join, lookup
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.table import Batch
@@ -21,59 +22,97 @@ from stormledger.sources.warehouse import Warehouse
 from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, read_stream
 
 ARRIVALS = "outage_and_weather_arrivals"
-JOINED_ARRIVALS = "outages_with_arrived_weather"
+PAIRS = "outages_with_arrived_weather"
+WITHOUT_WEATHER = "outages_without_weather"
 
 # How long after an outage's start its weather may come.
-WAIT_DAYS = 2
+WAIT_HOURS = 48
 
 _OUTAGE = ("objectid", "incident_id", "start_time", "county")
 _WEATHER = ("enriched_at", *MEASURES)
+_CAME_IN_TIME = f"enriched_at >= start_time AND enriched_at <= start_time + INTERVAL {WAIT_HOURS} HOURS"
 
 
-def _days_around(arrivals: DataFrame, before: Column | int, after: int) -> DataFrame:
-    day = F.col("day")
-    return arrivals.withColumn("day", F.explode(F.sequence(day - before, day + after)))
+def _period(time: str) -> Column:
+    return to_step(time, WAIT_HOURS * HOUR)
 
 
-def join_arrivals(outages: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each outage with every weather row of its incident that came within the wait, or once with nulls.
+def _outages(arrivals: DataFrame) -> DataFrame:
+    """The outages, keyed by incident and two-day period so that only rows close in time ever meet."""
+    period = _period("start_time").alias("period")
+    return arrivals.where("start_time IS NOT NULL").select(*_OUTAGE, F.struct("incident_id", period).alias("key"))
 
-    The start day is part of the key, so the rows of a long incident meet only when they are close in time.
+
+def _weather(arrivals: DataFrame) -> DataFrame:
+    """The weather rows, under the keys of both periods in which their outages can have begun."""
+    period = _period("enriched_at")
+    rows = arrivals.where("enriched_at IS NOT NULL").withColumn("period", F.explode(F.array(period - 1, period)))
+    return rows.select(*_WEATHER, F.struct("incident_id", "period").alias("key"))
+
+
+def _pairs(outage_arrivals: DataFrame, weather_arrivals: DataFrame) -> DataFrame:
+    paired = fan_out_join(_outages(outage_arrivals), _weather(weather_arrivals), "key")
+    return paired.where(_CAME_IN_TIME).drop("key")
+
+
+def _unpaired(outage_arrivals: DataFrame, weather_arrivals: DataFrame) -> DataFrame:
+    """The outages that ``_pairs`` leaves out, found without pairing.
+
+    A period is as long as the wait, so if any of a period's fetches is in time, its first or its last is.
     """
-    outages = outages.select(*_OUTAGE, "day").alias("outage")
-    weather = _days_around(weather.select("incident_id", *_WEATHER, "day"), WAIT_DAYS, 0).alias("weather")
-    is_partner = F.expr("outage.incident_id = weather.incident_id AND outage.day = weather.day")
-    came_in_time = seconds_between("start_time", "enriched_at").between(0, WAIT_DAYS * DAY)
-    return outages.join(weather, is_partner & came_in_time, "left").select("outage.*", *_WEATHER).drop("day")
+    fetches = (
+        _weather(weather_arrivals)
+        .groupBy("key", _period("enriched_at"))
+        .agg(F.expr("array(min(enriched_at), max(enriched_at)) AS fetches"))
+        .groupBy("key")
+        .agg(F.expr("flatten(collect_list(fetches)) AS fetches"))
+    )
+    has_weather = f"exists(fetches, enriched_at -> {_CAME_IN_TIME})"
+    return lookup(_outages(outage_arrivals), fetches, ["key"]).where(f"{has_weather} IS NOT TRUE").select(*_OUTAGE)
 
 
 def update_join(warehouse: Warehouse, arrived: DataFrame, batch: Batch) -> None:
-    """Add a batch of outages and weather to the arrivals, and rejoin the start days that it can affect."""
-    arrivals = warehouse.table(ARRIVALS, F.col("day"))
+    """Add the pairs that a batch of outages and weather makes, and update the outages without weather."""
+    arrivals = warehouse.table(ARRIVALS, to_hour("coalesce(start_time, enriched_at)"))
+    if arrivals.holds(batch):
+        return
+    hours = arrivals.touched_by(arrived)
+    nearby_hours = hours and {hour + step for hour in hours for step in range(-WAIT_HOURS, WAIT_HOURS + 1)}
+
+    if arrivals.version:
+        earlier = arrivals.read(nearby_hours)
+        known = arrived.unionByName(earlier)
+        pairs = _pairs(arrived, known).union(_pairs(earlier, arrived))
+    else:
+        known, pairs = arrived, _pairs(arrived, arrived)
+    warehouse.table(PAIRS, to_hour("enriched_at")).upsert(pairs, batch=batch)
+
+    new = arrived.select(*_OUTAGE)
+    waiting = warehouse.table(WITHOUT_WEATHER, to_hour("start_time"), initial=lambda: new.limit(0))
+    waiting.replace(_unpaired(new.union(waiting.read(nearby_hours)), known), nearby_hours, batch)
+
+    # The arrivals go last, so a replay after a failure sees the same earlier rows.
     arrivals.upsert(arrived, batch=batch)
 
-    is_weather = F.col("start_time").isNull()
-    joined = warehouse.table(JOINED_ARRIVALS, to_day("start_time"))
-    affected = _days_around(arrived, F.when(is_weather, WAIT_DAYS).otherwise(0), 0)
-    start_days = joined.touched_by(affected.select(F.date_from_unix_date("day").alias("start_time")))
-    weather_days = start_days and {day + later for day in start_days for later in range(WAIT_DAYS + 1)}
-    rows = join_arrivals(arrivals.read(start_days).where(~is_weather), arrivals.read(weather_days).where(is_weather))
-    joined.replace(rows, start_days, batch)
-
 
 def start_weather_join(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
-    """Keep a table of outages paired with the weather that came within two days of their start."""
+    """Pair outages with the weather that comes within two days of their start, and list those without."""
     outages = read_stream(warehouse, "outage_data", pace).where(is_unplanned()).dropna(subset=["start_time"])
     weather = read_stream(warehouse, "weather_data", pace).dropna(subset=["incident_id", "enriched_at"])
-    arrivals = outages.select(*_OUTAGE, to_day("start_time").alias("day")).unionByName(
-        weather.select("incident_id", "enriched_at", *each_measure(WITHOUT_NAN), to_day("enriched_at").alias("day")),
-        allowMissingColumns=True,
+    arrivals = outages.select(*_OUTAGE).unionByName(
+        weather.select("incident_id", "enriched_at", *each_measure(WITHOUT_NAN)), allowMissingColumns=True
     )
-    return for_each_batch(arrivals, warehouse, JOINED_ARRIVALS, pace, update_join)
+    return for_each_batch(arrivals, warehouse, PAIRS, pace, update_join)
+
+
+def joined_so_far(warehouse: Warehouse) -> DataFrame:
+    """The left join of all that has arrived: the pairs, and with null weather the outages that have none."""
+    pairs, unpaired = (warehouse.table(name).read() for name in (PAIRS, WITHOUT_WEATHER))
+    return pairs.unionByName(unpaired, allowMissingColumns=True)
 
 
 def stream_outage_weather_join(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stream outages and weather, and return every outage with the weather that came within two days."""
     warehouse = Warehouse.scratch(spark, inputs)
     start_weather_join(warehouse).awaitTermination()
-    return warehouse.table(JOINED_ARRIVALS).read()
+    return joined_so_far(warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import MINUTE, seconds_between, to_day
+from stormledger.functions.clock import MINUTE, seconds_between, to_hour
 from stormledger.functions.outages import objectid_block, or_unknown
 from stormledger.plans.polls.sightings import SIGHTING_KEY, sightings
 from stormledger.sources.inputs import Inputs
@@ -43,7 +43,7 @@ def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch) -> No
     A sighting that an earlier batch counted adds nothing to the count, but may still correct the status.
     """
     keys = features.select(*SIGHTING_KEY)
-    counted = warehouse.table(COUNTED_SIGHTINGS, to_day("polled_at"), initial=lambda: keys.limit(0))
+    counted = warehouse.table(COUNTED_SIGHTINGS, to_hour("polled_at"), initial=lambda: keys.limit(0))
     known = counted.read(counted.touched_by(keys)).withColumn("is_counted", F.lit(True))
     polls = (
         sightings(features, "outagestatus")

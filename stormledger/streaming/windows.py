@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import HOUR, QUARTER_HOUR, from_seconds, to_day, to_step
+from stormledger.functions.clock import HOUR, QUARTER_HOUR, from_seconds, to_hour, to_step
 from stormledger.functions.outages import is_unplanned, or_unknown
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.scratch import materialize
@@ -48,7 +48,7 @@ def _once(features: DataFrame) -> DataFrame:
 
 def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> None:
     """Set a batch's too-late features aside, keep the others, and recount the windows that they fall in."""
-    warehouse.table(LATE_FEATURES, to_day("landed_at")).upsert(features.where(~landed_in_time()), _once, batch)
+    warehouse.table(LATE_FEATURES, to_hour("landed_at")).upsert(features.where(~landed_in_time()), _once, batch)
 
     arrived = features.where(landed_in_time()).select(
         "feature_id",
@@ -57,10 +57,10 @@ def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> N
         "objectid",
         is_unplanned("outagetype").alias("is_unplanned"),
     )
-    listings = warehouse.table(LISTINGS, to_day("polled_at"))
+    listings = warehouse.table(LISTINGS, to_hour("polled_at"))
     listings.upsert(arrived, _once, batch)
 
-    windows = warehouse.table(COUNTY_WINDOWS, to_day("window_start"))
+    windows = warehouse.table(COUNTY_WINDOWS, to_hour("window_start"))
     if not windows.version:
         windows.replace(_count(_in_windows(listings.read())), batch=batch)
         return
@@ -70,8 +70,8 @@ def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> N
     ends = touched.select(from_seconds(f"start_second + {HOUR - 1}"))
     nearby = listings.read(listings.touched_by(starts.union(ends).toDF("polled_at")))
     recounted = _count(_in_windows(nearby).join(touched, "start_second", "left_semi"))
-    days = windows.touched_by(starts)
-    windows.replace(recounted.unionByName(windows.read(days).join(starts, "window_start", "left_anti")), days, batch)
+    hours = windows.touched_by(starts)
+    windows.replace(recounted.unionByName(windows.read(hours).join(starts, "window_start", "left_anti")), hours, batch)
 
 
 def start_county_windows(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:

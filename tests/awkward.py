@@ -87,7 +87,8 @@ def _outage(dice: random.Random) -> dict:
 
 
 def _batch_row(dice: random.Random) -> dict:
-    times = [str(at(26, 30)), str(at(3)), str(at(50)), "NaT", "2025-02-30 10:00:00", "2025-3-8 1:00:00", "2025-03-08", None]
+    times = [str(at(26, 30)), str(at(3)), str(at(50))]
+    times += ["NaT", "2025-02-30 10:00:00", "2025-3-8 1:00:00", "2025-03-08", None]
     written = {"start_time": dice.choice(times), "end_time": dice.choice(times)}
     return _outage(dice) | written | {"customers_affected": dice.choice([-3, 10, 12])}
 
@@ -105,8 +106,8 @@ def _weather(dice: random.Random) -> dict:
 def _reading(dice: random.Random, number: int) -> dict:
     latitude, longitude = dice.choice(_POINTS + _POINTS[:1] * 3)
     hour = dice.choice([hour for hour in range(HOURS) if not 40 <= hour < 43])
-    delay = dice.choice([5, 10, 60, 61, 900])
-    return rows.reading(number, hour, latitude=latitude, longitude=longitude, fetched_at=at(hour, delay), **_measures(dice))
+    fetched_at = at(hour, dice.choice([5, 10, 60, 61, 900]))
+    return rows.reading(number, hour, latitude=latitude, longitude=longitude, fetched_at=fetched_at, **_measures(dice))
 
 
 def _outlook(dice: random.Random, number: int) -> dict:
@@ -189,6 +190,7 @@ def _response(dice: random.Random, number: int) -> dict:
 
 def _zones() -> list[dict]:
     square = [(-120.01, 34.99), (-119.99, 34.99), (-119.99, 35.01), (-120.01, 35.01)]
+    vast = [(-179.9995, -60.0), (60.0, -60.0), (60.0, 60.0), (-179.9995, 60.0)]
     horseshoe = [(-120.3, 34.9), (-119.7, 34.9), (-119.7, 35.7), (-119.9, 35.7), (-119.9, 35.03), (-120.1, 35.03)]
     return [
         rows.zone(1),
@@ -198,5 +200,5 @@ def _zones() -> list[dict]:
         rows.zone(5, *square, county="peña"),
         rows.zone(6, *square, customers_served=None),
         rows.zone(7, *reversed([*horseshoe, (-120.1, 35.7), (-120.3, 35.7)]), county=None),
-        rows.zone(8, (-179.9995, -60.0), (60.0, -60.0), (60.0, 60.0), (-179.9995, 60.0), county="WIDE", customers_served=0),
+        rows.zone(8, *vast, county="WIDE", customers_served=0),
     ]

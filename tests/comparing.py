@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stormledger.definitions import definition
 from stormledger.schemas import INPUT_TABLES
 
 
@@ -21,6 +22,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def defined(name: str, folder: str) -> pa.Table:
+    """What the SQL definition of that name gives on the input tables in ``folder``."""
+    return run_sql(definition(name), folder)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, with NaN as the text ``nan`` so that it equals itself."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -3,9 +3,9 @@
 import pytest
 
 from stormledger.catalog import QUERIES
-from stormledger.definitions import definition, has_definition
+from stormledger.definitions import has_definition
 from stormledger.schemas import INPUT_TABLES
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, defined
 from tests.rows import land
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -26,7 +26,7 @@ ON_EMPTY_INPUTS = [
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_awkward_tables(spark, awkward, name):
-    expected = run_sql(definition(name), awkward)
+    expected = defined(name, awkward)
     assert expected.num_rows
     assert_same_rows(QUERIES[name](spark, awkward), expected)
 
@@ -34,10 +34,10 @@ def test_awkward_tables(spark, awkward, name):
 @pytest.mark.parametrize("name", ["outage_ingest_job", "warehouse_model_build", "county_forecast_job"])
 def test_sample_tables(spark, samples, name):
     folder = str(samples / "sf0.001")
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(definition(name), folder))
+    assert_same_rows(QUERIES[name](spark, folder), defined(name, folder))
 
 
 @pytest.mark.parametrize("name", ON_EMPTY_INPUTS)
 def test_empty_tables(spark, inputs, name):
     land(inputs, **dict.fromkeys(INPUT_TABLES, []))
-    assert_same_rows(QUERIES[name](spark, inputs), run_sql(definition(name), inputs))
+    assert_same_rows(QUERIES[name](spark, inputs), defined(name, inputs))

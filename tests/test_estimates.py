@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from stormledger.definitions import definition
 from stormledger.jobs.dashboards import approx_distinct_incidents
 from stormledger.plans.impact.sketches import combine_sketches, daily_sketches
 from stormledger.plans.impact.totals import approx_outage_quantiles
@@ -16,19 +15,19 @@ from stormledger.plans.weather.gaps import weather_spatial_fill
 from stormledger.plans.weather.limits import approx_local_weather_limits
 from stormledger.schemas import MEASURES
 from tests.awkward import awkward_tables
-from tests.comparing import assert_rows, run_sql, tuples
+from tests.comparing import assert_rows, defined, tuples
 from tests.rows import land, reading
 
 
 def brute_force_fill(readings: list[dict]) -> list[tuple]:
     points = {(row["latitude"], row["longitude"]) for row in readings}
+    beside = {(y, x): [(y + 0.25, x), (y - 0.25, x), (y, x + 0.25), (y, x - 0.25)] for y, x in points}
     holes = []
     for hour, name in product({row["observed_at"] for row in readings}, MEASURES):
         at_hour = (row for row in readings if row["observed_at"] == hour and row[name] is not None)
         known = {(row["latitude"], row["longitude"]): row[name] for row in at_hour}
         for ring in range(1, len(points) + 1):
-            beside = {(y, x): [(y + 0.25, x), (y - 0.25, x), (y, x + 0.25), (y, x - 0.25)] for y, x in points - set(known)}
-            sources = {point: [known[other] for other in others if other in known] for point, others in beside.items()}
+            sources = {hole: [known[other] for other in beside[hole] if other in known] for hole in points - set(known)}
             filled = {point: sum(values) / len(values) for point, values in sources.items() if values}
             holes += [(*point, hour, name, value, ring) for point, value in filled.items()]
             known |= filled
@@ -41,7 +40,7 @@ def test_holes_fill_ring_by_ring(spark, inputs):
     whole_map = [reading(5000 + number, 100, **place) for number, place in enumerate(places)]
     two_corners = [reading(6000, 101, **places[0], precip_mm=3.0), reading(6001, 101, **places[-1], humidity_pct=None)]
     land(inputs, weather_hourly=awkward_tables()["weather_hourly"][:150] + whole_map + two_corners)
-    expected = brute_force_fill(run_sql(definition("readings"), inputs).to_pylist())
+    expected = brute_force_fill(defined("readings", inputs).to_pylist())
     assert max(ring or 0 for *_, ring in expected) == 12
     assert_rows(weather_spatial_fill(spark, inputs), expected)
 
@@ -60,7 +59,9 @@ def test_small_incident_counts_are_exact(spark, awkward):
 def test_large_incident_counts_are_close_whatever_the_row_order(spark):
     def estimates(rows: int, partitions: int, stride: int) -> set[int]:
         features = spark.range(0, rows, numPartitions=partitions).selectExpr(
-            f"string(id * {stride} % 100000) AS incidentid", "'NORTH' AS county", "TIMESTAMP_NTZ '2025-03-08' AS polled_at"
+            f"string(id * {stride} % 100000) AS incidentid",
+            "'NORTH' AS county",
+            "TIMESTAMP_NTZ '2025-03-08' AS polled_at",
         )
         return {row.incidents for row in combine_sketches(daily_sketches(features)).collect()}
 
@@ -86,7 +87,7 @@ def folder(request, awkward, samples) -> str:
 
 def test_outage_quantiles_are_within_their_rank_error(spark, folder):
     groups = defaultdict(list)
-    for row in run_sql(definition("unplanned_outages"), folder).to_pylist():
+    for row in defined("unplanned_outages", folder).to_pylist():
         for utility in (row["utility_company"] or "Unknown", None):
             if re.fullmatch("[0-9]{1,9}", row["customers_affected"]):
                 groups[utility, "customers"].append(int(row["customers_affected"]))
@@ -97,7 +98,7 @@ def test_outage_quantiles_are_within_their_rank_error(spark, folder):
 
 def test_weather_limits_are_within_their_rank_error(spark, folder):
     groups = defaultdict(list)
-    for latitude, longitude, _, measure, value, _ in tuples(run_sql(definition("reading_values"), folder)):
+    for latitude, longitude, _, measure, value, _ in tuples(defined("reading_values", folder)):
         if value is not None:
             groups[latitude, longitude, measure].append(value)
             groups[None, None, measure].append(value)

@@ -1,6 +1,7 @@
 """Reading feed bodies and cleaning features. The broken bodies are made up for the tests."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -31,6 +32,18 @@ def test_numbers_keep_their_spelling_as_text_and_must_fit_as_numbers(spark, inpu
     )
 
 
+def test_key_order_indentation_and_escapes_make_no_difference(spark, inputs):
+    def escaped(text: re.Match) -> str:
+        return '"' + "".join(rf"\u{ord(letter):04X}" for letter in text[1]) + '"'
+
+    document = {"features": [listed(County="PEÑA", ImpactedCustomers=12.0) | {"geometry": {"x": 1.5, "y": 2}}]}
+    plain = json.dumps(document, ensure_ascii=False)
+    bodies = [plain, json.dumps(document, indent=3, sort_keys=True), re.sub('"([^"]*)"', escaped, plain)]
+    land(inputs, outage_responses=[response(number, body) for number, body in enumerate(bodies)])
+    records = feature_extract(spark, inputs).select("objectid", "impactedcustomers", "county", "geometry_y")
+    assert_rows(records, [(1, "12.0", "PEÑA", 2.0)] * 3)
+
+
 def test_only_one_strict_json_object_is_well_formed(spark, inputs):
     good = json.dumps({"features": [listed()]})
     verdicts = {

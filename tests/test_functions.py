@@ -28,7 +28,8 @@ def test_lenient_count_truncates_decimals_and_zeroes_the_rest(spark):
 
 
 def test_plain_count_takes_one_to_nine_ascii_digits(spark):
-    counts = {"0": 0, "007": 7, "999999999": 999999999} | dict.fromkeys(["1000000000", "-3", " 5", "5\n", "٣", "", None])
+    counts = {"0": 0, "007": 7, "999999999": 999999999}
+    counts |= dict.fromkeys(["1000000000", "-3", " 5", "5\n", "٣", "", None])
     assert evaluate(spark, plain_count("text"), text=list(counts)) == list(counts.values())
 
 

@@ -2,7 +2,6 @@
 
 import math
 
-import pyarrow as pa
 import pytest
 
 from stormledger.definitions import definition
@@ -16,14 +15,10 @@ from stormledger.schemas import OUTAGE_COLUMNS
 from stormledger.sources.inputs import read_input
 from stormledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.comparing import assert_rows, assert_same_rows, run_sql
+from tests.comparing import assert_rows, assert_same_rows, defined, run_sql
 from tests.rows import at, batch_row, land, listed, outage, reading, response, weather
 
 
-def expected(name: str, folder: str) -> pa.Table:
-    return run_sql(definition(name), folder)
-
-
 def test_ingest_creates_its_tables_quarantines_and_ignores_a_rerun(warehouse, inputs):
     good = response(1, [listed(1, County=None), listed(None), listed(1, ImpactedCustomers="12.7")])
     refused = [response(2, [listed(2)], http_status=503), response(3, "{"), response(4, [{"attributes": {}}])]
@@ -64,13 +59,13 @@ def test_a_backfill_in_any_instalments_gives_one_table(spark, warehouse, inputs,
     features = read_input(spark, awkward, "outage_features")
     for instalment in ("feature_id >= 200", "feature_id < 300"):
         ingest.backfill_features(warehouse, features.where(instalment))
-    assert_same_rows(ingest.stored_outages(warehouse), expected("outage_backfill_merge", awkward))
+    assert_same_rows(ingest.stored_outages(warehouse), defined("outage_backfill_merge", awkward))
 
 
 def test_enrichment_adds_each_row_once(spark, tmp_path, awkward):
     warehouse = Warehouse(spark, str(tmp_path), awkward)
     first, second = enrich_outages(warehouse), enrich_outages(warehouse)
-    assert_same_rows(first.new_rows.drop("weather_source", "enriched_at"), expected("enriched_outages", awkward))
+    assert_same_rows(first.new_rows.drop("weather_source", "enriched_at"), defined("enriched_outages", awkward))
     assert first.new_rows.dropna(subset=["weather_source", "enriched_at"]).count() == first.enriched > 0
     assert second.enriched == 0 < second.still_pending <= first.still_pending
     assert warehouse.weather().read().count() == warehouse.input("weather_data").count() + first.enriched
@@ -92,7 +87,8 @@ def test_the_daily_refresh_stops_at_a_failed_stage_and_resumes(warehouse, inputs
     assert "stg_outage_data" in report.failed_tests
     assert (warehouse.outages().read().count(), warehouse.weather().read().count()) == (2, 1)
     forecasts = warehouse.table(forecast.COUNTY_FORECASTS).read().select("ds", "county", "forecast_outage")
-    assert_rows(forecasts, [(str(at(h)), county, county == "SOUTH") for h in range(1, 25) for county in ("SOUTH", "Unknown")])
+    flags = [("SOUTH", True), ("Unknown", False)]
+    assert_rows(forecasts, [(str(at(hour)), *flag) for hour in range(1, 25) for flag in flags])
 
 
 @pytest.mark.parametrize("failing", ["outage_data", JOINED_MODEL])
@@ -102,9 +98,21 @@ def test_a_retried_incremental_refresh_equals_a_full_rebuild(spark, tmp_path, aw
     fail_once(failing)
     with pytest.raises(OSError):
         refresh_joined(warehouse)
-    assert_same_rows(refresh_joined(warehouse), expected("joined_incremental_refresh", awkward))
-    rebuilt = f"WITH merged AS ({definition('outage_stage_merge')}), outage_data AS (FROM merged) FROM ({{}})"
-    assert_same_rows(warehouse.joined().read(), run_sql(rebuilt.replace("{}", definition("joined_rows")), awkward))
+    assert_same_rows(refresh_joined(warehouse), defined("joined_incremental_refresh", awkward))
+    merged, joined = definition("outage_stage_merge"), definition("joined_rows")
+    rebuilt = f"WITH merged AS ({merged}), outage_data AS (FROM merged) FROM ({joined})"
+    assert_same_rows(warehouse.joined().read(), run_sql(rebuilt, awkward))
+
+
+def test_the_next_refresh_applies_the_changes_that_a_failed_one_left(warehouse, inputs, fail_once):
+    land(inputs, outage_data=[outage(1)], outage_batch=[batch_row(1, county="MOVED"), batch_row(2)])
+    batch = warehouse.input("outage_batch")
+    rebuild_models(warehouse)
+    fail_once(JOINED_MODEL)
+    with pytest.raises(OSError):
+        refresh_joined(warehouse, batch.where("objectid = 1"))
+    refresh_joined(warehouse, batch.where("objectid = 2"))
+    assert_rows(warehouse.joined().read().select("county"), [("MOVED",), ("NORTH",)])
 
 
 @pytest.mark.parametrize(
@@ -118,7 +126,7 @@ def test_a_retried_incremental_refresh_equals_a_full_rebuild(spark, tmp_path, aw
 def test_overlapping_instalments_give_the_table_of_one_load(spark, warehouse, awkward, load, source, serial, result):
     rows = read_input(spark, awkward, source)
     load(warehouse, rows.where(f"{serial} % 3 > 0"))
-    assert_same_rows(load(warehouse, rows.where(f"{serial} % 3 < 2")), expected(result, awkward))
+    assert_same_rows(load(warehouse, rows.where(f"{serial} % 3 < 2")), defined(result, awkward))
 
 
 def test_rejected_weather_is_quarantined_and_other_days_are_left_alone(warehouse, inputs):

@@ -10,7 +10,7 @@ from stormledger.learning.recurrent import Network
 from stormledger.learning.store import saved_model
 from stormledger.schemas import MEASURES
 from stormledger.sources.warehouse import Warehouse
-from tests.comparing import assert_rows, assert_same_rows, run_sql, tuples
+from tests.comparing import assert_rows, assert_same_rows, defined, run_sql, tuples
 from tests.rows import at, land, outage, reading
 
 
@@ -35,7 +35,7 @@ def standardised(rows) -> np.ndarray:
 
 
 def test_outage_probability_beats_the_flag_and_the_constant_rate(history):
-    facts = run_sql(definition("grid_hour_outage_facts"), history.inputs).to_pandas()
+    facts = defined("grid_hour_outage_facts", history.inputs).to_pandas()
     tested = probability.train_outage_probability(history).toArrow().to_pandas().merge(facts)
     is_held_out = facts.observed_at >= "2025-03-22"
     happened, predicted = tested.had_outage.to_numpy(), tested.probability.to_numpy()
@@ -51,7 +51,7 @@ def test_outage_probability_beats_the_flag_and_the_constant_rate(history):
 
 
 def test_factor_weights_are_those_of_newtons_method(history):
-    facts = run_sql(definition("grid_hour_outage_facts"), history.inputs).to_pandas().dropna()
+    facts = defined("grid_hour_outage_facts", history.inputs).to_pandas().dropna()
     terms, labels = np.column_stack([np.ones(len(facts)), standardised(facts)]), (facts.outages > 0).to_numpy()
     penalty, weights = np.diag([0] + [0.01] * 6), np.zeros(7)
     for _ in range(20):
@@ -68,7 +68,7 @@ def test_factor_weights_need_both_labels(spark, inputs):
 
 
 def test_regimes_are_tight_and_their_centres_are_written(history):
-    readings = run_sql(definition("reading_outages"), history.inputs).to_pandas().dropna()
+    readings = defined("reading_outages", history.inputs).to_pandas().dropna()
     clustered = weather_factors.cluster_weather(history).toArrow().to_pandas().merge(readings)
     points, regimes = standardised(clustered), clustered.regime.to_numpy()
     centres = np.array([points[regimes == regime].mean(axis=0) for regime in range(6)])
@@ -101,7 +101,7 @@ def test_the_learned_weather_forecast_beats_persistence(history):
 
 
 def test_restore_time_beats_the_training_median(history):
-    lives = run_sql(definition("outage_lifecycles"), history.inputs).to_pandas()
+    lives = defined("outage_lifecycles", history.inputs).to_pandas()
     lives = lives[(lives.first_seen > lives.first_seen.min()) & lives.cleared_at.notna()]
     minutes = (lives.last_seen - lives.first_seen).dt.total_seconds() / 60 + 15
     tested = restore_time.train_restore_time(history).toArrow().to_pandas()
@@ -117,7 +117,8 @@ def test_suggested_causes_beat_the_commonest_one(history):
     commonest = causes.CauseModel.load(history.spark, saved_model(history, causes.MODEL)).causes[0]
     known, unknown = tested.dropna(subset="known_cause"), tested[tested.known_cause.isna()]
     assert (known.predicted_cause == known.known_cause).mean() >= (known.known_cause == commonest).mean() + 0.08
-    assert_rows(causes.predict_causes(history).select("predicted_cause"), [(cause,) for cause in unknown.predicted_cause])
+    saved = causes.predict_causes(history).select("predicted_cause")
+    assert_rows(saved, [(cause,) for cause in unknown.predicted_cause])
 
 
 def test_without_known_causes_none_is_suggested(spark, inputs):

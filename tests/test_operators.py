@@ -105,7 +105,11 @@ def test_every_check_runs_and_any_failure_closes_the_gate(spark):
     results = run_checks(models, [NotNull("bad", "id"), Unique("bad", "id"), Unique("good", "id")])
     assert_rows(
         results.select("model", "test", "checked_rows", "failures", "should_error", "gate_passed"),
-        [("bad", "not_null", 6, 2, True, False), ("bad", "unique", 6, 1, True, False), ("good", "unique", 3, 0, False, False)],
+        [
+            ("bad", "not_null", 6, 2, True, False),
+            ("bad", "unique", 6, 1, True, False),
+            ("good", "unique", 3, 0, False, False),
+        ],
     )
     with pytest.raises(GateFailed, match="bad.id"):
         enforce(results)

@@ -5,13 +5,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stormledger.definitions import definition
 from stormledger.functions.risk import RULES
 from stormledger.jobs.ingest import stored_outages
 from stormledger.streaming import alerts, forecast, ingest, join, spells, windows
 from stormledger.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.comparing import assert_rows, assert_same_rows, run_sql
+from tests.comparing import assert_rows, assert_same_rows, defined
 from tests.rows import START, at, feature, land, reading
 
 ONE_FILE_A_BATCH = Pace(files_per_batch=1)
@@ -45,8 +44,9 @@ def run_with_a_failure(start, warehouse, sources, failing_table, fail_once, newe
 
 def test_ingest_with_responses_arriving_newest_first(warehouse, inputs, awkward, fail_once):
     land(inputs, outage_data=awkward_tables()["outage_data"])
-    run_with_a_failure(ingest.start_ingest, warehouse, ["outage_responses"], "outage_data", fail_once, newest_first=True)
-    assert_same_rows(stored_outages(warehouse), run_sql(definition("outage_ingest_stream"), awkward))
+    sources = ["outage_responses"]
+    run_with_a_failure(ingest.start_ingest, warehouse, sources, "outage_data", fail_once, newest_first=True)
+    assert_same_rows(stored_outages(warehouse), defined("outage_ingest_stream", awkward))
 
 
 @pytest.mark.parametrize(
@@ -55,7 +55,6 @@ def test_ingest_with_responses_arriving_newest_first(warehouse, inputs, awkward,
         (ingest.start_latest_outages, ["outage_features"], ingest.LATEST_OUTAGES, "stream_latest_outages"),
         (windows.start_county_windows, ["outage_features"], windows.COUNTY_WINDOWS, "stream_county_windows"),
         (spells.start_outage_spells, ["outage_features"], spells.SPELLS, "stream_outage_sessions"),
-        (join.start_weather_join, ["outage_data", "weather_data"], join.JOINED_ARRIVALS, "stream_outage_weather_join"),
     ],
 )
 def test_a_failure_at_a_batchs_last_write_loses_and_doubles_nothing(
@@ -63,14 +62,21 @@ def test_a_failure_at_a_batchs_last_write_loses_and_doubles_nothing(
 ):
     last_written = spells.COUNTED_SIGHTINGS if table == spells.SPELLS else table
     run_with_a_failure(start, warehouse, sources, last_written, fail_once)
-    wanted = run_sql(definition(result), awkward)
+    wanted = defined(result, awkward)
     assert_same_rows(warehouse.table(table).read().select(*wanted.schema.names), wanted)
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_outages_and_weather_meet_in_either_order(warehouse, awkward, fail_once, newest_first):
+    sources = ["outage_data", "weather_data"]
+    run_with_a_failure(join.start_weather_join, warehouse, sources, join.ARRIVALS, fail_once, newest_first)
+    assert_same_rows(join.joined_so_far(warehouse), defined("stream_outage_weather_join", awkward))
+
+
 def test_the_live_forecast_ends_as_the_daily_one(warehouse, inputs, awkward, fail_once):
     land(inputs, outage_data=awkward_tables()["outage_data"])
     run_with_a_failure(forecast.start_county_forecast, warehouse, ["weather_data"], forecast.LIVE_FORECASTS, fail_once)
-    assert_same_rows(warehouse.table(forecast.LIVE_FORECASTS).read(), run_sql(definition("county_forecast_job"), awkward))
+    assert_same_rows(warehouse.table(forecast.LIVE_FORECASTS).read(), defined("county_forecast_job", awkward))
 
 
 def test_too_late_features_go_to_the_side_output_once(warehouse, inputs):
