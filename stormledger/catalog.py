@@ -100,6 +100,7 @@ from stormledger.plans.weather.gaps import weather_gap_interpolation, weather_sp
 from stormledger.plans.weather.limits import approx_local_weather_limits
 from stormledger.plans.weather.lookups import outage_antecedent_weather, outage_nearest_weather
 from stormledger.streaming.alerts import close_open_hours, start_risk_alerts, stream_risk_alerts
+from stormledger.streaming.archives import start_outlook_load, start_version_history, start_weather_load
 from stormledger.streaming.forecast import start_county_forecast, stream_county_forecast
 from stormledger.streaming.ingest import outage_ingest_stream, start_ingest, start_latest_outages, stream_latest_outages
 from stormledger.streaming.join import start_weather_join, stream_outage_weather_join
@@ -153,6 +154,9 @@ STREAMS = {
     "weather-join": start_weather_join,
     "county-forecast": start_county_forecast,
     "risk-alerts": start_risk_alerts,
+    "load-weather": start_weather_load,
+    "load-outlooks": start_outlook_load,
+    "update-versions": start_version_history,
 }
 
 # Functions of a session and the inputs.

@@ -23,10 +23,7 @@ logger = logging.getLogger(__name__)
 # The option that a job or stream gets for each of these parameters.
 _OPTIONS = {
     "responses": ("--bodies", {"metavar": "FOLDER", "help": "read JSON bodies, one per file, not outage_responses"}),
-    "run_dates": (
-        "--run-date",
-        {"type": date.fromisoformat, "action": "append", "metavar": "DATE", "help": "rebuild only this date"},
-    ),
+    "dates": ("--date", {"type": date.fromisoformat, "action": "append", "help": "rebuild only these dates"}),
     "hold_out_from": (
         "--hold-out-from",
         {"type": date.fromisoformat, "metavar": "DATE", "help": "test on this day and later, train on the rest"},

@@ -1,5 +1,8 @@
 """Replacing the tables that the dashboards read."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.numbers import FINITE
@@ -36,9 +39,10 @@ def publish_hour_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(HOUR_FACTS, hour_facts(warehouse.input("weather_hourly"), warehouse.outages().read()))
 
 
-def publish_incident_sketches(warehouse: Warehouse) -> DataFrame:
-    """Replace the summaries per county and day from which distinct incidents are counted over any range."""
-    return warehouse.publish(INCIDENT_SKETCHES, daily_sketches(warehouse.input("outage_features")))
+def publish_incident_sketches(warehouse: Warehouse, dates: Collection[date] = ()) -> DataFrame:
+    """Replace the summaries from which distinct incidents are counted: those of some ``dates``, or else all."""
+    sketches = daily_sketches(warehouse.input("outage_features"))
+    return warehouse.publish_dates(INCIDENT_SKETCHES, sketches, "poll_date", dates)
 
 
 def forecast_overview_dashboard(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -4,9 +4,7 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stormledger.functions.clock import to_day
 from stormledger.functions.outages import is_unplanned
 from stormledger.plans.forecast import persistence
 from stormledger.plans.forecast.series import past_forecasts
@@ -50,19 +48,9 @@ def publish_block_forecast(warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(BLOCK_FORECASTS, persistence.forecast_grid(readings))
 
 
-def backfill_forecasts(warehouse: Warehouse, run_dates: Collection[date] = ()) -> DataFrame:
-    """Rebuild the daily forecasts that later runs overwrote: those of ``run_dates``, or else all of them."""
-    history = warehouse.table(FORECAST_HISTORY, to_day("run_date"))
-    runs = past_forecasts(_first_weather(warehouse))
-    if not run_dates:
-        history.replace(runs)
-        return history.read()
-
-    is_rerun = F.col("run_date").isin(*run_dates)
-    days = history.touched_by(warehouse.spark.range(1).select(F.explode(F.lit(list(run_dates))).alias("run_date")))
-    rerun = runs.where(is_rerun)
-    history.replace(history.read(days).where(~is_rerun).unionByName(rerun) if history.version else rerun, days)
-    return history.read()
+def backfill_forecasts(warehouse: Warehouse, dates: Collection[date] = ()) -> DataFrame:
+    """Rebuild the daily forecasts that later runs overwrote: those of some ``dates``, or else all of them."""
+    return warehouse.publish_dates(FORECAST_HISTORY, past_forecasts(_first_weather(warehouse)), "run_date", dates)
 
 
 def county_forecast_job(spark: SparkSession, inputs: Inputs) -> DataFrame:

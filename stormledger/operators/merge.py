@@ -17,7 +17,7 @@ from stormledger.operators.latest import latest
 def matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """One row per key on both sides, with ``is_ambiguous``: whether the source has it more than once."""
     sent = source.groupBy(key).agg((F.count("*") > 1).alias("is_ambiguous"))
-    return lookup(target.select(key), sent, [key], "inner").distinct()
+    return sent.join(target.select(key).distinct(), key)
 
 
 def split_source(source: DataFrame, matched: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:

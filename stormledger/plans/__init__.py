@@ -1,5 +1,6 @@
-"""What is computed, as lazy DataFrame plans grouped by subject.
+"""What is computed, as DataFrame plans grouped by subject.
 
 Each module has functions from DataFrames to a DataFrame, which the jobs and streams share, and reports:
-functions of ``(spark, inputs)`` that apply them to the input tables.
+functions of ``(spark, inputs)`` that apply them to the input tables. They change no table; a few write an
+intermediate result to scratch space.
 """

@@ -12,7 +12,7 @@ WITH readings AS {{readings}}, hours AS (
            last_value(point IGNORE NULLS) OVER (series ORDER BY observed_at DESC) AS b
     FROM known WINDOW series AS (PARTITION BY latitude, longitude, measure)
 ), filled AS (
-    SELECT *, coalesce(present, a.v + (b.v - a.v) * (epoch(observed_at) - a.t) / (b.t - a.t)) AS value FROM anchored
+    SELECT *, coalesce(present, a.v + (b.v - a.v) * ((epoch(observed_at) - a.t) / (b.t - a.t))) AS value FROM anchored
 )
 SELECT latitude, longitude, observed_at, unnest({{measure_columns}}),
        count(reading_id) > 0 AS has_reading, (count(value) - count(present))::INT AS filled_values

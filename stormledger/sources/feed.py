@@ -4,6 +4,8 @@ The declared schema keeps each attribute as a variant. That preserves what a typ
 an attribute was absent or null, and whether it was sent as a number or as text.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -28,6 +30,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_ESCAPED_LETTER = r"\\u00[4-7]"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
@@ -73,8 +76,13 @@ def _any_spelling(key: str) -> str:
 
 def body_with_text_quoted() -> str:
     """SQL for the body with quotes around numbers sent for text attributes, so that ``12.70`` stays as written."""
-    keys = "|".join(_any_spelling(name) for name, kind in FEED_ATTRIBUTES.items() if kind == "string")
-    return rf"""regexp_replace(body, r'("(?:{keys})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')"""
+    names = [name for name, kind in FEED_ATTRIBUTES.items() if kind == "string"]
+
+    def quoted(keys: Iterable[str]) -> str:
+        return rf"""regexp_replace(body, r'("(?:{"|".join(keys)})"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')"""
+
+    # Allowing for escapes more than doubles the time, so only bodies that have an escaped letter pay for it.
+    return f"IF(body RLIKE r'{_ESCAPED_LETTER}', {quoted(map(_any_spelling, names))}, {quoted(names)})"
 
 
 def is_sent(attribute: str) -> str:

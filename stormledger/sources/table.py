@@ -6,6 +6,7 @@ folders that make up the table. A job that fails before that file appears leaves
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,8 @@ _WHOLE = "whole"
 # Some partitions of a table, or None for the whole table.
 Partitions = Collection[int] | None
 
+logger = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Names one delivery of a source, so that a table can tell a retry from new rows."""
@@ -113,6 +116,7 @@ class Table:
             split = self._partition is not None and input_bytes(rows) >= self._split_bytes
         written, count = self._write(rows, split)
         self._publish(rows.schema, kept, written, batch)
+        logger.info("wrote %d rows for version %d of %s", count, self.version, self.path)
         return count
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> tuple[DataFrame, int]:
@@ -124,6 +128,7 @@ class Table:
             kept, _ = self._write(self._initial(), split=False)
         written, count = self._write(rows, self._is_split())
         self._publish(rows.schema, kept, written, batch)
+        logger.info("added %d rows in version %d of %s", count, self.version, self.path)
         return self._read_folders(written), count
 
     def upsert(

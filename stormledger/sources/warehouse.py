@@ -1,9 +1,11 @@
 """The folder of tables that the jobs maintain, and the inputs that feed it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stormledger.functions.clock import to_day
 from stormledger.functions.outages import objectid_block
@@ -47,6 +49,17 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def publish_dates(self, name: str, rows: DataFrame, column: str, dates: Collection[date] = ()) -> DataFrame:
+        """Replace some dates of a table, or without ``dates`` all of it, with those of ``rows``; returns the table."""
+        table = self.table(name, to_day(column), initial=lambda: rows.limit(0))
+        if dates:
+            days = {(day - date(1970, 1, 1)).days for day in dates}
+            is_replaced = F.col(column).isin(*dates)
+            table.replace(rows.where(is_replaced).unionByName(table.read(days).where(~is_replaced)), days)
+        else:
+            table.replace(rows)
+        return table.read()
+
     def outages(self) -> Table:
         """The stored outages. They start as the ``outage_data`` input, or empty without one."""
         no_origin = f"CAST(NULL AS {ORIGIN_TYPE}) AS {ORIGIN}"

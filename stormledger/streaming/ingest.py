@@ -11,7 +11,7 @@ from stormledger.plans.polls.cleaning import COLUMN_OF_ATTRIBUTE, cleaned_attrib
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, read_stream
+from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, load_each_batch, read_stream
 
 LATEST_OUTAGES = "latest_outages"
 
@@ -25,7 +25,7 @@ def start_ingest(warehouse: Warehouse, pace: Pace = DRAIN, responses: DataFrame
     Stored rows remember the feature that wrote them, so a late or replayed batch undoes nothing.
     """
     responses = read_stream(warehouse, "outage_responses", pace) if responses is None else responses
-    return for_each_batch(responses, warehouse, "ingest", pace, lambda target, rows, _: load_responses(target, rows))
+    return load_each_batch(responses, warehouse, "ingest", pace, load_responses)
 
 
 def _newest(states: DataFrame) -> DataFrame:

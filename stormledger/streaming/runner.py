@@ -63,3 +63,10 @@ def for_each_batch(
         apply(warehouse, rows, Batch(name, f"{query_id}:{batch_id}"))
 
     return writer(stream, warehouse, name, pace).foreachBatch(handle).start()
+
+
+def load_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, pace: Pace, load: Callable[[Warehouse, DataFrame], object]
+) -> StreamingQuery:
+    """``for_each_batch`` for a batch job that takes the same rows twice without harm."""
+    return for_each_batch(stream, warehouse, name, pace, lambda target, rows, _: load(target, rows))

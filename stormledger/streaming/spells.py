@@ -44,7 +44,7 @@ def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch) -> No
     """
     keys = features.select(*SIGHTING_KEY)
     counted = warehouse.table(COUNTED_SIGHTINGS, to_hour("polled_at"), initial=lambda: keys.limit(0))
-    known = counted.read(counted.touched_by(keys)).withColumn("is_counted", F.lit(True))
+    known = counted.read(counted.touched_by(keys)).distinct().withColumn("is_counted", F.lit(True))
     polls = (
         sightings(features, "outagestatus")
         .join(known, list(SIGHTING_KEY), "left")
@@ -59,7 +59,7 @@ def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch) -> No
     )
     # The spells go first: if the job stops between the two writes, the replay skips them by its batch.
     warehouse.table(SPELLS, objectid_block()).upsert(polls, unite_spells, batch)
-    counted.upsert(keys, lambda rows: rows.distinct(), batch)
+    counted.upsert(keys, batch=batch)
 
 
 def start_outage_spells(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:

@@ -4,11 +4,12 @@ Streaming aggregations cannot count distinct values exactly. So the features tha
 in a narrow table, and each batch recounts the windows that it touches from there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import HOUR, QUARTER_HOUR, from_seconds, to_hour, to_step
+from stormledger.functions import sql
+from stormledger.functions.clock import QUARTER_HOUR, from_seconds, to_hour, to_step
 from stormledger.functions.outages import is_unplanned, or_unknown
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.scratch import materialize
@@ -22,23 +23,40 @@ LATE_FEATURES = "late_features"
 
 
 def _in_windows(rows: DataFrame) -> DataFrame:
-    """Each row once for each of the four windows that hold its ``polled_at``."""
-    starts = ", ".join(f"(quarter - {back}) * {QUARTER_HOUR}" for back in range(HOUR // QUARTER_HOUR))
+    """Each row once for each of the four windows that hold it, numbered by their first quarter hour."""
     in_quarters = rows.withColumn("quarter", to_step("polled_at", QUARTER_HOUR))
-    return in_quarters.selectExpr(*rows.columns, f"explode(array({starts})) AS start_second")
+    return in_quarters.selectExpr("*", "explode(array(0, 1, 2, 3)) AS back").selectExpr(
+        *rows.columns, "quarter - back AS window"
+    )
+
+
+def _start(window: str = "window") -> Column:
+    return from_seconds(f"({window}) * {QUARTER_HOUR}").alias("window_start")
 
 
 def _count(windowed: DataFrame) -> DataFrame:
-    has_id = F.col("objectid").isNotNull()
+    """The features and the distinct outages of each county and window.
+
+    An outage's windows are gathered as the bits of a few words, which shrinks its many listings to a row
+    or two before the shuffle.
+    """
+    bit = "shiftleft(1L, int(pmod(window, 64)))"
+    outages = (
+        windowed.where("objectid IS NOT NULL")
+        .groupBy("county", "objectid", F.expr("shiftright(window, 6) AS word"))
+        .agg(*sql(f"bit_or({bit}) AS listed", f"bit_or(IF(is_unplanned, {bit}, 0)) AS unplanned"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(listed, bit) = 1")
+        .selectExpr("county", "word * 64 + bit AS window", "0", "1", "bit_get(unplanned, bit)")
+    )
+    counts = ("features", "outages", "unplanned_outages")
+    features = windowed.selectExpr("county", "window", "1", "0", "0")
     return (
-        windowed.groupBy("county", "start_second", "objectid")
-        .agg(F.count("*").alias("features"), F.bool_or("is_unplanned").alias("is_unplanned"))
-        .groupBy("county", from_seconds("start_second").alias("window_start"))
-        .agg(
-            F.sum("features").alias("features"),
-            F.count_if(has_id).alias("outages"),
-            F.count_if(has_id & F.col("is_unplanned")).alias("unplanned_outages"),
-        )
+        features.union(outages)
+        .toDF("county", "window", *counts)
+        .groupBy("county", "window")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .select("county", _start(), *counts)
     )
 
 
@@ -65,11 +83,10 @@ def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> N
         windows.replace(_count(_in_windows(listings.read())), batch=batch)
         return
 
-    touched = materialize(_in_windows(arrived).select("start_second").distinct(), "touched-windows")
-    starts = touched.select(from_seconds("start_second").alias("window_start"))
-    ends = touched.select(from_seconds(f"start_second + {HOUR - 1}"))
-    nearby = listings.read(listings.touched_by(starts.union(ends).toDF("polled_at")))
-    recounted = _count(_in_windows(nearby).join(touched, "start_second", "left_semi"))
+    touched = materialize(_in_windows(arrived).select("window").distinct(), "touched-windows")
+    starts, last_quarters = touched.select(_start()), touched.select(_start("window + 3"))
+    nearby = listings.read(listings.touched_by(starts.union(last_quarters).toDF("polled_at")))
+    recounted = _count(_in_windows(nearby).join(touched, "window", "left_semi"))
     hours = windows.touched_by(starts)
     windows.replace(recounted.unionByName(windows.read(hours).join(starts, "window_start", "left_anti")), hours, batch)
 

@@ -27,6 +27,11 @@ def defined(name: str, folder: str) -> pa.Table:
     return run_sql(definition(name), folder)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as text; once the rows were fetched, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, with NaN as the text ``nan`` so that it equals itself."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

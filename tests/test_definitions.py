@@ -1,11 +1,13 @@
 """Every query that has a SQL definition returns what that definition says."""
 
+import re
+
 import pytest
 
 from stormledger.catalog import QUERIES
 from stormledger.definitions import has_definition
 from stormledger.schemas import INPUT_TABLES
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, executed_plan
 from tests.rows import land
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -28,7 +30,9 @@ ON_EMPTY_INPUTS = [
 def test_awkward_tables(spark, awkward, name):
     expected = defined(name, awkward)
     assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, awkward), expected)
+    result = QUERIES[name](spark, awkward)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
 
 
 @pytest.mark.parametrize("name", ["outage_ingest_job", "warehouse_model_build", "county_forecast_job"])

@@ -18,17 +18,13 @@ from stormledger.operators.latest import latest
 from stormledger.operators.proximity import recent_neighbours
 from stormledger.operators.running import exact_median
 from stormledger.operators.series import explode_range
-from tests.comparing import assert_rows, tuples
+from tests.comparing import assert_rows, executed_plan, tuples
 
 
 def frame(spark, rows: list[tuple], names: str) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(names.split(), map(list, zip(*rows))))))
 
 
-def executed_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     configure(
         {

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stormledger.functions.risk import RULES
+from stormledger.jobs.archives import OUTLOOKS, READINGS, VERSIONS
 from stormledger.jobs.ingest import stored_outages
-from stormledger.streaming import alerts, forecast, ingest, join, spells, windows
+from stormledger.streaming import alerts, archives, forecast, ingest, join, spells, windows
 from stormledger.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_rows, assert_same_rows, defined
@@ -21,6 +22,7 @@ ARRIVAL_TIMES = {
     "outage_data": "start_time",
     "weather_data": "enriched_at",
     "weather_hourly": "fetched_at",
+    "weather_outlooks": "issued_at",
 }
 
 
@@ -55,6 +57,9 @@ def test_ingest_with_responses_arriving_newest_first(warehouse, inputs, awkward,
         (ingest.start_latest_outages, ["outage_features"], ingest.LATEST_OUTAGES, "stream_latest_outages"),
         (windows.start_county_windows, ["outage_features"], windows.COUNTY_WINDOWS, "stream_county_windows"),
         (spells.start_outage_spells, ["outage_features"], spells.SPELLS, "stream_outage_sessions"),
+        (archives.start_weather_load, ["weather_hourly"], READINGS, "weather_hourly_load"),
+        (archives.start_outlook_load, ["weather_outlooks"], OUTLOOKS, "weather_outlook_load"),
+        (archives.start_version_history, ["outage_features"], VERSIONS, "outage_version_history"),
     ],
 )
 def test_a_failure_at_a_batchs_last_write_loses_and_doubles_nothing(
