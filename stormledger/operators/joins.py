@@ -56,13 +56,16 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = T
 
 
 def hot_keys(left: DataFrame, right: DataFrame, key: str, pairs: int, tile_rows: int) -> DataFrame | None:
-    """The keys that would make more than so many ``pairs``, with the tiles they need; None if there are none."""
+    """The keys that would make more than so many ``pairs``, with the tiles they need; None if there are none.
+
+    A key with that many right rows is hot even without a left row, as a left join cannot split its right side.
+    """
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     hot = (
         sides.where(f"{key} IS NOT NULL")
         .groupBy(key)
         .agg(*sql("count_if(is_left) AS left_rows", "count_if(NOT is_left) AS right_rows"))
-        .where(f"double(left_rows) * right_rows > {pairs}")
+        .where(f"greatest(left_rows, 1D) * right_rows > {pairs}")
         .selectExpr(key, *(f"ceil({side}_rows / {tile_rows}) AS {side}_tiles" for side in ("left", "right")))
     )
     hot, count = materialize_counted(hot, "hot-keys")
@@ -80,7 +83,8 @@ def _deal(rows: DataFrame, hot: DataFrame, key: str, side: str, other: str) -> D
     Copies of a row are numbered so that they scatter too. Unlike a random salt, the tile is the same
     when a lost task is run again.
     """
-    distinct = rows.join(hot, key).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
+    paired = hot.where(f"{other}_tiles > 0")
+    distinct = rows.join(paired, key).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
     numbered = explode_range(distinct, "copy", "1", "count", shared=True)
     dealt = numbered.select(
         *rows.columns,

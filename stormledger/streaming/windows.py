@@ -47,26 +47,25 @@ def _count(windowed: DataFrame) -> DataFrame:
         .agg(*sql(f"bit_or({bit}) AS listed", f"bit_or(IF(is_unplanned, {bit}, 0)) AS unplanned"))
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("bit_get(listed, bit) = 1")
-        .selectExpr("county", "word * 64 + bit AS window", "0", "1", "bit_get(unplanned, bit)")
+        .selectExpr("county", "word * 64 + bit AS window", "bit_get(unplanned, bit) = 1 AS outage_is_unplanned")
     )
-    counts = ("features", "outages", "unplanned_outages")
-    features = windowed.selectExpr("county", "window", "1", "0", "0")
+    counts = {
+        "features": "count_if(outage_is_unplanned IS NULL)",
+        "outages": "count(outage_is_unplanned)",
+        "unplanned_outages": "count_if(outage_is_unplanned)",
+    }
     return (
-        features.union(outages)
-        .toDF("county", "window", *counts)
+        outages.unionByName(windowed.select("county", "window"), allowMissingColumns=True)
         .groupBy("county", "window")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
         .select("county", _start(), *counts)
     )
 
 
-def _once(features: DataFrame) -> DataFrame:
-    return features.distinct()
-
-
 def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> None:
     """Set a batch's too-late features aside, keep the others, and recount the windows that they fall in."""
-    warehouse.table(LATE_FEATURES, to_hour("landed_at")).upsert(features.where(~landed_in_time()), _once, batch)
+    too_late = features.where(~landed_in_time())
+    warehouse.table(LATE_FEATURES, to_hour("landed_at")).upsert(too_late, DataFrame.distinct, batch)
 
     arrived = features.where(landed_in_time()).select(
         "feature_id",
@@ -76,7 +75,7 @@ def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> N
         is_unplanned("outagetype").alias("is_unplanned"),
     )
     listings = warehouse.table(LISTINGS, to_hour("polled_at"))
-    listings.upsert(arrived, _once, batch)
+    listings.upsert(arrived, DataFrame.distinct, batch)
 
     windows = warehouse.table(COUNTY_WINDOWS, to_hour("window_start"))
     if not windows.version:

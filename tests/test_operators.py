@@ -52,7 +52,7 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 
 def test_a_tiled_join_makes_every_pair_once(spark):
     left = [("hot", 0)] * 9 + [("hot", number) for number in range(5)] + [("cold", 1), ("alone", 2), (None, 3)]
-    right = [("hot", 0)] * 4 + [("hot", None)] * 3 + [("cold", 5), ("cold", 6), ("orphan", 7), (None, 8)]
+    right = [("hot", 0)] * 4 + [("hot", None)] * 3 + [("cold", 5), ("cold", 6), (None, 8)] + [("orphan", 7)] * 12
     expected = [
         (key, a, b) for key, a in left for b in [b for other, b in right if key is not None and other == key] or [None]
     ]
