@@ -31,6 +31,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side as large. Spark guesses sizes from compressed files, which flatters regular series."""
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``. Either side may have hot keys."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.clock import HOUR, day_of_hour, from_hour, to_hour, to_seconds
 from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, great_circle_metres, to_grid
 from stormledger.functions.numbers import WITHOUT_NAN, is_finite
-from stormledger.operators.joins import lookup, matching, not_matching
+from stormledger.operators.joins import lookup, matching, never_broadcast, not_matching
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
@@ -52,7 +52,7 @@ def _readings_between(probes: DataFrame, readings: DataFrame, point: tuple[str,
     days = F.sequence(day_of_hour("first_hour"), day_of_hour("last_hour"))
     paired = lookup(
         probes.withColumn("day", F.explode(days)),
-        readings.withColumn("day", day_of_hour("hour")),
+        never_broadcast(readings).withColumn("day", day_of_hour("hour")),
         [*point, "day"],
         "inner",
     )
@@ -134,7 +134,7 @@ def nearest_weather(outages: DataFrame, readings: DataFrame) -> DataFrame:
     limit = F.lit(NEAREST_WITHIN_METRES)
     at_own_point = starts.withColumns({"grid_y": to_grid("latitude"), "meridian": to_grid("longitude")})
     reach = at_own_point.select(*_START, F.least(_metres_to_grid_point(), limit).alias("radius"))
-    # The filter is always true. It makes both uses need the same columns, so Spark computes them once.
+    # With this filter both uses below need the same columns, so Spark reuses one shuffle for them.
     close = _best_within(reach, complete).where("best IS NOT NULL")
     further = _best_within(starts.join(close, list(_START), "left_anti").withColumn("radius", limit), complete)
     return lookup(outages, close.union(further), _START).select(
