@@ -12,7 +12,7 @@ from stormledger.functions.clock import seconds_between
 from stormledger.functions.outages import PLANNED, UNKNOWN, is_unplanned, stored_customers
 from stormledger.learning.common import HOLD_OUT_FROM, SEED, midnight, with_features
 from stormledger.learning.store import save_model, saved_model
-from stormledger.operators.joins import lookup, never_broadcast
+from stormledger.operators.joins import always_shuffled, lookup
 from stormledger.operators.series import spread
 from stormledger.plans.weather.readings import POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
@@ -45,7 +45,7 @@ def with_clues(outages: DataFrame, hourly: DataFrame) -> DataFrame:
         seconds_between("start_time", "end_time").alias("expected_seconds"),
         (F.upper(F.trim("outage_type")) == PLANNED.upper()).alias("looks_planned"),
     )
-    readings = never_broadcast(current_readings(hourly))
+    readings = always_shuffled(current_readings(hourly))
     return lookup(placed, readings, POINT_HOUR).select("objectid", "start_time", "known_cause", *_CLUES)
 
 

@@ -1,8 +1,10 @@
 """The six measures taken together: their weights in the odds of an outage, and the regimes they form."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions import sql
@@ -22,8 +24,12 @@ REGIME_CENTRES = "weather_regime_centres"
 # The loss is the mean log loss plus this times the sum of the squared measure weights.
 WEIGHT_PENALTY = 0.005
 
+_AXES = [f"standard_{name}" for name in MEASURES]
 _CELLS_PER_DEVIATION = 2
 
+# The regimes are settled when a step moves no more than this share of the readings.
+_SETTLED_SHARE = 0.015
+
 
 def factor_weights(labelled: DataFrame) -> DataFrame:
     """The intercept and standardised weights of a penalised logistic model; null unless both labels occur."""
@@ -44,31 +50,38 @@ def factor_weights(labelled: DataFrame) -> DataFrame:
     return one_row(labelled.sparkSession).select(F.inline(F.array(*terms)), F.expr(f"{rows}L AS training_rows"))
 
 
+def _nearest(centres: Iterable[Sequence[float]]) -> Column:
+    """The position of the centre that is nearest to a row's standardised measures."""
+    squares = ([f"pow({axis} - {float(at)}D, 2)" for axis, at in zip(_AXES, centre)] for centre in centres)
+    options = (f"struct({' + '.join(terms)} AS distance, {number} AS regime)" for number, terms in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(options)})).regime")
+
+
 def with_regimes(readings: DataFrame) -> DataFrame:
     """The readings that have all six measures, each with its ``regime``: its nearest k-means centre.
 
-    The centres are fitted to the weighted means of small cells of the standardised measures. Every
-    reading counts, but the iterations don't grow with the archive.
+    The centres are first fitted to the weighted means of small cells of the standardised measures, whose
+    number doesn't grow with the archive. Steps over all readings follow until hardly any changes regime,
+    which is usually so at once.
     """
     complete, rows = materialize_counted(readings.dropna(subset=MEASURES).drop("reading_id"), "complete-readings")
     if not rows:
         return complete.withColumn("regime", F.lit(0))
-    axes = {f"axis_{number}": axis for number, axis in enumerate(Scaling.fit(complete).standardised())}
-    points = complete.withColumns(axes)
-    cells, _ = for_iteration(
-        points.groupBy(*(F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION}) AS cell_{axis}") for axis in axes)).agg(
-            *sql("count(*) AS readings", *(f"avg({axis}) AS {axis}" for axis in axes))
-        ),
-        "weather-cells",
-    )
-    k_means = KMeans(k=REGIMES, weightCol="readings", seed=SEED, maxIter=100, tol=0.02)
-    centres = k_means.fit(with_features(cells, sql(*axes))).clusterCenters()
-
-    squares = ([f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, centre.tolist())] for centre in centres)
-    distances = ", ".join(" + ".join(terms) for terms in squares)
-    return points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        *complete.columns, "int(array_position(distances, array_min(distances)) - 1) AS regime"
-    )
+    points = complete.withColumns(dict(zip(_AXES, Scaling.fit(complete).standardised())))
+    means = sql(*(f"avg({axis}) AS {axis}" for axis in _AXES))
+
+    cell = (F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION}) AS cell_{axis}") for axis in _AXES)
+    cells, _ = for_iteration(points.groupBy(*cell).agg(F.count("*").alias("readings"), *means), "weather-cells")
+    # The block solver fails when there are fewer kinds of weather than regimes.
+    k_means = KMeans(k=REGIMES, weightCol="readings", solver="row", seed=SEED, maxIter=100, tol=0.02)
+    regime, before = _nearest(k_means.fit(with_features(cells, sql(*_AXES))).clusterCenters()), F.lit(-1)
+
+    while True:
+        assigned = points.withColumn("regime", regime)
+        regimes = sorted(assigned.groupBy("regime").agg(F.count_if(F.col("regime") != before), *means).collect())
+        if sum(moved for _, moved, *_ in regimes) <= _SETTLED_SHARE * rows:
+            return assigned.drop(*_AXES)
+        regime, before = _nearest(centre for _, _, *centre in regimes), regime
 
 
 def cluster_weather(warehouse: Warehouse) -> DataFrame:

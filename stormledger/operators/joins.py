@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
+def always_shuffled(rows: DataFrame) -> DataFrame:
     """Mark a side as large. Spark guesses sizes from compressed files, which flatters regular series."""
     return rows.hint("merge")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stormledger.functions.clock import HOUR, seconds_between
 from stormledger.functions.measures import each_measure, row_per_measure
-from stormledger.operators.joins import lookup, never_broadcast
+from stormledger.operators.joins import always_shuffled, lookup
 from stormledger.operators.series import carried_forward, pair_ahead
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
 from stormledger.plans.weather.outlooks import outlook_entries
@@ -57,7 +57,7 @@ def compare_outlooks(entries: DataFrame, readings: DataFrame) -> DataFrame:
         .select(*POINT_HOUR, F.struct(*MEASURES).alias("persistence"))
     )
     valid = lookup(forecasts, persistence, POINT_HOUR).withColumn("hour", F.col("hour") + F.col("lead_hours"))
-    actuals = never_broadcast(readings).select(*POINT_HOUR, F.struct(*MEASURES).alias("actual"))
+    actuals = always_shuffled(readings).select(*POINT_HOUR, F.struct(*MEASURES).alias("actual"))
     scored = lookup(valid, actuals, POINT_HOUR, "inner")
 
     methods = ("outlook", "persistence")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.clock import HOUR, day_of_hour, from_hour, to_hour, to_seconds
 from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, great_circle_metres, to_grid
 from stormledger.functions.numbers import WITHOUT_NAN, is_finite
-from stormledger.operators.joins import lookup, matching, never_broadcast, not_matching
+from stormledger.operators.joins import always_shuffled, lookup, matching, not_matching
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
@@ -52,7 +52,7 @@ def _readings_between(probes: DataFrame, readings: DataFrame, point: tuple[str,
     days = F.sequence(day_of_hour("first_hour"), day_of_hour("last_hour"))
     paired = lookup(
         probes.withColumn("day", F.explode(days)),
-        never_broadcast(readings).withColumn("day", day_of_hour("hour")),
+        always_shuffled(readings).withColumn("day", day_of_hour("hour")),
         [*point, "day"],
         "inner",
     )

@@ -80,6 +80,14 @@ def test_regimes_are_tight_and_their_centres_are_written(history):
     assert np.allclose(tuples(written), clustered.groupby("regime")[list(MEASURES)].mean())
 
 
+def test_fewer_kinds_of_weather_than_regimes(spark, inputs):
+    hourly = [reading(1), reading(2, 1), reading(3, 2, windspeed_kph=60.0), reading(4, 3, precip_mm=None)]
+    land(inputs, weather_hourly=hourly, outage_data=[outage()])
+    calm, still_calm, windy = sorted(tuples(weather_factors.weather_regime_clusters(spark, inputs)))
+    assert calm[3] == still_calm[3] != windy[3]
+    assert (calm[4], still_calm[4], windy[4]) == (1, 0, 0)
+
+
 def test_the_learned_weather_forecast_beats_persistence(history):
     tested = weather_forecast.train_weather_forecast(history).toArrow()
     cases = f"""WITH series AS ({definition("reading_values")})
