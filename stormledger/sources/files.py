@@ -5,7 +5,7 @@ They go through Hadoop's file system classes, so they work wherever Spark itself
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Files:
@@ -24,6 +24,10 @@ class Files:
         """Whether a single file is there."""
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of whatever matches a glob."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -62,9 +66,3 @@ class Files:
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` are computed from, as the optimizer knows it; huge where it doesn't."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(position).stats().sizeInBytes()) for position in range(leaves.size()))

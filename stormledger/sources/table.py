@@ -8,25 +8,26 @@ folders that make up the table. A job that fails before that file appears leaves
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormledger.sources.files import Files, input_bytes
+from stormledger.sources.files import Files
 from stormledger.sources.scratch import write_counted
 
-# A table written from less input than this stays in one piece; partitions would only make small files.
+# A table stays in one piece until it has grown to this size. Its next write cuts it into parts of about this
+# size, each of one or more partitions, and later writes leave the parts that they don't touch alone.
 SPLIT_BYTES = 256 << 20
 
 # Partition values wrap around at this number, which bounds every list of partitions.
 MAX_PARTITIONS = 1 << 14
 
 _PART = "part"
-_WHOLE = "whole"
 
 # Some partitions of a table, or None for the whole table.
 Partitions = Collection[int] | None
@@ -43,22 +44,26 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
+    """One version of a table. A part holds ``stride`` consecutive partition values; 0 means one part for all."""
+
     version: int = 0
     schema: dict | None = None
+    stride: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batches: dict[str, int | str] = field(default_factory=dict)
 
-
-def _keys(partitions: Collection[int]) -> set[str]:
-    return {str(part % MAX_PARTITIONS) for part in partitions}
+    def parts_holding(self, partitions: Partitions) -> set[str]:
+        if partitions is None or not self.stride:
+            return set(self.folders)
+        return {str(value % MAX_PARTITIONS // self.stride) for value in partitions} & set(self.folders)
 
 
 class Table:
     """A written table, as of the moment it was opened plus the writes made through this object.
 
-    ``partition`` is a whole-number expression that splits a large table into parts that can be replaced
-    on their own. ``initial`` gives the table's rows until its first write. If another job publishes in
-    between, a write raises ``FileExistsError`` instead of undoing that job's work.
+    ``partition`` is a whole-number expression, such as a day, by which rows can be read and replaced.
+    ``initial`` gives the table's rows until its first write. If another job publishes in between, a write
+    raises ``FileExistsError`` instead of undoing that job's work.
     """
 
     def __init__(
@@ -88,48 +93,43 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes don't change the returned frame."""
-        if partitions is not None:
-            if self._is_split():
-                return self._read_folders({key: self._commit.folders.get(key, []) for key in _keys(partitions)})
-            return self.read().where(self._is_in(partitions))
         if self.version:
-            return self._read_folders(self._commit.folders)
-        if self._initial is None:
+            rows = self._read_parts(self._commit.parts_holding(partitions))
+        elif self._initial:
+            rows = self._initial()
+        else:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._initial()
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def touched_by(self, rows: DataFrame) -> Partitions:
         """The partitions that must be rewritten to take in ``rows``: all, unless the table is split."""
-        return [part for (part,) in rows.select(self._part()).distinct().collect()] if self._is_split() else None
+        return [value for (value,) in rows.select(self._value()).distinct().collect()] if self._commit.stride else None
 
     def replace(self, rows: DataFrame, partitions: Partitions = None, batch: Batch | None = None) -> int:
         """Publish ``rows`` in place of the whole table or of some partitions; returns the rows written."""
         if self.holds(batch) or (partitions is not None and not partitions):
             return 0
-        if partitions and self._is_split():
-            kept = {key: self._commit.folders[key] for key in self._commit.folders.keys() - _keys(partitions)}
-            split = True
-        else:
-            if partitions and self.version:
-                rows = rows.unionByName(self.read().where(~self._is_in(partitions)))
-            kept = {}
-            split = self._partition is not None and input_bytes(rows) >= self._split_bytes
-        written, count = self._write(rows, split)
-        self._publish(rows.schema, kept, written, batch)
+        rewritten = self._commit.parts_holding(partitions)
+        if partitions and rewritten and self._commit.stride != 1:
+            rows = rows.unionByName(self._read_parts(rewritten).where(~self._is_in(partitions)))
+        kept = {part: folders for part, folders in self._commit.folders.items() if part not in rewritten}
+        stride = self._commit.stride or self._stride_for_size()
+        written, count = self._write(rows, stride)
+        self._publish(rows.schema, stride, kept, written, batch)
         logger.info("wrote %d rows for version %d of %s", count, self.version, self.path)
         return count
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> tuple[DataFrame, int]:
         """Add ``rows`` without rewriting the others; returns the rows that were added and their number."""
         if self.holds(batch):
-            return self._read_folders({}), 0
-        kept = self._commit.folders
-        if not self.version and self._initial is not None:
-            kept, _ = self._write(self._initial(), split=False)
-        written, count = self._write(rows, self._is_split())
-        self._publish(rows.schema, kept, written, batch)
+            return self._read_folders([]), 0
+        kept, stride = self._commit.folders, self._commit.stride
+        if not self.version and self._initial:
+            kept, _ = self._write(self._initial(), stride)
+        written, count = self._write(rows, stride)
+        self._publish(rows.schema, stride, kept, written, batch)
         logger.info("added %d rows in version %d of %s", count, self.version, self.path)
-        return self._read_folders(written), count
+        return self._read_folders(chain(*written.values())), count
 
     def upsert(
         self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None, batch: Batch | None = None
@@ -143,42 +143,55 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that this version doesn't use. They can go once no reader or writer is at work on them."""
-        used = {name.split("/")[0] for names in self._commit.folders.values() for name in names}
-        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data/*") if name not in used]
+        used = {folder.split("/")[0] for folder in chain(*self._commit.folders.values())}
+        return [self._locate(name) for name in self._files.names(self._locate("*")) if name not in used]
 
-    def _is_split(self) -> bool:
-        return bool(self._commit.folders) and _WHOLE not in self._commit.folders
+    def _locate(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
-    def _part(self) -> Column:
+    def _value(self) -> Column:
         return F.pmod(F.coalesce(self._partition, F.lit(-1)), F.lit(MAX_PARTITIONS))
 
     def _is_in(self, partitions: Collection[int]) -> Column:
-        return self._part().isin(*map(int, _keys(partitions)))
+        return self._value().isin(*(value % MAX_PARTITIONS for value in partitions))
+
+    def _stride_for_size(self) -> int:
+        """How many partition values make a part of ``split_bytes``; 0 while the whole table is smaller."""
+        if self._partition is None:
+            return 0
+        size = sum(self._files.size(self._locate(folder)) for folder in chain(*self._commit.folders.values()))
+        if size < self._split_bytes:
+            return 0
+        values = self.read().select(self._value()).distinct().count() if size else 0
+        return max(1, values * self._split_bytes // max(size, 1))
 
     def _last_commit(self) -> _Commit:
         name = self._files.last_name(f"{self.path}/commits/*.json")
         return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}"))) if name else _Commit()
 
-    def _read_folders(self, folders: dict) -> DataFrame:
-        paths = (f"{self.path}/data/{name}" for names in folders.values() for name in names)
-        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*paths)
+    def _read_parts(self, parts: set[str]) -> DataFrame:
+        return self._read_folders(folder for part in sorted(parts) for folder in self._commit.folders[part])
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*map(self._locate, folders))
 
-    def _write(self, rows: DataFrame, split: bool) -> tuple[dict[str, list[str]], int]:
+    def _write(self, rows: DataFrame, stride: int) -> tuple[dict[str, list[str]], int]:
         name = uuid.uuid4().hex
-        path = f"{self.path}/data/{name}"
-        if not split:
-            count = write_counted(rows, path)
-            return ({_WHOLE: [name]} if count else {}), count
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        count = write_counted(rows.withColumn(_PART, self._part()).hint("rebalance", _PART), path, _PART)
-        leaves = self._files.names(f"{path}/{_PART}=*")
+        if not stride:
+            count = write_counted(rows, self._locate(name))
+            return ({"0": [name]} if count else {}), count
+        # Rebalancing gathers small parts into few files and splits a hot one over many tasks.
+        in_parts = rows.withColumn(_PART, F.floor(self._value() / stride)).hint("rebalance", _PART)
+        count = write_counted(in_parts, self._locate(name), _PART)
+        leaves = self._files.names(self._locate(f"{name}/{_PART}=*"))
         return {leaf.removeprefix(f"{_PART}="): [f"{name}/{leaf}"] for leaf in leaves}, count
 
-    def _publish(self, schema: StructType, kept: dict, written: dict, batch: Batch | None) -> None:
+    def _publish(self, schema: StructType, stride: int, kept: dict, written: dict, batch: Batch | None) -> None:
         commit = _Commit(
             version=self.version + 1,
             schema=schema.jsonValue(),
-            folders={key: kept.get(key, []) + written.get(key, []) for key in kept | written},
+            stride=stride,
+            folders={part: kept.get(part, []) + written.get(part, []) for part in kept | written},
             last_batches=self._commit.last_batches | ({batch.source: batch.id} if batch else {}),
         )
         self._files.create_text(f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))

@@ -1,5 +1,6 @@
 """Written tables change whole or not at all, and scratch space is shared."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -39,16 +40,21 @@ def test_only_touched_partitions_are_rewritten(spark, tens):
     assert ids(tens().read()) == [0, 5, 20, 25]
 
 
-def test_a_table_is_split_once_it_has_grown(spark, tmp_path):
-    table = Table(spark, str(tmp_path), F.expr("id div 5000"), split_bytes=50_000)
-    table.upsert(spark.range(0, 10_000, 1000))
-    table.replace(spark.range(10), partitions=[0])
+def test_a_grown_table_is_split_into_few_parts_of_many_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path), F.expr("id div 10"), split_bytes=20_000)
+    table.upsert(spark.range(0, 20, 5))
+    table.replace(spark.range(3), partitions=[0])
     assert table.touched_by(spark.range(1)) is None
-    assert ids(table.read([0])) == list(range(10))
-    assert ids(table.read([1])) == list(range(5000, 10_000, 1000))
-    table.upsert(spark.range(10_000), DataFrame.distinct)
-    assert table.touched_by(spark.range(1)) == [0]
-    assert table.read().count() == 10_000
+    assert ids(table.read()) == [0, 1, 2, 10, 15]
+
+    table.upsert(spark.range(20_000), DataFrame.distinct)
+    table.upsert(spark.range(20_000, 20_001))
+    assert table.touched_by(spark.range(15, 16)) == [1]
+    assert 1 < len({Path(file).parent for file in table.read().inputFiles()}) < 20
+
+    assert table.replace(spark.range(12, 13), partitions=[1]) < 10_000
+    assert ids(table.read([0, 1])) == [*range(10), 12]
+    assert table.read().count() == 20_001 - 9
 
 
 def test_a_replayed_batch_is_taken_once(spark, tens):
