@@ -13,6 +13,7 @@ FINITE = "IF(abs({0}) < double('inf'), {0}, NULL)"
 
 _PLAIN_COUNT = r"\A[0-9]{1,9}\z"
 _DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+_DECIMAL_PARTS = (r"\A[ +-]*([0-9]*)", r"\.([0-9]*)", r"[eE]([+-]?[0-9]+)")
 
 
 def is_finite(*values: str) -> Column:
@@ -28,13 +29,14 @@ def plain_count(text: str) -> Column:
 def lenient_count(text: str) -> Column:
     """A decimal number with optional sign, fraction, exponent and outer spaces, truncated toward zero.
 
-    Anything else is 0, and so is a number beyond 64 bits. A double only screens the size; the value
-    goes through a decimal, which keeps all 19 digits.
+    Anything else is 0, and so is a number beyond 64 bits. A double only screens the size. The fraction is
+    cut off the digits as text, since any cast would round it.
     """
-    decimal = F.expr(
-        f"""IF({text} RLIKE r'{_DECIMAL}' AND abs(try_cast({text} AS double)) >= 1,
-               try_cast(try_cast({text} AS decimal(38, 19)) AS bigint), NULL)"""
-    )
+    whole, fraction, exponent = (f"regexp_extract({text}, r'{part}')" for part in _DECIMAL_PARTS)
+    places = f"length({whole}) + coalesce(try_cast({exponent} AS int), 0)"
+    digits = f"concat(IF(ltrim({text}) LIKE '-%', '-', ''), rpad(concat({whole}, {fraction}), {places}, '0'))"
+    fits = f"{text} RLIKE r'{_DECIMAL}' AND abs(try_cast({text} AS double)) BETWEEN 1 AND 1e19"
+    decimal = F.expr(f"IF({fits}, try_cast({digits} AS bigint), NULL)")
     return F.coalesce(plain_count(text), decimal, F.lit(0))
 
 

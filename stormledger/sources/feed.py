@@ -4,6 +4,7 @@ The declared schema keeps each attribute as a variant. That preserves what a typ
 an attribute was absent or null, and whether it was sent as a number or as text.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -18,12 +19,14 @@ HTTP_OK = 200
 MAPPED_ATTRIBUTES = "struct<" + ", ".join(f"{name}: variant" for name in FEED_ATTRIBUTES) + ">"
 ALL_ATTRIBUTES = "map<string, variant>"
 
-_OPENING, _CLOSING = '{"documents":[', '],"complete":true}'
+# A key that no body can know, so that no body can close the envelope or imitate its last element.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_OPENING, _CLOSING = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
 _ENVELOPE = """struct<
-    documents: array<struct<
+    {seal}: array<struct<
+        {seal}: boolean,
         error: variant,
         features: array<struct<attributes: {attributes}, geometry: struct<x: variant, y: variant>>>>>,
-    complete: boolean,
     unreadable: string>"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -37,16 +40,18 @@ _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 def read_landed_bodies(reader: DataFrameReader | DataStreamReader, folder: str, feed_id: int = 0) -> DataFrame:
     """A folder with one JSON body per file as responses of one feed; pass ``spark.read`` or ``spark.readStream``.
 
-    A file counts as answered with status 200 at the time it was written, and its path gives its id.
+    A file counts as answered with status 200 at the time it was written, to the millisecond. Its path is
+    kept as ``file``, which orders the files of one moment.
     """
-    landed_at = from_seconds("unix_seconds(_metadata.file_modification_time)")
+    landed_at = from_seconds("unix_millis(_metadata.file_modification_time) * 0.001")
     return reader.text(folder, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("response_id"),
         F.lit(feed_id).cast("bigint").alias("feed_id"),
         landed_at.alias("polled_at"),
         landed_at.alias("landed_at"),
         F.lit(HTTP_OK).alias("http_status"),
         F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("file"),
     )
 
 
@@ -57,13 +62,14 @@ def with_documents(responses: DataFrame, body: str = "body", attributes: str = M
     closes properly when nothing follows it. The variant reader copes with values of any shape but
     refuses repeated keys; those bodies go to ``from_json``, where the last key wins.
     """
-    schema = _ENVELOPE.format(attributes=attributes)
+    schema = _ENVELOPE.format(seal=_SEAL, attributes=attributes)
     wrapped = f"IF(http_status = {HTTP_OK}, concat('{_OPENING}', {body}, '{_CLOSING}'), NULL) AS wrapped"
     envelope = F.coalesce(
         F.try_variant_get(F.try_parse_json("wrapped"), "$", schema),
         F.from_json("wrapped", schema, _STRICT_JSON),
     )
-    document = "IF(complete AND unreadable IS NULL AND size(documents) = 1, get(documents, 0), NULL) AS document"
+    is_sealed = f"unreadable IS NULL AND size({_SEAL}) = 2 AND get({_SEAL}, 1).{_SEAL}"
+    document = f"IF({is_sealed}, get({_SEAL}, 0), NULL) AS document"
     # As a generator, the parse runs once a row; a plain column would be copied into later filters.
     parsed = responses.selectExpr("*", wrapped).select("*", F.inline_outer(F.array(envelope)))
     return parsed.selectExpr(*responses.columns, document)
@@ -111,7 +117,13 @@ def json_type(value: str) -> str:
 
 def _typed(value: str, kind: str) -> str:
     """A variant as text, or as a number that fits ``kind``. Going through JSON keeps quoted numbers out."""
-    return f"CAST({value} AS string)" if kind == "string" else f"try_cast(to_json({value}) AS {kind})"
+    if kind == "string":
+        return f"CAST({value} AS string)"
+    plain = f"try_cast(to_json({value}) AS {kind})"
+    if kind == "double":
+        return plain
+    with_exponent = f"schema_of_variant({value}) = 'DOUBLE' AND try_cast({value} AS double) % 1 = 0"
+    return f"coalesce({plain}, IF({with_exponent}, try_cast({value} AS {kind}), NULL))"
 
 
 def _coordinate(axis: str) -> str:

@@ -18,7 +18,8 @@ def test_numbers_keep_their_spelling_as_text_and_must_fit_as_numbers(spark, inpu
         {"attributes": {"OBJECTID": "2", "ImpactedCustomers" : 1E3, "Cause": "ñ ", "x": "NaN"}},
         {"attributes": {"OBJECTID": 2.5, "ImpactedCustomers": -0, "cause": "other case", "x": 1e999}},
         {"attributes": {"OBJECTID": 9223372036854775808, "ImpactedCustomers": null, "x": true}},
-        7]}"""
+        7, {"attributes": {"OBJECTID": 1e3}}, {"attributes": {"OBJECTID": 1000.0}},
+        {"attributes": {"OBJECTID": 15e-1}}, {"attributes": {"OBJECTID": 1e19}}]}"""
     land(inputs, outage_responses=[response(1, body)])
     assert_rows(
         feature_extract(spark, inputs).select("feature_index", "objectid", "impactedcustomers", "cause", "x"),
@@ -28,6 +29,10 @@ def test_numbers_keep_their_spelling_as_text_and_must_fit_as_numbers(spark, inpu
             (2, None, "-0", None, None),
             (3, None, None, None, None),
             (4, None, None, None, None),
+            (5, 1000, None, None, None),
+            (6, 1000, None, None, None),
+            (7, None, None, None, None),
+            (8, None, None, None, None),
         ],
     )
 
@@ -55,6 +60,7 @@ def test_only_one_strict_json_object_is_well_formed(spark, inputs):
     }
     broken = [good + good, f"{good},{good}", good + "}", good + "]}", good[:-1], good.replace('"', "'"), "null", "3"]
     broken += [good.replace("null", "NaN"), good.replace("10", "010"), good.replace("}]", "},]")]
+    broken += [good + '],"x":[1', good + '],"complete":true} junk', good + '],"documents":[' + good, good + ",{}]}"]
     verdicts |= dict.fromkeys(broken, "malformed")
     land(inputs, outage_responses=[response(number, body) for number, body in enumerate(verdicts)])
     assert_rows(response_audit(spark, inputs).select("response_id", "verdict"), list(enumerate(verdicts.values())))

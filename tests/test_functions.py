@@ -22,6 +22,8 @@ def evaluate(spark, expression, **columns) -> list:
 def test_lenient_count_truncates_decimals_and_zeroes_the_rest(spark):
     counts = {"12": 12, "12.7": 12, "-3.9": -3, " 45 ": 45, "+7": 7, "1e3": 1000, "15E-1": 1, ".9": 0, "5.": 5}
     counts |= {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "9007199254740993.5": 9007199254740993}
+    nines = "9" * 24
+    counts |= {f"12.{nines}": 12, f"0.{nines}": 0, f"-12{nines}e-24": -12, "0.00012e+5": 12, "0" * 30 + "7.5": 7}
     unreadable = [None, "", ".", "n/a", "inf", "NaN", "1,204", "12d", "1_000", "0x10", "7\n", "\t7", "٣", "1e", "- 1"]
     counts |= dict.fromkeys([*unreadable, str(2**63), "1e19", "1e400", "1e-999999999", "1e999999999999"], 0)
     assert evaluate(spark, lenient_count("text"), text=list(counts)) == list(counts.values())
