@@ -1,22 +1,18 @@
 """Suggesting a cause for outages stored without one, so that the weather's true toll can be counted."""
 
-import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import seconds_between
 from stormledger.functions.outages import PLANNED, UNKNOWN, is_unplanned, stored_customers
-from stormledger.learning.common import HOLD_OUT_FROM, SEED, midnight, with_features
+from stormledger.learning.common import HOLD_OUT_FROM, midnight
 from stormledger.learning.store import save_model, saved_model
 from stormledger.operators.joins import always_shuffled, lookup
-from stormledger.operators.series import spread
 from stormledger.plans.weather.readings import POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
-from stormledger.sources.files import Files
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.scratch import materialize
 from stormledger.sources.warehouse import Warehouse
@@ -24,13 +20,20 @@ from stormledger.sources.warehouse import Warehouse
 MODEL = "outage_cause"
 PREDICTIONS = "suggested_causes"
 
-# Causes are free text with a long tail of one-offs. The model chooses among the commonest.
-SUGGESTED_CAUSES = 50
-
 _CLUES = (*MEASURES, "customers", "expected_seconds", "looks_planned")
 
-# A tree can split off this value, which no clue really takes.
-_MISSING = -1e9
+# The whole part of each is a clue's band. A missing value is a band of its own.
+_SCALES = {
+    "temperature": "temperature_c / 5",
+    "wind": "windspeed_kph / 10",
+    "rain": "asinh(4 * precip_mm)",
+    "size": "asinh(customers)",
+    "duration": "asinh(expected_seconds / 1800)",
+    "planned": "int(looks_planned)",
+}
+_EVERY_OUTAGE = "any"
+# Added to every count, so that one unseen band doesn't rule a cause out.
+_SMOOTHING = 0.1
 
 
 def with_clues(outages: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -49,58 +52,68 @@ def with_clues(outages: DataFrame, hourly: DataFrame) -> DataFrame:
     return lookup(placed, readings, POINT_HOUR).select("objectid", "start_time", "known_cause", *_CLUES)
 
 
-def _with_features(clues: DataFrame) -> DataFrame:
-    return with_features(clues, [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in _CLUES])
+def _profile() -> Column:
+    """All of an outage's bands, such as ``wind:3``, joined by commas."""
+    bands = (f"concat_ws(':', '{name}', try_cast(floor({scale}) AS int))" for name, scale in _SCALES.items())
+    return F.expr(f"concat_ws(',', {', '.join(bands)}) AS profile")
+
+
+def _with_traits(rows: DataFrame) -> DataFrame:
+    """Each row once per ``trait``: each of its bands, its whole ``profile``, and being an outage at all."""
+    traits = F.concat(F.split("profile", ","), F.array("profile", F.lit(_EVERY_OUTAGE)))
+    return rows.withColumn("trait", F.explode(traits))
 
 
 @dataclass(frozen=True)
 class CauseModel:
-    """A decision tree whose classes are positions in ``causes``. Without known causes there is no tree."""
+    """Naive Bayes over a table that counts the ``outages`` of every ``trait`` and ``cause``.
+
+    Causes are free text with a long tail, and all of them are learned. The table stays a DataFrame, and an
+    outage is scored only for the causes that lead among one of its traits, never for all causes.
+    """
 
-    causes: list[str]
-    tree: DecisionTreeClassificationModel | None
+    counts: DataFrame
 
     @classmethod
     def fit(cls, clues: DataFrame) -> "CauseModel":
         """Learn from outages that all have a ``known_cause``."""
-        commonest = clues.groupBy("known_cause").count().orderBy(F.desc("count"), "known_cause").limit(SUGGESTED_CAUSES)
-        causes = [row.known_cause for row in commonest.collect()]
-        if not causes:
-            return cls(causes, None)
-        label = (F.array_position(F.lit(causes), F.col("known_cause")) - 1).cast("double")
-        labelled = clues.withColumn("label", label).where(F.col("label") >= 0)
-        # The tree draws its candidate splits by row position, so a fixed order makes it reproducible.
-        examples = _with_features(spread(labelled, "start_time", *_CLUES).sortWithinPartitions(*_CLUES))
-        return cls(causes, DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=SEED).fit(examples))
+        profiles = clues.groupBy(_profile(), F.col("known_cause").alias("cause")).count()
+        return cls(_with_traits(profiles).groupBy("trait", "cause").agg(F.sum("count").alias("outages")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CauseModel":
         """Read what ``save`` wrote."""
-        causes = json.loads(Files(spark, folder).read_text(f"{folder}/causes.json"))
-        return cls(causes, DecisionTreeClassificationModel.load(f"{folder}/tree") if causes else None)
+        return cls(spark.read.parquet(folder))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        Files(spark, folder).create_text(f"{folder}/causes.json", json.dumps(self.causes))
-        if self.tree:
-            self.tree.save(f"{folder}/tree")
+        self.counts.write.parquet(folder)
 
     def predict(self, clues: DataFrame) -> DataFrame:
-        """Each outage's id, start and ``known_cause``, with its ``predicted_cause``."""
-        cause = F.lit(None).cast("string")
-        if self.tree:
-            clues = self.tree.transform(_with_features(clues))
-            cause = F.get(F.lit(self.causes), F.col("prediction").cast("int"))
-        return clues.select("objectid", "start_time", "known_cause", cause.alias("predicted_cause"))
+        """Each outage's id, start and ``known_cause``, with its ``predicted_cause``; null if none was learned."""
+        profiled = clues.select("objectid", "start_time", "known_cause", _profile())
+        leaders = self.counts.groupBy("trait").agg(F.expr("min(struct(-outages, cause)).cause AS cause"))
+        candidates = lookup(_with_traits(profiled.select("profile").distinct()), leaders, ["trait"], "inner")
+        evidence = lookup(_with_traits(candidates.drop("trait").distinct()), self.counts, ["trait", "cause"])
+
+        # The prior times the share of each band: the cause's total multiplies once and divides once per band.
+        term = f"""CASE trait WHEN '{_EVERY_OUTAGE}' THEN ln(outages) - {len(_SCALES)} * ln(outages + 1)
+                              WHEN profile THEN 0 ELSE ln(coalesce(outages, 0) + {_SMOOTHING}) END"""
+        best = (
+            evidence.groupBy("profile", "cause")
+            .agg(F.expr(f"sum(CAST({term} AS decimal(18, 9))) AS score"))
+            .groupBy("profile")
+            .agg(F.expr("min(struct(-score, cause)).cause AS predicted_cause"))
+        )
+        return lookup(profiled, best, ["profile"]).drop("profile")
 
 
 def train_causes(warehouse: Warehouse, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Train and save the cause model; returns its suggestion for every outage that it didn't learn from."""
     clues = materialize(with_clues(warehouse.outages().read(), warehouse.input("weather_hourly")), "cause-clues")
     is_training = F.col("known_cause").isNotNull() & (F.col("start_time") < midnight(hold_out_from))
-    model = CauseModel.fit(clues.where(is_training))
-    save_model(warehouse, MODEL, lambda folder: model.save(warehouse.spark, folder))
-    return model.predict(clues.where(~is_training))
+    save_model(warehouse, MODEL, CauseModel.fit(clues.where(is_training)).save)
+    return CauseModel.load(warehouse.spark, saved_model(warehouse, MODEL)).predict(clues.where(~is_training))
 
 
 def predict_causes(warehouse: Warehouse) -> DataFrame:

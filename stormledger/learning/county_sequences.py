@@ -31,7 +31,7 @@ TESTED_DAYS_BACK = (2, 4)
 # An hour is given as its measures, its outages, two for the time of day and the county's outage odds so far.
 _INPUTS = len(MEASURES) + 4
 _HIDDEN = 12
-_PASSES = 6
+PASSES = 16
 
 
 def day_sequences(series: DataFrame, scaling: Scaling) -> DataFrame:
@@ -101,23 +101,25 @@ def _county_series(warehouse: Warehouse) -> DataFrame:
     return hourly_series(join_first_weather(warehouse.outages().read(), warehouse.weather().read(), usable=FINITE))
 
 
-def train_county_sequences(warehouse: Warehouse) -> DataFrame:
+def train_county_sequences(warehouse: Warehouse, passes: int = PASSES) -> DataFrame:
     """Train and save the network and write its test quality; returns its forecast for every county."""
     series = materialize(_county_series(warehouse), "county-series")
     scaling = Scaling.fit(series)
     days = materialize(day_sequences(series, scaling), "county-days")
     training = days.where(F.col("days_back") > max(TESTED_DAYS_BACK))
-    network = train(Network.untrained(_INPUTS, _HIDDEN, HORIZON_HOURS, SEED), training, _PASSES)
+    network = train(Network.untrained(_INPUTS, _HIDDEN, HORIZON_HOURS, SEED), training, passes)
     model = CountySequenceModel(scaling, network)
     save_model(warehouse, MODEL, lambda folder: model.save(warehouse.spark, folder))
 
+    county_rate = (1 / (1 + F.exp(-F.element_at("steps", -1)))).alias("county_rate")
+    held_out = days.where(F.col("days_back").between(*TESTED_DAYS_BACK)).select("steps", "targets", county_rate)
     tested = (
-        network.predict(days.where(F.col("days_back").between(*TESTED_DAYS_BACK)).select("steps", "targets"))
-        .select(F.inline(F.arrays_zip("probabilities", "targets")))
+        network.predict(held_out)
+        .select("county_rate", F.inline(F.arrays_zip("probabilities", "targets")))
         .withColumn("had_outage", F.col("targets") > 0)
     )
     training_rate = training.select(F.explode("targets").alias("target")).agg(F.avg("target")).scalar()
-    methods = {"network": F.col("probabilities"), "constant_rate": training_rate}
+    methods = {"network": F.col("probabilities"), "county_rate": F.col("county_rate"), "constant_rate": training_rate}
     warehouse.publish(QUALITY, score_probabilities(tested, "had_outage", methods))
     return model.forecast(days)
 

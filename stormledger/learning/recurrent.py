@@ -1,11 +1,10 @@
 """A small LSTM from a sequence to a row of probabilities, trained and applied across Spark tasks.
 
-Each pass is one Spark job: every task improves the current weights on its own shard of the examples,
-and Spark averages the results (McMahan et al., "Communication-efficient learning of deep networks from
-decentralized data", 2017). Only the weights, a few thousand numbers, ever leave the executors.
+Each step is one Spark job: every task sums the gradient over its own examples, Spark adds up those sums, and
+Adam moves the weights. So the model doesn't depend on how the examples are partitioned, and only gradients
+and weights, a few thousand numbers, ever leave the executors.
 """
 
-import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -16,9 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MINIBATCH = 32
-_LEARNING_RATE = 0.02
-_LEAST_SHARD = 1000
+_EXAMPLES_AT_ONCE = 1024
+_LEARNING_RATE = 0.1
 
 # Task code travels with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,28 +59,25 @@ class Network:
         result = rows.drop("steps").withColumn("probabilities", F.lit(None).cast("array<double>"))
         return rows.mapInArrow(score, result.schema)
 
-    def after_pass(self, examples: DataFrame, rate: float) -> "Network":
-        """The mean of the networks that the partitions of ``examples`` each make of this one."""
+    def mean_gradient(self, examples: DataFrame) -> np.ndarray:
+        """The gradient of the mean log loss over all examples."""
 
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            """The Adam optimiser over one shard."""
-            weights, mean, square, updates = np.array(self.weights), 0.0, 0.0, 0
+        def sum_gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, total, count = np.array(self.weights), np.zeros(len(self.weights)), 0
             for batch in batches:
-                steps, targets = _matrix(batch, "steps"), _matrix(batch, "targets")
-                for start in range(0, batch.num_rows, _MINIBATCH):
-                    part = slice(start, start + _MINIBATCH)
-                    gradient, updates = self.gradient(weights, steps[part], targets[part]), updates + 1
-                    mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-                    weights -= rate * mean / (1 - 0.9**updates) / (np.sqrt(square / (1 - 0.99**updates)) + 1e-8)
-            yield pa.record_batch({"updates": [updates], "weights": [weights]})
-
-        averaged = (
-            examples.mapInArrow(descend, "updates bigint, weights array<double>")
-            .select("updates", F.posexplode("weights").alias("position", "weight"))
+                for start in range(0, batch.num_rows, _EXAMPLES_AT_ONCE):
+                    part = batch.slice(start, _EXAMPLES_AT_ONCE)
+                    total += part.num_rows * self.gradient(weights, _matrix(part, "steps"), _matrix(part, "targets"))
+                    count += part.num_rows
+            yield pa.record_batch({"examples": [count], "slopes": [total]})
+
+        means = (
+            examples.mapInArrow(sum_gradients, "examples bigint, slopes array<double>")
+            .select("examples", F.posexplode("slopes").alias("position", "slope"))
             .groupBy("position")
-            .agg(F.sum(F.col("weight") * F.col("updates")) / F.sum("updates"))
+            .agg(F.sum("slope") / F.sum("examples"))
         )
-        return replace(self, weights=[weight for _, weight in sorted(averaged.collect())])
+        return np.array([slope for _, slope in sorted(means.collect())])
 
     def _layers(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gate and the readout matrix. The last row of each is its bias."""
@@ -122,15 +117,15 @@ class Network:
 
 
 def train(network: Network, examples: DataFrame, passes: int) -> Network:
-    """The network after training on rows of ``steps`` and their ``targets``, each 0 or 1."""
-    shards = min(math.ceil(examples.count() / _LEAST_SHARD), examples.sparkSession.sparkContext.defaultParallelism)
-    if not shards:
+    """The network after so many Adam steps, each over all rows of ``steps`` and their ``targets``, 0 or 1."""
+    examples = examples.select("steps", "targets")
+    if examples.isEmpty():
         return network
-    order = F.xxhash64("steps", "targets")
-    shuffled = examples.select("steps", "targets").repartition(shards).sortWithinPartitions(order).persist()
-    try:
-        for done in range(passes):
-            network = network.after_pass(shuffled, _LEARNING_RATE * (1 - done / passes))
-    finally:
-        shuffled.unpersist()
+    mean = square = 0.0
+    for step in range(1, passes + 1):
+        gradient = network.mean_gradient(examples)
+        mean, square = 0.8 * mean + 0.2 * gradient, 0.99 * square + 0.01 * gradient**2
+        direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        rate = _LEARNING_RATE * (1 - (step - 1) / passes)
+        network = replace(network, weights=(network.weights - rate * direction).tolist())
     return network

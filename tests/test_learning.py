@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stormledger.definitions import definition
 from stormledger.learning import causes, county_sequences, probability, restore_time, weather_factors, weather_forecast
-from stormledger.learning.recurrent import Network
+from stormledger.learning.recurrent import Network, train
 from stormledger.learning.store import saved_model
 from stormledger.schemas import MEASURES
 from stormledger.sources.warehouse import Warehouse
@@ -122,13 +122,22 @@ def test_restore_time_beats_the_training_median(history):
 
 def test_suggested_causes_beat_the_commonest_one(history):
     tested = causes.train_causes(history).toArrow().to_pandas()
-    commonest = causes.CauseModel.load(history.spark, saved_model(history, causes.MODEL)).causes[0]
+    counts = causes.CauseModel.load(history.spark, saved_model(history, causes.MODEL)).counts
+    commonest = counts.orderBy(F.desc("outages")).first().cause
     known, unknown = tested.dropna(subset="known_cause"), tested[tested.known_cause.isna()]
     assert (known.predicted_cause == known.known_cause).mean() >= (known.known_cause == commonest).mean() + 0.08
     saved = causes.predict_causes(history).select("predicted_cause")
     assert_rows(saved, [(cause,) for cause in unknown.predicted_cause])
 
 
+def test_the_rarest_of_sixty_causes_is_suggested_where_its_clues_recur(spark, inputs):
+    common = [outage(cause=f"cause {number}") for number in range(59) for _ in range(3 + number)]
+    telling = {"customers_affected": "900000", "end_time": at(400)}
+    land(inputs, weather_hourly=[], outage_data=[*common, outage(cause="meteor", **telling)])
+    land(inputs, outage_data=[outage(7, cause="Unknown", **telling), outage(8, cause="Unknown")])
+    assert_rows(causes.unknown_cause_model(spark, inputs), [(7, at(), None, "METEOR"), (8, at(), None, "CAUSE 58")])
+
+
 def test_without_known_causes_none_is_suggested(spark, inputs):
     land(inputs, weather_hourly=[], outage_data=[outage(cause=" unknown ")])
     assert_rows(causes.unknown_cause_model(spark, inputs), [(1, at(), None, None)])
@@ -154,3 +163,21 @@ def test_the_county_network_beats_the_constant_rate(history):
     hours = f"SELECT county, ds::TIMESTAMP AS ds FROM ({definition('county_forecast_job')})"
     assert_same_rows(forecast.select("county", "ds"), run_sql(hours, history.inputs))
     assert_same_rows(county_sequences.predict_county_sequences(history), forecast)
+
+
+def test_the_network_does_not_depend_on_the_partitioning(spark):
+    dice = np.random.default_rng(2)
+    rows = [(dice.normal(size=8).tolist(), dice.integers(2, size=2).astype(float).tolist()) for _ in range(300)]
+    examples = spark.createDataFrame(rows, "steps array<double>, targets array<double>")
+    start = Network.untrained(inputs=2, hidden=3, outputs=2, seed=1)
+    one, eight = (train(start, examples.repartition(count), passes=8).weights for count in (1, 8))
+    assert np.allclose(one, eight, rtol=0, atol=1e-9) and not np.allclose(one, start.weights)
+
+
+@pytest.mark.parametrize("passes", [0, county_sequences.PASSES])
+def test_only_training_learns_a_daily_pattern_that_the_countys_rate_misses(warehouse, inputs, passes):
+    starts = [(county, 24 * day + hour) for county in "ABC" for day in range(20) for hour in (6, 7, 18)]
+    land(inputs, weather_data=[], outage_data=[outage(county=county, start_time=at(hour)) for county, hour in starts])
+    county_sequences.train_county_sequences(warehouse, passes)
+    losses = dict(tuples(warehouse.table(county_sequences.QUALITY).read().select("method", "log_loss")))
+    assert (losses["network"] < 0.95 * losses["county_rate"]) == (passes > 0)
