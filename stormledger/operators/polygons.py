@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.functions.numbers import is_finite
-from stormledger.operators.joins import lookup
+from stormledger.operators.joins import always_shuffled, lookup
 
 _AXES = ("longitude", "latitude")
 _MIN_VERTICES = 3
@@ -32,11 +32,11 @@ def least_containing(points: DataFrame, polygons: DataFrame, polygon_id: str) ->
     ``polygons`` has the id and ``boundary``, a ring of (longitude, latitude) structs taken as plane
     coordinates. A ring with fewer than three vertices or a non-finite one contains nothing.
     """
-    filed = _with_boxes(polygons.groupBy("boundary").agg(F.min(polygon_id).alias(polygon_id)))
+    filed = with_boxes(polygons.groupBy("boundary").agg(F.min(polygon_id).alias(polygon_id)))
     for axis in _AXES:
         filed = filed.withColumn(f"{axis}_cell", F.explode(F.sequence(_cell(f"min_{axis}"), _cell(f"max_{axis}"))))
 
-    sizes = _with_boxes(polygons.select("boundary")).agg(F.collect_set("cell_size")).scalar()
+    sizes = with_boxes(polygons.select("boundary")).agg(F.collect_set("cell_size")).scalar()
     probes = (
         points.select(*_AXES)
         .where(is_finite(*_AXES))
@@ -46,7 +46,7 @@ def least_containing(points: DataFrame, polygons: DataFrame, polygon_id: str) ->
     )
 
     return (
-        lookup(probes, filed, ["cell_size", "longitude_cell", "latitude_cell"], "inner")
+        lookup(always_shuffled(probes), filed, ["cell_size", "longitude_cell", "latitude_cell"], "inner")
         .where(" AND ".join(f"{axis} BETWEEN min_{axis} AND max_{axis}" for axis in _AXES))
         .groupBy(*_AXES)
         .agg(F.expr(f"min(IF({_RING_CONTAINS}, {polygon_id}, NULL)) AS {polygon_id}"))
@@ -54,7 +54,7 @@ def least_containing(points: DataFrame, polygons: DataFrame, polygon_id: str) ->
     )
 
 
-def _with_boxes(polygons: DataFrame) -> DataFrame:
+def with_boxes(polygons: DataFrame) -> DataFrame:
     """The usable polygons, each with its edges, its bounding box and the size of its grid's cells."""
     is_placed = " AND ".join(f"abs(vertex.{axis}) < double('inf')" for axis in _AXES)
     extent = f"greatest(max_longitude - min_longitude, max_latitude - min_latitude, {_SMALLEST_EXTENT})"

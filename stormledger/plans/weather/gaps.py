@@ -5,15 +5,18 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions import sql
 from stormledger.functions.measures import each_measure
-from stormledger.operators.series import explode_range, spread
-from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid, place_and_time
+from stormledger.functions.rows import stack
+from stormledger.operators.joins import always_shuffled
+from stormledger.operators.series import explode_range
+from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, place_and_time
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
+from stormledger.sources.scratch import materialize
 
 _ROW_STRIDE = 1 << 32
 _HOLES = "grid_y bigint, grid_x bigint, hour bigint, measure string, filled_value double, fill_round int"
@@ -50,54 +53,74 @@ def interpolate_in_time(readings: DataFrame) -> DataFrame:
 def fill_across_map(hourly: DataFrame) -> DataFrame:
     """One row per point, hour and measure without a value, filled ring by ring from the hole's edge.
 
-    Hours don't affect each other, so each hour's map is filled inside one task, and a hole of any depth
-    costs one shuffle instead of one per ring. A map doesn't grow with the archive: the whole globe has
-    721 by 1,441 grid points, about 70 MB.
+    Joins find the holes and fill their first ring, which is all that most have. Only the deeper points and the
+    ring around them go to Python, by hour and measure, so a hole of any depth costs one more shuffle.
     """
-    keys = hourly.select(*on_grid("observed_at"))
-    hours = keys.agg(F.collect_set("hour")).scalar()
-    blanks = spread(keys.select(*POINT).distinct(), *POINT).withColumn("hour", F.explode(hours))
-    maps = current_readings(hourly).unionByName(blanks, allowMissingColumns=True)
-    holes = maps.groupBy("hour").applyInArrow(_fill_hour, _HOLES)
-    return holes.select(*place_and_time(), "measure", "filled_value", "fill_round")
-
-
-def _fill_hour(hour_map: pa.Table) -> pa.Table:
-    """The holes of one hour, from a blank row for every point and the readings that there are."""
-    y, x = (hour_map[axis].to_numpy() for axis in POINT)
-    codes, first_rows, points = np.unique(y * _ROW_STRIDE + x, return_index=True, return_inverse=True)
+    readings = materialize(current_readings(hourly).drop("reading_id"), "map-readings")
+    holes = materialize(_first_ring(readings), "map-holes")
+    deep, filled = holes.where("filled_value IS NULL"), holes.where("filled_value IS NOT NULL")
+    beside_deep = deep.select(F.inline(_neighbours()), "hour", "measure")
+    rim = filled.join(always_shuffled(beside_deep), [*POINT_HOUR, "measure"], "left_semi")
+    inner_rings = deep.unionByName(rim).groupBy("hour", "measure").applyInArrow(_fill_inward, _HOLES)
+    all_rings = filled.withColumn("fill_round", F.lit(1)).unionByName(inner_rings)
+    return all_rings.select(*place_and_time(), "measure", "filled_value", "fill_round")
+
+
+def _neighbours() -> Column:
+    steps = ((1, 0), (-1, 0), (0, 1), (0, -1))
+    return F.array(*(F.expr(f"struct(grid_y + {north} AS grid_y, grid_x + {east} AS grid_x)") for north, east in steps))
+
+
+def _first_ring(readings: DataFrame) -> DataFrame:
+    """Every hole, with the mean of its neighbours' readings as ``filled_value``, or null if they have none."""
+    all_hours = readings.agg(F.collect_set("hour")).scalar()
+    absent = (
+        readings.groupBy(*POINT)
+        .agg(F.collect_list("hour").alias("hours"))
+        .select(*POINT, F.explode(F.array_except(all_hours, "hours")).alias("hour"))
+    )
+    incomplete = readings.where(" OR ".join(f"{name} IS NULL" for name in MEASURES))
+    lacks = F.struct(*each_measure("{0} IS NULL")).alias("lacks")
+    probes = incomplete.unionByName(absent, allowMissingColumns=True).select(
+        F.struct(*POINT).alias("hole"), "hour", lacks, F.inline(_neighbours())
+    )
+    means = (
+        probes.join(always_shuffled(readings), list(POINT_HOUR), "left")
+        .groupBy("hole", "hour", "lacks")
+        .agg(*each_measure("avg({0})"))
+    )
+    values = stack("measure", {name: {"is_hole": f"lacks.{name}", "filled_value": name} for name in MEASURES})
+    return means.select("hole.*", "hour", values).where("is_hole").drop("is_hole")
+
+
+def _fill_inward(holes: pa.Table) -> pa.Table:
+    """The deeper points of one hour's holes in one measure, from those points and the first ring around them."""
+    holes = holes.sort_by([(axis, "ascending") for axis in POINT])
+    y, x = (holes[axis].to_numpy() for axis in POINT)
+    codes = y * _ROW_STRIDE + x
     around = codes[:, None] + np.array([_ROW_STRIDE, -_ROW_STRIDE, 1, -1])
     # A neighbour that the table lacks is one extra point, which never has a value.
     neighbours = np.where(np.isin(around, codes), np.searchsorted(codes, around), len(codes))
-    values = np.full((len(codes) + 1, len(MEASURES)), np.nan)
-    np.fmax.at(values, points, np.column_stack([hour_map[name].to_numpy() for name in MEASURES]))
-
-    holes = np.nonzero(np.isnan(values[:-1]))
-    rings = _fill_rings(values, neighbours, *holes)[holes]
-    rows = hour_map.select(POINT_HOUR).take(first_rows[holes[0]])
-    return (
-        rows.append_column("measure", pa.array(MEASURES).take(holes[1]))
-        .append_column("filled_value", pa.array(values[holes], mask=rings == 0))
-        .append_column("fill_round", pa.array(rings, mask=rings == 0))
-    )
-
+    values = np.append(holes["filled_value"].to_numpy(), np.nan)
 
-def _fill_rings(values: np.ndarray, neighbours: np.ndarray, point: np.ndarray, measure: np.ndarray) -> np.ndarray:
-    """Fill the given holes of ``values`` in place; returns the ring in which each was reached, or 0."""
-    rings, ring = np.zeros(values.shape, dtype=np.int32), 0
-    while len(point):
+    deep = front = np.flatnonzero(np.isnan(values[:-1]))
+    rings, ring = np.zeros(len(codes), np.int32), 1
+    while len(front):
         ring += 1
-        around = values[neighbours[point], measure[:, None]]
-        known = np.count_nonzero(~np.isnan(around), axis=1)
-        reached = known > 0
-        point, measure = point[reached], measure[reached]
-        values[point, measure] = np.nansum(around[reached], axis=1) / known[reached]
-        rings[point, measure] = ring
+        known = np.count_nonzero(~np.isnan(values[neighbours[front]]), axis=1)
+        front, known = front[known > 0], known[known > 0]
+        values[front], rings[front] = np.nansum(values[neighbours[front]], axis=1) / known, ring
         # Only holes beside a value that was just filled can be reached next.
-        point, measure = np.divmod(np.unique(neighbours[point] * len(MEASURES) + measure[:, None]), len(MEASURES))
-        is_open = (point < len(neighbours)) & np.isnan(values[point, measure])
-        point, measure = point[is_open], measure[is_open]
-    return rings
+        front = np.unique(neighbours[front])
+        front = front[(front < len(codes)) & np.isnan(values[front])]
+
+    unreached = rings[deep] == 0
+    return (
+        holes.select([*POINT_HOUR, "measure"])
+        .take(deep)
+        .append_column("filled_value", pa.array(values[deep], mask=unreached))
+        .append_column("fill_round", pa.array(rings[deep], mask=unreached))
+    )
 
 
 def weather_gap_interpolation(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -1,9 +1,11 @@
 """Weather looked up for outages: at their start, in the day before it, and from the nearest reading."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.clock import HOUR, day_of_hour, from_hour, to_hour, to_seconds
+from stormledger.functions.clock import DAY, HOUR, day_of_hour, from_hour, from_seconds, to_day, to_hour, to_seconds
 from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, great_circle_metres, to_grid
 from stormledger.functions.numbers import WITHOUT_NAN, is_finite
 from stormledger.operators.joins import always_shuffled, lookup, matching, not_matching
@@ -18,6 +20,7 @@ ANTECEDENT_HOURS = 24
 NEAREST_WITHIN_METRES = 40_000
 NEAREST_WITHIN_HOURS = 3
 
+_MAX_SCAN_RANGES = 32
 _START = ("start_time", "latitude", "longitude")
 _WRAPPED_POINT = ("grid_y", "meridian")
 _MERIDIANS = 360 * GRID_STEPS_PER_DEGREE
@@ -33,11 +36,26 @@ def pending_outages(outages: DataFrame, weather: DataFrame) -> DataFrame:
     return not_matching(placed, weather, ["objectid"]).distinct()
 
 
+def _observed_on(days: list[int]) -> Column:
+    """A filter on the raw ``observed_at`` that a scan can use: a few ranges that cover these numbered days."""
+    days = sorted(days) or [0]
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SCAN_RANGES - 1])
+    edges = [days[0], *(day for gap in widest for day in gap), days[-1]]
+    covered, observed_at = F.lit(False), F.col("observed_at")
+    for first, last in zip(edges[::2], edges[1::2]):
+        start, end = (from_seconds(str(day * DAY)) for day in (first, last + 1))
+        covered |= (observed_at >= start) & (observed_at < end)
+    return covered
+
+
 def weather_at_start(outages: DataFrame, hourly: DataFrame) -> DataFrame:
     """The outages that have a reading at their grid point and start hour, with its measures.
 
-    The archive is cut down to the wanted hours first, so a small backlog doesn't shuffle all of it.
+    The archive is cut down to the outages' days in the scan and then to their hours, so a small backlog
+    doesn't shuffle all of it.
     """
+    hourly = hourly.where(_observed_on(outages.agg(F.collect_set(to_day("start_time"))).first()[0]))
     placed = outages.select("*", *on_grid("start_time"))
     wanted = matching(hourly.select("*", *on_grid("observed_at")), placed, POINT_HOUR)
     found = lookup(placed, current_readings(wanted, usable=WITHOUT_NAN), POINT_HOUR, "inner")

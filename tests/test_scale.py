@@ -9,12 +9,14 @@ from stormledger.operators.series import explode_range
 from stormledger.plans.forecast.persistence import forecast_counties, join_first_weather
 from stormledger.plans.forecast.series import hourly_series, read_first_weather
 from stormledger.plans.places.repeats import repeated_incidents
+from stormledger.plans.places.zones import outage_zone_assignment
 from stormledger.plans.polls.identity import identity_groups
 from stormledger.plans.risk.rules import rule_combinations
 from stormledger.plans.warehouse.audits import audit_fan_out
+from stormledger.plans.weather.lookups import weather_at_start
 from stormledger.sources.inputs import read_input
 from tests.comparing import assert_rows, executed_plan
-from tests.rows import land, outage, weather
+from tests.rows import at, land, outage, reading, weather
 
 ROWS = 200_000
 
@@ -53,3 +55,19 @@ def test_the_forecast_reads_only_what_it_needs(spark, awkward, configure):
     plan = executed_plan(forecast_counties(read_first_weather(spark, awkward)))
     assert "Not(EqualTo(outage_type,Planned))" in plan
     assert "ReadSchema: struct<incident_id:string,start_time:timestamp_ntz,county:string,outage_type:string>" in plan
+
+
+def test_enrichment_scans_only_the_days_of_the_pending_outages(spark, inputs, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    land(inputs, outage_data=[outage(1), outage(2, start_time=at(100))], weather_hourly=[reading(1), reading(2, 100)])
+    found = weather_at_start(*(read_input(spark, inputs, name) for name in ("outage_data", "weather_hourly")))
+    for first, end in (("08", "09"), ("12", "13")):
+        day = f"GreaterThanOrEqual(observed_at,2025-03-{first}T00:00),LessThan(observed_at,2025-03-{end}T00:00)"
+        assert day in executed_plan(found)
+    assert_rows(found.select("objectid"), [(1,), (2,)])
+
+
+def test_outage_points_are_never_broadcast_to_the_zones(spark, awkward):
+    assert "SortMergeJoin [knownfloatingpointnormalized(normalizenanandzero(cell_size" in executed_plan(
+        outage_zone_assignment(spark, awkward)
+    )
