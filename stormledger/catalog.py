@@ -8,6 +8,7 @@ from stormledger.jobs.archives import (
     weather_hourly_load,
     weather_outlook_load,
 )
+from stormledger.jobs.audit import gate_joined, joined_table_audit
 from stormledger.jobs.daily import daily_refresh_job, refresh_daily
 from stormledger.jobs.dashboards import (
     approx_distinct_incidents,
@@ -46,6 +47,7 @@ from stormledger.jobs.models import (
     refresh_joined,
     warehouse_model_build,
 )
+from stormledger.jobs.publishing import publish_catalog, warehouse_publish_job
 from stormledger.jobs.quality import (
     check_incidents_unique,
     gate_models,
@@ -54,6 +56,7 @@ from stormledger.jobs.quality import (
     validate_outages,
     warehouse_test_gate,
 )
+from stormledger.jobs.warnings import early_warning_job, publish_warnings
 from stormledger.learning.causes import predict_causes, train_causes, unknown_cause_model
 from stormledger.learning.county_sequences import (
     county_sequence_forecast,
@@ -118,6 +121,7 @@ JOBS = {
     "refresh-joined": refresh_joined,
     "build-incidents": build_incident_table,
     "test-models": gate_models,
+    "audit-joined": gate_joined,
     "test-unique": check_incidents_unique,
     "validate-outages": validate_outages,
     "forecast-counties": publish_county_forecast,
@@ -127,6 +131,8 @@ JOBS = {
     "load-weather": load_hourly_weather,
     "load-outlooks": load_outlooks,
     "update-versions": update_version_history,
+    "warn-counties": publish_warnings,
+    "publish-catalog": publish_catalog,
     "publish-overview": publish_overview,
     "publish-correlations": publish_correlations,
     "publish-facts": publish_hour_facts,
@@ -171,6 +177,9 @@ QUERIES = {
         warehouse_test_gate,
         county_forecast_job,
         daily_refresh_job,
+        warehouse_publish_job,
+        joined_table_audit,
+        early_warning_job,
         forecast_overview_dashboard,
         weather_outage_correlation,
         feature_extract,

@@ -23,6 +23,8 @@ logger = logging.getLogger(__name__)
 # The option that a job or stream gets for each of these parameters.
 _OPTIONS = {
     "responses": ("--bodies", {"metavar": "FOLDER", "help": "read JSON bodies, one per file, not outage_responses"}),
+    "batch_id": ("--batch-id", {"required": True, "metavar": "ID", "help": "names the batch; repeat it on a retry"}),
+    "prefix": ("--prefix", {"help": "put this in front of the database names raw and analytics"}),
     "dates": ("--date", {"type": date.fromisoformat, "action": "append", "help": "rebuild only these dates"}),
     "hold_out_from": (
         "--hold-out-from",
@@ -76,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
             help=f"keep running, by default every {POLL_INTERVAL}; without it, drain what has landed and stop",
         )
         command.add_argument("--files-per-batch", type=int, metavar="N", help="catch up in batches of N files")
+        command.add_argument(
+            "--disorder-hours", type=int, default=Pace.disorder_hours, help="how far files may be out of order"
+        )
     for command in queries:
         command.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, a preview")
 
@@ -109,7 +114,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             reader = spark.readStream if is_stream else spark.read
             options["responses"] = read_landed_bodies(reader, options["responses"])
         if is_stream:
-            pace = Pace(arguments.every, arguments.files_per_batch)
+            pace = Pace(arguments.every, arguments.files_per_batch, arguments.disorder_hours)
             arguments.function(warehouse, pace, **options).awaitTermination()
         else:
             arguments.function(warehouse, **options)

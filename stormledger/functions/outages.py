@@ -9,7 +9,7 @@ from stormledger.functions.numbers import plain_count
 UNKNOWN = "Unknown"
 PLANNED = "Planned"
 
-_OBJECTID_BLOCK_BITS = 24
+_OBJECTID_BLOCK_BITS = 14
 
 
 def or_unknown(text: str) -> Column:
@@ -35,6 +35,6 @@ def stored_customers() -> Column:
 def objectid_block() -> Column:
     """The partition of tables keyed by ``objectid``.
 
-    Feeds number their outages upward, so a poll touches only the last few blocks of ids.
+    Feeds number their outages upward, so a poll touches only the last few blocks of 16,384 ids.
     """
     return F.shiftright("objectid", _OBJECTID_BLOCK_BITS)

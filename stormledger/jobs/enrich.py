@@ -33,7 +33,7 @@ def enrich_outages(warehouse: Warehouse) -> EnrichmentReport:
     What is pending follows from the weather table itself, so a rerun or a restart adds no row twice.
     Outages whose hour the archive lacks stay pending for the next run.
     """
-    weather = warehouse.weather()
+    weather = warehouse.weather(create=True)
     pending, pending_count = materialize_counted(pending_outages(warehouse.outages().read(), weather.read()), "pending")
     stamps = {"weather_source": F.lit(WEATHER_SOURCE), "enriched_at": from_seconds(str(int(time.time())))}
     found = weather_at_start(pending, warehouse.input("weather_hourly"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.outages import is_unplanned
+from stormledger.jobs.models import rebuild_models
 from stormledger.plans.forecast import persistence
 from stormledger.plans.forecast.series import past_forecasts
 from stormledger.plans.places.zones import with_zone
@@ -24,10 +25,10 @@ def _first_weather(warehouse: Warehouse) -> DataFrame:
 
 
 def county_forecast(warehouse: Warehouse) -> DataFrame:
-    """The county forecast from the joined table or, until that is first built, from the tables behind it."""
-    joined = warehouse.joined()
-    rows = persistence.without_fan_out(joined.read()) if joined.version else _first_weather(warehouse)
-    return persistence.forecast_counties(rows)
+    """The county forecast from the written joined table, which is built first if it is missing."""
+    if not warehouse.joined().version:
+        rebuild_models(warehouse)
+    return persistence.forecast_counties(persistence.without_fan_out(warehouse.joined().read()))
 
 
 def publish_county_forecast(warehouse: Warehouse) -> DataFrame:

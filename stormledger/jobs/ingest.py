@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.functions.clock import to_day
 from stormledger.operators.joins import not_matching
 from stormledger.operators.merge import matched_keys, merge_newer, newest_records, overwrite, split_source
 from stormledger.plans.feeds.responses import outage_records, refused_responses
@@ -18,6 +19,7 @@ from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
 
 STAGE = "outage_stage"
+HANDLED_RESPONSES = "handled_responses"
 RESPONSE_QUARANTINE = "response_quarantine"
 AMBIGUOUS_QUARANTINE = "ambiguous_outage_quarantine"
 
@@ -38,18 +40,19 @@ def _reported(report: LoadReport) -> LoadReport:
 
 
 def _stage(warehouse: Warehouse, rows: DataFrame) -> tuple[DataFrame, int]:
-    """Replace the stage's contents; returns the staged rows and their number."""
+    """Replace the stage's contents, unless there is nothing to stage; returns the staged rows and their number."""
     stage = warehouse.table(STAGE)
-    count = stage.replace(rows)
+    count = stage.replace(rows, unless_empty=True)
     if logger.isEnabledFor(logging.DEBUG):
         logger.debug("a staged record: %s", stage.read().first())
-    return stage.read(), count
+    return stage.read() if count else stage.read().limit(0), count
 
 
-def _upsert_newer(warehouse: Warehouse, records: DataFrame) -> None:
-    outages = warehouse.outages()
-    blocks = outages.touched_by(records)
-    outages.replace(merge_newer(outages.read(blocks), records, "objectid", ORIGIN), blocks)
+def _upsert_newer(warehouse: Warehouse, records: DataFrame, staged_rows: int) -> None:
+    outages = warehouse.outages(create=True)
+    if staged_rows or not outages.version:
+        blocks = outages.touched_by(records)
+        outages.replace(merge_newer(outages.read(blocks), records, "objectid", ORIGIN), blocks)
 
 
 def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) -> LoadReport:
@@ -57,8 +60,12 @@ def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) ->
 
     Responses that failed, are malformed or lack a required attribute go to a quarantine with the reason.
     The outcome is that of applying the features in landing order, however the responses are batched.
+    Responses that an earlier run handled aren't parsed again.
     """
     responses = warehouse.input("outage_responses") if responses is None else responses
+    handled = warehouse.table(HANDLED_RESPONSES, to_day("landed_at"))
+    if handled.version:
+        responses = not_matching(responses, handled.read(handled.touched_by(responses)), ["response_id"])
     staged, staged_rows = _stage(warehouse, outage_records(responses))
 
     # Only the few responses that staged nothing are parsed a second time, to find out why.
@@ -69,7 +76,8 @@ def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) ->
         refused = not_matching(refused, quarantine.read(), ["response_id"])
     _, quarantined = quarantine.append(refused)
 
-    _upsert_newer(warehouse, newest_records(staged, "objectid", [ORIGIN]))
+    _upsert_newer(warehouse, newest_records(staged, "objectid", [ORIGIN]), staged_rows)
+    handled.append(responses.select("response_id", "landed_at"))
     return _reported(LoadReport(staged_rows, quarantined))
 
 
@@ -77,9 +85,9 @@ def backfill_features(warehouse: Warehouse, features: DataFrame | None = None) -
     """Merge each outage's newest polled state, by default from the whole ``outage_features`` input."""
     features = warehouse.input("outage_features") if features is None else features
     newest = newest_records(features, "objectid", ["polled_at", "feature_id"])
-    origin = F.expr(f"CAST(struct(polled_at, feature_id, 0) AS {ORIGIN_TYPE}) AS {ORIGIN}")
+    origin = F.expr(f"CAST(struct('archive', polled_at, NULL, feature_id, 0) AS {ORIGIN_TYPE}) AS {ORIGIN}")
     staged, staged_rows = _stage(warehouse, to_outages(newest, origin))
-    _upsert_newer(warehouse, staged)
+    _upsert_newer(warehouse, staged, staged_rows)
     return _reported(LoadReport(staged_rows))
 
 
@@ -92,35 +100,30 @@ class StagedMerge:
 
     def __init__(self, warehouse: Warehouse, batch: DataFrame):
         staged, self._staged_rows = _stage(warehouse, stage_batch(batch))
-        self._outages = warehouse.outages()
+        self._outages = warehouse.outages(create=True)
         self._quarantine = warehouse.table(AMBIGUOUS_QUARANTINE)
         self._blocks = self._outages.touched_by(staged)
         self.stored = self._outages.read(self._blocks)
         matched = materialize(matched_keys(self.stored, staged, "objectid"), "matched-keys")
         self.updates, self.inserts, self._ambiguous = split_source(staged, matched, "objectid")
 
-    def publish(self, delivery: Batch | None = None) -> LoadReport:
-        """Quarantine the ambiguous rows and publish the merged table."""
+    def publish(self, delivery: Batch) -> LoadReport:
+        """Quarantine the ambiguous rows and publish the merged table. An empty batch leaves a written table alone."""
         _, refused = self._quarantine.append(self._ambiguous, delivery)
         merged = overwrite(self.stored, self.updates, "objectid").unionByName(self.inserts, allowMissingColumns=True)
-        self._outages.replace(merged, self._blocks, delivery)
+        self._outages.replace(merged, self._blocks, delivery, unless_empty=True)
         return _reported(LoadReport(self._staged_rows, refused))
 
 
-def identify_batch(source: str, batch: DataFrame) -> Batch:
-    """Name a batch by its contents, in any row order, so that a retry is known for one."""
-    fields = F.to_json(F.struct(*sorted(batch.columns)))
-    rows, checksum = batch.agg(F.count("*"), F.sum(F.xxhash64(fields).cast("decimal(38, 0)"))).first()
-    return Batch(source, f"{rows}:{checksum}")
-
-
-def merge_batch(warehouse: Warehouse, batch: DataFrame | None = None) -> LoadReport:
+def merge_batch(warehouse: Warehouse, batch: DataFrame | None = None, *, batch_id: str) -> LoadReport:
     """Stage cleaned records, by default the ``outage_batch`` input, and merge them on ``objectid``.
 
-    Merging the same batch again right away changes nothing, although its keyless rows match nothing.
+    A call with the ``batch_id`` of the last merged batch is a retry and loads nothing.
     """
-    batch = warehouse.input("outage_batch") if batch is None else batch
-    return StagedMerge(warehouse, batch).publish(identify_batch("stage_merge", batch))
+    delivery = Batch("stage_merge", batch_id)
+    if warehouse.outages().holds(delivery):
+        return _reported(LoadReport(0))
+    return StagedMerge(warehouse, warehouse.input("outage_batch") if batch is None else batch).publish(delivery)
 
 
 def stored_outages(warehouse: Warehouse) -> DataFrame:
@@ -145,5 +148,5 @@ def outage_backfill_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def outage_stage_merge(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Merge the batch of cleaned records into the stored outages, and return the whole table."""
     warehouse = Warehouse.scratch(spark, inputs)
-    merge_batch(warehouse)
+    merge_batch(warehouse, batch_id="first")
     return stored_outages(warehouse)

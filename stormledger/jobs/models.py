@@ -1,20 +1,20 @@
 """Building the joined outage-weather table, in full or from one merge, and the incident table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stormledger.jobs.ingest import StagedMerge, identify_batch
+from stormledger.jobs.ingest import StagedMerge
 from stormledger.jobs.quality import TEST_RESULTS
 from stormledger.operators.checks import NotNull, Unique, enforce, run_checks
 from stormledger.operators.joins import matching
 from stormledger.plans.warehouse import models
-from stormledger.plans.warehouse.batches import joined_row_changes, staged_outage_changes
+from stormledger.plans.warehouse.batches import apply_row_changes, joined_row_changes, staged_outage_changes
 from stormledger.sources.inputs import Inputs
-from stormledger.sources.table import Batch, Table
-from stormledger.sources.warehouse import Warehouse
+from stormledger.sources.scratch import materialize
+from stormledger.sources.table import Batch
+from stormledger.sources.warehouse import OUTAGES, Warehouse
 
 INCIDENT_TABLE = "incident_weather"
-OUTAGE_CHANGES = "staged_outage_changes"
+JOINED_CHANGES = "joined_row_changes"
 
 INCIDENT_CHECKS = (NotNull(INCIDENT_TABLE, "incident_id"), Unique(INCIDENT_TABLE, "incident_id"))
 
@@ -24,7 +24,7 @@ def rebuild_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     outages = models.stage_outages(warehouse.outages().read())
     weather = models.stage_weather(warehouse.weather().read())
     joined = warehouse.joined()
-    joined.replace(models.join_weather(outages, weather))
+    joined.replace(models.join_weather(outages, weather), note=warehouse.source_versions())
     built = {models.OUTAGE_MODEL: outages, models.WEATHER_MODEL: weather, models.JOINED_MODEL: joined.read()}
     return {name: models.publish_view(name, rows) for name, rows in built.items()}
 
@@ -39,47 +39,30 @@ def build_gated(warehouse: Warehouse) -> None:
     enforce(build_and_test(warehouse))
 
 
-def refresh_joined(warehouse: Warehouse, batch: DataFrame | None = None) -> DataFrame:
-    """Merge a cleaned batch and bring the joined table up to date; returns the joined rows that changed.
+def refresh_joined(warehouse: Warehouse, batch: DataFrame | None = None, *, batch_id: str) -> DataFrame:
+    """Merge a cleaned batch and bring the joined table up to date; returns the joined rows that the merge changed.
 
-    The changes are written before the merge, and every table remembers what it last took. A retry
-    therefore repeats no step, and changes that a failed run left unapplied are never lost.
+    The joined table notes the versions of the outages and weather that it reflects. If this merge is all that
+    it lacks, only the days that changed are rewritten; if other jobs have moved the sources on, it is rebuilt.
+    A call with the ``batch_id`` of the last refresh is a retry, and only finishes what that left undone.
     """
-    batch = warehouse.input("outage_batch") if batch is None else batch
-    delivery = identify_batch("joined_refresh", batch)
-    if not warehouse.joined().version:
-        rebuild_models(warehouse)
-
-    changes = warehouse.table(OUTAGE_CHANGES)
+    delivery, changes = Batch("joined_refresh", batch_id), warehouse.table(JOINED_CHANGES)
     if not warehouse.outages().holds(delivery):
-        if changes.version:
-            _apply_changes(warehouse, changes)
-        merge = StagedMerge(warehouse, batch)
-        changes.replace(staged_outage_changes(merge.stored, merge.updates, merge.inserts))
+        weather = models.stage_weather(warehouse.weather().read())
+        before = warehouse.source_versions()
+        merge = StagedMerge(warehouse, warehouse.input("outage_batch") if batch is None else batch)
+        changed = materialize(staged_outage_changes(merge.stored, merge.updates, merge.inserts), "outage-changes")
+        step = {"from": before, "to": before | {OUTAGES: warehouse.outages().version + 1}}
+        changes.replace(joined_row_changes(changed, matching(weather, changed, ["incident_id"])), note=step)
         merge.publish(delivery)
-    _apply_changes(warehouse, changes)
-    return joined_row_changes(changes.read(), _weather_of(warehouse, changes.read()))
-
-
-def _weather_of(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
-    return matching(models.stage_weather(warehouse.weather().read()), changed, ["incident_id"])
 
-
-def _apply_changes(warehouse: Warehouse, changes: Table) -> None:
-    """In the days that changed, drop the joined rows of changed outages and join those outages anew."""
-    joined, version = warehouse.joined(), Batch(OUTAGE_CHANGES, changes.version)
-    if joined.holds(version):
-        return
-    changed = changes.read()
-    outage = F.struct(*models.JOINED_OUTAGE_COLUMNS).alias("outage")
-
-    def by_change(rows: DataFrame, how: str) -> DataFrame:
-        return rows.select("*", outage).join(changed.select(outage), "outage", how).drop("outage")
-
-    days = joined.touched_by(changed)
-    current = by_change(models.stage_outages(warehouse.outages().read()), "left_semi")
-    rejoined = models.join_weather(current, _weather_of(warehouse, changed))
-    joined.replace(by_change(joined.read(days), "left_anti").unionByName(rejoined), days, version)
+    joined, current = warehouse.joined(), warehouse.source_versions()
+    if changes.note == {"from": joined.note, "to": current}:
+        days = joined.touched_by(changes.read())
+        joined.replace(apply_row_changes(joined.read(days), changes.read()), days, note=current)
+    elif joined.note != current:
+        rebuild_models(warehouse)
+    return changes.read()
 
 
 def build_incident_table(warehouse: Warehouse) -> DataFrame:
@@ -99,7 +82,7 @@ def warehouse_model_build(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def joined_incremental_refresh(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Apply one merge to the joined table without a full rebuild, and return the rows that changed."""
-    return refresh_joined(Warehouse.scratch(spark, inputs))
+    return refresh_joined(Warehouse.scratch(spark, inputs), batch_id="first")
 
 
 def incident_weather_table(spark: SparkSession, inputs: Inputs) -> DataFrame:

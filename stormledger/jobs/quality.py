@@ -17,12 +17,15 @@ INVALID_OUTAGES = "invalid_outage_quarantine"
 
 
 def check_models(warehouse: Warehouse) -> DataFrame:
-    """Run every declared test on the models as the stored tables define them now, and write the results."""
-    outages, weather = warehouse.outages().read(), warehouse.weather().read()
+    """Run every declared test on the models, and write the results.
+
+    The joined table is tested as it is written or, before its first build, as that would write it.
+    """
+    outages, weather, joined = warehouse.outages().read(), warehouse.weather().read(), warehouse.joined()
     tested = {
         models.OUTAGE_MODEL: models.stage_outages(outages),
         models.WEATHER_MODEL: models.stage_weather(weather),
-        models.JOINED_MODEL: models.joined_incident_ids(outages, weather),
+        models.JOINED_MODEL: joined.read() if joined.version else models.joined_incident_ids(outages, weather),
     }
     return warehouse.publish(TEST_RESULTS, run_checks(tested, models.MODEL_CHECKS))
 

@@ -32,12 +32,13 @@ def split_source(source: DataFrame, matched: DataFrame, key: str) -> tuple[DataF
 def overwrite(target: DataFrame, updates: DataFrame, key: str, newer_by: str | None = None) -> DataFrame:
     """``target`` with the columns of ``updates``, one row per key, written over the rows of that key.
 
-    With ``newer_by``, a stored row gives way only if its value in that column is null or smaller.
+    ``newer_by`` names a struct of a ``source`` and a version. A stored row then stays if it has the same source
+    and no smaller version; the versions of different sources aren't comparable.
     """
     payload = [name for name in updates.columns if name != key]
     wins = "incoming IS NOT NULL"
     if newer_by:
-        wins = f"coalesce(incoming.{newer_by} > {newer_by}, {wins})"
+        wins = f"coalesce(incoming.{newer_by} > {newer_by} OR incoming.{newer_by}.source != {newer_by}.source, {wins})"
     written = {name: f"IF(wins, incoming.{name}, {name}) AS {name}" for name in payload}
     return (
         lookup(target, updates.selectExpr(key, f"struct({', '.join(payload)}) AS incoming"), [key])
@@ -54,8 +55,8 @@ def newest_records(source: DataFrame, key: str, order: Sequence[str]) -> DataFra
 def merge_newer(target: DataFrame, records: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``newest_records`` so that neither batching, arrival order nor replays change the outcome.
 
-    Stored rows remember the ``version`` that wrote them. An older record never overwrites a newer one,
-    and a record without a key, which only its version identifies, is added once.
+    Stored rows remember the ``version`` that wrote them. An older record never overwrites a newer one of
+    its source, and a record without a key, which only its version identifies, is added once.
     """
     has_key = F.col(key).isNotNull()
     return (

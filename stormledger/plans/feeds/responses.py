@@ -31,6 +31,11 @@ def extract_features(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_file(responses: DataFrame) -> DataFrame:
+    """Only responses that were landed as files come with a ``file``."""
+    return responses if "file" in responses.columns else responses.withColumn("file", F.lit(None).cast("string"))
+
+
 def outage_records(responses: DataFrame) -> DataFrame:
     """The features of the loadable responses as outage rows, each with its origin.
 
@@ -38,9 +43,10 @@ def outage_records(responses: DataFrame) -> DataFrame:
     """
     sent = {COLUMN_OF_ATTRIBUTE[attribute]: feed.is_sent(attribute) for attribute in FILLED_ATTRIBUTES}
     flags = ", ".join(f"{is_sent} AS {name}" for name, is_sent in sent.items())
-    loadable = parse_responses(responses).where("verdict = 'ok'").selectExpr("*", f"struct({flags}) AS sent")
-    features = feed.explode_features(loadable, "response_id", "landed_at", "sent")
-    origin = F.expr(f"CAST(struct(landed_at, response_id, feature_index) AS {ORIGIN_TYPE}) AS {ORIGIN}")
+    parsed = parse_responses(_with_file(responses))
+    loadable = parsed.where("verdict = 'ok'").selectExpr("*", f"struct({flags}) AS sent")
+    features = feed.explode_features(loadable, "response_id", "landed_at", "file", "sent")
+    origin = F.expr(f"CAST(struct('feed', landed_at, file, response_id, feature_index) AS {ORIGIN_TYPE}) AS {ORIGIN}")
     return (
         to_outages(features, origin, "sent")
         .withColumns({name: F.expr(f"IF(sent.{name}, {name}, NULL)") for name in sent})
@@ -50,6 +56,7 @@ def outage_records(responses: DataFrame) -> DataFrame:
 
 def refused_responses(responses: DataFrame) -> DataFrame:
     """Each failed, malformed or incomplete response once, with the ``reason``. An empty one is no fault."""
+    responses = _with_file(responses)
     refused = parse_responses(responses).where("verdict NOT IN ('ok', 'empty')")
     return refused.selectExpr(*responses.columns, "verdict AS reason")
 

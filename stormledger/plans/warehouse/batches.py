@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import parse_time
-from stormledger.operators.joins import fan_out_join, lookup
+from stormledger.operators.joins import fan_out_join, lookup, matching, not_matching
 from stormledger.operators.merge import overwrite
+from stormledger.operators.series import explode_range
 from stormledger.plans.warehouse.models import JOINED_OUTAGE_COLUMNS, stage_outages
 from stormledger.schemas import MEASURES, OUTAGE_COLUMNS
 from stormledger.sources.inputs import Inputs, read_input
@@ -84,6 +85,17 @@ def joined_row_changes(outage_changes: DataFrame, staged_weather: DataFrame) ->
     )
 
 
+def apply_row_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``rows`` with ``delta`` more copies of each row of ``changes``. Only the rows that lose copies are regrouped."""
+    whole = F.struct(*rows.columns).alias("row")
+    stored, changed = rows.select(whole), changes.select(whole, "delta")
+    shrinking = changed.where("delta < 0")
+    copies = matching(stored, shrinking, ["row"]).withColumn("delta", F.lit(1)).union(changed)
+    counted = copies.groupBy("row").agg(F.sum("delta").alias("copies"))
+    remade = explode_range(counted, "copy", "1", "copies").select("row")
+    return not_matching(stored, shrinking, ["row"]).union(remade).select("row.*")
+
+
 def merge_change_log(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Preview a merge: say for each batch record what it would do and which columns it would change."""
     staged = stage_batch(read_input(spark, inputs, "outage_batch"))

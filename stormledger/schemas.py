@@ -29,9 +29,9 @@ OUTAGE_COLUMNS = {
     **_PLACE_COLUMNS,
 }
 
-# Which delivered feature last wrote a stored outage. A greater origin is a newer one.
+# Which delivered feature last wrote a stored outage. Within one source, a greater origin is a newer one.
 ORIGIN = "origin"
-ORIGIN_TYPE = "struct<as_of: timestamp_ntz, delivery_id: bigint, position: int>"
+ORIGIN_TYPE = "struct<source: string, as_of: timestamp_ntz, file: string, delivery_id: bigint, position: int>"
 
 # The attributes of a feature, spelled as the outage feeds send them.
 FEED_ATTRIBUTES = {

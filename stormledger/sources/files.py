@@ -20,13 +20,21 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and from the root, so that it means the same in every session."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         """Whether a single file is there."""
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def stamp(self, path: str) -> str:
+        """Text that changes when a file is rewritten, or when a folder gains or loses files."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        status = self._system.getFileStatus(self._path(path))
+        size = self._system.getContentSummary(status.getPath()).getLength()
+        return f"{status.getPath()} {size} {status.getModificationTime()}"
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of whatever matches a glob."""
@@ -64,5 +72,10 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_session_folder(self, folder: str) -> None:
+        """Remove a folder from ``create_session_folder`` early. Any other folder is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +13,8 @@ from stormledger.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -28,7 +33,22 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach and that lasts as long as the application."""
     parent = _shared_folder(spark)
-    return Files(spark, parent).create_session_folder(parent, f"stormledger-{purpose}")
+    folder = Files(spark, parent).create_session_folder(parent, f"stormledger-{purpose}")
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends, for applications that never do."""
+    folders = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            Files(spark, folder).remove_session_folder(folder)
 
 
 def write_counted(rows: DataFrame, path: str, *partition_by: str) -> int:

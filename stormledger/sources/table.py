@@ -8,10 +8,9 @@ folders that make up the table. A job that fails before that file appears leaves
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
-from itertools import chain
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,6 @@ from pyspark.sql.types import StructType
 from stormledger.sources.files import Files
 from stormledger.sources.scratch import write_counted
 
-# A table stays in one piece until it has grown to this size. Its next write cuts it into parts of about this
-# size, each of one or more partitions, and later writes leave the parts that they don't touch alone.
-SPLIT_BYTES = 256 << 20
-
 # Partition values wrap around at this number, which bounds every list of partitions.
 MAX_PARTITIONS = 1 << 14
 
@@ -43,27 +38,19 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """One version of a table. A part holds ``stride`` consecutive partition values; 0 means one part for all."""
-
+class _Pointer:
     version: int = 0
     schema: dict | None = None
-    stride: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int | str] = field(default_factory=dict)
-
-    def parts_holding(self, partitions: Partitions) -> set[str]:
-        if partitions is None or not self.stride:
-            return set(self.folders)
-        return {str(value % MAX_PARTITIONS // self.stride) for value in partitions} & set(self.folders)
+    note: Any = None
 
 
 class Table:
     """A written table, as of the moment it was opened plus the writes made through this object.
 
-    ``partition`` is a whole-number expression, such as a day, by which rows can be read and replaced.
-    ``initial`` gives the table's rows until its first write. If another job publishes in between, a write
-    raises ``FileExistsError`` instead of undoing that job's work.
+    ``partition`` is a whole-number expression, such as a day, by which rows are stored, read and replaced.
+    ``initial`` gives the table's rows until its first write.
     """
 
     def __init__(
@@ -72,127 +59,121 @@ class Table:
         path: str,
         partition: Column | None = None,
         initial: Callable[[], DataFrame] | None = None,
-        split_bytes: int = SPLIT_BYTES,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition = partition
+        self._partition = None if partition is None else F.pmod(F.coalesce(partition, F.lit(-1)), MAX_PARTITIONS)
         self._initial = initial
-        self._split_bytes = split_bytes
         self._files = Files(spark, path)
-        self._commit = self._last_commit()
+        last = self._files.last_name(f"{self.path}/versions/*.json")
+        self._pointer = _Pointer(**json.loads(self._files.read_text(f"{self.path}/versions/{last}")) if last else {})
 
     @property
     def version(self) -> int:
         """How many writes have been published; 0 for a table that was never written."""
-        return self._commit.version
+        return self._pointer.version
+
+    @property
+    def note(self) -> Any:
+        """The JSON value that the last write published with its rows."""
+        return self._pointer.note
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is the last one of its source that was written here."""
-        return batch is not None and self._commit.last_batches.get(batch.source) == batch.id
+        return batch is not None and self._pointer.last_batches.get(batch.source) == batch.id
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows of the table or of some partitions. Later writes don't change the returned frame."""
         if self.version:
-            rows = self._read_parts(self._commit.parts_holding(partitions))
-        elif self._initial:
-            rows = self._initial()
-        else:
+            return self._read_folders(self._folders_of(partitions))
+        if not self._initial:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+        rows = self._initial()
+        return rows if partitions is None else rows.where(self._partition.isin(*wrapped(partitions)))
 
     def touched_by(self, rows: DataFrame) -> Partitions:
-        """The partitions that must be rewritten to take in ``rows``: all, unless the table is split."""
-        return [value for (value,) in rows.select(self._value()).distinct().collect()] if self._commit.stride else None
+        """The partitions that must be written to take in ``rows``: theirs, or all for a table's first write."""
+        if self._partition is None or not self.version:
+            return None
+        return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None, batch: Batch | None = None) -> int:
-        """Publish ``rows`` in place of the whole table or of some partitions; returns the rows written."""
-        if self.holds(batch) or (partitions is not None and not partitions):
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Partitions = None,
+        batch: Batch | None = None,
+        note: Any = None,
+        unless_empty: bool = False,
+    ) -> int:
+        """Publish ``rows`` in place of the whole table or of some partitions; returns the rows written.
+
+        Rows of other partitions are added to those. With ``unless_empty``, no rows leave a written table as it is.
+        """
+        if self.holds(batch):
             return 0
-        rewritten = self._commit.parts_holding(partitions)
-        if partitions and rewritten and self._commit.stride != 1:
-            rows = rows.unionByName(self._read_parts(rewritten).where(~self._is_in(partitions)))
-        kept = {part: folders for part, folders in self._commit.folders.items() if part not in rewritten}
-        stride = self._commit.stride or self._stride_for_size()
-        written, count = self._write(rows, stride)
-        self._publish(rows.schema, stride, kept, written, batch)
-        logger.info("wrote %d rows for version %d of %s", count, self.version, self.path)
+        written, count = self._write(rows)
+        if count or not (unless_empty and self.version):
+            replaced = set(self._folders_of(partitions))
+            kept = [folder for folder in self._pointer.folders if folder not in replaced]
+            self._publish(rows.schema, kept + written, batch, note)
         return count
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> tuple[DataFrame, int]:
         """Add ``rows`` without rewriting the others; returns the rows that were added and their number."""
         if self.holds(batch):
             return self._read_folders([]), 0
-        kept, stride = self._commit.folders, self._commit.stride
-        if not self.version and self._initial:
-            kept, _ = self._write(self._initial(), stride)
-        written, count = self._write(rows, stride)
-        self._publish(rows.schema, stride, kept, written, batch)
-        logger.info("added %d rows in version %d of %s", count, self.version, self.path)
-        return self._read_folders(chain(*written.values())), count
-
-    def upsert(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None, batch: Batch | None = None
-    ) -> None:
+        kept = self._write(self._initial())[0] if self._initial and not self.version else self._pointer.folders
+        written, count = self._write(rows)
+        if count or not self.version:
+            self._publish(rows.schema, kept + written, batch, self.note)
+        return self._read_folders(written), count
+
+    def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Rewrite the partitions that ``rows`` touch with their stored and new rows, put through ``resolve``."""
-        if self.holds(batch):
-            return
-        partitions = self.touched_by(rows)
-        combined = self.read(partitions).unionByName(rows) if self.version else rows
-        self.replace(resolve(combined) if resolve else combined, partitions, batch)
+        if not self.holds(batch):
+            partitions = self.touched_by(rows)
+            self.replace(resolve(self.read(partitions).unionByName(rows) if self.version else rows), partitions, batch)
+
+    def locations(self) -> list[str]:
+        """The Parquet folders that hold this version's files. After a whole replacement there is one, with no other."""
+        return sorted({self._locate(folder.partition("/")[0]) for folder in self._pointer.folders})
 
     def superseded_folders(self) -> list[str]:
         """Folders that this version doesn't use. They can go once no reader or writer is at work on them."""
-        used = {folder.split("/")[0] for folder in chain(*self._commit.folders.values())}
-        return [self._locate(name) for name in self._files.names(self._locate("*")) if name not in used]
+        used = {*self.locations(), *map(self._locate, self._pointer.folders)}
+        writes = [self._locate(name) for name in self._files.names(self._locate("*"))]
+        parts = [f"{write}/{part}" for write in self.locations() for part in self._files.names(f"{write}/{_PART}=*")]
+        return [folder for folder in writes + parts if folder not in used]
 
     def _locate(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
-    def _value(self) -> Column:
-        return F.pmod(F.coalesce(self._partition, F.lit(-1)), F.lit(MAX_PARTITIONS))
+    def _folders_of(self, partitions: Partitions) -> list[str]:
+        if partitions is None:
+            return self._pointer.folders
+        wanted = wrapped(partitions)
+        return [folder for folder in self._pointer.folders if int(folder.rpartition("=")[2]) in wanted]
 
-    def _is_in(self, partitions: Collection[int]) -> Column:
-        return self._value().isin(*(value % MAX_PARTITIONS for value in partitions))
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._pointer.schema)).parquet(*map(self._locate, folders))
 
-    def _stride_for_size(self) -> int:
-        """How many partition values make a part of ``split_bytes``; 0 while the whole table is smaller."""
+    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        name = uuid.uuid4().hex
         if self._partition is None:
-            return 0
-        size = sum(self._files.size(self._locate(folder)) for folder in chain(*self._commit.folders.values()))
-        if size < self._split_bytes:
-            return 0
-        values = self.read().select(self._value()).distinct().count() if size else 0
-        return max(1, values * self._split_bytes // max(size, 1))
-
-    def _last_commit(self) -> _Commit:
-        name = self._files.last_name(f"{self.path}/commits/*.json")
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}"))) if name else _Commit()
+            return [name], write_counted(rows, self._locate(name))
+        # Rebalancing gathers small partitions into few tasks and splits a hot one over many.
+        in_parts = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        count = write_counted(in_parts, self._locate(name), _PART)
+        return [f"{name}/{part}" for part in self._files.names(self._locate(f"{name}/{_PART}=*"))], count
 
-    def _read_parts(self, parts: set[str]) -> DataFrame:
-        return self._read_folders(folder for part in sorted(parts) for folder in self._commit.folders[part])
+    def _publish(self, schema: StructType, folders: list[str], batch: Batch | None, note: Any) -> None:
+        batches = self._pointer.last_batches | ({batch.source: batch.id} if batch else {})
+        pointer = _Pointer(self.version + 1, schema.jsonValue(), folders, batches, note)
+        self._files.create_text(f"{self.path}/versions/{pointer.version:012d}.json", json.dumps(asdict(pointer)))
+        self._pointer = pointer
+        logger.info("published version %d of %s", self.version, self.path)
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*map(self._locate, folders))
 
-    def _write(self, rows: DataFrame, stride: int) -> tuple[dict[str, list[str]], int]:
-        name = uuid.uuid4().hex
-        if not stride:
-            count = write_counted(rows, self._locate(name))
-            return ({"0": [name]} if count else {}), count
-        # Rebalancing gathers small parts into few files and splits a hot one over many tasks.
-        in_parts = rows.withColumn(_PART, F.floor(self._value() / stride)).hint("rebalance", _PART)
-        count = write_counted(in_parts, self._locate(name), _PART)
-        leaves = self._files.names(self._locate(f"{name}/{_PART}=*"))
-        return {leaf.removeprefix(f"{_PART}="): [f"{name}/{leaf}"] for leaf in leaves}, count
-
-    def _publish(self, schema: StructType, stride: int, kept: dict, written: dict, batch: Batch | None) -> None:
-        commit = _Commit(
-            version=self.version + 1,
-            schema=schema.jsonValue(),
-            stride=stride,
-            folders={part: kept.get(part, []) + written.get(part, []) for part in kept | written},
-            last_batches=self._commit.last_batches | ({batch.source: batch.id} if batch else {}),
-        )
-        self._files.create_text(f"{self.path}/commits/{commit.version:012d}.json", json.dumps(asdict(commit)))
-        self._commit = commit
+def wrapped(partitions: Collection[int]) -> set[int]:
+    """The numbers under which some partitions are stored."""
+    return {value % MAX_PARTITIONS for value in partitions}

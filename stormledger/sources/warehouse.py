@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from stormledger.functions.clock import to_day
 from stormledger.functions.outages import objectid_block
 from stormledger.schemas import ORIGIN, ORIGIN_TYPE
-from stormledger.sources.inputs import Inputs, empty_input, has_input, read_input
+from stormledger.sources.files import Files
+from stormledger.sources.inputs import Inputs, empty_input, has_input, locate, read_input
 from stormledger.sources.scratch import scratch_folder
-from stormledger.sources.table import SPLIT_BYTES, Table
+from stormledger.sources.table import Table
+
+OUTAGES = "outage_data"
+WEATHER = "weather_data"
 
 
 @dataclass(frozen=True)
@@ -22,7 +26,6 @@ class Warehouse:
     spark: SparkSession
     root: str
     inputs: Inputs
-    split_bytes: int = SPLIT_BYTES
 
     @classmethod
     def scratch(cls, spark: SparkSession, inputs: Inputs) -> "Warehouse":
@@ -41,7 +44,7 @@ class Warehouse:
         self, name: str, partition: Column | None = None, initial: Callable[[], DataFrame] | None = None
     ) -> Table:
         """Open a table at its current version."""
-        return Table(self.spark, self.path(name), partition, initial, self.split_bytes)
+        return Table(self.spark, self.path(name), partition, initial)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table whole, creating it if missing; returns the written rows."""
@@ -54,24 +57,39 @@ class Warehouse:
         table = self.table(name, to_day(column), initial=lambda: rows.limit(0))
         if dates:
             days = {(day - date(1970, 1, 1)).days for day in dates}
-            is_replaced = F.col(column).isin(*dates)
+            is_replaced = F.col(column).cast("date").isin(*dates)
             table.replace(rows.where(is_replaced).unionByName(table.read(days).where(~is_replaced)), days)
         else:
             table.replace(rows)
         return table.read()
 
-    def outages(self) -> Table:
-        """The stored outages. They start as the ``outage_data`` input, or empty without one."""
-        no_origin = f"CAST(NULL AS {ORIGIN_TYPE}) AS {ORIGIN}"
-        return self.table("outage_data", objectid_block(), lambda: self._seed("outage_data").selectExpr("*", no_origin))
+    def outages(self, create: bool = False) -> Table:
+        """The stored outages, which start as the ``outage_data`` input.
+
+        Without that input, reading them fails. Only a load may ``create`` its target, which then starts empty.
+        """
+        no_origin = F.lit(None).cast(ORIGIN_TYPE).alias(ORIGIN)
+        return self.table(OUTAGES, objectid_block(), lambda: self._seed(OUTAGES, create).select("*", no_origin))
 
-    def weather(self) -> Table:
-        """The weather at the outages. It starts as the ``weather_data`` input, or empty without one."""
-        return self.table("weather_data", initial=lambda: self._seed("weather_data"))
+    def weather(self, create: bool = False) -> Table:
+        """The weather at the outages. It starts as the ``weather_data`` input, as ``outages`` does."""
+        return self.table(WEATHER, initial=lambda: self._seed(WEATHER, create))
 
     def joined(self) -> Table:
-        """Unplanned outages paired with their weather, partitioned by the day on which they began."""
+        """Unplanned outages paired with their weather, by the day on which they began. Its note has its sources."""
         return self.table("int_outage_weather_joined", to_day("start_time"))
 
-    def _seed(self, name: str) -> DataFrame:
-        return self.input(name) if has_input(self.spark, self.inputs, name) else empty_input(self.spark, name)
+    def source_versions(self) -> dict[str, int | str]:
+        """What the outages and the weather are now: each table's version or, until it is written, its input's stamp."""
+        return {name: self.table(name).version or self._input_stamp(name) for name in (OUTAGES, WEATHER)}
+
+    def _input_stamp(self, name: str) -> str:
+        location = locate(self.inputs, name)
+        return Files(self.spark, location).stamp(location)
+
+    def _seed(self, name: str, create: bool) -> DataFrame:
+        if has_input(self.spark, self.inputs, name):
+            return self.input(name)
+        if not create:
+            raise FileNotFoundError(f"{name} is neither in the warehouse nor among the inputs")
+        return empty_input(self.spark, name)

@@ -2,15 +2,15 @@
 
 An hour's first reading counts, and it may arrive until an hour after it was observed. So an hour stays
 open until the stream has passed that moment, and only then can it raise an alert. Each point's state, its
-open hours and its last alert, is a table row. Readings are reduced to one per hour before they are
-shuffled, which a keyed state function could not do for a point that floods the stream.
+open hours, its last closed one and its last alert, is a table row. Readings are reduced to one per hour before
+they are shuffled, which a keyed state function could not do for a point that floods the stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import HOUR, from_hour, seconds_between, to_day, to_seconds
+from stormledger.functions.clock import HOUR, from_hour, seconds_between, to_seconds
 from stormledger.functions.risk import fired_rules, rule_names
 from stormledger.plans.forecast.persistence import HORIZON_HOURS
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, coordinates, on_grid
@@ -24,6 +24,8 @@ ALERT_STATE = "risk_alert_state"
 
 MAX_FETCH_DELAY = HOUR
 
+_MARKS = ("last_alert_hour", "closed_through")
+
 
 def _advance(points: DataFrame, is_closed: str) -> DataFrame:
     """Close each of the ``open_hours`` whose ``reading`` meets ``is_closed``, and put their alerts in ``raised``."""
@@ -33,10 +35,12 @@ def _advance(points: DataFrame, is_closed: str) -> DataFrame:
         sort_array(filter(open_hours, reading -> {is_closed} AND reading.fired != 0)),
         slice(open_hours, 1, 0),
         (raised, reading) -> IF({has_waited}, concat(raised, array(reading)), raised))"""
+    newly_closed = f"array_max(filter(open_hours, reading -> {is_closed}).hour)"
     return points.withColumn("raised", F.expr(raised)).selectExpr(
         *POINT,
         f"filter(open_hours, reading -> ({is_closed}) IS NOT TRUE) AS open_hours",
         f"{last_alert_hour} AS last_alert_hour",
+        f"greatest(closed_through, {newly_closed}) AS closed_through",
         "raised",
     )
 
@@ -47,8 +51,7 @@ def _deliver(warehouse: Warehouse) -> None:
     if state.version:
         raised = state.read().select(*POINT, F.inline("raised")).withColumn("rules", rule_names("fired"))
         alerts = raised.select(*coordinates(), from_hour("hour").alias("alert_at"), "reading_id", "rules")
-        outbox = warehouse.table(ALERT_OUTBOX, to_day("alert_at"))
-        outbox.upsert(alerts, batch=Batch(ALERT_STATE, state.version))
+        warehouse.table(ALERT_OUTBOX).append(alerts, Batch(ALERT_STATE, state.version))
 
 
 def raise_alerts(warehouse: Warehouse, hourly: DataFrame, batch: Batch) -> None:
@@ -63,13 +66,14 @@ def raise_alerts(warehouse: Warehouse, hourly: DataFrame, batch: Batch) -> None:
     entries = (
         readings.groupBy(*POINT_HOUR)
         .agg(F.min("reading_id").alias("reading_id"), F.min_by("fired", "reading_id").alias("fired"))
-        .selectExpr(*POINT, "struct(hour, reading_id, fired) AS reading", "bigint(NULL) AS last_alert_hour")
+        .selectExpr(*POINT, "struct(hour, reading_id, fired) AS reading")
+        .withColumns(dict.fromkeys(_MARKS, F.lit(None).cast("bigint")))
     )
     if state.version:
-        entries = entries.union(state.read().select(*POINT, F.lit(None), "last_alert_hour"))
-    points = entries.groupBy(*POINT).agg(
-        F.collect_list("reading").alias("open_hours"), F.max("last_alert_hour").alias("last_alert_hour")
-    )
+        entries = entries.union(state.read().select(*POINT, F.lit(None), *_MARKS))
+    # A reading of an hour that is already closed is a redelivery, and must not open it again.
+    still_open = "filter(collect_list(reading), entry -> (entry.hour <= max(closed_through)) IS NOT TRUE) AS open_hours"
+    points = entries.groupBy(*POINT).agg(F.expr(still_open), *(F.max(name).alias(name) for name in _MARKS))
     clocked = points.withColumn("clock", hourly.agg(to_seconds("max(fetched_at)")).scalar())
     state.replace(_advance(clocked, f"reading.hour * {HOUR} + {MAX_FETCH_DELAY} < clock"), batch=batch)
     _deliver(warehouse)

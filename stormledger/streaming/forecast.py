@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stormledger.functions.outages import is_unplanned
+from stormledger.operators.joins import matching
 from stormledger.plans.forecast import persistence
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs
@@ -13,18 +15,26 @@ from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, read_strea
 
 LIVE_FORECASTS = "live_county_forecasts"
 LIVE_OBSERVATIONS = "live_county_observations"
+LIVE_OUTAGE_STARTS = "live_outage_starts"
+
+INCIDENT_PARTITIONS = 64
 
 
 def update_forecast(warehouse: Warehouse, weather: DataFrame, batch: Batch) -> None:
     """Let a batch of weather compete with each county's stored observations, and republish the forecast.
 
-    The state is one row per county. The first batch enters every county, with or without weather; after
-    that only the outages that meet new weather are looked at, so the outage table is taken to stand still.
+    The state is one row per county. The outages are taken to stand still: the first batch writes what it needs
+    of them, partitioned by incident, and enters every county. Later ones read only their incidents' partitions.
     """
     state = warehouse.table(LIVE_OBSERVATIONS)
-    joined = persistence.join_first_weather(warehouse.outages().read(), weather)
+    starts = warehouse.table(LIVE_OUTAGE_STARTS, F.pmod(F.hash("incident_id"), INCIDENT_PARTITIONS))
     if state.version:
-        joined = joined.where(F.col("weather_rows").isNotNull())
+        outages = matching(starts.read(starts.touched_by(weather)), weather, ["incident_id"])
+    else:
+        unplanned = warehouse.outages().read().where(is_unplanned())
+        outages = unplanned.select("incident_id", "county", "start_time", "outage_type")
+        starts.replace(outages.dropna().distinct())
+    joined = persistence.join_first_weather(outages, weather)
     observed = persistence.observations(joined, "county").select("county", "hour", *MEASURES)
     state.upsert(observed, lambda rows: persistence.last_observations(rows, "county"), batch)
     forecast = persistence.county_table(state.read().withColumns(persistence.observed_values()))

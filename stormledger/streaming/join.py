@@ -1,16 +1,18 @@
 """Joining outages with their weather as both arrive.
 
 A watermarked stream-stream join shows an outage without weather only after two more days of data, drops
-rows that come out of order, and keeps a hot incident in one task. Here the join's state is a table of
+rows that come out of order, and keeps a hot incident in one task. Here the join's state is the recent
 arrivals. Each batch adds the pairs that its rows make with those of the two days around them, and keeps
 a second table of the outages that have no weather, which an outage leaves when its weather comes.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import HOUR, to_hour, to_step
+from stormledger.functions.clock import HOUR, to_step
 from stormledger.functions.measures import each_measure
 from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.functions.outages import is_unplanned
@@ -19,6 +21,7 @@ from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
+from stormledger.streaming.recent import RecentRows, period
 from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, read_stream
 
 ARRIVALS = "outage_and_weather_arrivals"
@@ -33,21 +36,21 @@ _WEATHER = ("enriched_at", *MEASURES)
 _CAME_IN_TIME = f"enriched_at >= start_time AND enriched_at <= start_time + INTERVAL {WAIT_HOURS} HOURS"
 
 
-def _period(time: str) -> Column:
+def _wait_slot(time: str) -> Column:
     return to_step(time, WAIT_HOURS * HOUR)
 
 
 def _outages(arrivals: DataFrame) -> DataFrame:
-    """The outages, keyed by incident and two-day period so that only rows close in time ever meet."""
-    period = _period("start_time").alias("period")
-    return arrivals.where("start_time IS NOT NULL").select(*_OUTAGE, F.struct("incident_id", period).alias("key"))
+    """The outages, keyed by incident and two-day slot so that only rows close in time ever meet."""
+    slot = _wait_slot("start_time").alias("slot")
+    return arrivals.where("start_time IS NOT NULL").select(*_OUTAGE, F.struct("incident_id", slot).alias("key"))
 
 
 def _weather(arrivals: DataFrame) -> DataFrame:
-    """The weather rows, under the keys of both periods in which their outages can have begun."""
-    period = _period("enriched_at")
-    rows = arrivals.where("enriched_at IS NOT NULL").withColumn("period", F.explode(F.array(period - 1, period)))
-    return rows.select(*_WEATHER, F.struct("incident_id", "period").alias("key"))
+    """The weather rows, under the keys of both slots in which their outages can have begun."""
+    slot = _wait_slot("enriched_at")
+    rows = arrivals.where("enriched_at IS NOT NULL").withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    return rows.select(*_WEATHER, F.struct("incident_id", "slot").alias("key"))
 
 
 def _pairs(outage_arrivals: DataFrame, weather_arrivals: DataFrame) -> DataFrame:
@@ -58,11 +61,11 @@ def _pairs(outage_arrivals: DataFrame, weather_arrivals: DataFrame) -> DataFrame
 def _unpaired(outage_arrivals: DataFrame, weather_arrivals: DataFrame) -> DataFrame:
     """The outages that ``_pairs`` leaves out, found without pairing.
 
-    A period is as long as the wait, so if any of a period's fetches is in time, its first or its last is.
+    A slot is as long as the wait, so if any of a slot's fetches is in time, its first or its last is.
     """
     fetches = (
         _weather(weather_arrivals)
-        .groupBy("key", _period("enriched_at"))
+        .groupBy("key", _wait_slot("enriched_at"))
         .agg(F.expr("array(min(enriched_at), max(enriched_at)) AS fetches"))
         .groupBy("key")
         .agg(F.expr("flatten(collect_list(fetches)) AS fetches"))
@@ -71,28 +74,29 @@ def _unpaired(outage_arrivals: DataFrame, weather_arrivals: DataFrame) -> DataFr
     return lookup(_outages(outage_arrivals), fetches, ["key"]).where(f"{has_weather} IS NOT TRUE").select(*_OUTAGE)
 
 
-def update_join(warehouse: Warehouse, arrived: DataFrame, batch: Batch) -> None:
+def update_join(warehouse: Warehouse, arrived: DataFrame, batch: Batch, pace: Pace = DRAIN) -> None:
     """Add the pairs that a batch of outages and weather makes, and update the outages without weather."""
-    arrivals = warehouse.table(ARRIVALS, to_hour("coalesce(start_time, enriched_at)"))
-    if arrivals.holds(batch):
+    time, clocks = "coalesce(start_time, enriched_at)", ["start_time", "enriched_at"]
+    arrivals = RecentRows(warehouse, ARRIVALS, time, clocks, pace.disorder_hours * HOUR, WAIT_HOURS * HOUR)
+    if arrivals.table.holds(batch):
         return
-    hours = arrivals.touched_by(arrived)
-    nearby_hours = hours and {hour + step for hour in hours for step in range(-WAIT_HOURS, WAIT_HOURS + 1)}
+    arrived = arrivals.admit(arrived, batch)
+    nearby = arrivals.periods_around(arrived)
 
-    if arrivals.version:
-        earlier = arrivals.read(nearby_hours)
+    if arrivals.table.version:
+        earlier = arrivals.table.read(nearby)
         known = arrived.unionByName(earlier)
         pairs = _pairs(arrived, known).union(_pairs(earlier, arrived))
     else:
         known, pairs = arrived, _pairs(arrived, arrived)
-    warehouse.table(PAIRS, to_hour("enriched_at")).upsert(pairs, batch=batch)
+    warehouse.table(PAIRS).append(pairs, batch)
 
     new = arrived.select(*_OUTAGE)
-    waiting = warehouse.table(WITHOUT_WEATHER, to_hour("start_time"), initial=lambda: new.limit(0))
-    waiting.replace(_unpaired(new.union(waiting.read(nearby_hours)), known), nearby_hours, batch)
+    waiting = warehouse.table(WITHOUT_WEATHER, period("start_time"), initial=lambda: new.limit(0))
+    waiting.replace(_unpaired(new.union(waiting.read(nearby)), known), nearby, batch)
 
     # The arrivals go last, so a replay after a failure sees the same earlier rows.
-    arrivals.upsert(arrived, batch=batch)
+    arrivals.add(arrived, arrived, batch)
 
 
 def start_weather_join(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
@@ -102,7 +106,7 @@ def start_weather_join(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQue
     arrivals = outages.select(*_OUTAGE).unionByName(
         weather.select("incident_id", "enriched_at", *each_measure(WITHOUT_NAN)), allowMissingColumns=True
     )
-    return for_each_batch(arrivals, warehouse, PAIRS, pace, update_join)
+    return for_each_batch(arrivals, warehouse, PAIRS, pace, partial(update_join, pace=pace))
 
 
 def joined_so_far(warehouse: Warehouse) -> DataFrame:

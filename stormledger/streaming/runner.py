@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stormledger.functions.clock import HOUR, seconds_between
 from stormledger.sources.inputs import stream_input
+from stormledger.sources.scratch import short_lived_scratch
 from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
 
@@ -17,10 +18,15 @@ MAX_POLL_DELAY = 6 * HOUR
 
 @dataclass(frozen=True)
 class Pace:
-    """Run a batch ``every`` so often or, without that, drain what has landed and stop."""
+    """Run a batch ``every`` so often or, without that, drain what has landed and stop.
+
+    Rows should land in the order of their times. Streams that let go of old state allow for files that are
+    up to ``disorder_hours`` out of that order.
+    """
 
     every: str | None = None
     files_per_batch: int | None = None
+    disorder_hours: int = 12
 
 
 DRAIN = Pace()
@@ -60,7 +66,8 @@ def for_each_batch(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(warehouse, rows, Batch(name, f"{query_id}:{batch_id}"))
+        with short_lived_scratch(warehouse.spark):
+            apply(warehouse, rows, Batch(name, f"{query_id}:{batch_id}"))
 
     return writer(stream, warehouse, name, pace).foreachBatch(handle).start()
 

@@ -4,17 +4,20 @@ Spark's streaming session windows show a session only after it has closed. Here
 so they live in a table, and each batch merges its sightings into the spells of the same outages.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormledger.functions.clock import MINUTE, seconds_between, to_hour
+from stormledger.functions.clock import HOUR, MINUTE, seconds_between
 from stormledger.functions.outages import objectid_block, or_unknown
 from stormledger.plans.polls.sightings import SIGHTING_KEY, sightings
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, landed_in_time, read_stream
+from stormledger.streaming.recent import RecentRows
+from stormledger.streaming.runner import DRAIN, MAX_POLL_DELAY, Pace, for_each_batch, landed_in_time, read_stream
 
 SPELLS = "outage_spells"
 COUNTED_SIGHTINGS = "outage_spell_sightings"
@@ -37,17 +40,21 @@ def unite_spells(spells: DataFrame) -> DataFrame:
     )
 
 
-def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch) -> None:
+def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch, pace: Pace = DRAIN) -> None:
     """Enter each sighting of a batch as a spell of one poll, and unite it with the stored ones.
 
     A sighting that an earlier batch counted adds nothing to the count, but may still correct the status.
     """
+    lateness = MAX_POLL_DELAY + pace.disorder_hours * HOUR
+    counted = RecentRows(warehouse, COUNTED_SIGHTINGS, "polled_at", ["landed_at"], lateness)
+    if counted.table.holds(batch):
+        return
+    features = counted.admit(features, batch)
     keys = features.select(*SIGHTING_KEY)
-    counted = warehouse.table(COUNTED_SIGHTINGS, to_hour("polled_at"), initial=lambda: keys.limit(0))
-    known = counted.read(counted.touched_by(keys)).distinct().withColumn("is_counted", F.lit(True))
+    known = counted.table.read(counted.periods_around(keys)) if counted.table.version else keys.limit(0)
     polls = (
         sightings(features, "outagestatus")
-        .join(known, list(SIGHTING_KEY), "left")
+        .join(known.withColumn("is_counted", F.lit(True)), list(SIGHTING_KEY), "left")
         .select(
             "objectid",
             F.col("polled_at").alias("first_seen"),
@@ -59,14 +66,14 @@ def update_spells(warehouse: Warehouse, features: DataFrame, batch: Batch) -> No
     )
     # The spells go first: if the job stops between the two writes, the replay skips them by its batch.
     warehouse.table(SPELLS, objectid_block()).upsert(polls, unite_spells, batch)
-    counted.upsert(keys, batch=batch)
+    counted.add(keys.subtract(known), features, batch)
 
 
 def start_outage_spells(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep a table of every outage's spells. A row up to six hours late may extend one or unite two."""
     features = read_stream(warehouse, "outage_features", pace).where(landed_in_time() & F.col("objectid").isNotNull())
-    needed = features.select(*SIGHTING_KEY, "feature_id", "outagestatus")
-    return for_each_batch(needed, warehouse, SPELLS, pace, update_spells)
+    needed = features.select(*SIGHTING_KEY, "feature_id", "landed_at", "outagestatus")
+    return for_each_batch(needed, warehouse, SPELLS, pace, partial(update_spells, pace=pace))
 
 
 def stored_spells(warehouse: Warehouse) -> DataFrame:

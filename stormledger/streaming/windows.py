@@ -1,21 +1,24 @@
 """A live monitor of the outages listed per county over the last hour.
 
-Streaming aggregations cannot count distinct values exactly. So the features that land in time are kept
-in a narrow table, and each batch recounts the windows that it touches from there.
+Streaming aggregations cannot count distinct values exactly. So the recent features that landed in time are
+kept in a narrow table, and each batch recounts the windows that it touches from there.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stormledger.functions import sql
-from stormledger.functions.clock import QUARTER_HOUR, from_seconds, to_hour, to_step
+from stormledger.functions.clock import HOUR, QUARTER_HOUR, from_seconds, to_day, to_step
 from stormledger.functions.outages import is_unplanned, or_unknown
+from stormledger.operators.joins import matching, not_matching
 from stormledger.sources.inputs import Inputs
-from stormledger.sources.scratch import materialize
 from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
-from stormledger.streaming.runner import DRAIN, Pace, for_each_batch, landed_in_time, read_stream
+from stormledger.streaming.recent import RecentRows, period
+from stormledger.streaming.runner import DRAIN, MAX_POLL_DELAY, Pace, for_each_batch, landed_in_time, read_stream
 
 COUNTY_WINDOWS = "county_windows"
 LISTINGS = "county_listings"
@@ -62,38 +65,50 @@ def _count(windowed: DataFrame) -> DataFrame:
     )
 
 
-def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch) -> None:
+def _set_aside(warehouse: Warehouse, too_late: DataFrame, batch: Batch) -> None:
+    late = warehouse.table(LATE_FEATURES, to_day("landed_at"))
+    if late.version:
+        too_late = not_matching(too_late, late.read(late.touched_by(too_late)), ["feature_id"])
+    late.append(too_late.distinct(), batch)
+
+
+def update_windows(warehouse: Warehouse, features: DataFrame, batch: Batch, pace: Pace = DRAIN) -> None:
     """Set a batch's too-late features aside, keep the others, and recount the windows that they fall in."""
-    too_late = features.where(~landed_in_time())
-    warehouse.table(LATE_FEATURES, to_hour("landed_at")).upsert(too_late, DataFrame.distinct, batch)
+    lateness = MAX_POLL_DELAY + pace.disorder_hours * HOUR
+    listings = RecentRows(warehouse, LISTINGS, "polled_at", ["landed_at"], lateness, reach=HOUR)
+    if listings.table.holds(batch):
+        return
+    _set_aside(warehouse, features.where(~landed_in_time()), batch)
 
-    arrived = features.where(landed_in_time()).select(
+    arrived = listings.admit(features.where(landed_in_time()), batch)
+    new = arrived.select(
         "feature_id",
         "polled_at",
         or_unknown("county").alias("county"),
         "objectid",
         is_unplanned("outagetype").alias("is_unplanned"),
-    )
-    listings = warehouse.table(LISTINGS, to_hour("polled_at"))
-    listings.upsert(arrived, DataFrame.distinct, batch)
+    ).distinct()
 
-    windows = warehouse.table(COUNTY_WINDOWS, to_hour("window_start"))
-    if not windows.version:
-        windows.replace(_count(_in_windows(listings.read())), batch=batch)
-        return
+    windows = warehouse.table(COUNTY_WINDOWS, period("window_start"))
+    if listings.table.version:
+        earlier = listings.table.read(listings.periods_around(arrived))
+        new = not_matching(new, earlier, ["feature_id"])
+        touched = _in_windows(arrived.select("polled_at")).select("window", _start())
+        recounted = _count(matching(_in_windows(earlier.union(new)), touched, ["window"]))
+        periods = windows.touched_by(touched)
+        unchanged = not_matching(windows.read(periods), touched, ["window_start"])
+        windows.replace(recounted.union(unchanged), periods, batch)
+    else:
+        windows.replace(_count(_in_windows(new)), batch=batch)
 
-    touched = materialize(_in_windows(arrived).select("window").distinct(), "touched-windows")
-    starts, last_quarters = touched.select(_start()), touched.select(_start("window + 3"))
-    nearby = listings.read(listings.touched_by(starts.union(last_quarters).toDF("polled_at")))
-    recounted = _count(_in_windows(nearby).join(touched, "window", "left_semi"))
-    hours = windows.touched_by(starts)
-    windows.replace(recounted.unionByName(windows.read(hours).join(starts, "window_start", "left_anti")), hours, batch)
+    # The listings go last, so a replay after a failure sees the same earlier rows.
+    listings.add(new, arrived, batch)
 
 
 def start_county_windows(warehouse: Warehouse, pace: Pace = DRAIN) -> StreamingQuery:
     """Keep the counts per county of hour-long windows that begin every quarter hour, open ones included."""
     features = read_stream(warehouse, "outage_features", pace)
-    return for_each_batch(features, warehouse, COUNTY_WINDOWS, pace, update_windows)
+    return for_each_batch(features, warehouse, COUNTY_WINDOWS, pace, partial(update_windows, pace=pace))
 
 
 def stream_county_windows(spark: SparkSession, inputs: Inputs) -> DataFrame:

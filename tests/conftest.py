@@ -53,8 +53,8 @@ def inputs(tmp_path) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path, inputs) -> Warehouse:
-    """An empty warehouse over ``inputs`` that partitions its tables as it would large ones."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), inputs, split_bytes=0)
+    """An empty warehouse over ``inputs``."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), inputs)
 
 
 @pytest.fixture

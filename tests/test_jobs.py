@@ -23,8 +23,8 @@ def test_ingest_creates_its_tables_quarantines_and_ignores_a_rerun(warehouse, in
     good = response(1, [listed(1, County=None), listed(None), listed(1, ImpactedCustomers="12.7")])
     refused = [response(2, [listed(2)], http_status=503), response(3, "{"), response(4, [{"attributes": {}}])]
     land(inputs, outage_responses=[good, good, *refused, response(5, [])])
-    for newly_quarantined in (3, 0):
-        assert ingest.load_responses(warehouse) == ingest.LoadReport(3, newly_quarantined)
+    for report in (ingest.LoadReport(3, 3), ingest.LoadReport(0, 0)):
+        assert ingest.load_responses(warehouse) == report
         outages = ingest.stored_outages(warehouse).select("objectid", "customers_affected", "county", "cause")
         assert_rows(outages, [(1, "12", "Unknown", None), (None, "10", "Unknown", None)])
     quarantine = warehouse.table(ingest.RESPONSE_QUARANTINE).read().select("response_id", "body", "reason")
@@ -38,11 +38,10 @@ def test_a_stage_merge_that_fails_leaves_the_old_table_and_its_retry_applies_onc
     land(inputs, outage_data=stored, outage_batch=batch)
     fail_once("outage_data")
     with pytest.raises(OSError):
-        ingest.merge_batch(warehouse)
+        ingest.merge_batch(warehouse, batch_id="a")
     assert_same_rows(ingest.stored_outages(warehouse), warehouse.input("outage_data"))
 
-    for _ in range(2):
-        assert ingest.merge_batch(warehouse).rows_loaded == 5
+    assert [ingest.merge_batch(warehouse, batch_id="a").rows_loaded for _ in range(2)] == [5, 0]
     merged = [(1, None), (1, None), (2, "Wind"), (3, "Wind"), (None, "Wind"), (None, "Wind")]
     assert_rows(ingest.stored_outages(warehouse).select("objectid", "cause"), merged)
     assert_rows(warehouse.table(ingest.AMBIGUOUS_QUARANTINE).read().select("objectid"), [(2,), (2,)])
@@ -93,25 +92,25 @@ def test_the_daily_refresh_stops_at_a_failed_stage_and_resumes(warehouse, inputs
 
 @pytest.mark.parametrize("failing", ["outage_data", JOINED_MODEL])
 def test_a_retried_incremental_refresh_equals_a_full_rebuild(spark, tmp_path, awkward, fail_once, failing):
-    warehouse = Warehouse(spark, str(tmp_path), awkward, split_bytes=0)
+    warehouse = Warehouse(spark, str(tmp_path), awkward)
     rebuild_models(warehouse)
     fail_once(failing)
     with pytest.raises(OSError):
-        refresh_joined(warehouse)
-    assert_same_rows(refresh_joined(warehouse), defined("joined_incremental_refresh", awkward))
+        refresh_joined(warehouse, batch_id="a")
+    assert_same_rows(refresh_joined(warehouse, batch_id="a"), defined("joined_incremental_refresh", awkward))
     merged, joined = definition("outage_stage_merge"), definition("joined_rows")
     rebuilt = f"WITH merged AS ({merged}), outage_data AS (FROM merged) FROM ({joined})"
     assert_same_rows(warehouse.joined().read(), run_sql(rebuilt, awkward))
 
 
 def test_the_next_refresh_applies_the_changes_that_a_failed_one_left(warehouse, inputs, fail_once):
-    land(inputs, outage_data=[outage(1)], outage_batch=[batch_row(1, county="MOVED"), batch_row(2)])
+    land(inputs, outage_data=[outage(1)], weather_data=[], outage_batch=[batch_row(1, county="MOVED"), batch_row(2)])
     batch = warehouse.input("outage_batch")
     rebuild_models(warehouse)
     fail_once(JOINED_MODEL)
     with pytest.raises(OSError):
-        refresh_joined(warehouse, batch.where("objectid = 1"))
-    refresh_joined(warehouse, batch.where("objectid = 2"))
+        refresh_joined(warehouse, batch.where("objectid = 1"), batch_id="a")
+    refresh_joined(warehouse, batch.where("objectid = 2"), batch_id="b")
     assert_rows(warehouse.joined().read().select("county"), [("MOVED",), ("NORTH",)])
 
 

@@ -1,6 +1,7 @@
 """Streams give the same tables however their input is cut into batches, stopped, failed and replayed."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from stormledger.functions.risk import RULES
 from stormledger.jobs.archives import OUTLOOKS, READINGS, VERSIONS
 from stormledger.jobs.ingest import stored_outages
+from stormledger.sources.scratch import scratch_folder
 from stormledger.streaming import alerts, archives, forecast, ingest, join, spells, windows
 from stormledger.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_rows, assert_same_rows, defined
-from tests.rows import START, at, feature, land, reading
+from tests.rows import START, at, feature, land, outage, reading, weather
 
 ONE_FILE_A_BATCH = Pace(files_per_batch=1)
 
@@ -33,15 +35,16 @@ def thirds(name: str, newest_first: bool) -> list[list[dict]]:
 
 def run_with_a_failure(start, warehouse, sources, failing_table, fail_once, newest_first=False) -> None:
     """Drain a third of the rows and stop; fail amid the second third; then drain all that is left."""
+    pace = Pace(files_per_batch=1, disorder_hours=365 * 24) if newest_first else ONE_FILE_A_BATCH
     parts = {name: thirds(name, newest_first) for name in sources}
     land(warehouse.inputs, **{name: parts[name][0] for name in sources})
-    start(warehouse, ONE_FILE_A_BATCH).awaitTermination()
+    start(warehouse, pace).awaitTermination()
     for part in (1, 2):
         land(warehouse.inputs, **{name: parts[name][part] for name in sources})
     fail_once(failing_table)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        start(warehouse, ONE_FILE_A_BATCH).awaitTermination()
-    start(warehouse, ONE_FILE_A_BATCH).awaitTermination()
+        start(warehouse, pace).awaitTermination()
+    start(warehouse, pace).awaitTermination()
 
 
 def test_ingest_with_responses_arriving_newest_first(warehouse, inputs, awkward, fail_once):
@@ -118,3 +121,54 @@ def test_an_open_hour_can_still_lose_its_alert_to_an_earlier_reading(warehouse,
     land(inputs, weather_hourly=[reading(4, 0, fetched_at=at(1)), reading(6, 1, precip_mm=2.0), reading(7, 3)])
     alerts.start_risk_alerts(warehouse, ONE_FILE_A_BATCH).awaitTermination()
     assert_rows(warehouse.table(alerts.ALERT_OUTBOX).read(), [(35.0, -120.0, at(1), 6, "precip")])
+
+
+def test_a_redelivery_does_not_reopen_a_closed_hour(warehouse, inputs):
+    risky = reading(5, 0, windspeed_kph=60.0)
+    land(inputs, weather_hourly=[reading(4, 0), risky, reading(6, 3)])
+    land(inputs, weather_hourly=[risky])
+    alerts.start_risk_alerts(warehouse, ONE_FILE_A_BATCH).awaitTermination()
+    alerts.close_open_hours(warehouse)
+    assert warehouse.table(alerts.ALERT_OUTBOX).read().count() == 0
+
+
+@pytest.mark.parametrize(
+    ("start", "state", "batches", "most_rows", "result"),
+    [
+        (spells.start_outage_spells, spells.COUNTED_SIGHTINGS, 20, 1, "stream_outage_sessions"),
+        (windows.start_county_windows, windows.LISTINGS, 5, 2, "stream_county_windows"),
+        (join.start_weather_join, join.ARRIVALS, 6, 7, "stream_outage_weather_join"),
+    ],
+)
+def test_state_and_scratch_space_stay_bounded(spark, warehouse, inputs, start, state, batches, most_rows, result):
+    for day in range(batches):
+        land(
+            inputs,
+            outage_features=[feature(day, 96 * day), feature(0)],
+            outage_data=[outage(day, start_time=at(24 * day))],
+            weather_data=[weather(enriched_at=at(24 * day + 20))],
+        )
+    shared = Path(scratch_folder(spark, "test")).parent
+    folders = set(shared.iterdir())
+    start(warehouse, ONE_FILE_A_BATCH).awaitTermination()
+
+    assert warehouse.table(state).read().count() <= most_rows
+    assert set(shared.iterdir()) == folders
+    results = {
+        spells.COUNTED_SIGHTINGS: spells.stored_spells,
+        windows.LISTINGS: lambda kept: kept.table(windows.COUNTY_WINDOWS).read(),
+        join.ARRIVALS: join.joined_so_far,
+    }
+    assert_same_rows(results[state](warehouse), defined(result, inputs))
+
+
+def test_a_batch_appends_its_own_rows_and_sets_aside_those_far_out_of_order(warehouse, inputs):
+    land(inputs, outage_features=[feature(1, 960)])
+    windows.start_county_windows(warehouse).awaitTermination()
+    files = set(warehouse.table(windows.LISTINGS).read().inputFiles())
+    land(inputs, outage_features=[feature(1, 960), feature(2, 961), feature(3, 0)])
+    windows.start_county_windows(warehouse).awaitTermination()
+    listings = warehouse.table(windows.LISTINGS).read()
+    assert files < set(listings.inputFiles())
+    assert_rows(listings.select("feature_id"), [(1,), (2,)])
+    assert_rows(warehouse.table(f"{windows.LISTINGS}_overdue").read().select("feature_id"), [(3,)])

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.sources.scratch import scratch_folder
-from stormledger.sources.table import Batch, Table
+from stormledger.sources.scratch import scratch_folder, short_lived_scratch
+from stormledger.sources.table import Batch
 
 
 @pytest.fixture
@@ -40,21 +40,11 @@ def test_only_touched_partitions_are_rewritten(spark, tens):
     assert ids(tens().read()) == [0, 5, 20, 25]
 
 
-def test_a_grown_table_is_split_into_few_parts_of_many_partitions(spark, tmp_path):
-    table = Table(spark, str(tmp_path), F.expr("id div 10"), split_bytes=20_000)
-    table.upsert(spark.range(0, 20, 5))
-    table.replace(spark.range(3), partitions=[0])
-    assert table.touched_by(spark.range(1)) is None
-    assert ids(table.read()) == [0, 1, 2, 10, 15]
-
-    table.upsert(spark.range(20_000), DataFrame.distinct)
-    table.upsert(spark.range(20_000, 20_001))
-    assert table.touched_by(spark.range(15, 16)) == [1]
-    assert 1 < len({Path(file).parent for file in table.read().inputFiles()}) < 20
-
-    assert table.replace(spark.range(12, 13), partitions=[1]) < 10_000
-    assert ids(table.read([0, 1])) == [*range(10), 12]
-    assert table.read().count() == 20_001 - 9
+def test_replaced_partitions_are_listed_as_superseded(spark, tens):
+    tens().replace(spark.range(0, 30, 5))
+    (old,) = {Path(file).parent.name for file in tens().read([1]).inputFiles()}
+    tens().replace(spark.range(12, 13), partitions=[1])
+    assert [Path(folder).name for folder in tens().superseded_folders()] == [old]
 
 
 def test_a_replayed_batch_is_taken_once(spark, tens):
@@ -80,3 +70,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_only_the_scratch_folders_of_a_block_go_with_it(spark):
+    lasting = scratch_folder(spark, "test")
+    with short_lived_scratch(spark):
+        brief = scratch_folder(spark, "test")
+    assert Path(lasting).exists() and not Path(brief).exists()
