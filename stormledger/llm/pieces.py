@@ -5,19 +5,25 @@ pieces are remembered. Ids travel packed, as the bytes of little-endian unsigned
 """
 
 import os
-import re
-from collections.abc import Callable, Iterable
-from itertools import chain, islice, pairwise
+from collections.abc import Callable, Collection, Iterable
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
+from stormledger.llm.ragged import offsets_of
 from stormledger.llm.tasks import map_texts
 
 TOKEN_ID = np.dtype("<u4")
-# About 75 MB in each Python worker.
-CACHED_PIECES = 500_000
+# What each Python worker remembers.
+CACHE_BYTES = 96 << 20
+
+_ENTRY_BYTES = 130
+# The first bytes of all white space beyond ASCII.
+_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 Encoder = Callable[[list[str]], list[bytes]]
 
@@ -39,34 +45,66 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def has_plain_added_tokens(spec: dict) -> bool:
-    """Whether a tokenizer finds its added tokens by their text alone, and none of them spans a space."""
-    return not any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"] or " " in token["content"]
-        for token in spec["added_tokens"]
-    )
+    """Whether a tokenizer finds its added tokens by their text alone, and none of them holds white space."""
+    options = ("lstrip", "rstrip", "single_word", "normalized")
+    return not any(any(map(token.get, options)) or {*token["content"]} & {*" \n"} for token in spec["added_tokens"])
 
 
 class PieceCache:
-    """Encodes texts by giving ``encode_pieces`` only the pieces that it hasn't seen lately.
+    """Encodes texts by encoding only the pieces that it hasn't seen lately.
 
-    A text is cut before every space that leads into a word, unless an added token could start there.
-    What comes before the first cut goes to ``encode_openings``.
+    A text is cut before every space or newline that leads into a word, unless an added token could start there.
+    Pieces that start at such a cut go to ``encode_pieces``, and those that start a text to ``encode_openings``.
     """
 
     def __init__(self, encode_openings: Encoder, encode_pieces: Encoder, added_tokens: Iterable[str]):
-        openers = re.escape("".join({token[0] for token in added_tokens}))
-        self._cut = re.compile(rf" (?=[^\s{openers}])").split
+        self._starts_word = np.arange(256) > ord(" ")
+        self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)]] = False
         self._encode_openings = encode_openings
         self._encode_pieces = encode_pieces
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
+        self._bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
-        if len(self._ids) > CACHED_PIECES:
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_starts = offsets_of([len(text) for text in texts])
+        cuts = self._cuts(data, text_starts)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        firsts = np.searchsorted(cuts, text_starts)
+        openings = pieces.indices.to_numpy()[firsts[firsts < len(pieces)]]
+
+        distinct_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), set(openings.tolist()))
+        ids = pa.array(distinct_ids, pa.large_binary()).take(pieces.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(firsts, ids), pa.scalar(b"", ids.type)).to_pylist()
+
+    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        cuts[gaps] = self._starts_word[data[gaps + 1]]
+        # A text's last byte leads into no word of its own text.
+        cuts[text_starts - 1] = False
+        cuts[text_starts] = True
+        return np.flatnonzero(cuts)
+
+    def _look_up(self, pieces: list[bytes], openings: set[int]) -> list[bytes]:
+        if self._bytes > CACHE_BYTES:
             # Common words turn up early, so the older half is the one worth keeping.
-            self._ids = dict(islice(self._ids.items(), CACHED_PIECES // 2))
-        pieces = [self._cut(text.decode(errors="replace")) for text in texts]
-        openings = self._encode_openings([own.pop(0) for own in pieces])
-        unseen = list(set(chain.from_iterable(pieces)).difference(self._ids))
-        self._ids.update(zip(unseen, self._encode_pieces([" " + piece for piece in unseen])))
-        return [opening + b"".join(map(self._ids.__getitem__, own)) for opening, own in zip(openings, pieces)]
+            self._ids = dict(islice(self._ids.items(), len(self._ids) // 2))
+            self._bytes = _footprint(self._ids.keys(), self._ids.values())
+
+        ids = list(map(self._ids.get, pieces))
+        unseen = {at for at, known in enumerate(ids) if known is None}
+        for encode, places in ((self._encode_openings, unseen & openings), (self._encode_pieces, unseen - openings)):
+            new = [pieces[at] for at in places]
+            encoded = encode([piece.decode(errors="replace") for piece in new])
+            for at, own in zip(places, encoded):
+                ids[at] = own
+            self._ids.update(zip(new, encoded))
+            self._bytes += _footprint(new, encoded)
+        return ids
+
+
+def _footprint(pieces: Collection[bytes], ids: Iterable[bytes]) -> int:
+    return _ENTRY_BYTES * len(pieces) + sum(map(len, pieces)) + sum(map(len, ids))

@@ -58,11 +58,11 @@ def write_token_files(
     """
     spark = docs.sparkSession
     uri = folder_uri(spark, folder)
-    encoder = per_worker(spark, vocabulary_file(tokenizer_file).read_text(encoding="utf-8"), _library_encoder)
+    encoder = per_worker(spark, vocabulary_file(tokenizer_file).read_text(encoding="utf-8"), library_encoder)
     end = np.array(end_id, TOKEN_ID).tobytes()
 
     def tokenised(rows: Iterator[tuple]) -> Iterator[tuple[int | None, bytes]]:
-        for chunk in gather(rows, lambda row: len(row[1]) + _DOCUMENT.itemsize, CHUNK_BYTES):
+        for chunk in gather(rows, lambda row: len(row[1]) + _DOCUMENT.itemsize, 4 * CHUNK_BYTES):
             doc_ids, texts = zip(*chunk)
             yield from zip(doc_ids, (ids + end for ids in encoder()(texts)))
 
@@ -178,7 +178,7 @@ def _checksums(ids: np.ndarray) -> list[int]:
     return [zlib.crc32(ids[start : start + rans.BLOCK_SYMBOLS]) for start in range(0, len(ids), rans.BLOCK_SYMBOLS)]
 
 
-def _library_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
+def library_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from texts to their packed ids, as the tokenizers library gives them.
 
     A plain byte-level tokenizer is given each distinct word once. Any other is given the whole texts.
@@ -188,7 +188,8 @@ def _library_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        """Batches of one skip the offsets without spreading over the cores of other tasks."""
+        return [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
     def encode_each(texts: list[str]) -> list[bytes]:
         return [np.array(ids, TOKEN_ID).tobytes() for ids in encode(texts)]

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from stormledger.llm import pieces
 from stormledger.llm.bpe import WORD_VOCABULARY, Codec, MergeTable, decode_documents, encode_documents
 from stormledger.llm.pieces import TOKEN_ID, unpack_ids, vocabulary_file
-from stormledger.llm.token_files import BYTE_VOCABULARY
+from stormledger.llm.token_files import BYTE_VOCABULARY, library_encoder
 from tests.comparing import assert_rows
 from tests.llm.corpora import DOCUMENT, frame, odd_documents, text
 
@@ -30,6 +30,11 @@ def codec(name: str) -> Codec:
     return Codec(vocabulary_file(name).read_text(encoding="utf-8"))
 
 
+@cache
+def cached_library(name: str):
+    return library_encoder(vocabulary_file(name).read_text(encoding="utf-8"))
+
+
 def expected(name: str, content: str | None) -> tuple[bytes, int, str]:
     ids = library(name).encode(content or "", add_special_tokens=False).ids
     return np.array(ids, TOKEN_ID).tobytes(), len(ids), library(name).decode(ids, skip_special_tokens=False)
@@ -44,15 +49,16 @@ def test_odd_documents_encode_and_decode_as_the_library_does(spark, name):
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join))
-def test_any_text_encodes_as_the_library_does(name, content):
-    ids, _, decoded = expected(name, content)
-    assert codec(name).encode([content.encode()]) == [ids]
-    assert codec(name).decode([ids]) == [decoded]
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=4))
+def test_any_texts_encode_as_the_library_does(name, contents):
+    ids, _, decoded = map(list, zip(*(expected(name, content) for content in contents)))
+    encoded = [content.encode() for content in contents]
+    assert codec(name).encode(encoded) == cached_library(name)(encoded) == ids
+    assert codec(name).decode(ids) == decoded
 
 
 def test_a_full_cache_changes_nothing(monkeypatch):
-    monkeypatch.setattr(pieces, "CACHED_PIECES", 10)
+    monkeypatch.setattr(pieces, "CACHE_BYTES", 1000)
     for seed in range(3):
         content = text(seed, 200)
         assert codec(WORD_VOCABULARY).encode([content.encode()]) == [expected(WORD_VOCABULARY, content)[0]]
