@@ -50,7 +50,13 @@ def test_the_machine_flags_each_slip_once(spark, turns_per_stretch):
     segments = format_conversations(frame(spark, rows, TURN), turns_per_stretch=turns_per_stretch)
     assert_rows(
         segments.where("part = 0 AND violation IS NOT NULL").select("conv_id", "position", "violation"),
-        [(1, 0, "out_of_order"), (2, 1, "out_of_order"), (3, 2, "unfinished"), (4, 1, "unknown_role"), (5, 2, "out_of_order")],
+        [
+            (1, 0, "out_of_order"),
+            (2, 1, "out_of_order"),
+            (3, 2, "unfinished"),
+            (4, 1, "unknown_role"),
+            (5, 2, "out_of_order"),
+        ],
     )
     assert_rows(keep_valid(segments).groupBy("conv_id").count(), [(0, 18)])
 

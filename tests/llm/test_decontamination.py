@@ -41,7 +41,9 @@ def brute_force(rows: list[tuple], items: list[tuple], limits: Limits) -> list[t
 
 def assert_like_brute_force(spark, rows: list[tuple], items: list[tuple], limits: Limits = Limits(), **options) -> None:
     found = find_contamination(frame(spark, rows), frame(spark, items, ITEM), limits, **options)
-    assert_rows(found.selectExpr("doc_id", "n_words", "n_hit", "concat_ws(',', item_ids)"), brute_force(rows, items, limits))
+    assert_rows(
+        found.selectExpr("doc_id", "n_words", "n_hit", "concat_ws(',', item_ids)"), brute_force(rows, items, limits)
+    )
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -59,8 +61,8 @@ def test_a_long_match_is_measured_whole():
 
 def test_planted_items_and_odd_rows(spark):
     item = prose(1, 30)
-    items = [(9, " ".join(item)), (10, " ".join(item[5:20])), (2, "Two words"), (None, "negative"), (3, None), (4, "?!")]
-    items += [items[0], (2, " ".join(prose(0, 200_000)[-12:]))]
+    items = [(9, " ".join(item)), (10, " ".join(item[5:20])), (2, "Two words"), (None, "negative")]
+    items += [items[0], (3, None), (4, "?!"), (2, " ".join(prose(0, 200_000)[-12:]))]
     planted = [item[:9], item[9:12], item[:10], [word.capitalize() + "," for word in item], item[:12] + item[13:]]
     rows = odd_documents() + [(100 + number, "\n".join(own)) for number, own in enumerate(planted)]
     assert_like_brute_force(spark, rows, items)

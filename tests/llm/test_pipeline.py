@@ -28,7 +28,8 @@ def folder(spark, tmp_path_factory) -> str:
         (None, text(5, 60)),
     ]
     frame(spark, rows).write.parquet(str(path / "documents.parquet"))
-    frame(spark, [(1, ITEM), (None, "two words")], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
+    benchmark = frame(spark, [(1, ITEM), (None, "two words")], "item_id bigint, text string")
+    benchmark.write.parquet(str(path / "benchmark.parquet"))
     return str(path)
 
 

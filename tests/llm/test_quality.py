@@ -54,11 +54,14 @@ def test_each_rule_sets_its_own_bit_and_policies_differ(spark):
     ledger = quality_ledger(frame(spark, [*((rule.bit, SPOILT[rule.name]) for rule in RULES), (99, text(7, 50))]))
     expected = [(rule.bit, 1 << rule.bit, False, rule.name) for rule in RULES] + [(99, 0, True, "")]
     assert_rows(apply_policy(ledger).selectExpr("doc_id", "failed_rules", "kept", "concat_ws(',', reasons)"), expected)
-    assert_rows(apply_policy(ledger, BASE_POLICY).where("NOT kept").select("doc_id", "policy_version"), [(0, 1), (1, 1)])
+    assert_rows(
+        apply_policy(ledger, BASE_POLICY).where("NOT kept").select("doc_id", "policy_version"), [(0, 1), (1, 1)]
+    )
 
 
 def test_ablation_switches_one_rule_at_a_time(spark):
-    ledger = frame(spark, [(0b00, 10), (0b00, 20), (0b01, 3), (0b11, 4), (0b100, 50)], "failed_rules bigint, n_words bigint")
+    entries = [(0b00, 10), (0b00, 20), (0b01, 3), (0b11, 4), (0b100, 50)]
+    ledger = frame(spark, entries, "failed_rules bigint, n_words bigint")
     ablation = ablate(ledger, [Policy(7, ("too_short", "repeated_phrases"))]).where("failing_docs > 0")
     assert_rows(
         ablation,

@@ -69,7 +69,7 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
     group = groups_within(set(prints), 4)
 
     def least_id(own: int) -> int | None:
-        return min((row[0] for row, bits in zip(rows, prints) if bits in group[own] and row[0] is not None), default=None)
+        return min({doc_id for (doc_id, _), bits in zip(rows, prints) if bits in group[own]} - {None}, default=None)
 
     expected = [(doc_id, bits, least_id(bits)) for (doc_id, _), bits in zip(rows, prints)]
     assert_rows(near_duplicate_groups(frame(spark, rows)), expected)

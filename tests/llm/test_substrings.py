@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stormledger.llm.substrings import remove_repeats
 from stormledger.llm.words import words_of
@@ -12,7 +13,7 @@ from tests.llm.corpora import DOCUMENT, frame, odd_documents, prose, text
 
 
 def brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
-    docs = [(doc_id, math.inf if doc_id is None else doc_id, (content or "").encode().split()) for doc_id, content in rows]
+    docs = [(doc_id, math.inf if doc_id is None else doc_id, (said or "").encode().split()) for doc_id, said in rows]
 
     def windows(words: list[bytes]):
         return enumerate(b" ".join(words[at : at + min_words]) for at in range(len(words) - min_words + 1))
@@ -31,7 +32,7 @@ def brute_force(rows: list[tuple], min_words: int) -> list[tuple]:
 
 def assert_like_brute_force(spark, rows: list[tuple], min_words: int = 50, **options) -> None:
     cut = remove_repeats(frame(spark, rows), min_words, **options)
-    kept = cut.withColumn("words", words_of(cut.text)).selectExpr("doc_id", "n_words", "n_removed", "concat_ws(' ', words)")
+    kept = cut.select("doc_id", "n_words", "n_removed", F.concat_ws(" ", words_of(cut.text)))
     assert_rows(kept, brute_force(rows, min_words))
 
 

@@ -69,6 +69,7 @@ def test_without_labels_every_score_is_one_half(spark):
 
 def test_held_out_accuracy_on_the_sample_tables(spark, samples):
     folder = str(samples / "sf0.1")
-    judged = toxicity_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01
