@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stormledger.llm.bpe import encode_documents
 from stormledger.llm.decontamination import find_contamination
-from stormledger.llm.quality import BASE_POLICY, apply_policy, quality_ledger
+from stormledger.llm.quality import BASE_POLICY, ablate, apply_policy, quality_ledger
 from stormledger.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from stormledger.llm.simhash import near_duplicate_groups
 from stormledger.llm.substrings import remove_repeats
@@ -33,6 +33,11 @@ def quality_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     )
 
 
+def quality_rule_ablation(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Show for every policy how many documents and words it would keep with each rule switched the other way."""
+    return ablate(quality_ledger(_documents(spark, inputs)))
+
+
 def bpe_round_trip(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded text."""
     return encode_documents(_documents(spark, inputs), decode=True).select(

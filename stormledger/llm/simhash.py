@@ -28,6 +28,7 @@ from stormledger.llm.ragged import chunks, offsets_of, owners_of, ranges
 from stormledger.llm.tasks import map_texts
 from stormledger.operators.components import connected_components
 from stormledger.operators.joins import lookup
+from stormledger.operators.series import spread
 from stormledger.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -100,11 +101,8 @@ def spanning_links(
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("other"),
     )
     tile = ["key", "bits", "low", "high"]
-    # A tile is small but stands for many comparisons, so adaptive execution must not coalesce these tasks.
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
-        dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .repartition(tasks, *tile)
+        spread(dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}), *tile)
         .groupBy(*tile)
         .agg(
             F.sort_array(F.collect_list(F.struct("own", "fingerprint")))["fingerprint"].alias("members"),

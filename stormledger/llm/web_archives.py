@@ -24,6 +24,7 @@ from stormledger.llm.storage import MANIFEST, create_file, folder_uri, new_file_
 from stormledger.llm.tasks import map_stream
 from stormledger.llm.zip_directory import STORED, data_offset, read_directory, stream_member
 from stormledger.operators.joins import lookup
+from stormledger.operators.series import spread
 from stormledger.sources.scratch import materialize
 
 # A package's index is sorted in memory, at about 300 bytes a record.
@@ -91,7 +92,7 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 def read_index(packages: DataFrame) -> DataFrame:
     """Per record of the packages at the URIs in ``path``: its byte range there, URL, media type and digest."""
     schema = "path string, offset bigint, length bigint, url string, mime string, digest string"
-    return map_stream(_dealt(packages.select("path").dropna(), "path"), _read_indexes, schema)
+    return map_stream(spread(packages.select("path").dropna(), "path"), _read_indexes, schema)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def read_records(index: DataFrame) -> DataFrame:
     ``refers_to``. A damaged package, record or payload raises an error.
     """
     ranges = index.select("path", "offset", "length", F.expr(f"offset DIV {STRETCH_BYTES}").alias("stretch"))
-    return map_stream(_dealt(ranges, "path", "stretch").sortWithinPartitions("path", "offset"), _read_ranges, _RECORD)
+    return map_stream(spread(ranges, "path", "stretch").sortWithinPartitions("path", "offset"), _read_ranges, _RECORD)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,11 +110,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_records(read_index(list_packages(spark, folder)))
 
 
-def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """These rows are tiny but stand for much reading, so adaptive execution must not coalesce their tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def _write_packages(captures: Iterator[tuple], uri: str, date: str, limit: int) -> Iterator[tuple]:
     for _, numbered in groupby(enumerate(captures), lambda pair: pair[0] // limit):
         name, lines, digest, offset = new_file_name("wacz"), [], hashlib.sha256(), 0
