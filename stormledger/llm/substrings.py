@@ -53,13 +53,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         raise ValueError("windows and anchors need at least one word")
     texts = docs.select("doc_id", "text")
     reach = min_words - min(anchor_words, min_words)
-    stretches = _with_both_texts(_stretches(_seeds(texts, min_words, reach)), texts)
+    stretches = _with_both_texts(materialize(_stretches(_seeds(texts, min_words, reach)), "stretches"), texts)
     schema = "doc_rank bigint, text_hash bigint, start int, end int, window binary, matched boolean"
     extended = map_stream(stretches, partial(_extend, min_words=min_words, reach=reach), schema)
 
-    first_holders = extended.groupBy("window").agg(F.min("doc_rank").alias("first_rank"))
     repeats = (
-        lookup(extended, first_holders, ["window"], "inner")
+        lookup(extended, _first_of_several(extended, "window"), ["window"])
         .where("matched OR doc_rank > first_rank")
         .groupBy(*IDENTITY)
         .agg(F.collect_list(F.array("start", "end")).alias("spans"))
@@ -73,13 +72,19 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     return edited.withColumns({field: result[field] for field in ("n_words", "n_removed", "removed_spans")}).drop(name)
 
 
+def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that documents of several ranks hold, with the ``first_rank`` among them."""
+    ranks = rows.groupBy(key).agg(F.min("doc_rank").alias("first_rank"), F.max("doc_rank").alias("last_rank"))
+    return ranks.where("first_rank < last_rank").drop("last_rank")
+
+
 def _seeds(texts: DataFrame, min_words: int, reach: int) -> DataFrame:
     """The occurrences of anchors that several documents hold, each beside its source."""
     winnowed = map_texts(partial(_winnow, min_words=min_words, reach=reach), f"array<struct<{_ANCHOR}>>", "text")
     anchors = texts.select(*identity(), winnowed.alias("anchors")).select(*IDENTITY, F.inline("anchors"))
     anchors = materialize(anchors, "anchors")
-    in_several = anchors.groupBy("anchor").agg((F.min("doc_rank") < F.max("doc_rank")).alias("shared")).where("shared")
-    shared = materialize(lookup(anchors, in_several, ["anchor"], "left_semi").distinct(), "shared-anchors")
+    shared = lookup(anchors, _first_of_several(anchors, "anchor"), ["anchor"], "left_semi")
+    shared = materialize(shared.distinct(), "shared-anchors")
 
     occurrence = F.struct(*IDENTITY, "word", "from_byte", "to_byte")
     sources = shared.groupBy("anchor").agg(F.min(occurrence).alias("source"))
