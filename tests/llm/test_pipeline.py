@@ -22,7 +22,8 @@ def folder(spark, tmp_path_factory) -> str:
         (101, text(1, 2000)),
         (102, text(1, 2000) + " more"),
         (103, text(2, 80).upper()),
-        (104, f"{text(3, 60)} {ITEM}"),
+        (104, f"{text(3, 3000)} {ITEM}"),
+        (106, f"{text(6, 60)} {ITEM}"),
         (105, f"{text(4, 60)} password={PASSWORD}"),
         (105, f"{text(4, 60)} password={PASSWORD}"),
         (None, text(5, 60)),
