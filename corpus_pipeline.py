@@ -5,6 +5,8 @@ last return the columns that they were given, extra ones included. Null and empt
 and repeated rows in the second, but every stage also copes with them alone, as its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.llm.bpe import encode_documents
@@ -12,9 +14,13 @@ from stormledger.llm.decontamination import decontaminate
 from stormledger.llm.quality import keep_good_documents
 from stormledger.llm.secret_scan import mask_secrets
 from stormledger.llm.simhash import drop_near_duplicates
+from stormledger.session import start_session
 from stormledger.sources.inputs import read_as_delivered
 from stormledger.sources.scratch import materialize
 
+# A page that quotes a test item may well hold its answer too, so it goes. A book only loses the passage.
+MAX_BENCHMARK_SHARE = 0.01
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
@@ -27,8 +33,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the input folder's benchmark, and drop the documents that are mostly such passages."""
-    return decontaminate(docs, read_as_delivered(spark, sf_dir, "benchmark"))
+    """Drop the documents with over ``MAX_BENCHMARK_SHARE`` of benchmark text, and cut it out of the others."""
+    return decontaminate(docs, read_as_delivered(spark, sf_dir, "benchmark"), max_hit_share=MAX_BENCHMARK_SHARE)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.inputs).write.parquet(arguments.output)
