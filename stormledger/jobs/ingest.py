@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import to_day
-from stormledger.operators.joins import not_matching
+from stormledger.operators.joins import matching, not_matching
 from stormledger.operators.merge import matched_keys, merge_newer, newest_records, overwrite, split_source
 from stormledger.plans.feeds.responses import outage_records, refused_responses
 from stormledger.plans.polls.cleaning import to_outages
 from stormledger.plans.warehouse.batches import stage_batch
 from stormledger.schemas import ORIGIN, ORIGIN_TYPE
 from stormledger.sources.inputs import Inputs
-from stormledger.sources.scratch import materialize
+from stormledger.sources.scratch import materialize, materialize_counted
 from stormledger.sources.table import Batch
 from stormledger.sources.warehouse import Warehouse
 
@@ -64,8 +64,13 @@ def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) ->
     """
     responses = warehouse.input("outage_responses") if responses is None else responses
     handled = warehouse.table(HANDLED_RESPONSES, to_day("landed_at"))
+    fresh = responses.select("response_id", "landed_at")
     if handled.version:
-        responses = not_matching(responses, handled.read(handled.touched_by(responses)), ["response_id"])
+        fresh = not_matching(fresh, handled.read(handled.touched_by(fresh)), ["response_id"])
+        fresh, count = materialize_counted(fresh, "fresh-responses")
+        if not count:
+            return _reported(LoadReport(0))
+        responses = matching(responses, fresh, ["response_id"])
     staged, staged_rows = _stage(warehouse, outage_records(responses))
 
     # Only the few responses that staged nothing are parsed a second time, to find out why.
@@ -77,7 +82,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame | None = None) ->
     _, quarantined = quarantine.append(refused)
 
     _upsert_newer(warehouse, newest_records(staged, "objectid", [ORIGIN]), staged_rows)
-    handled.append(responses.select("response_id", "landed_at"))
+    handled.append(fresh)
     return _reported(LoadReport(staged_rows, quarantined))
 
 

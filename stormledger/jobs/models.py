@@ -52,12 +52,13 @@ def refresh_joined(warehouse: Warehouse, batch: DataFrame | None = None, *, batc
         before = warehouse.source_versions()
         merge = StagedMerge(warehouse, warehouse.input("outage_batch") if batch is None else batch)
         changed = materialize(staged_outage_changes(merge.stored, merge.updates, merge.inserts), "outage-changes")
-        step = {"from": before, "to": before | {OUTAGES: warehouse.outages().version + 1}}
-        changes.replace(joined_row_changes(changed, matching(weather, changed, ["incident_id"])), note=step)
+        step = {"batch": batch_id, "from": before, "to": before | {OUTAGES: warehouse.outages().version + 1}}
+        their_weather = materialize(matching(weather, changed, ["incident_id"]), "changed-weather")
+        changes.replace(joined_row_changes(changed, their_weather), note=step)
         merge.publish(delivery)
 
     joined, current = warehouse.joined(), warehouse.source_versions()
-    if changes.note == {"from": joined.note, "to": current}:
+    if changes.note == {"batch": batch_id, "from": joined.note, "to": current}:
         days = joined.touched_by(changes.read())
         joined.replace(apply_row_changes(joined.read(days), changes.read()), days, note=current)
     elif joined.note != current:

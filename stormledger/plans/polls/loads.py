@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import seconds_between, to_hour
-from stormledger.operators.joins import not_matching
+from stormledger.operators.joins import matching, not_matching
 from stormledger.operators.running import running_max, running_min, with_running
 from stormledger.sources.inputs import Inputs, read_input
+from stormledger.sources.scratch import materialize
 
 
 def load_counts(features: DataFrame, outages: DataFrame) -> DataFrame:
@@ -46,6 +47,7 @@ def stale_features(features: DataFrame) -> DataFrame:
 
     Stale features never raise the newest poll seen so far, so the repair is simply the next feature
     that isn't stale. Both scans are cut by landing hour, since one outage may have any number of features.
+    The second covers only the outages that have a stale feature.
     """
     arrivals = (
         features.where(F.col("objectid").isNotNull())
@@ -55,8 +57,10 @@ def stale_features(features: DataFrame) -> DataFrame:
     landing = {"keys": ["objectid"], "order": ["landed_at", "feature_id"], "bucket": to_hour("landed_at")}
     is_stale = F.col("polled_at") < F.col("newest_polled_at")
     compared = with_running(arrivals, columns={"newest_polled_at": running_max("polled_at")}, **landing)
+    compared = materialize(compared, "compared-features")
+    disturbed = matching(compared, compared.where(is_stale), ["objectid"])
     next_fresh_landing = running_min(F.when(~is_stale, F.col("landed_at")))
-    repaired = with_running(compared, columns={"repaired_at": next_fresh_landing}, descending=True, **landing)
+    repaired = with_running(disturbed, columns={"repaired_at": next_fresh_landing}, descending=True, **landing)
     return repaired.where(is_stale).drop("landed_at")
 
 

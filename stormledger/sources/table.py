@@ -65,8 +65,8 @@ class Table:
         self._partition = None if partition is None else F.pmod(F.coalesce(partition, F.lit(-1)), MAX_PARTITIONS)
         self._initial = initial
         self._files = Files(spark, path)
-        last = self._files.last_name(f"{self.path}/versions/*.json")
-        self._pointer = _Pointer(**json.loads(self._files.read_text(f"{self.path}/versions/{last}")) if last else {})
+        last = self._files.last_name(f"{self.path}/commits/*.json")
+        self._pointer = _Pointer(**json.loads(self._files.read_text(f"{self.path}/commits/{last}")) if last else {})
 
     @property
     def version(self) -> int:
@@ -169,7 +169,7 @@ class Table:
     def _publish(self, schema: StructType, folders: list[str], batch: Batch | None, note: Any) -> None:
         batches = self._pointer.last_batches | ({batch.source: batch.id} if batch else {})
         pointer = _Pointer(self.version + 1, schema.jsonValue(), folders, batches, note)
-        self._files.create_text(f"{self.path}/versions/{pointer.version:012d}.json", json.dumps(asdict(pointer)))
+        self._files.create_text(f"{self.path}/commits/{pointer.version:012d}.json", json.dumps(asdict(pointer)))
         self._pointer = pointer
         logger.info("published version %d of %s", self.version, self.path)
 
