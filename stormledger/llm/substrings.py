@@ -32,7 +32,7 @@ from stormledger.llm.ragged import offsets_of, owners_of
 from stormledger.llm.tasks import map_stream, map_texts
 from stormledger.llm.words import AS_WRITTEN, cut_words, gram_hashes, merge_spans, word_bounds, word_hashes
 from stormledger.operators.joins import lookup
-from stormledger.sources.scratch import materialize
+from stormledger.sources.scratch import materialize, scratch_folder, short_lived_scratch
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 12
@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         raise ValueError("windows and anchors need at least one word")
     texts = docs.select("doc_id", "text")
     reach = min_words - min(anchor_words, min_words)
-    stretches = _with_both_texts(materialize(_stretches(_seeds(texts, min_words, reach)), "stretches"), texts)
+    stretches = _with_both_texts(_written_stretches(texts, min_words, reach), texts)
     schema = "doc_rank bigint, text_hash bigint, start int, end int, window binary, matched boolean"
     extended = map_stream(stretches, partial(_extend, min_words=min_words, reach=reach), schema)
 
@@ -72,6 +72,15 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     return edited.withColumns({field: result[field] for field in ("n_words", "n_removed", "removed_spans")}).drop(name)
 
 
+def _written_stretches(texts: DataFrame, min_words: int, reach: int) -> DataFrame:
+    """``_stretches`` in scratch space. The far larger tables of anchors go as soon as they are written."""
+    spark = texts.sparkSession
+    path = f"{scratch_folder(spark, 'stretches')}/rows"
+    with short_lived_scratch(spark):
+        _stretches(_seeds(texts, min_words, reach)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _first_of_several(rows: DataFrame, key: str) -> DataFrame:
     """The keys that documents of several ranks hold, with the ``first_rank`` among them."""
     ranks = rows.groupBy(key).agg(F.min("doc_rank").alias("first_rank"), F.max("doc_rank").alias("last_rank"))
