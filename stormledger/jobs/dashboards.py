@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.functions.numbers import FINITE
-from stormledger.jobs.forecast import county_forecast
-from stormledger.plans.forecast.persistence import join_first_weather
+from stormledger.plans.forecast.persistence import forecast_counties, join_first_weather
 from stormledger.plans.forecast.series import hourly_series
 from stormledger.plans.forecast.summaries import county_hours, outage_correlations, rank_counties
 from stormledger.plans.impact.sketches import combine_sketches, daily_sketches
@@ -24,7 +23,8 @@ INCIDENT_SKETCHES = "incident_sketches"
 
 def publish_overview(warehouse: Warehouse) -> DataFrame:
     """Replace the overview: forecast outage hours, the most affected counties and the rules behind them."""
-    hours = materialize(county_hours(county_forecast(warehouse)), "county-hours")
+    joined = join_first_weather(warehouse.outages().read(), warehouse.weather().read())
+    hours = materialize(county_hours(forecast_counties(joined)), "county-hours")
     return warehouse.publish(OVERVIEW, rank_counties(hours))
 
 

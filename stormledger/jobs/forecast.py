@@ -24,16 +24,15 @@ def _first_weather(warehouse: Warehouse) -> DataFrame:
     return persistence.join_first_weather(warehouse.outages().read(), warehouse.weather().read())
 
 
-def county_forecast(warehouse: Warehouse) -> DataFrame:
-    """The county forecast from the written joined table, which is built first if it is missing."""
+def publish_county_forecast(warehouse: Warehouse) -> DataFrame:
+    """Carry each county's last weather 24 hours ahead, flag its outage risk and replace the forecast table.
+
+    The only input is the written joined table, which is built first if it is missing.
+    """
     if not warehouse.joined().version:
         rebuild_models(warehouse)
-    return persistence.forecast_counties(persistence.without_fan_out(warehouse.joined().read()))
-
-
-def publish_county_forecast(warehouse: Warehouse) -> DataFrame:
-    """Carry each county's last weather 24 hours ahead, flag its outage risk and replace the forecast table."""
-    return warehouse.publish(COUNTY_FORECASTS, county_forecast(warehouse))
+    joined = persistence.without_fan_out(warehouse.joined().read())
+    return warehouse.publish(COUNTY_FORECASTS, persistence.forecast_counties(joined))
 
 
 def publish_zone_forecast(warehouse: Warehouse) -> DataFrame:
