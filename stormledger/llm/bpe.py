@@ -26,6 +26,8 @@ from stormledger.llm.tasks import map_texts, per_worker
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 _NO_MERGE = np.iinfo(np.int32).max
+# Every kind of place at which the cache cuts. A tokenizer whose words run across one is given whole texts.
+_CUT_PROBE = "a b, c.\nd\n\ne \nf  g\n h 1 2 . , 'i.j,k\n3\n.\n'"
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str = WORD_VOCABULARY, decode: bool = False) -> DataFrame:
@@ -68,7 +70,7 @@ def _require_supported(spec: dict) -> None:
         if model.get(option):
             raise ValueError(f"the tokenizer option {option} is not supported")
     if not has_plain_added_tokens(spec):
-        raise ValueError("added tokens must be matched literally and hold no space")
+        raise ValueError("added tokens must be matched literally and hold no space, full stop or comma")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         raise ValueError(f"the decoder {spec['decoder']['type']} is not supported")
 
@@ -130,7 +132,7 @@ class MergeTable:
 
 
 class Codec:
-    """Encodes and decodes by a tokenizer's JSON definition, whose words must not span a space between words."""
+    """Encodes and decodes by a tokenizer's JSON definition."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -153,7 +155,11 @@ class Codec:
             np.array([*(vocabulary.get(letter + suffix, -1) for letter in letters), *added.values()])
             for suffix in ("", model["end_of_word_suffix"] or "")
         )
-        self.encode = PieceCache(self._encode_pieces, self._encode_pieces, added).encode
+
+        self._cache = PieceCache(self._encode_each, self._encode_each, added)
+        pieces, *_ = self._cache.cut([_CUT_PROBE.encode()])
+        by_piece = [word for piece in pieces.to_pylist() for word in self._words(piece.decode())]
+        self._can_cut = by_piece == self._words(_CUT_PROBE)
 
         if spec["decoder"]:
             spelled = {number: token.translate(alphabet).encode("latin-1") for token, number in vocabulary.items()}
@@ -163,6 +169,12 @@ class Codec:
         self._spellings = pa.array([spelled.get(number) for number in range(max(spelled) + 2)], pa.large_binary())
         self._separator = pa.scalar(b"" if spec["decoder"] else b" ", pa.large_binary())
 
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The packed ids of each text."""
+        if self._can_cut:
+            return self._cache.encode(texts)
+        return self._encode_each([text.decode(errors="replace") for text in texts])
+
     def decode(self, packed: list[bytes]) -> list[str]:
         """The text of each run of packed ids."""
         ids = np.frombuffer(b"".join(packed), TOKEN_ID)
@@ -173,14 +185,19 @@ class Codec:
         texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), self._separator)
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _words(self, text: str) -> list[str]:
+        words = []
+        for part in self._split_added(text):
+            if part in self._added_letters:
+                words.append(self._added_letters[part])
+            else:
+                words += [word for word, _ in self._split_words(self._normalize(part)) if word]
+        return words
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
         words, first_words = [], [0]
-        for piece in pieces:
-            for part in self._split_added(piece):
-                if part in self._added_letters:
-                    words.append(self._added_letters[part])
-                else:
-                    words += [word for word, _ in self._split_words(self._normalize(part)) if word]
+        for text in texts:
+            words += self._words(text)
             first_words.append(len(words))
 
         lengths = np.fromiter(map(len, words), np.int64, len(words))

@@ -22,6 +22,7 @@ TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 
 _ENTRY_BYTES = 130
+_IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 # The first bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -45,50 +46,55 @@ def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def has_plain_added_tokens(spec: dict) -> bool:
-    """Whether a tokenizer finds its added tokens by their text alone, and none of them holds white space."""
+    """Whether a tokenizer finds its added tokens by their text alone, and none of them holds a place to cut."""
     options = ("lstrip", "rstrip", "single_word", "normalized")
-    return not any(any(map(token.get, options)) or {*token["content"]} & {*" \n"} for token in spec["added_tokens"])
+    return not any(any(map(token.get, options)) or {*token["content"]} & {*" \n.,"} for token in spec["added_tokens"])
 
 
 class PieceCache:
     """Encodes texts by encoding only the pieces that it hasn't seen lately.
 
     A text is cut before every space or newline that leads into a word, unless an added token could start there.
-    Pieces that start at such a cut go to ``encode_pieces``, and those that start a text to ``encode_openings``.
+    The pieces that start at those gaps go to ``encode_spaced``. It is also cut between a letter and a full stop
+    or comma; the pieces that start there, or start a text, go to ``encode_others``.
     """
 
-    def __init__(self, encode_openings: Encoder, encode_pieces: Encoder, added_tokens: Iterable[str]):
+    def __init__(self, encode_spaced: Encoder, encode_others: Encoder, added_tokens: Iterable[str]):
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in added_tokens)]] = False
-        self._encode_openings = encode_openings
-        self._encode_pieces = encode_pieces
+        self._encode_spaced = encode_spaced
+        self._encode_others = encode_others
         self._ids: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        text_starts = offsets_of([len(text) for text in texts])
-        cuts = self._cuts(data, text_starts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        firsts = np.searchsorted(cuts, text_starts)
-        openings = pieces.indices.to_numpy()[firsts[firsts < len(pieces)]]
-
-        distinct_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), set(openings.tolist()))
+        pieces, is_spaced, firsts = self.cut(texts)
+        pieces = pieces.dictionary_encode()
+        others = set(pieces.indices.filter(~is_spaced).unique().to_pylist())
+        distinct_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), others)
         ids = pa.array(distinct_ids, pa.large_binary()).take(pieces.indices)
         return pc.binary_join(pa.LargeListArray.from_arrays(firsts, ids), pa.scalar(b"", ids.type)).to_pylist()
 
-    def _cuts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-        cuts = np.zeros(len(data) + 1, bool)
+    def cut(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All pieces of the texts, whether each starts at a gap, and the offsets of the texts among them."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_starts = offsets_of([len(text) for text in texts])
+        at_gap = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        cuts[gaps] = self._starts_word[data[gaps + 1]]
+        at_gap[gaps] = self._starts_word[data[gaps + 1]]
         # A text's last byte leads into no word of its own text.
-        cuts[text_starts - 1] = False
-        cuts[text_starts] = True
-        return np.flatnonzero(cuts)
+        at_gap[text_starts - 1] = False
+
+        is_cut = at_gap.copy()
+        before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        is_cut[before_stops + 1] = _IS_LETTER[data[before_stops]]
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return pieces, at_gap[cuts[:-1]], np.searchsorted(cuts, text_starts)
 
-    def _look_up(self, pieces: list[bytes], openings: set[int]) -> list[bytes]:
+    def _look_up(self, pieces: list[bytes], others: set[int]) -> list[bytes]:
         if self._bytes > CACHE_BYTES:
             # Common words turn up early, so the older half is the one worth keeping.
             self._ids = dict(islice(self._ids.items(), len(self._ids) // 2))
@@ -96,7 +102,7 @@ class PieceCache:
 
         ids = list(map(self._ids.get, pieces))
         unseen = {at for at, known in enumerate(ids) if known is None}
-        for encode, places in ((self._encode_openings, unseen & openings), (self._encode_pieces, unseen - openings)):
+        for encode, places in ((self._encode_spaced, unseen - others), (self._encode_others, unseen & others)):
             new = [pieces[at] for at in places]
             encoded = encode([piece.decode(errors="replace") for piece in new])
             for at, own in zip(places, encoded):

@@ -202,14 +202,14 @@ def library_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     sizes |= {number: len(token.encode()) for token, number in added.items()}
     token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
+    def encode_spaced(pieces: list[str]) -> list[bytes]:
         """A call costs more than a word does, so words go in joined and are parted again by their bytes."""
         lines = ["".join(pieces[at : at + _PIECES_PER_CALL]) for at in range(0, len(pieces), _PIECES_PER_CALL)]
         ids = np.fromiter(chain.from_iterable(encode(lines)), TOKEN_ID)
         piece_offsets = offsets_of([len(piece.encode()) for piece in pieces])
         return pack_ids(ids, np.searchsorted(offsets_of(token_bytes[ids]), piece_offsets))
 
-    return PieceCache(encode_each, encode_pieces, added).encode
+    return PieceCache(encode_spaced, encode_each, added).encode
 
 
 def _is_plain_byte_level(spec: dict) -> bool:

@@ -13,9 +13,9 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "  Two  WORDS\n\n\nand  \n more   ",
-    "no break em   \x85 next\x1cseparator \x1c zero\x00byte  ",
-    "ΟΔΟΣ İstanbul Straße ǅ é ́ K ﬁ ½ ٣",
-    "日本語のテキスト 😀😀 👩‍👩‍👧 \U0001fae8",
+    "no\u00a0break\u2003em \u00a0 \x85 next\x1cseparator \x1c zero\x00byte \u2028",
+    "ΟΔΟΣ İstanbul Straße ǅ e\u0301 \u0301 K ﬁ ½ ٣",
+    "日本語のテキスト 😀😀 👩\u200d👩\u200d👧 \U0001fae8",
     "it's 'tis I'LL we've 12345 3.14 a-b ...!!!",
     "a<|endoftext|>b  <|endoftext|> <|startoftext|><|ENDOFTEXT|> <b> <",
     "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!!!! hahahahahahaha",

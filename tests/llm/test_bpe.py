@@ -17,7 +17,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import DOCUMENT, frame, odd_documents, text
 
 VOCABULARIES = [WORD_VOCABULARY, BYTE_VOCABULARY]
-FRAGMENTS = st.sampled_from([" ", " ", "\n", " ", "'s", "'", "a", "Σ", "́", "<", "<|endoftext|>", "1", "the"])
+FRAGMENTS = st.sampled_from([*"  \n.,", "\u00a0", "'s", "'", "a", "Σ", "\u0301", "<", "<|endoftext|>", "1", "the"])
 
 
 @cache
@@ -89,3 +89,12 @@ def test_a_tokenizer_that_would_give_other_ids_is_refused(spark, tmp_path):
     (tmp_path / "dropout.json").write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="dropout"):
         encode_documents(frame(spark, []), str(tmp_path / "dropout.json"))
+
+
+def test_a_tokenizer_whose_words_take_in_line_breaks_gets_whole_texts():
+    spec = json.loads(vocabulary_file(BYTE_VOCABULARY).read_text(encoding="utf-8"))
+    runs = {"type": "Split", "pattern": {"Regex": r"\s+|\S+"}, "behavior": "Isolated", "invert": False}
+    spec["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [runs, spec["pre_tokenizer"] | {"use_regex": False}]}
+    definition, content = json.dumps(spec), "one\n\ntwo, three"
+    (ids,) = Codec(definition).encode([content.encode()])
+    assert np.frombuffer(ids, TOKEN_ID).tolist() == Tokenizer.from_str(definition).encode(content).ids
