@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from stormledger.functions import sql
 from stormledger.llm.documents import IDENTITY, identity, join_facts, unused_name, with_text
 from stormledger.llm.ragged import offsets_of, owners_of
 from stormledger.llm.tasks import map_stream, map_texts
@@ -39,7 +40,9 @@ ANCHOR_WORDS = 12
 
 # An anchor's hash and word, the first and last window that chose it, and the bytes that any window over it spans.
 _ANCHOR = "anchor bigint, word int, first_window int, last_window int, from_byte int, to_byte int"
-_SOURCE = ("source_rank", "source_hash")
+# A stretch is joined with one page of its source, so a long source isn't copied for everyone who quotes it.
+_SOURCE_PAGE = ("source_rank", "source_hash", "page")
+_PAGE_BYTES = 32 << 10
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -73,7 +76,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
 
 
 def _written_stretches(texts: DataFrame, min_words: int, reach: int) -> DataFrame:
-    """``_stretches`` in scratch space. The far larger tables of anchors go as soon as they are written."""
+    """``_stretches`` in scratch space. The far larger tables of anchors go as soon as that is written."""
     spark = texts.sparkSession
     path = f"{scratch_folder(spark, 'stretches')}/rows"
     with short_lived_scratch(spark):
@@ -101,35 +104,30 @@ def _seeds(texts: DataFrame, min_words: int, reach: int) -> DataFrame:
 
 
 def _stretches(seeds: DataFrame) -> DataFrame:
-    """Per document, its runs of seeds that follow each other in the same way in one source."""
+    """The runs of a document's seeds that follow each other in the same way on one page of a source."""
     aligned = seeds.withColumns(
         {
             "source_rank": F.col("source.doc_rank"),
             "source_hash": F.col("source.text_hash"),
+            "page": F.expr(f"source.from_byte DIV {_PAGE_BYTES}"),
             "shift": F.col("source.word") - F.col("word"),
         }
     )
     along = Window.partitionBy(*IDENTITY).orderBy("word")
-    diagonal = F.struct(*_SOURCE, "shift")
-    continues = (F.lag(diagonal).over(along) == diagonal) & (
-        F.lag("last_window").over(along) + 1 == F.col("first_window")
-    )
-    stretch = F.struct(
-        *_SOURCE,
-        "shift",
-        F.sort_array(F.collect_list("word")).alias("seeds"),
-        F.min("first_window").alias("first_window"),
-        F.max("last_window").alias("last_window"),
-        F.array(F.min("from_byte"), F.max("to_byte")).alias("own_bytes"),
-        F.array(F.min("source.from_byte"), F.max("source.to_byte")).alias("source_bytes"),
-    )
+    diagonal = F.struct(*_SOURCE_PAGE, "shift")
+    same_diagonal = F.lag(diagonal).over(along) == diagonal
+    no_gap = F.lag("last_window").over(along) + 1 == F.col("first_window")
     return (
-        aligned.withColumn("opens", ~F.coalesce(continues, F.lit(False)))
+        aligned.withColumn("opens", ~(same_diagonal & no_gap))
         .withColumn("number", F.count_if("opens").over(along))
-        .groupBy(*IDENTITY, "number", *_SOURCE, "shift")
-        .agg(stretch.alias("stretch"))
-        .groupBy(*IDENTITY)
-        .agg(F.collect_list("stretch").alias("stretches"))
+        .groupBy(*IDENTITY, "number", *_SOURCE_PAGE, "shift")
+        .agg(
+            F.sort_array(F.collect_list("word")).alias("seeds"),
+            *sql("min(first_window) AS first_window", "max(last_window) AS last_window"),
+            *sql("min(from_byte) AS from_byte", "max(to_byte) AS to_byte"),
+            *sql("min(source.from_byte) AS source_from", "max(source.to_byte) AS source_to"),
+        )
+        .drop("number")
     )
 
 
@@ -138,26 +136,34 @@ def _with_both_texts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
     The own words come first: the rows of a hot source then weigh what they cost, and get split accordingly.
     """
-
-    def once_each(facts: DataFrame) -> DataFrame:
-        return join_facts(texts, facts, "facts").select("facts.*", "text").dropDuplicates(list(IDENTITY))
-
-    def excerpt(bounds: str) -> Column:
-        start, end = F.col(bounds)[0], F.col(bounds)[1]
-        return F.substring(F.col("text").cast("binary"), start + 1, end - start)
-
-    exploded = once_each(stretches).select(*IDENTITY, "text", F.inline("stretches"))
-    own = exploded.withColumn("own", excerpt("own_bytes")).drop("text")
-    wanted = stretches.select(F.inline("stretches")).select(*_SOURCE).distinct().toDF(*IDENTITY)
-    sources = once_each(wanted).toDF(*_SOURCE, "text")
-    return lookup(own, sources, _SOURCE, "inner").select(
+    own = _excerpts(stretches, texts).withColumnRenamed("excerpt", "own").drop("from_byte", "to_byte")
+    wanted = stretches.groupBy(*_SOURCE_PAGE).agg(F.min("source_from"), F.max("source_to"))
+    pages = _excerpts(wanted.toDF(*IDENTITY, "page", "from_byte", "to_byte"), texts)
+    return lookup(own, pages.withColumnsRenamed(dict(zip(IDENTITY, _SOURCE_PAGE))), _SOURCE_PAGE, "inner").selectExpr(
         *IDENTITY,
-        (F.col("doc_rank") > F.col("source_rank")).alias("is_later"),
+        "doc_rank > source_rank AS is_later",
         *("shift", "seeds", "first_window", "last_window", "own"),
-        excerpt("source_bytes").alias("source"),
+        "substring(excerpt, source_from - from_byte + 1, source_to - source_from) AS source",
     )
 
 
+def _excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each request with the ``excerpt`` of its document from ``from_byte`` to ``to_byte``."""
+    request = F.struct(*(name for name in requests.columns if name not in IDENTITY))
+    by_document = requests.groupBy(*IDENTITY).agg(F.collect_list(request).alias("requests"))
+    once_each = join_facts(texts, by_document, "facts").select("facts.*", "text").dropDuplicates(list(IDENTITY))
+
+    def answered(text: Column) -> Column:
+        def answer(wanted: Column) -> Column:
+            length = wanted.to_byte - wanted.from_byte
+            return wanted.withField("excerpt", F.substring(text, wanted.from_byte + 1, length))
+
+        return F.transform("requests", answer)
+
+    # As a lambda's argument, a text is turned into bytes once and not for each of its requests.
+    return once_each.select(*IDENTITY, F.inline(F.transform(F.array(F.col("text").cast("binary")), answered)[0]))
+
+
 def _winnow(texts: list[bytes], min_words: int, reach: int) -> pa.Array:
     """Each text's anchors. An anchor starts at most ``reach`` words after a window that chooses it."""
     joined = b" ".join(texts)

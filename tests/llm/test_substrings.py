@@ -69,6 +69,14 @@ def test_a_passage_that_most_documents_hold_stays_only_in_the_first(spark):
     assert_like_brute_force(spark, rows)
 
 
+def test_a_very_long_copy_is_one_maximal_repeat_and_a_shuffled_one_many(spark):
+    words = prose(1, 300_000)
+    shuffled = [word for start in range(299_940, -1, -60) for word in (*words[start : start + 60], f"seam{start}")]
+    rows = [(1, " ".join(words)), (2, " ".join(["new", *words])), (3, " ".join(shuffled))]
+    cut = remove_repeats(frame(spark, rows)).selectExpr("doc_id", "n_removed", "size(removed_spans)")
+    assert_rows(cut, [(1, 0, 0), (2, 300_000, 1), (3, 300_000, 5000)])
+
+
 def test_the_rest_of_the_text_and_the_other_columns_stay(spark):
     rows = [(1, "a b c", 5, "x", "y"), (2, "Keep\n\ta  b\nc\tthis ", 18, "x", "y"), (3, None, None, None, None)]
     docs = frame(spark, rows, f"{DOCUMENT}, n_chars bigint, repeats string, n_removed string")
