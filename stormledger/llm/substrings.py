@@ -40,6 +40,11 @@ ANCHOR_WORDS = 12
 
 # An anchor's hash and word, the first and last window that chose it, and the bytes that any window over it spans.
 _ANCHOR = "anchor bigint, word int, first_window int, last_window int, from_byte int, to_byte int"
+# Parallel lists: a stretch's matches and unmatched windows, each with the hash of its first window.
+_EXTENDED = """
+    doc_rank bigint, text_hash bigint,
+    start array<int>, end array<int>, window array<binary>, matched array<boolean>
+"""
 # A stretch is joined with one page of its source, so a long source isn't copied for everyone who quotes it.
 _SOURCE_PAGE = ("source_rank", "source_hash", "page")
 _PAGE_BYTES = 32 << 10
@@ -57,8 +62,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     texts = docs.select("doc_id", "text")
     reach = min_words - min(anchor_words, min_words)
     stretches = _with_both_texts(_written_stretches(texts, min_words, reach), texts)
-    schema = "doc_rank bigint, text_hash bigint, start int, end int, window binary, matched boolean"
-    extended = map_stream(stretches, partial(_extend, min_words=min_words, reach=reach), schema)
+    extended = map_stream(stretches, partial(_extend, min_words=min_words, reach=reach), _EXTENDED).select(
+        *IDENTITY, F.inline(F.arrays_zip("start", "end", "window", "matched"))
+    )
 
     repeats = (
         lookup(extended, _first_of_several(extended, "window"), ["window"])
@@ -214,19 +220,19 @@ def _extend(stretches: Iterator[tuple], min_words: int, reach: int) -> Iterator[
         differs = np.fromiter(map(ne, own[common - own_start :], source[common - source_start :]), bool)
         stops = common + np.concatenate([[-1], np.flatnonzero(differs), [len(differs)]])
 
-        found = []
+        matches = {}
         unmatched = np.ones(last_window + 1 - first_window, bool)
         for after in set(np.searchsorted(stops, seeds).tolist()):
             start, end = int(stops[after - 1]) + 1, int(stops[after])
             if end - start >= min_words:
                 unmatched[max(start - first_window, 0) : max(end - min_words + 1 - first_window, 0)] = False
                 if is_later:
-                    found.append((start, end, True))
-        found += [(start, start + min_words, False) for start in (first_window + np.flatnonzero(unmatched)).tolist()]
+                    matches[start] = end
 
-        for start, end, matched in found:
-            window = xxh3_128_digest(b" ".join(own[start - own_start : start - own_start + min_words]))
-            yield *document, start, end, window, matched
+        left = first_window + np.flatnonzero(unmatched)
+        starts, ends = [*matches, *left.tolist()], [*matches.values(), *(left + min_words).tolist()]
+        windows = [xxh3_128_digest(b" ".join(own[at - own_start : at - own_start + min_words])) for at in starts]
+        yield *document, starts, ends, windows, [True] * len(matches) + [False] * len(left)
 
 
 def _cut_all(texts: list[bytes], repeats: list[list | None], min_words: int) -> list[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 from stormledger.llm.ragged import chunks
 
 CHUNK_BYTES = 1 << 20
-_BYTES_PER_FIELD = 16
+_BYTES_PER_VALUE = 16
 
 
 def map_texts(function: Callable[..., Any], result_type: str, text: Column | str, *others: Column | str) -> Column:
@@ -85,4 +85,5 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _row_bytes(row: tuple) -> int:
-    return sum(len(value) for value in row if isinstance(value, (bytes, str))) + _BYTES_PER_FIELD * len(row)
+    values = len(row) + sum(len(value) for value in row if isinstance(value, list))
+    return sum(len(value) for value in row if isinstance(value, (bytes, str))) + _BYTES_PER_VALUE * values
