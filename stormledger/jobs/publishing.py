@@ -5,6 +5,7 @@ entries last. Without one they end with the application, so the same statements
 which a later session runs once, for example as ``spark-sql -i``.
 """
 
+import logging
 import time
 from functools import reduce
 
@@ -30,6 +31,8 @@ LAYERS = {
 }
 SCRIPTS = "catalog"
 
+logger = logging.getLogger(__name__)
+
 
 def publish_catalog(warehouse: Warehouse, prefix: str = "") -> str:
     """Rebuild the models and the forecast, and publish them and their sources by name.
@@ -76,6 +79,7 @@ def publish_catalog(warehouse: Warehouse, prefix: str = "") -> str:
         warehouse.spark.sql(statement)
     script = warehouse.path(f"{SCRIPTS}/{time.time_ns():020d}.sql")
     files.create_text(script, "".join(f"{statement};\n" for statement in statements))
+    logger.info("published the databases %s and %s; %s restores their names", raw, analytics, script)
     return script
 
 

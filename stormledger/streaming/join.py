@@ -16,7 +16,7 @@ from stormledger.functions.clock import HOUR, to_step
 from stormledger.functions.measures import each_measure
 from stormledger.functions.numbers import WITHOUT_NAN
 from stormledger.functions.outages import is_unplanned
-from stormledger.operators.joins import fan_out_join, lookup
+from stormledger.operators.joins import fan_out_join, lookup, matching
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.table import Batch
@@ -93,7 +93,9 @@ def update_join(warehouse: Warehouse, arrived: DataFrame, batch: Batch, pace: Pa
 
     new = arrived.select(*_OUTAGE)
     waiting = warehouse.table(WITHOUT_WEATHER, period("start_time"), initial=lambda: new.limit(0))
-    waiting.replace(_unpaired(new.union(waiting.read(nearby)), known), nearby, batch)
+    # New outages are added. Only the periods in which a waiting outage may have got its weather are rewritten.
+    periods = waiting.touched_by(matching(_outages(waiting.read(nearby)), _weather(arrived), ["key"]))
+    waiting.replace(_unpaired(new.union(waiting.read(periods)), known), periods, batch)
 
     # The arrivals go last, so a replay after a failure sees the same earlier rows.
     arrivals.add(arrived, arrived, batch)
