@@ -47,7 +47,7 @@ class Training(NamedTuple):
     epochs: int = 8
     alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 0.5
     l2: float = 0.1
 
 
