@@ -1,4 +1,8 @@
-"""Running NumPy and other native code over Arrow batches, a bounded amount at a time."""
+"""Running NumPy and other native code over Arrow batches, a bounded amount at a time.
+
+Unless the session already limits the bytes of an Arrow batch, using this module sets that limit to ``BATCH_BYTES``.
+Spark's default is eight times as much, and several copies of each batch lie outside the executor's heap.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -13,6 +17,9 @@ from pyspark.sql.types import DataType
 from stormledger.llm.ragged import chunks
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_VALUE = 16
 
 
@@ -22,6 +29,7 @@ def map_texts(function: Callable[..., Any], result_type: str, text: Column | str
     It gets the texts as a list of UTF-8 bytes, with null as empty, then a list for each other column.
     It returns a value per text, in a list or an array; a struct may be given as a tuple.
     """
+    _limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -38,6 +46,7 @@ def map_texts(function: Callable[..., Any], result_type: str, text: Column | str
 
 def map_stream(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Turn each partition's stream of rows into another, without ever holding either as a whole."""
+    _limit_batches(rows.sparkSession)
     spark_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(spark_type)
 
@@ -77,6 +86,11 @@ def per_worker(spark: SparkSession, payload: Any, build: Callable[[Any], Any]) -
     return built
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, len(batch) * CHUNK_BYTES // max(1, batch.nbytes))
