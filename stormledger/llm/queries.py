@@ -15,7 +15,7 @@ from stormledger.llm.substrings import remove_repeats
 from stormledger.llm.token_files import read_token_files, write_token_files
 from stormledger.llm.toxicity import score_toxicity, train_toxicity
 from stormledger.llm.web_archives import read_archives, write_archives
-from stormledger.llm.words import words_of
+from stormledger.llm.words import single_spaced
 from stormledger.sources.inputs import Inputs, read_as_delivered
 from stormledger.sources.scratch import materialize, scratch_folder
 
@@ -68,9 +68,8 @@ def toxicity_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Cut the passages of 50 words or more that an earlier document holds, with a digest of the words left."""
-    kept_words = F.concat_ws(" ", words_of(F.col("text")))
     return remove_repeats(_documents(spark, inputs)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
     )
 
 

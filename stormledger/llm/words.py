@@ -29,6 +29,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space. Lone spaces aren't matched, so no object is made per word."""
+    other_gaps = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), other_gaps, " "))
+
+
 def word_bounds(text: bytes, alphabet: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The byte at which each word starts, and the byte after its end."""
     inside = np.frombuffer(b" " + text.translate(alphabet) + b" ", np.uint8) != _SPACE
