@@ -5,7 +5,10 @@ leaves most weights at exactly zero (McMahan et al., "Ad click prediction: a vie
 The model is fitted on a bounded sample of the labelled documents. Its few weights are then broadcast, and
 every whole text is scored without a shuffle.
 
-Only the text enters a score. A null or empty text has no features and gets the score of the bias alone.
+A word counts both whole and cut down to its stem, so an insult is known in endings that no label has shown.
+
+Only the text enters a score. A null or empty text has no features and gets the score of the bias alone. Each row
+is scored on its own, however long, so null ids and repeated rows make no difference, and no rows give no scores.
 """
 
 import math
@@ -15,7 +18,7 @@ from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm.ragged import find_sorted, owners_of
@@ -24,8 +27,11 @@ from stormledger.llm.words import FOLDED, MULTIPLIER, word_hashes
 
 # Besides single words: pairs of words this far apart. 1 makes bigrams, and the others skip words.
 PAIR_DISTANCES = (1, 2, 3)
+# A stem is a word cut off after so many letters, which needs no rules for any language.
+STEM_LETTERS = (4, 6)
 
 _FEATURE = np.dtype("<u4")
+_PACKED_MODEL = "features binary, weights binary, bias double"
 _SIEVE_BITS = 20
 # Added to a feature's count in each class, after both are scaled to the size of the whole sample.
 _SMOOTHING = 2.0
@@ -79,14 +85,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         .select(F.xxhash64("doc_id", "text").alias("turn"), "toxic", map_texts(_feature_sets, "binary", "text"))
     )
     in_turn = examples.repartition(1).sortWithinPartitions("turn").drop("turn")
-    schema = "features binary, weights binary, bias double"
-    fitted = map_stream(in_turn, partial(_fit_sample, training=training), schema).collect()
+    fitted = map_stream(in_turn, partial(_fit_sample, training=training), _PACKED_MODEL).collect()
     features, weights, bias = fitted[0] if fitted else (b"", b"", 0.0)
 
     # The classes were sampled at different rates, which shifts the odds by the ratio of those rates.
     clean_rate, toxic_rate = (min(1.0, training.rows_per_class / totals.get(mark, 1)) for mark in (False, True))
-    bias += math.log(clean_rate / toxic_rate)
-    return ToxicityModel(np.frombuffer(features, _FEATURE), np.frombuffer(weights), bias)
+    return _unpack(features, weights, bias + math.log(clean_rate / toxic_rate))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -95,6 +99,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", map_texts(lambda texts: scorer()(texts), "double", "text"))
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a model as one Parquet row, to a path that doesn't exist yet."""
+    row = model.features.tobytes(), model.weights.tobytes(), model.bias
+    spark.createDataFrame([row], _PACKED_MODEL).coalesce(1).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that ``save_model`` wrote, to score other corpora without their labels."""
+    return _unpack(*spark.read.schema(_PACKED_MODEL).parquet(path).first())
+
+
 def fit(examples: list[np.ndarray], marks: np.ndarray, training: Training) -> ToxicityModel:
     """FTRL-proximal over examples that are given as their distinct features, in the given order.
 
@@ -127,6 +142,10 @@ def fit(examples: list[np.ndarray], marks: np.ndarray, training: Training) -> To
     return ToxicityModel(features[kept], np.array(final)[kept], float(bias))
 
 
+def _unpack(features: bytes, weights: bytes, bias: float) -> ToxicityModel:
+    return ToxicityModel(np.frombuffer(features, _FEATURE), np.frombuffer(weights), bias)
+
+
 def _feature_values(examples: list[np.ndarray], marks: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features of two or more toxic examples whose log-count ratio is at ``least`` that, and the ratios."""
     held = np.concatenate([np.empty(0, _FEATURE), *compress(examples, marks)])
@@ -158,14 +177,30 @@ def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the number of the text and the 32-bit hash of every occurrence."""
     words = [text.decode(errors="replace").lower().encode().translate(FOLDED).split() for text in texts]
     owners = owners_of([len(own) for own in words])
-    hashes = word_hashes(list(chain.from_iterable(words)))
+    words = list(chain.from_iterable(words))
+    hashes = word_hashes(words)
     yield owners, (hashes >> 32).astype(_FEATURE)
+    for places, stems in _stems(words):
+        yield owners[places], (stems >> 32).astype(_FEATURE)
     for distance in PAIR_DISTANCES:
         pairs = ((hashes[:-distance] + distance) * MULTIPLIER ^ hashes[distance:]) * MULTIPLIER
         together = owners[:-distance] == owners[distance:]
         yield owners[distance:][together], (pairs >> 32).astype(_FEATURE)[together]
 
 
+def _stems(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``STEM_LETTERS``, the places of the words that are long enough, and their stems' hashes."""
+    letters = np.frombuffer(b" ".join([*words, b""]).decode().encode("utf-32-le"), "<u4")
+    ends = np.flatnonzero(letters == ord(" "))
+    lengths = np.diff(ends, prepend=-1) - 1
+    for size in STEM_LETTERS:
+        places = np.flatnonzero(lengths >= size)
+        starts, stems = (ends - lengths)[places], np.zeros(len(places), np.uint64)
+        for step in range(size):
+            stems = (stems + letters[starts + step]) * MULTIPLIER
+        yield places, stems
+
+
 def _feature_sets(texts: list[bytes]) -> list[bytes]:
     """Each text's distinct features, sorted and packed."""
     keys = np.unique(np.concatenate([owners << 32 | features for owners, features in _features(texts)]))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from stormledger.llm.queries import toxicity_scores
-from stormledger.llm.toxicity import Training, score_toxicity, train_toxicity
+from stormledger.llm.toxicity import Training, load_model, save_model, score_toxicity, train_toxicity
 from tests.llm.corpora import DOCUMENT, frame, odd_documents, text
 
 LABEL = "doc_id bigint, toxic int"
@@ -39,6 +39,20 @@ def test_a_skip_gram_is_learned_with_few_weights(spark, corpus, model):
     assert 0 < len(model.features) < 30
 
 
+def test_an_insult_is_known_in_an_ending_that_no_label_showed(spark, labels):
+    # The insult is made up for the test, and has another ending in every toxic text.
+    rows = [(n, text(n, 40) + ("" if n % 5 else f" Blörgh{n}")) for n in range(300)]
+    model = train_toxicity(frame(spark, rows), labels)
+    unseen = frame(spark, [(1, f"{text(900, 40)} blörghesten"), (2, f"{text(900, 40)} blöken")])
+    assert {row.doc_id: row.score > 0.5 for row in score_toxicity(unseen, model).collect()} == {1: True, 2: False}
+
+
+def test_a_saved_model_gives_the_same_scores(spark, corpus, model, tmp_path):
+    path, docs = str(tmp_path / "model"), frame(spark, corpus[300:])
+    save_model(spark, model, path)
+    assert set(score_toxicity(docs, load_model(spark, path)).collect()) == set(score_toxicity(docs, model).collect())
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     docs = frame(spark, [(1, "calm " * 300_000 + "UTTER old clod!")])
     assert score_toxicity(docs, model).first().score > 0.5
