@@ -113,6 +113,7 @@ def format_conversations(
 
     A row has ``conv_id``, the turn's ``position`` from 0, its ``role`` and ``violation``, and the segment's
     ``part`` from 0, ``text`` and ``loss``. A conversation is its segments' texts by position and part.
+    ``stretch`` names the turns that were formatted together, and ``is_split`` marks a conversation with several.
     """
     template.check()
     role = F.col("role")
@@ -135,7 +136,7 @@ def format_conversations(
     )
     violation = order.violation(F.col("state"), role, F.col("is_last")).alias("violation")
     walked = _walk(turns, turns_per_stretch)
-    return walked.select("conv_id", "position", "role", violation, F.inline(F.array(*segments)))
+    return walked.select("conv_id", "position", "role", violation, F.inline(F.array(*segments)), "stretch", "is_split")
 
 
 def keep_valid(segments: DataFrame) -> DataFrame:
@@ -155,14 +156,21 @@ def read_back(segments: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     ``turns_sha256`` covers each parsed turn as role, newline, text, newline. ``loss_chars`` and ``loss_sha256``
     cover the unescaped text under the loss mask. A digest can only be taken in order, so a conversation
     streams through one task, which holds a turn at a time.
+
+    Segments that come straight from ``format_conversations`` are already partitioned by stretch, so only those
+    of split conversations are shuffled again.
     """
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position", "part")
     schema = """
         conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
         formatted_chars bigint, n_violations bigint
     """
-    rows = ordered.select("conv_id", "position", "violation", "text", "loss")
-    return map_stream(rows, partial(_digest, template=template), schema)
+
+    def digests(rows: DataFrame, key: str) -> DataFrame:
+        ordered = rows.repartition(key).sortWithinPartitions(key, "position", "part")
+        read = ordered.select("conv_id", "position", "violation", "text", "loss")
+        return map_stream(read, partial(_digest, template=template), schema)
+
+    return digests(segments.where("NOT is_split"), "stretch").union(digests(segments.where("is_split"), "conv_id"))
 
 
 def _walk(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
@@ -170,26 +178,27 @@ def _walk(turns: DataFrame, turns_per_stretch: int) -> DataFrame:
     conv_id, number = F.col("conv_id").cast("bigint"), F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
     rows = turns.select(
         conv_id.alias("conv_id"),
-        F.coalesce(conv_id.cast("string"), F.lit("")).alias("conversation"),
-        F.call_function("div", number, F.lit(turns_per_stretch)).alias("stretch"),
+        F.concat_ws(":", conv_id, F.call_function("div", number, F.lit(turns_per_stretch))).alias("stretch"),
         number.alias("number"),
         *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
     )
-    keys = ["conversation", "stretch"]
-    across = Window.partitionBy("conversation").orderBy("stretch")
+    across = Window.partitionBy("conv_id").orderBy("last.number")
+    n_turns = F.sum("size").over(Window.partitionBy("conv_id"))
     entries = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("size"), F.max(F.struct("number", "role"))["role"].alias("exit_state"))
+        rows.groupBy("conv_id", "stretch")
+        .agg(F.count("*").alias("size"), F.max(F.struct("number", "role")).alias("last"))
         .select(
-            *keys,
-            F.lag("exit_state").over(across).alias("entry_state"),
+            "stretch",
+            F.lag("last.role").over(across).alias("entry_state"),
             (F.sum("size").over(across) - F.col("size")).alias("turns_before"),
-            F.sum("size").over(Window.partitionBy("conversation")).alias("n_turns"),
+            n_turns.alias("n_turns"),
+            (n_turns > F.col("size")).alias("is_split"),
         )
     )
-    within = Window.partitionBy(*keys).orderBy("number", "role", "text")
+    # With ``is_split`` among the window's keys, a later filter on it runs before the window.
+    within = Window.partitionBy("stretch", "is_split").orderBy("number", "role", "text")
     # The window needs the shuffle of a merge join anyway, so a broadcast could only add work.
-    walked = rows.join(entries.hint("merge"), keys).withColumns(
+    walked = rows.join(entries.hint("merge"), "stretch").withColumns(
         {
             "position": F.col("turns_before") + F.row_number().over(within) - 1,
             "state": F.coalesce(F.lag("role").over(within), "entry_state"),

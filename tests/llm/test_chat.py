@@ -89,6 +89,20 @@ def test_hostile_and_odd_turns_read_back_exactly(spark, template):
     assert_rows(read_back(segments, template).drop("n_violations"), expected)
 
 
+def test_short_and_split_conversations_read_back_alike_from_any_layout(spark, tmp_path):
+    lengths = {None: 2, 1: 4, 2: 5, 11: 13}
+    rows = [(n, turn, ("user", "assistant")[turn % 2], f"{n} {turn}") for n in lengths for turn in range(lengths[n])]
+    turns = frame(spark, rows, TURN)
+    expected = read_back(format_conversations(turns)).collect()
+    assert {row.conv_id: row.n_turns for row in expected} == lengths
+
+    segments = format_conversations(turns, turns_per_stretch=4)
+    assert_rows(segments.where("is_split").select("conv_id").distinct(), [(2,), (11,)])
+    segments.repartition(5).write.parquet(str(tmp_path / "segments"))
+    for layout in (segments, spark.read.parquet(str(tmp_path / "segments"))):
+        assert_rows(read_back(layout), [tuple(row) for row in expected])
+
+
 def test_a_template_that_texts_could_imitate_is_refused(spark):
     with pytest.raises(ValueError, match="imitate"):
         format_conversations(frame(spark, [], TURN), INSTRUCT._replace(frames={"user": ("User: ", "\n")}))
