@@ -6,6 +6,7 @@ and repeated rows in the second, but every stage also copes with them alone, as
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,15 @@ from stormledger.llm.quality import keep_good_documents
 from stormledger.llm.secret_scan import mask_secrets
 from stormledger.llm.simhash import drop_near_duplicates
 from stormledger.session import start_session
-from stormledger.sources.inputs import read_as_delivered
-from stormledger.sources.scratch import materialize
+from stormledger.sources.inputs import locate, read_as_delivered
+from stormledger.sources.scratch import scratch_folder, short_lived_scratch
+from stormledger.sources.table import Table
 
 # A page that quotes a test item may well hold its answer too, so it goes. A book only loses the passage.
 MAX_BENCHMARK_SHARE = 0.01
 
+logger = logging.getLogger(__name__)
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
@@ -56,12 +60,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, through Parquet in the cluster's shared folder."""
-    docs = read_as_delivered(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each reading the Parquet that the one before it wrote.
+
+    That lies in the cluster's shared folder and goes with the application, unless a ``work_folder`` is given.
+    A run that is started again with the same one skips the stages that were finished, so take a new one
+    whenever the inputs' contents or the stages change.
+    """
+    work_folder = work_folder or scratch_folder(spark, "pipeline")
+    source, docs = locate(sf_dir, "documents"), read_as_delivered(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept = Table(spark, f"{work_folder}/{name}")
+        if not kept.version:
+            with short_lived_scratch(spark):
+                count = kept.replace(stage(spark, docs, sf_dir), note=source)
+            logger.info("%s kept %d documents", name, count)
+        elif kept.note != source:
+            raise ValueError(f"{work_folder} belongs to a run over {kept.note}")
+        docs = kept.read()
     return last(spark, docs, sf_dir)
 
 
@@ -69,5 +86,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("inputs", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--work", help="a folder that keeps the stages' results, so that a failed run can be resumed")
     arguments = parser.parse_args()
-    run(start_session(), arguments.inputs).write.parquet(arguments.output)
+    logging.basicConfig()
+    logger.setLevel(logging.INFO)
+    run(start_session(), arguments.inputs, arguments.work).write.parquet(arguments.output)
