@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 IDENTITY = ("doc_rank", "text_hash")
 _LAST_RANK = 2**63 - 1
@@ -28,8 +29,8 @@ def join_facts(docs: DataFrame, facts: DataFrame, name: str, how: str = "inner")
 
 
 def with_text(docs: DataFrame, edited: Column) -> DataFrame:
-    """Replace the text wherever ``edited`` isn't null, and keep ``n_chars`` in step if there is such a column."""
+    """Replace the text wherever ``edited`` isn't null, and keep ``n_chars`` in step if it is a numeric column."""
     changes = {"text": F.coalesce(edited, F.col("text"))}
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
         changes["n_chars"] = F.coalesce(F.length(edited).cast(docs.schema["n_chars"].dataType), F.col("n_chars"))
     return docs.withColumns(changes)

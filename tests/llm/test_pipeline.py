@@ -3,6 +3,7 @@
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stormledger.definitions import definition
@@ -42,6 +43,37 @@ def test_every_stage_takes_effect(spark, folder):
     assert said[104].endswith("]")
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, folder, samples, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [101, 102]:
+                return docs.where(F.raise_error(F.lit("made-up failure")).isNull())
+            return docs.where(F.col("doc_id") > doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(101), without(102), without(105)])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert [row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect()] == [106]
+    assert calls == [101, 102, 102, 105]
+    with pytest.raises(ValueError, match="belongs to a run over"):
+        corpus_pipeline.run(spark, str(samples / "sf0.001"), str(tmp_path))
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_extra_columns_of_any_name_and_type_pass_through(spark, folder, stage):
+    names = ["n_chars", "FIRST", "Measured", "findings", "masked", "doc_rank", "first.doc_rank", "a `quoted` name"]
+    docs = frame(spark, [(1, f"{text(3, 3000)} {ITEM} password={PASSWORD}")] * 2)
+    docs = docs.select("*", *(F.create_map(F.lit("name"), F.lit(name)).alias(name) for name in names))
+    result = stage(spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert list(result.first()[2:]) == [{"name": name} for name in names]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_each_stage_copes_with_odd_rows_clashing_columns_and_no_rows(spark, folder, stage):
     clashing = ["n_words", "kept", "fingerprint", "group", "n_hit", "secrets", "n_tokens", "decoded", "text_hash"]
