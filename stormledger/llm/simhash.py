@@ -27,7 +27,7 @@ from stormledger.llm.documents import IDENTITY, identity, join_facts, unused_nam
 from stormledger.llm.ragged import chunks, offsets_of, owners_of, ranges
 from stormledger.llm.tasks import map_texts
 from stormledger.operators.components import connected_components
-from stormledger.operators.joins import lookup
+from stormledger.operators.joins import always_shuffled, lookup
 from stormledger.operators.series import spread
 from stormledger.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` (a bigint's bits) and ``component_id``, the least id that links reach."""
     members = _members(docs, shingle_words, max_distance)
     names = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return lookup(members, names, ["group"]).select("doc_id", "fingerprint", "component_id")
+    return lookup(members, always_shuffled(names), ["group"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -93,7 +93,8 @@ def spanning_links(
         .where("count > 1")
         .select("key", "bits", F.ceil(F.col("count") / tile_fingerprints).alias("shares"))
     )
-    dealt = lookup(keyed, shared_keys, ["key", "bits"], "inner").select(
+    # Spark's size guess ignores that each fingerprint has many keys, so it would broadcast millions of them.
+    dealt = lookup(always_shuffled(keyed), shared_keys, ["key", "bits"], "inner").select(
         "key",
         "bits",
         "fingerprint",

@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from stormledger.llm.simhash import chain_keys, drop_near_duplicates, near_duplicate_groups, spanning_links
-from tests.comparing import assert_rows, tuples
+from tests.comparing import assert_rows, executed_plan, tuples
 from tests.llm.corpora import DOCUMENT, frame, odd_documents, prose, text
 
 
@@ -58,6 +58,13 @@ def test_a_crowd_of_near_fingerprints_gives_far_fewer_links_than_pairs(spark):
     assert len(links) < 25 * len(prints)
 
 
+def test_neither_keys_nor_group_names_are_broadcast(spark):
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS fingerprint")
+    assert "Broadcast" not in executed_plan(spanning_links(prints))
+    docs = frame(spark, [(1, text(1, 60)), (2, text(1, 60)), (3, text(2, 60))])
+    assert "Broadcast" not in executed_plan(near_duplicate_groups(docs))
+
+
 def test_groups_of_copies_near_copies_and_odd_rows(spark):
     words, rows = prose(1, 600), odd_documents()
     for number in range(40):
