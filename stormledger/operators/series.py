@@ -4,11 +4,15 @@ The windows here run over rows that are already unique per key and step. A key's
 bounded by the calendar, however many raw rows the key had.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many rows of a dozen columns take about 100 MB in a task's hash table.
+ROWS_PER_TASK = 500_000
+
 _CHUNK = 4096
 
 
@@ -17,6 +21,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks share the rows of some tables: one for each ``ROWS_PER_TASK``, and at least one a core."""
+    rows = sum(table.count() for table in tables)
+    return max(math.ceil(rows / ROWS_PER_TASK), tables[0].sparkSession.sparkContext.defaultParallelism)
+
+
+def in_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count stored rows and shuffle them into shares of a bounded size, for a grouping by nearly unique ``keys``.
+
+    Left alone, Spark first groups all that each scan task reads, which fills memory and removes almost nothing.
+    The grouping that follows needs no shuffle of its own.
+    """
+    return rows.repartition(tasks_for(rows), *keys)
+
+
 def explode_range(rows: DataFrame, name: str, first: str, last: str, shared: bool = False) -> DataFrame:
     """Repeat each row for every whole number ``name`` from ``first`` to ``last``; none if that is empty.
 

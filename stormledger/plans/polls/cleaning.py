@@ -7,6 +7,7 @@ from stormledger.functions.clock import from_epoch_millis
 from stormledger.functions.geo import mercator_to_degrees
 from stormledger.functions.numbers import lenient_count
 from stormledger.functions.outages import or_unknown
+from stormledger.operators.series import in_shares
 from stormledger.schemas import INPUT_TABLES, OUTAGE_COLUMNS, REQUIRED_ATTRIBUTES
 from stormledger.sources.inputs import Inputs, read_as_delivered, read_input
 
@@ -72,7 +73,8 @@ def to_outages(features: DataFrame, *kept: Column | str) -> DataFrame:
 
 def clean_features(features: DataFrame) -> DataFrame:
     """The cleaned attributes of each distinct feature; columns that aren't mapped are dropped."""
-    distinct = with_all_attributes(features).select("feature_id", *map(str.lower, COLUMN_OF_ATTRIBUTE)).distinct()
+    mapped = with_all_attributes(features).select("feature_id", *map(str.lower, COLUMN_OF_ATTRIBUTE))
+    distinct = in_shares(mapped, "feature_id").distinct()
     return distinct.withColumns(cleaned_attributes()).select("feature_id", *COLUMN_OF_ATTRIBUTE.values())
 
 

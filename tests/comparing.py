@@ -32,6 +32,12 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_by_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage gives, for the tasks that give any."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, with NaN as the text ``nan`` so that it equals itself."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -7,9 +7,9 @@ from datetime import datetime
 import pytest
 
 from stormledger.plans.feeds.responses import feature_extract, response_audit
-from stormledger.plans.polls.cleaning import clean_features
-from tests.comparing import assert_rows
-from tests.rows import land, listed, response
+from stormledger.plans.polls.cleaning import clean_features, outage_clean
+from tests.comparing import assert_rows, executed_plan, rows_by_task
+from tests.rows import feature, land, listed, response
 
 
 def test_numbers_keep_their_spelling_as_text_and_must_fit_as_numbers(spark, inputs):
@@ -75,3 +75,13 @@ def test_cleaning_needs_only_the_three_required_columns(spark):
     assert_rows(clean_features(features), [cleaned])
     with pytest.raises(ValueError, match="EstimatedRestoreDate"):
         clean_features(features.drop("EstimatedRestoreDate"))
+
+
+def test_redelivered_features_are_dropped_in_shares_of_a_bounded_size(spark, inputs, monkeypatch):
+    monkeypatch.setattr("stormledger.operators.series.ROWS_PER_TASK", 100, raising=False)
+    cleaned = outage_clean(spark, land(inputs, outage_features=[feature(number % 3000) for number in range(3100)]))
+    sizes = rows_by_task(cleaned)
+    assert sum(sizes) == 3000
+    assert max(sizes) < 150
+    _, before_the_shuffle = executed_plan(cleaned).split("Exchange")
+    assert "Aggregate" not in before_the_shuffle
