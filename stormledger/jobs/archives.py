@@ -11,7 +11,7 @@ from stormledger.functions.outages import objectid_block
 from stormledger.plans.polls.history import TRACKED_COLUMNS, versions
 from stormledger.plans.polls.sightings import SIGHTING_KEY, sightings
 from stormledger.plans.weather.outlooks import newest_entries, outlook_entries
-from stormledger.plans.weather.readings import rejected_values, validated_readings
+from stormledger.plans.weather.readings import distinct_revisions, rejected_values, validated_readings
 from stormledger.sources.inputs import Inputs
 from stormledger.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def load_hourly_weather(warehouse: Warehouse, hourly: DataFrame | None = None) -
     revisions, quarantine, readings = (
         warehouse.table(name, to_day("observed_at")) for name in (READING_REVISIONS, REJECTED_VALUES, READINGS)
     )
-    revisions.upsert(hourly, lambda rows: rows.dropDuplicates(["reading_id"]))
+    revisions.upsert(hourly, distinct_revisions)
     days = readings.touched_by(hourly)
     touched = revisions.read(days)
     quarantine.replace(rejected_values(touched), days)

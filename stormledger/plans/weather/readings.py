@@ -13,6 +13,7 @@ from stormledger.functions.geo import from_grid, to_grid
 from stormledger.functions.measures import each_measure
 from stormledger.functions.numbers import FINITE
 from stormledger.functions.rows import stack
+from stormledger.operators.series import in_shares
 from stormledger.schemas import MEASURES
 
 POINT = ("grid_y", "grid_x")
@@ -50,9 +51,15 @@ def _is_rejected(measure: str) -> str:
     return f"{measure} IS NOT NULL AND ({is_possible}) IS NOT TRUE"
 
 
+def distinct_revisions(hourly: DataFrame) -> DataFrame:
+    """Archive rows without their redeliveries."""
+    return in_shares(hourly, "reading_id").dropDuplicates(["reading_id"])
+
+
 def validated_readings(revisions: DataFrame) -> DataFrame:
     """From distinct archive rows, the newest per point and hour with impossible values made null."""
-    newest = revisions.groupBy(*_ARCHIVE_KEY).agg(
+    by_point_hour = in_shares(revisions, *_ARCHIVE_KEY).groupBy(*_ARCHIVE_KEY)
+    newest = by_point_hour.agg(
         *sql("max(reading_id) AS reading_id", "count(*) AS versions"), *each_measure("max_by({0}, reading_id)")
     )
     return newest.selectExpr(

@@ -13,9 +13,10 @@ from stormledger.plans.warehouse.batches import stage_batch
 from stormledger.plans.warehouse.models import JOINED_MODEL
 from stormledger.schemas import OUTAGE_COLUMNS
 from stormledger.sources.inputs import read_input
+from stormledger.sources.table import Table
 from stormledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.comparing import assert_rows, assert_same_rows, defined, run_sql
+from tests.comparing import assert_rows, assert_same_rows, defined, executed_plan, rows_by_task, run_sql
 from tests.rows import at, batch_row, land, listed, outage, reading, response, weather
 
 
@@ -137,6 +138,27 @@ def test_rejected_weather_is_quarantined_and_other_days_are_left_alone(warehouse
     assert_rows(rejected, [(1, "humidity_pct", 104.0), (2, "pressure_hpa", "nan")])
 
 
+def test_the_weather_archive_is_grouped_in_shares_of_a_bounded_size(warehouse, inputs, monkeypatch):
+    replace, written = Table.replace, {}
+
+    def note_and_replace(table, rows, *options):
+        written[table.path] = rows
+        return replace(table, rows, *options)
+
+    monkeypatch.setattr(Table, "replace", note_and_replace)
+    monkeypatch.setattr("stormledger.operators.series.ROWS_PER_TASK", 100, raising=False)
+    revisions = [reading(number, number % 20, longitude=number // 40 / 4) for number in range(3000)]
+    land(inputs, weather_hourly=revisions + revisions[:100])
+    archives.load_hourly_weather(warehouse)
+    for name, total in ((archives.READING_REVISIONS, 3000), (archives.READINGS, 1500)):
+        rows = written[warehouse.path(name)]
+        sizes = rows_by_task(rows)
+        assert sum(sizes) == total
+        assert max(sizes) < 150
+        _, before_the_shuffle = executed_plan(rows).split("Exchange")
+        assert "Aggregate" not in before_the_shuffle
+
+
 def test_rerunning_a_forecast_date_replaces_only_that_date(warehouse, inputs):
     land(inputs, outage_data=[outage(1), outage(2, start_time=at(48))], weather_data=[weather()])
     forecast.backfill_forecasts(warehouse)
