@@ -8,26 +8,65 @@ from stormledger.jobs.enrich import enrich_outages
 from stormledger.jobs.ingest import merge_batch
 from stormledger.jobs.models import rebuild_models
 from stormledger.operators.checks import GateFailed
+from stormledger.operators.series import tasks_for
 from stormledger.plans.warehouse import models
 from stormledger.plans.warehouse.batches import joined_row_changes
 from stormledger.sources.inputs import Inputs
+from stormledger.sources.scratch import materialize
 from stormledger.sources.warehouse import Warehouse
 
 AUDIT_RESULTS = "joined_audit_results"
 
+# An incident with more written and expected rows than this is shared by many tasks.
+CROWDED_ROWS = 200_000
 
-def compare_joined(written: DataFrame, outages: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per county: the written joined rows, those that a build would give now, and how the two differ.
+
+def _crowded_incidents(written: DataFrame, outages: DataFrame, weather: DataFrame, crowded_rows: int) -> DataFrame:
+    """As ``crowded_id``, the incident ids, null among them, that have more than so many rows to compare."""
+    ids = (
+        written.selectExpr("incident_id AS crowded_id", "'written' AS side")
+        .union(outages.selectExpr("incident_id", "'outage'"))
+        .union(weather.selectExpr("incident_id", "'weather'"))
+    )
+    crowded = (
+        ids.groupBy("crowded_id")
+        .agg(*(F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in ("written", "outage", "weather")))
+        .where(f"written_rows + greatest(outage_rows, 1D) * greatest(weather_rows, 1D) > {crowded_rows}")
+    )
+    return materialize(crowded.select("crowded_id"), "crowded-incidents")
+
+
+def _count_copies(written: DataFrame, outages: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each distinct joined row, with how often it was ``written`` and is ``expected`` from the staged sources.
 
     Equal source rows are counted rather than repeated, so only distinct rows are ever paired.
     """
-    counted = models.stage_outages(outages).groupBy(*models.JOINED_OUTAGE_COLUMNS).agg(F.count("*").alias("delta"))
-    expected = joined_row_changes(counted, models.stage_weather(weather)).withColumnRenamed("delta", "expected")
+    counted = outages.groupBy(*models.JOINED_OUTAGE_COLUMNS).agg(F.count("*").alias("delta"))
+    expected = joined_row_changes(counted, weather).withColumnRenamed("delta", "expected")
     return (
         written.withColumns({"written": F.lit(1), "expected": F.lit(0)})
         .unionByName(expected.withColumn("written", F.lit(0)))
         .groupBy(*written.columns)
         .agg(*sql("sum(written) AS written", "sum(expected) AS expected"))
+    )
+
+
+def compare_joined(
+    written: DataFrame, outages: DataFrame, weather: DataFrame, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Per county: the written joined rows, those that a build would give now, and how the two differ.
+
+    All three tables are shuffled alike by incident, so the expected rows arise in the task that has the written
+    ones and never travel. Only the rows of crowded incidents are scattered over many tasks to be compared.
+    """
+    tables = written, models.stage_outages(outages), models.stage_weather(weather)
+    crowded, tasks = _crowded_incidents(*tables, crowded_rows), tasks_for(*tables)
+    is_crowded = F.col("incident_id").eqNullSafe(F.col("crowded_id"))
+    by_incident = (rows.join(crowded, is_crowded, "left_anti").repartition(tasks, "incident_id") for rows in tables)
+    scattered = (rows.join(crowded, is_crowded, "left_semi") for rows in tables)
+    return (
+        _count_copies(*by_incident)
+        .union(_count_copies(*scattered))
         .groupBy("county")
         .agg(
             *sql(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.clock import to_day
-from stormledger.operators.joins import matching, not_matching
+from stormledger.operators.joins import matching, not_matching, sift
 from stormledger.operators.merge import matched_keys, merge_newer, newest_records, overwrite, split_source
 from stormledger.plans.feeds.responses import outage_records, refused_responses
 from stormledger.plans.polls.cleaning import to_outages
@@ -109,13 +109,15 @@ class StagedMerge:
         self._quarantine = warehouse.table(AMBIGUOUS_QUARANTINE)
         self._blocks = self._outages.touched_by(staged)
         self.stored = self._outages.read(self._blocks)
-        matched = materialize(matched_keys(self.stored, staged, "objectid"), "matched-keys")
-        self.updates, self.inserts, self._ambiguous = split_source(staged, matched, "objectid")
+        self._matched = materialize(matched_keys(self.stored, staged, "objectid"), "matched-keys")
+        self.updates, self.inserts, self._ambiguous = split_source(staged, self._matched, "objectid")
 
     def publish(self, delivery: Batch) -> LoadReport:
         """Quarantine the ambiguous rows and publish the merged table. An empty batch leaves a written table alone."""
         _, refused = self._quarantine.append(self._ambiguous, delivery)
-        merged = overwrite(self.stored, self.updates, "objectid").unionByName(self.inserts, allowMissingColumns=True)
+        likely, untouched = sift(self.stored, self._matched, ["objectid"])
+        updated = overwrite(likely, self.updates, "objectid").unionByName(untouched)
+        merged = updated.unionByName(self.inserts, allowMissingColumns=True)
         self._outages.replace(merged, self._blocks, delivery, unless_empty=True)
         return _reported(LoadReport(self._staged_rows, refused))
 

@@ -15,6 +15,9 @@ _KEY_HASH = "key_hash"
 TILE_ROWS = 1000
 TILE = ("left_tile", "right_tile")
 
+# A sieve has at most so many words of 64 bits: 4 MB of bits, however many keys it holds.
+SIEVE_WORDS = 1 << 19
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
@@ -24,13 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregated on the keys needs no further shuffle and would switch the splitting off. Joining on a
     hash of the keys as well gives it one.
     """
-    for key in keys:
-        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-            raise TypeError(f"{key} has different types on the two sides, which hash differently")
+    _require_same_types(rows, table, keys)
     hashed_rows, hashed_table = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, table))
     return hashed_rows.join(hashed_table, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def _require_same_types(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> None:
+    for key in keys:
+        if rows.schema[key].dataType.simpleString() != others.schema[key].dataType.simpleString():
+            raise TypeError(f"{key} has different types on the two sides, which hash differently")
+
+
 def always_shuffled(rows: DataFrame) -> DataFrame:
     """Mark a side as large. Spark guesses sizes from compressed files, which flatters regular series."""
     return rows.hint("merge")
@@ -46,6 +53,24 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
+def sift(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose keys may occur in ``others`` and those whose keys don't.
+
+    Only the first part then needs the exact join. Each key of ``others`` sets three bits of a broadcast sieve
+    (a Bloom filter). A fuller sieve lets more rows through to that join, but never holds back a match.
+    """
+    _require_same_types(rows, others, keys)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({hashed}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58)))
+    sieve = others.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    probed = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+    passes = F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many left join that spreads the output of a hot key over many tasks.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stormledger.functions.clock import DAY, HOUR, day_of_hour, from_hour, from_seconds, to_day, to_hour, to_seconds
 from stormledger.functions.geo import EARTH_RADIUS_M, GRID_STEPS_PER_DEGREE, great_circle_metres, to_grid
 from stormledger.functions.numbers import WITHOUT_NAN, is_finite
-from stormledger.operators.joins import always_shuffled, lookup, matching, not_matching
+from stormledger.operators.joins import always_shuffled, lookup, matching, not_matching, sift
 from stormledger.plans.weather.readings import POINT, POINT_HOUR, current_readings, on_grid
 from stormledger.schemas import MEASURES
 from stormledger.sources.inputs import Inputs, read_input
@@ -52,12 +52,13 @@ def _observed_on(days: list[int]) -> Column:
 def weather_at_start(outages: DataFrame, hourly: DataFrame) -> DataFrame:
     """The outages that have a reading at their grid point and start hour, with its measures.
 
-    The archive is cut down to the outages' days in the scan and then to their hours, so a small backlog
-    doesn't shuffle all of it.
+    The archive is cut down to the outages' days in the scan and then sifted by their points and hours,
+    so even a backlog that is too large to broadcast doesn't shuffle all of it.
     """
     hourly = hourly.where(_observed_on(outages.agg(F.collect_set(to_day("start_time"))).first()[0]))
     placed = outages.select("*", *on_grid("start_time"))
-    wanted = matching(hourly.select("*", *on_grid("observed_at")), placed, POINT_HOUR)
+    likely, _ = sift(hourly.select("*", *on_grid("observed_at")), placed, POINT_HOUR)
+    wanted = matching(likely, placed, POINT_HOUR)
     found = lookup(placed, current_readings(wanted, usable=WITHOUT_NAN), POINT_HOUR, "inner")
     return found.select(*outages.columns, *MEASURES)
 

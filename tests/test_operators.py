@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stormledger.operators.checks import GateFailed, NotNull, Unique, enforce, run_checks
 from stormledger.operators.components import connected_components
-from stormledger.operators.joins import fan_out_join, lookup
+from stormledger.operators.joins import fan_out_join, lookup, sift
 from stormledger.operators.latest import latest
 from stormledger.operators.proximity import recent_neighbours
 from stormledger.operators.running import exact_median
@@ -39,6 +39,17 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1024, 450)])
+def test_sifting_keeps_every_row_and_holds_back_no_match(spark, words, most):
+    rows = spark.range(10_000).selectExpr("nullif(id % 5000, 1) AS key", "id")
+    others = spark.range(0, 5000, 25).selectExpr("id AS key")
+    likely, rest = map(tuples, sift(rows, others, ["key"], words))
+    assert_rows(rows, likely + rest)
+    assert all(key is None or key % 25 for key, _ in rest)
+    assert len(likely) <= most
+    assert [part.count() for part in sift(rows, others.limit(0), ["key"], words)] == [0, 10_000]
+
+
 def test_latest_reduces_each_key_before_the_shuffle(spark):
     newest = latest(spark.range(100).selectExpr("id % 2 AS key", "id", "string(id) AS text"), ["key"], ["id"])
     assert_rows(newest, [(0, 98, "98"), (1, 99, "99")])

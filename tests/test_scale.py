@@ -1,10 +1,16 @@
 """What keeps the plans workable on large, lopsided tables."""
 
+import uuid
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import DataFrame
 
 from stormledger.functions import sql
 from stormledger.functions.clock import from_seconds
+from stormledger.jobs.audit import compare_joined
+from stormledger.jobs.ingest import merge_batch
+from stormledger.jobs.models import rebuild_models
 from stormledger.operators.series import explode_range
 from stormledger.plans.forecast.persistence import forecast_counties, join_first_weather
 from stormledger.plans.forecast.series import hourly_series, read_first_weather
@@ -16,11 +22,26 @@ from stormledger.plans.warehouse.audits import audit_fan_out
 from stormledger.plans.weather.lookups import weather_at_start
 from stormledger.sources.inputs import read_input
 from tests.comparing import assert_rows, executed_plan
-from tests.rows import at, land, outage, reading, weather
+from tests.rows import at, batch_row, land, outage, reading, weather
 
 ROWS = 200_000
 
 
+def shuffled_rows(spark, action: Callable[[], object]) -> int:
+    """How many rows all the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.fixture
 def one_huge_incident(spark, inputs) -> tuple[DataFrame, DataFrame]:
     """Outages and weather of one incident, whose forty billion pairs no test could wait for."""
@@ -71,3 +92,40 @@ def test_outage_points_are_never_broadcast_to_the_zones(spark, awkward):
     assert "SortMergeJoin [knownfloatingpointnormalized(normalizenanandzero(cell_size" in executed_plan(
         outage_zone_assignment(spark, awkward)
     )
+
+
+def test_the_audit_never_shuffles_the_expected_rows_of_ordinary_incidents(spark, warehouse, inputs):
+    outages = [outage(number, incident_id=str(number % 4), start_time=at(number)) for number in range(200)]
+    fetches = [weather(str(number % 4), precip_mm=float(number)) for number in range(200)]
+    land(inputs, outage_data=outages, weather_data=fetches)
+    rebuild_models(warehouse)
+    tables = [table.read() for table in (warehouse.joined(), warehouse.outages(), warehouse.weather())]
+    passed = [("NORTH", 10_000, 10_000, 0, 0, 0, True)]
+    assert 0 < shuffled_rows(spark, lambda: assert_rows(compare_joined(*tables), passed)) < 12_000
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 5, 1000])
+def test_the_audit_is_the_same_whichever_incidents_are_crowded(warehouse, inputs, crowded_rows):
+    outages = [outage(1), outage(1), outage(2, incident_id="B", county="SOUTH")]
+    unnamed = [outage(3, incident_id=None, county=None)] * 3
+    land(inputs, outage_data=outages + unnamed, weather_data=[weather(), weather(precip_mm=None), weather(None)])
+    rebuild_models(warehouse)
+    land(inputs, weather_data=[weather(), weather("B")])
+    tables = [table.read() for table in (warehouse.joined(), warehouse.outages(), warehouse.weather())]
+    expected = [("NORTH", 4, 6, 0, 2, 0, False), ("SOUTH", 1, 1, 0, 1, 1, False), (None, 3, 3, 3, 0, 0, False)]
+    assert_rows(compare_joined(*tables, crowded_rows), expected)
+
+
+def test_a_backlog_too_large_to_broadcast_does_not_shuffle_the_archive(spark, inputs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    archive = [reading(number, number % 20, longitude=number // 20 / 4 - 120) for number in range(2000)]
+    land(inputs, outage_data=[outage(1), outage(2, start_time=at(3))], weather_hourly=archive)
+    found = weather_at_start(*(read_input(spark, inputs, name) for name in ("outage_data", "weather_hourly")))
+    assert 0 < shuffled_rows(spark, lambda: assert_rows(found.select("objectid"), [(1,), (2,)])) < 100
+
+
+def test_a_merge_shuffles_untouched_outages_only_to_write_them(spark, warehouse, inputs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    land(inputs, outage_data=list(map(outage, range(2000))), outage_batch=[batch_row(1, county="MOVED")])
+    assert 0 < shuffled_rows(spark, lambda: merge_batch(warehouse, batch_id="a")) < 4500
+    assert_rows(warehouse.outages().read().groupBy("county").count(), [("MOVED", 1), ("NORTH", 1999)])
